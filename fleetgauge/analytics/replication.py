@@ -86,8 +86,8 @@ def repl_error_signatures(repl_errors: DataFrame) -> DataFrame:
     template = F.col("error_text")
     for pattern, placeholder in _PLACEHOLDERS.items():
         template = F.regexp_replace(template, pattern, placeholder)
-    signatures = (
-        distinct_errors(repl_errors)
+    return (
+        distinct_errors(repl_errors.where(F.col("error_text").rlike(r"[^ \t\r\n]")))
         .groupBy(F.lower(F.trim(template)).alias("signature"))
         .agg(
             F.count("*").alias("errors"),
@@ -96,7 +96,6 @@ def repl_error_signatures(repl_errors: DataFrame) -> DataFrame:
             F.max("error_time").alias("last_seen"),
         )
     )
-    return signatures.where(F.col("signature") != "")
 
 
 def backlog_at_error(

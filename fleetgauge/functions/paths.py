@@ -1,6 +1,7 @@
 r"""File paths and counter paths (``\\host\object(instance)\counter``)."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -11,6 +12,9 @@ from fleetgauge.functions.columns import ColumnOrName, as_column
 # Possessive, so that a wildcard can never match into the host.
 _OPTIONAL_HOST = r"(?:\\\\[^\\]+)?+"
 
+# What the characters of a counter's name become in a metric's name.
+_METRIC_SPELLING = {".": "", " ": "_", "/": "_", "%": "pct"}
+
 
 def last_segment(path: ColumnOrName) -> Column:
     """The text after the last backslash, or all of it if there is none."""
@@ -24,10 +28,15 @@ def is_counter_path(path: ColumnOrName) -> Column:
 
 def matches_counters(path: ColumnOrName, patterns: Iterable[str]) -> Column:
     """Whether the path, less its host, equals a pattern. Case is ignored and ``*`` is any text."""
-    choices = [".*".join(map(re.escape, pattern.lower().split("*"))) for pattern in patterns]
-    if not choices:
+    # Patterns that differ only after their last wildcard share one branch, which saves backtracking.
+    endings = defaultdict(list)
+    for pattern in patterns:
+        *leading, ending = map(re.escape, pattern.lower().split("*"))
+        endings["".join(f"{piece}.*?" for piece in leading)].append(ending)
+    if not endings:
         return F.lit(False)
-    return F.lower(path).rlike(rf"(?s)\A{_OPTIONAL_HOST}(?:{'|'.join(choices)})\z")
+    branches = "|".join(f"{start}(?:{'|'.join(choices)})" for start, choices in endings.items())
+    return F.lower(path).rlike(rf"(?s)\A{_OPTIONAL_HOST}(?:{branches})\z")
 
 
 def counter_name(path: ColumnOrName) -> Column:
@@ -37,5 +46,7 @@ def counter_name(path: ColumnOrName) -> Column:
 
 def counter_metric_name(path: ColumnOrName, prefix: str) -> Column:
     """The metric for a counter: ``Avg. Disk sec/Read`` gives ``<prefix>avg_disk_sec_read``."""
-    plain = F.translate(counter_name(path), " /.", "__")
-    return F.concat(F.lit(prefix), F.replace(plain, F.lit("%"), F.lit("pct")))
+    name = counter_name(path)
+    for character, replacement in _METRIC_SPELLING.items():
+        name = F.replace(name, F.lit(character), F.lit(replacement))
+    return F.concat(F.lit(prefix), name)

@@ -20,6 +20,7 @@ from fleetgauge.operators.scheduler import (
 )
 from fleetgauge.sinks.outbox import deliver_series, is_acknowledged
 from fleetgauge.sinks.series import single_series_body
+from fleetgauge.sinks.tables import gathered_by_day
 from fleetgauge.sinks.transports import Transport
 from fleetgauge.sources.telemetry import Telemetry
 
@@ -39,7 +40,7 @@ def report_job_status(source: Telemetry, out: Workspace) -> None:
 
     entries = ledger.read()
     out.emit(
-        job_status_metrics(entries),
+        job_status_metrics(gathered_by_day(unsent(entries), "collected_at")),
         ENTRY,
         shape=lambda points: add_static_tags(points, servers).withColumn("entry", F.struct(ENTRY)),
     )

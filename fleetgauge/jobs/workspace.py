@@ -23,10 +23,10 @@ class Workspace:
     transport: Transport | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Workspace":
-        """A fresh workspace in the shared scratch folder that delivers into a subfolder."""
+    def scratch(cls, spark: SparkSession, label: str, deliver: bool = True) -> "Workspace":
+        """A fresh workspace in the shared scratch folder. It can ``deliver`` into a subfolder."""
         root = scratch_path(spark, label)
-        return cls(spark, root, FolderTransport(f"{root}/delivered"))
+        return cls(spark, root, FolderTransport(f"{root}/delivered") if deliver else None)
 
     def __truediv__(self, name: str) -> "Workspace":
         return replace(self, root=self.path(name))

@@ -39,15 +39,18 @@ def cpu_samples(samples: DataFrame) -> DataFrame:
     return usable_samples(samples).where(F.col("path").endswith(CPU_PATH))
 
 
+def _reported_instances(samples: DataFrame, exclude: Sequence[str]) -> DataFrame:
+    labelled = usable_samples(samples).withColumn("instance", instance_label())
+    return labelled.where(~F.col("instance").isin(*(name.lower() for name in exclude)))
+
+
 def select_counters(
     samples: DataFrame,
     paths: Sequence[str] = WATCHED_COUNTERS,
     exclude: Sequence[str] = SYSTEM_DATABASES,
 ) -> DataFrame:
-    """The usable samples of the watched ``paths``, less the ``exclude`` instances, with ``instance``."""
-    watched = usable_samples(samples.where(matches_counters("path", paths)))
-    labelled = watched.withColumn("instance", instance_label())
-    return labelled.where(~F.col("instance").isin(*(name.lower() for name in exclude)))
+    """The usable samples of the watched ``paths`` with their ``instance``, unless it is excluded."""
+    return _reported_instances(samples.where(matches_counters("path", paths)), exclude)
 
 
 def counter_averages(selected: DataFrame, window: timedelta = AVERAGING_WINDOW) -> DataFrame:
@@ -59,6 +62,18 @@ def counter_averages(selected: DataFrame, window: timedelta = AVERAGING_WINDOW)
     return averaged.select(*SERIES, "instance", start, "value", "samples")
 
 
+def watched_averages(
+    samples: DataFrame,
+    paths: Sequence[str] = WATCHED_COUNTERS,
+    window: timedelta = AVERAGING_WINDOW,
+    exclude: Sequence[str] = SYSTEM_DATABASES,
+) -> DataFrame:
+    """``counter_averages`` of ``select_counters``, but matching paths per window, not per sample."""
+    averages = counter_averages(_reported_instances(samples, exclude), window)
+    # Mentioning an aggregate keeps the optimizer from moving the match back below the grouping.
+    return averages.where(matches_counters(F.when(F.col("samples") > 0, F.col("path")), paths))
+
+
 def counter_metrics(averages: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
     """Each average as a point that is named after its counter and tagged with its instance."""
     metric = counter_metric_name("path", prefix)

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
 
 
+def discrete_quantile(column: str, q: float) -> Column:
+    """The ceil(q * n)-th of n values. The aggregate keeps a count for each distinct value."""
+    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{column}`)")
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -32,9 +37,7 @@ def exact_quantiles(
         }
     )
     quantiles = (
-        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {name})")
-        .cast(rows.schema[value].dataType)
-        .alias(name)
+        discrete_quantile(name, q).cast(rows.schema[value].dataType).alias(name)
         for name, q in fractions.items()
     )
     return clamped.groupBy(*keys).agg(F.count("*").alias("n"), *quantiles)

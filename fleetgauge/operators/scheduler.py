@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import METRIC_PREFIX
@@ -29,11 +29,12 @@ STATUS_LABELS = {
 
 
 def first_collected(job_history: DataFrame) -> DataFrame:
-    """Each log entry once, as the earliest poll showed it."""
-    fields = [name for name in job_history.columns if name not in ENTRY]
-    return job_history.groupBy(ENTRY).agg(
-        *(F.min_by(name, "collected_at").alias(name) for name in fields)
-    )
+    """Each log entry once, as the earliest poll showed it.
+
+    Spark applies the rank limit in every task before the shuffle, so copies make no hot spot.
+    """
+    copy = F.row_number().over(Window.partitionBy(ENTRY).orderBy("collected_at"))
+    return job_history.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
 
 
 def outcomes(job_history: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from fleetgauge.defaults import DATABASE_TIER_TAGS, METRIC_PREFIX
 from fleetgauge.functions.columns import is_true
 from fleetgauge.functions.numbers import truncated_ratio
 from fleetgauge.functions.tags import tag_list
-from fleetgauge.functions.times import time_slot
+from fleetgauge.functions.times import micros, time_slot
 from fleetgauge.operators import catalog
 from fleetgauge.operators.points import gauge
 from fleetgauge.operators.polls import POLL, entries, keyed_entries
@@ -105,9 +105,10 @@ def reconcile_sessions(
     no_rows = stamped.select(STATE_COLUMNS).limit(0)
     state = no_rows if state is None else state
     histories = [no_rows]
-    period = time_slot("collected_at", retention)
-    for (number,) in sorted(sequence.select(period).distinct().collect()):
-        current = period == number
+    periods = sequence.select(time_slot("collected_at", retention)).distinct().collect()
+    for (period,) in sorted(periods):
+        start = F.timestamp_micros(F.lit(period * micros(retention)))
+        current = (F.col("collected_at") >= start) & (F.col("collected_at") < start + retention)
         update = _settle_period(state, seen.where(current), sequence.where(current), retention)
         state = update.state
         histories.append(update.history)

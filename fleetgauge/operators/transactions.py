@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import METRIC_PREFIX
@@ -36,9 +36,7 @@ def transaction_readings(
     return readings if database is None else readings.where(F.col("instance_name") == database)
 
 
-def hourly_totals(
-    readings: DataFrame, /, span: timedelta = MEASURED_SPAN, **aggregates: Column
-) -> DataFrame:
+def hourly_totals(readings: DataFrame, span: timedelta = MEASURED_SPAN) -> DataFrame:
     """How far each counter rose within the first ``span`` of each hour. Works on streams too.
 
     An hour needs two instants; ``ts`` is its last. Of several values at one instant the largest
@@ -51,14 +49,14 @@ def hourly_totals(
         F.max("collected_at").alias("ts"),
         F.max_by("cntr_value", F.struct(-instant, "cntr_value")).alias("first_value"),
         F.max_by("cntr_value", F.struct(instant, "cntr_value")).alias("last_value"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        F.count("*").alias("readings"),
     )
     rise = F.try_subtract("last_value", "first_value")
     return hours.where(F.col("first_at") < F.col("ts")).select(
         *COUNTER,
         F.col("window.start").alias("hour_start"),
         "ts",
-        *aggregates,
+        "readings",
         F.when(rise >= 0, rise).alias("total"),
     )
 
@@ -66,8 +64,8 @@ def hourly_totals(
 def hourly_counter_delta(perf_counters: DataFrame, span: timedelta = MEASURED_SPAN) -> DataFrame:
     """The hourly ``delta`` of every running-total counter, with the number of instants read."""
     running = tidy_readings(perf_counters).where(F.col("counter_name").endswith("/sec"))
-    hours = hourly_totals(running, span, readings=F.count_distinct("collected_at"))
-    return hours.withColumnRenamed("total", "delta")
+    instants = running.groupBy(*COUNTER, "collected_at").agg(F.max("cntr_value").alias("cntr_value"))
+    return hourly_totals(instants, span).withColumnRenamed("total", "delta")
 
 
 def transaction_deviation(hourly: DataFrame, baseline: timedelta = BASELINE) -> DataFrame:

@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,26 +16,58 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
+# Settings that are fixed when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Long-running streams checkpoint every batch; let Spark drop what is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and loops repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that any session is given, unless its owner has chosen a value.
+PREFERRED_SETTINGS = {
     # Split a hot server's join partition even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry compresses so well that a few megabytes are already work for several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Unlike the default encoding, this one has statistics that time filters can use.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+BROADCAST_ROW_LIMIT = 200_000
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's recommended settings, overridden by ``settings``."""
+    """Start a session that suits the library, with ``settings`` on top."""
     builder = SparkSession.builder.appName("fleetgauge")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    prepare_session(spark)
+    return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Make days and hours mean UTC days and hours, which every operator assumes."""
+def prepare_session(spark: SparkSession) -> None:
+    """Switch to UTC, whose days and hours every operator assumes, and add the preferred settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fleetgauge-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -66,6 +99,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialize narrow ``rows`` and hint a broadcast only if there are at most ``limit`` of them.
+
+    Left alone, Spark learns that an aggregate is small only after shuffling the join's other side.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast") if stored.count() <= limit else stored
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], T], limit: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -28,6 +28,11 @@ def days_in(rows: DataFrame, time: str) -> list[date]:
     return sorted(day for (day,) in rows.select(F.to_date(time)).dropna().distinct().collect())
 
 
+def gathered_by_day(rows: DataFrame, time: str) -> DataFrame:
+    """Arrange rows that span many days to be written as few files; a large day is still split."""
+    return rows.withColumn("_day", F.to_date(time)).hint("rebalance", "_day").drop("_day")
+
+
 class Table:
     """A folder of loads, divided by the UTC ``day`` of the ``time`` column if one is named."""
 
@@ -62,6 +67,7 @@ class Table:
         """Store ``rows`` and ``notes`` together as one load and return its number.
 
         Writing a given ``load`` number again does nothing, which makes a replayed batch harmless.
+        Nothing is shuffled, so each task writes a file per day it holds; see ``gathered_by_day``.
         """
         stored = self.loads()
         if load is None:
@@ -73,8 +79,7 @@ class Table:
             "notes": {**self._description().get("notes", {}), **notes},
         }
         if self.time:
-            # Rebalancing writes few files per day and still splits a large day over many tasks.
-            rows = rows.withColumn("day", F.to_date(self.time)).hint("rebalance", F.col("day"))
+            rows = rows.withColumn("day", F.to_date(self.time))
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         rows.write.format(self.fmt).partitionBy(*self.partition_by).save(staging.path)
         (staging / _DESCRIPTION).write_text(json.dumps(description))

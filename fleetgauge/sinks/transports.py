@@ -1,7 +1,6 @@
 """Ways to hand documents to a metrics service. Transports run inside tasks and must be picklable."""
 
 import http.client
-import json
 import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -71,8 +70,8 @@ class HttpTransport:
 class FolderTransport:
     """Accepts every document and stores it in a shared folder, for dry runs and offline hand-over.
 
-    Each task writes one file of ``{"document_id": ..., "body": <document>}`` lines. The file gets
-    its visible name before the task's receipts do, so no receipt outlives its document.
+    Each task writes one Zstandard-compressed file of ``<document id><tab><document>`` lines. The file
+    gets its visible name before the task's receipts do, so no receipt outlives its document.
     """
 
     folder: str
@@ -82,10 +81,10 @@ class FolderTransport:
         absolute = self.folder if urlsplit(self.folder).scheme else os.path.abspath(self.folder)
         system, root = fs.FileSystem.from_uri(absolute)
         system.create_dir(root)
-        name = f"{uuid.uuid4().hex}.json"
+        name = f"{uuid.uuid4().hex}.tsv.zst"
 
         def send(document_id: str, body: str) -> int:
-            stream.write(f'{{"document_id":{json.dumps(document_id)},"body":{body}}}\n'.encode())
+            stream.write(f"{document_id}\t{body}\n".encode())
             return HTTPStatus.ACCEPTED
 
         with system.open_output_stream(f"{root}/_{name}", buffer_size=1 << 20) as stream:
@@ -95,8 +94,8 @@ class FolderTransport:
     def received(self, spark: SparkSession) -> DataFrame:
         """The stored documents (``document_id``, ``body``). One that came twice counts once."""
         folders = [self.folder] if Location(spark, self.folder).exists() else []
-        lines = spark.read.text(folders)
-        document_id = F.regexp_extract("value", r'^\{"document_id":"([^"]*)"', 1)
-        body = F.regexp_extract("value", r'(?s),"body":(.*)\}$', 1)
-        documents = lines.select(document_id.alias("document_id"), body.alias("body"))
+        documents = spark.read.text(folders).select(
+            F.substring_index("value", "\t", 1).alias("document_id"),
+            F.substring_index("value", "\t", -1).alias("body"),
+        )
         return documents.dropDuplicates(["document_id"])

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.runtime import use_utc
+from fleetgauge.runtime import prepare_session
 from fleetgauge.sources.schemas import POLL_TABLES, schema_of
 
 _KEEP_UNREADABLE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable"}
@@ -24,7 +24,7 @@ _COUNTER_FORMATS = {
 
 def counter_files(spark: SparkSession, folder: str) -> DataFrame:
     """The samples in all CSV, JSON-lines and Parquet files below ``folder``, each with its ``file``."""
-    use_utc(spark)
+    prepare_session(spark)
     schema = schema_of("counter_samples").add("unreadable", "string")
     streams = (
         spark.readStream.format(fmt)
@@ -42,7 +42,7 @@ def poll_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The date folder may be spelt ``day=<yyyy-mm-dd>``. Files elsewhere have a null source and day.
     """
-    use_utc(spark)
+    prepare_session(spark)
     file = F.col("_metadata.file_path")
     layout = rf"/({'|'.join(POLL_TABLES)})/(?:day=)?(\d{{4}}-\d\d-\d\d)/[^/]+$"
     return spark.readStream.option("recursiveFileLookup", True).text(folder).select(

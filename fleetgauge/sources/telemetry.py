@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from fleetgauge.runtime import use_utc
+from fleetgauge.runtime import prepare_session
 from fleetgauge.sources.rules import Rules
 from fleetgauge.sources.schemas import STATIC_TABLES, observation_time, schema_of
 
@@ -26,7 +26,7 @@ def read_telemetry(
 
     ``options`` go to Spark's reader; for JDBC, ``partitionColumn`` and its bounds split the read.
     """
-    use_utc(spark)
+    prepare_session(spark)
     schema = schema_of(table)
     if fmt == "jdbc":
         rows = spark.read.format(fmt).options(**{"url": source, "dbtable": table, **options}).load()
@@ -38,7 +38,7 @@ def stream_telemetry(
     spark: SparkSession, table: str, folder: str, fmt: str = "parquet", **options: str
 ) -> DataFrame:
     """Follow the files that arrive anywhere below ``folder``, with the table's declared schema."""
-    use_utc(spark)
+    prepare_session(spark)
     reader = spark.readStream.format(fmt).schema(schema_of(table))
     return reader.options(recursiveFileLookup="true", **options).load(folder)
 

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.files import Location
 from fleetgauge.functions.times import interval_text
 from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.runtime import materialize
 from fleetgauge.sources.telemetry import Telemetry, stream_telemetry
 
 
@@ -41,7 +43,10 @@ class Feed:
         A clock tick shows up as a row in which only ``time`` is set.
         """
         ticks = self.static.spark.readStream.schema("at timestamp").json(self.folder("clock").path)
-        timed = rows.unionByName(ticks.toDF(time), allowMissingColumns=True)
+        # A batch without ticks is planned without the union. Making every column nullable either way
+        # keeps the state's schema the same from batch to batch.
+        nullable = {name: F.when(F.col(time).isNotNull(), F.col(name)) for name in rows.columns}
+        timed = rows.withColumns(nullable).unionByName(ticks.toDF(time), allowMissingColumns=True)
         return timed.withWatermark(time, interval_text(delay + self.disorder))
 
     def advance_clock(self, now: datetime) -> None:
