@@ -87,6 +87,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
+    if getattr(args, "step_days", None) and not (args.since and args.until):
+        parser.error("--step-days needs --since and --until")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         args.command(build_session(args.master), args)
@@ -97,8 +99,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     source = Telemetry(spark, args.input, args.since, args.until)
     out = Workspace(spark, args.output, _transport(args))
-    run_log = run_fleet(source, out, args.jobs, run_id=args.run_id, parallelism=args.parallelism)
-    run_log.read().where("status = 'finished'").orderBy("at").show(len(COLLECTORS), truncate=False)
+    for period in source.periods(timedelta(days=args.step_days)) if args.step_days else [source]:
+        run_log = run_fleet(period, out, args.jobs, run_id=args.run_id, parallelism=args.parallelism)
+        run_log.read().where("status = 'finished'").drop("error").show(truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,7 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--jobs", nargs="+", choices=COLLECTORS, default=DEFAULT_JOBS, metavar="JOB")
     run.add_argument("--since", type=instant, help="first day or instant to include")
     run.add_argument("--until", type=instant, help="first day or instant to leave out")
-    run.add_argument("--run-id", help="name in the run log; by default the period")
+    naming = run.add_mutually_exclusive_group()
+    naming.add_argument("--run-id", help="name in the run log; by default the period")
+    naming.add_argument("--step-days", type=int, help="backfill in runs of this many days each")
     run.add_argument("--parallelism", type=int, default=4, help="jobs to run at once")
     run.set_defaults(command=_run)
 

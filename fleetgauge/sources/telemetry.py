@@ -1,5 +1,6 @@
 """Typed reads of the telemetry tables, from files or over JDBC."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
@@ -73,6 +74,15 @@ class Telemetry:
         """The same tables without the rows measured from ``until`` on."""
         return replace(self, until=until)
 
+    def periods(self, length: timedelta) -> Iterator["Telemetry"]:
+        """Consecutive periods of at most ``length`` from ``since`` to ``until``."""
+        if not (self.since and self.until) or length <= timedelta(0):
+            raise ValueError("stepping needs a start, an end and a positive length")
+        start = self.since
+        while start < self.until:
+            yield replace(self, since=start, until=min(start + length, self.until))
+            start += length
+
     def check_schemas(self, tables: list[str]) -> None:
         """Raise ``SchemaMismatch`` unless the tables have every declared field with its type.
 
