@@ -16,6 +16,7 @@ from fleetgauge.functions.times import (
     time_slot,
 )
 from fleetgauge.operators.counters import cpu_samples
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.polls import POLL
 from fleetgauge.operators.quantiles import exact_quantiles
 from fleetgauge.operators.replication import is_failing
@@ -38,7 +39,8 @@ def collection_gaps(polls: Mapping[str, DataFrame], factor: float = 1.5) -> Data
             "pause", micros_between("last_seen", "next_seen")
         )
     )
-    judged = pauses.join(exact_quantiles(pauses, collector, "pause", usual=0.5), collector)
+    cadences = exact_quantiles(pauses, collector, "pause", "next_seen", usual=0.5)
+    judged = lookup(pauses, cadences, collector, spread_by="next_seen")
     return judged.where(F.col("pause") > F.col("usual") * factor).select(
         *collector,
         "last_seen",

@@ -38,14 +38,14 @@ def job_reliability(job_history: DataFrame, servers: DataFrame) -> DataFrame:
     status = F.col("run_status")
     timed = (status == SUCCEEDED) & (F.col("run_duration") >= 0)
     seconds = F.when(timed, duration_seconds("run_duration")).alias("seconds")
-    runs = materialize(outcomes(job_history).select(*JOB, status, seconds))
+    runs = materialize(outcomes(job_history).select(*JOB, "instance_id", status, seconds))
     counts = runs.groupBy(JOB).agg(
         F.count("*").alias("runs"),
         F.count_if(status == FAILED).alias("failed"),
         F.count_if(status == CANCELLED).alias("cancelled"),
         F.max("seconds").alias("max_s"),
     )
-    durations = exact_quantiles(runs, JOB, "seconds", median_s=0.5, p95_s=0.95)
+    durations = exact_quantiles(runs, JOB, "seconds", "instance_id", median_s=0.5, p95_s=0.95)
     rate = (F.col("failed") / F.col("runs")).alias("failure_rate")
     return (
         counts.join(durations, JOB, "left")

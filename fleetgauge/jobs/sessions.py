@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import is_true
 from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.sessions import active_requests, reconcile_sessions, session_metrics
 from fleetgauge.sources.telemetry import Telemetry
 
@@ -39,7 +40,7 @@ class SessionState:
         if self.table.exists():
             stored = self._cursors.read_loads([self.table.note("cursors")])
             applied = is_true(F.col("collected_at") <= F.col("applied_through"))
-            polls = polls.join(stored, "server", "left").where(~applied)
+            polls = lookup(polls, stored, ["server"], "left").where(~applied)
             cursors = cursors.union(stored)
         update = reconcile_sessions(self.table.read_if_any(), active_requests(polls, servers), polls)
         if report:

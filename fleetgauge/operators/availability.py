@@ -70,12 +70,9 @@ def db_replica_status(replica_polls: DataFrame, servers: DataFrame) -> DataFrame
         F.when(F.col("is_local") == 1, "LOCAL").otherwise("REMOTE").alias("is_local_desc"),
     )
     described = ["replica_server_name", "replica_role", "is_local_desc", "dbname"]
-    return (
-        entries(replica_polls, "db_replica_states")
-        .join(hosts, REPLICA)
-        .join(catalog.databases(servers, "dbname"), ["server", "database_id"])
-        .select(*POLL, *described, *_DATABASE_FIELDS)
-    )
+    hosted = entries(replica_polls, "db_replica_states").join(hosts, REPLICA)
+    named = catalog.with_database_name(hosted, servers, "dbname", "inner")
+    return named.select(*POLL, *described, *_DATABASE_FIELDS)
 
 
 def db_replica_history(status: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Dimensions of the ``servers`` catalog. Ids mean something only together with their server.
 
-The catalog grows with the fleet, so no join hints a broadcast. Spark broadcasts a dimension while
-it is small and otherwise shuffles it, splitting skewed partitions.
+The catalog grows with the fleet, so it is joined with ``lookup`` and never forced into a broadcast.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.tags import tag_value
+from fleetgauge.operators.joins import lookup
 
 
 def databases(servers: DataFrame, name_column: str) -> DataFrame:
@@ -15,6 +15,13 @@ def databases(servers: DataFrame, name_column: str) -> DataFrame:
     return servers.select("server", F.inline("databases")).withColumnRenamed("name", name_column)
 
 
+def with_database_name(
+    snapshot: DataFrame, servers: DataFrame, name_column: str, how: str = "left"
+) -> DataFrame:
+    """Add the name for each snapshot row's ``database_id``."""
+    return lookup(snapshot, databases(servers, name_column), ["server", "database_id"], how)
+
+
 def jobs(servers: DataFrame) -> DataFrame:
     """Every scheduled job. ``category`` and ``category_id`` are null for an unlisted category."""
     listed = servers.select("server", F.inline("jobs")).withColumnRenamed("name", "job_name")
@@ -36,7 +43,7 @@ def on_distributors(rows: DataFrame, servers: DataFrame) -> DataFrame:
     distributors = servers.where(
         F.exists("databases", lambda db: (db["name"] == "distribution") & (db["database_id"] > 1))
     )
-    return rows.join(distributors.select("server"), "server", "left_semi")
+    return lookup(rows, distributors.select("server"), ["server"], "left_semi")
 
 
 def tag_columns(servers: DataFrame, *keys: str) -> DataFrame:

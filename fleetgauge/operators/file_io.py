@@ -53,9 +53,7 @@ def file_activity(io_polls: DataFrame) -> DataFrame:
 
 def file_io_stats(io_polls: DataFrame, servers: DataFrame) -> DataFrame:
     """Per database file and poll: where it lies, its average stalls, size and I/O totals."""
-    named = file_activity(io_polls).join(
-        catalog.databases(servers, "database_name"), ["server", "database_id"], "left"
-    )
+    named = catalog.with_database_name(file_activity(io_polls), servers, "database_name")
     return named.select(
         *POLL,
         *FILE,

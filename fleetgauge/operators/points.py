@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName, as_column
 from fleetgauge.functions.tags import tag_set, tag_value
+from fleetgauge.operators.joins import lookup
 
 POINT_COLUMNS = ["server", "ts", "metric", "type", "value", "tags"]
 
@@ -57,11 +58,13 @@ def to_points(
     return gauge(measured, F.col("metric"), "value", F.col("tags"), time=time)
 
 
-def with_static_tags(points: DataFrame, servers: DataFrame, default_env: str = "prod") -> DataFrame:
+def with_static_tags(
+    rows: DataFrame, servers: DataFrame, default_env: str = "prod", time: str = "ts"
+) -> DataFrame:
     """Add ``static_tags``: the server's distinct, sorted catalog tags, with ``env`` defaulted."""
     fallback = F.array(F.lit(f"env:{default_env}"))
     own = tag_set("tags", F.when(tag_value("tags", "env").isNull(), fallback))
-    joined = points.join(servers.select("server", own.alias("static_tags")), "server", "left")
+    joined = lookup(rows, servers.select("server", own.alias("static_tags")), ["server"], "left", time)
     return joined.withColumn("static_tags", F.coalesce("static_tags", fallback))
 
 

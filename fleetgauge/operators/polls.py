@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fleetgauge.operators.joins import broadcast_if_small
+
 POLL = ["server", "collected_at"]
 
 
@@ -31,7 +33,7 @@ def keyed_entries(polls: DataFrame, view: str, key: Sequence[str]) -> DataFrame:
 def latest_polls(rows: DataFrame) -> DataFrame:
     """The rows of each server's newest poll, copies included."""
     newest = rows.groupBy("server").agg(F.max("collected_at").alias("collected_at"))
-    return rows.join(newest, POLL, "left_semi")
+    return rows.join(broadcast_if_small(newest), POLL, "left_semi")
 
 
 def as_history(snapshot: DataFrame, server_column: str = "server") -> DataFrame:

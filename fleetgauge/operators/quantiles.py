@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.joins import lookup
+
 SKETCH_ACCURACY = 10_000
 
 
@@ -17,6 +19,7 @@ def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
+    spread_by: str,
     accuracy: int = SKETCH_ACCURACY,
     **fractions: float,
 ) -> DataFrame:
@@ -24,13 +27,14 @@ def exact_quantiles(
 
     A sketch with a guaranteed rank error first brackets each quantile. Clamping all values into
     the bracket does not move the quantile, but leaves the exact aggregate only a few in every
-    ``accuracy`` distinct values to count. Both steps combine on the map side.
+    ``accuracy`` distinct values to count. Both steps combine on the map side, and the join between
+    them splits a key by its ``spread_by`` column.
     """
     margin = 3 / accuracy
     ends = [end for q in fractions.values() for end in (max(q - margin, 0.0), min(q + margin, 1.0))]
-    values = rows.select(*keys, value).where(F.col(value).isNotNull())
+    values = rows.where(F.col(value).isNotNull())
     brackets = values.groupBy(*keys).agg(F.percentile_approx(value, ends, accuracy).alias("_ends"))
-    clamped = values.join(brackets, list(keys)).withColumns(
+    clamped = lookup(values, brackets, keys, spread_by=spread_by).withColumns(
         {
             name: F.least(F.greatest(value, F.col("_ends")[2 * i]), F.col("_ends")[2 * i + 1])
             for i, name in enumerate(fractions)

@@ -20,6 +20,7 @@ from fleetgauge.functions.numbers import truncated_ratio
 from fleetgauge.functions.tags import tag_list
 from fleetgauge.functions.times import micros, time_slot
 from fleetgauge.operators import catalog
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.points import gauge
 from fleetgauge.operators.polls import POLL, entries, keyed_entries
 from fleetgauge.operators.sequences import TIME_BLOCK, following, scan_by_time
@@ -61,11 +62,8 @@ def tracked_requests(session_polls: DataFrame) -> DataFrame:
 def active_requests(session_polls: DataFrame, servers: DataFrame) -> DataFrame:
     """The tracked requests at each poll, with client, database and whole elapsed seconds."""
     elapsed = F.coalesce(truncated_ratio("total_elapsed_time", 1000), F.lit(0))
-    return (
-        tracked_requests(session_polls)
-        .join(catalog.databases(servers, "db"), ["server", "database_id"], "left")
-        .select(*POLL, *REQUEST_FIELDS, elapsed.alias("elapsedtime_sec"))
-    )
+    named = catalog.with_database_name(tracked_requests(session_polls), servers, "db")
+    return named.select(*POLL, *REQUEST_FIELDS, elapsed.alias("elapsedtime_sec"))
 
 
 def poll_sequence(polls: DataFrame) -> DataFrame:
@@ -155,11 +153,10 @@ def _dated_sightings(
         F.min("collected_at").alias("first_poll"), F.max("collected_at").alias("last_poll")
     )
     stored = F.col("createdate").isNotNull()
-    marks = (
-        state.withColumnRenamed("updatedate", "collected_at")
-        .unionByName(seen, allowMissingColumns=True)
-        .join(bounds, "server", "left")
-        .withColumn("next_poll", F.when(stored, F.col("first_poll")).otherwise(F.col("next_poll")))
+    carried = state.withColumnRenamed("updatedate", "collected_at")
+    marks = lookup(carried.unionByName(seen, allowMissingColumns=True), bounds, ["server"], "left")
+    marks = marks.withColumn(
+        "next_poll", F.when(stored, F.col("first_poll")).otherwise(F.col("next_poll"))
     )
     order = Window.partitionBy(REQUEST).orderBy("collected_at")
     now = F.col("collected_at")

@@ -60,7 +60,8 @@ def db_replica_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_rows_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The send and redo queues of all database replicas as gauges, with row and static tags."""
     source = Telemetry(spark, data_dir)
-    rows = with_static_tags(entries(source["replica_polls"], "db_replica_states"), source["servers"])
+    states = entries(source["replica_polls"], "db_replica_states")
+    rows = with_static_tags(states, source["servers"], time="collected_at")
     own = tag_list(replica_id="replica_id", database_id="database_id", state="database_state_desc")
     points = to_points(rows, QUEUE_MEASURES, tag_set(own, "static_tags"), f"{METRIC_PREFIX}hadr.")
     return flat(points, *POINT_COLUMNS)

@@ -35,8 +35,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session that suits the library, with ``settings`` on top."""
@@ -99,15 +97,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialize narrow ``rows`` and hint a broadcast only if there are at most ``limit`` of them.
-
-    Left alone, Spark learns that an aggregate is small only after shuffling the join's other side.
-    """
-    stored = materialize(rows)
-    return stored.hint("broadcast") if stored.count() <= limit else stored
-
-
 def in_parallel(spark: SparkSession, *steps: Callable[[], T], limit: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -11,12 +11,33 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.trees import depth_below_marked
 from fleetgauge.operators.graphs import component_roots, shortest_paths
 from fleetgauge.operators.intervals import summarize_intervals
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.quantiles import exact_quantiles
 from fleetgauge.operators.sequences import following, previous, running_max, running_sum, scan
-from tests.build import at, rows
+from fleetgauge.runtime import temporary_setting
+from tests.build import at, rows, tally
 from tests.compare import assert_same_rows
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(spark, how):
+    facts = spark.range(300).withColumn("key", F.when(F.col("id") < 280, F.col("id") % 3))
+    dimension = spark.createDataFrame([(0, "x"), (0, "y"), (1, "z"), (None, "n")], "key long, name string")
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        salted = lookup(facts, dimension, ["key"], how, spread_by="id")
+    assert_same_rows(salted, facts.join(dimension, "key", how))
+
+
+def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark):
+    facts, dimension = (spark.range(count).withColumn("key", F.col("id") * 0) for count in (4000, 1))
+    with (
+        temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        joined = lookup(facts, dimension.select("key"), ["key"], spread_by="id")
+        assert max(tally(joined.withColumn("task", F.spark_partition_id()), "task").values()) < 2000
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_scan_equals_whole_key_windows(spark, block_size):
     rng = random.Random(block_size)
@@ -55,7 +76,7 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     groups["ties"] = [float(rng.randrange(3)) for _ in range(500)]
     records = [(key, value) for key, values in groups.items() for value in [*values, None]]
     data = spark.createDataFrame([*records, ("empty", None)], "key string, value double")
-    found = exact_quantiles(data, ["key"], "value", accuracy, median=0.5, p95=0.95)
+    found = exact_quantiles(data, ["key"], "value", "value", accuracy, median=0.5, p95=0.95)
     assert rows(found) == sorted(
         (key, len(v), *(sorted(v)[math.ceil(percent * len(v) / 100) - 1] for percent in (50, 95)))
         for key, v in groups.items()
