@@ -23,6 +23,7 @@ from fleetgauge.operators.replication import is_failing
 from fleetgauge.operators.scheduler import is_failed_run
 from fleetgauge.operators.sequences import previous, scan_by_time
 from fleetgauge.operators.sessions import is_tracked
+from fleetgauge.operators.transactions import COUNTER, running_totals
 from fleetgauge.runtime import materialize
 
 HEALTHY_SYNCHRONIZATION = 2
@@ -76,6 +77,52 @@ def silences(
     return pauses.where(F.coalesce("resumed_at", now) > F.col("alert_at"))
 
 
+def server_restarts(perf_counters: DataFrame) -> DataFrame:
+    """When most of a server's running totals fell at once, which resets its since-startup gauges.
+
+    The restart lies between ``last_up_at`` and ``noticed_at``. A single counter also falls when its
+    database is reattached, hence the majority.
+    """
+    before = previous(F.struct("collected_at", "cntr_value"))
+    paired = scan_by_time(running_totals(perf_counters), COUNTER, "collected_at", before=before)
+    fell = F.col("cntr_value") < F.col("before.cntr_value")
+    readings = paired.groupBy("server", F.col("collected_at").alias("noticed_at")).agg(
+        F.max(F.when(fell, F.col("before.collected_at"))).alias("last_up_at"),
+        F.count("before").alias("counters"),
+        F.count_if(fell).alias("counters_reset"),
+    )
+    return readings.where(F.col("counters_reset") * 2 > F.col("counters"))
+
+
+def catalog_gaps(servers: DataFrame, io_polls: DataFrame, job_history: DataFrame) -> DataFrame:
+    """The servers, databases and jobs that report but are not in the catalog.
+
+    The collectors drop such jobs and leave such databases unnamed, so these are their blind spots.
+    """
+
+    def objects(rows: DataFrame, kind: str, ids: Column) -> DataFrame:
+        found = rows.withColumns({"kind": F.lit(kind), "id": F.explode(ids.cast("array<string>"))})
+        return found.dropna(subset="id")
+
+    key, itself = ["server", "kind", "id"], F.array("server")
+    reporting = [
+        objects(io_polls, "server", itself),
+        objects(job_history, "server", itself),
+        objects(io_polls, "database", F.col("file_stats.database_id")),
+        objects(job_history, "job", F.array("job_id")),
+    ]
+    listed = [
+        objects(servers, "server", itself),
+        objects(servers, "database", F.col("databases.database_id")),
+        objects(servers, "job", F.col("jobs.job_id")),
+    ]
+    seen = reduce(DataFrame.union, (rows.select(*key, "collected_at") for rows in reporting))
+    periods = seen.groupBy(key).agg(
+        F.min("collected_at").alias("first_seen"), F.max("collected_at").alias("last_seen")
+    )
+    return periods.join(reduce(DataFrame.union, (rows.select(key) for rows in listed)), key, "left_anti")
+
+
 def _daily(rows: DataFrame, time: ColumnOrName, **measure: Column) -> DataFrame:
     days = rows.groupBy("server", F.to_date(time).alias("day"))
     return days.agg(*(value.alias(name) for name, value in measure.items()))

@@ -8,6 +8,7 @@ from fleetgauge.functions.times import duration_seconds, scheduler_timestamp
 from fleetgauge.operators import catalog
 from fleetgauge.operators.counters import cpu_samples
 from fleetgauge.operators.intervals import summarize_intervals
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.quantiles import exact_quantiles
 from fleetgauge.operators.scheduler import (
     CANCELLED,
@@ -33,12 +34,17 @@ def timed_runs(job_history: DataFrame) -> DataFrame:
     )
 
 
+def _measured_runs(job_history: DataFrame) -> DataFrame:
+    """Every run, with its ``seconds`` if it succeeded and has no negative duration."""
+    timed = (F.col("run_status") == SUCCEEDED) & (F.col("run_duration") >= 0)
+    seconds = F.when(timed, duration_seconds("run_duration")).alias("seconds")
+    return outcomes(job_history).select(*JOB, "instance_id", "run_date", "run_status", seconds)
+
+
 def job_reliability(job_history: DataFrame, servers: DataFrame) -> DataFrame:
     """Each job's failure rate, and the median, 95th percentile and longest successful duration."""
     status = F.col("run_status")
-    timed = (status == SUCCEEDED) & (F.col("run_duration") >= 0)
-    seconds = F.when(timed, duration_seconds("run_duration")).alias("seconds")
-    runs = materialize(outcomes(job_history).select(*JOB, "instance_id", status, seconds))
+    runs = materialize(_measured_runs(job_history))
     counts = runs.groupBy(JOB).agg(
         F.count("*").alias("runs"),
         F.count_if(status == FAILED).alias("failed"),
@@ -54,6 +60,18 @@ def job_reliability(job_history: DataFrame, servers: DataFrame) -> DataFrame:
     )
 
 
+def slow_job_runs(
+    job_history: DataFrame, factor: float = 3, min_extra_s: int = 60, min_runs: int = 10
+) -> DataFrame:
+    """Successful runs that took over ``factor`` times their job's median, and noticeably longer."""
+    runs = materialize(_measured_runs(job_history).dropna(subset="seconds"))
+    medians = exact_quantiles(runs, JOB, "seconds", "instance_id", median_s=0.5)
+    judged = lookup(runs, medians.where(F.col("n") >= min_runs), JOB, spread_by="instance_id")
+    seconds, usual = F.col("seconds"), F.col("median_s")
+    slow = judged.where((seconds > usual * factor) & (seconds >= usual + min_extra_s))
+    return slow.select(*ENTRY, "job_id", "run_date", "seconds", "median_s")
+
+
 def job_failure_streaks(job_history: DataFrame, min_failures: int = 2) -> DataFrame:
     """Consecutive failures of a job, with the run that ended them; null while they go on."""
     failed = F.col("run_status") == FAILED

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._target = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._system = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -25,9 +26,13 @@ class Location:
 
     def children(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""
-        if not self.exists():
+        entries = self._system.listStatus(self._target) if self.exists() else []
+        if not entries:
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._target))
+        # Fetched as one "{path,path}" string, as a JVM call for each of many entries is slow.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if name.startswith(prefix))
 
     def rename_to(self, other: "Location") -> None:
@@ -53,3 +58,6 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)

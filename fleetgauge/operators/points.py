@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName, as_column
-from fleetgauge.functions.tags import tag_set, tag_value
+from fleetgauge.functions.tags import tag_list, tag_set, tag_value
 from fleetgauge.operators.joins import lookup
 
 POINT_COLUMNS = ["server", "ts", "metric", "type", "value", "tags"]
@@ -78,6 +78,18 @@ def add_static_tags(points: DataFrame, servers: DataFrame, default_env: str = "p
     return merge_static_tags(with_static_tags(points, servers, default_env))
 
 
+def snapshot_points(
+    snapshot: DataFrame,
+    servers: DataFrame,
+    measures: Mapping[str, ColumnOrName] | Sequence[str],
+    tag_columns: Mapping[str, ColumnOrName],
+    prefix: str,
+) -> DataFrame:
+    """Gauges from any snapshot, with row tags (key to column) and static tags as one sorted set."""
+    rows = with_static_tags(snapshot, servers, time="collected_at")
+    return to_points(rows, measures, tag_set(tag_list(**tag_columns), "static_tags"), prefix)
+
+
 def metric_feed(*points: DataFrame) -> DataFrame:
     """Several sets of points as one feed. Equal points all stay."""
     return reduce(DataFrame.unionByName, (part.select(POINT_COLUMNS) for part in points))

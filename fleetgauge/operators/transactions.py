@@ -61,11 +61,15 @@ def hourly_totals(readings: DataFrame, span: timedelta = MEASURED_SPAN) -> DataF
     )
 
 
+def running_totals(perf_counters: DataFrame) -> DataFrame:
+    """The counters that add up since startup, with one value, the largest, per instant."""
+    running = tidy_readings(perf_counters).where(F.col("counter_name").endswith("/sec"))
+    return running.groupBy(*COUNTER, "collected_at").agg(F.max("cntr_value").alias("cntr_value"))
+
+
 def hourly_counter_delta(perf_counters: DataFrame, span: timedelta = MEASURED_SPAN) -> DataFrame:
     """The hourly ``delta`` of every running-total counter, with the number of instants read."""
-    running = tidy_readings(perf_counters).where(F.col("counter_name").endswith("/sec"))
-    instants = running.groupBy(*COUNTER, "collected_at").agg(F.max("cntr_value").alias("cntr_value"))
-    return hourly_totals(instants, span).withColumnRenamed("total", "delta")
+    return hourly_totals(running_totals(perf_counters), span).withColumnRenamed("total", "delta")
 
 
 def transaction_deviation(hourly: DataFrame, baseline: timedelta = BASELINE) -> DataFrame:

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.analytics import availability as reports
 from fleetgauge.defaults import METRIC_PREFIX
-from fleetgauge.functions.tags import tag_list, tag_set
 from fleetgauge.jobs.monitors import monitor_availability_groups
 from fleetgauge.jobs.summaries import update_config_versions
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators import availability
-from fleetgauge.operators.points import POINT_COLUMNS, to_points, with_static_tags
+from fleetgauge.operators.points import POINT_COLUMNS, snapshot_points
 from fleetgauge.operators.polls import entries
 from fleetgauge.plans.common import flat, two_runs
 from fleetgauge.sources.telemetry import Telemetry
 
-QUEUE_MEASURES = ["log_send_queue_size", "log_send_rate", "redo_queue_size", "redo_rate"]
-
 
 def availability_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the availability-group monitor and return its health and commit-lag gauges."""
@@ -60,10 +57,17 @@ def db_replica_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_rows_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The send and redo queues of all database replicas as gauges, with row and static tags."""
     source = Telemetry(spark, data_dir)
-    states = entries(source["replica_polls"], "db_replica_states")
-    rows = with_static_tags(states, source["servers"], time="collected_at")
-    own = tag_list(replica_id="replica_id", database_id="database_id", state="database_state_desc")
-    points = to_points(rows, QUEUE_MEASURES, tag_set(own, "static_tags"), f"{METRIC_PREFIX}hadr.")
+    points = snapshot_points(
+        entries(source["replica_polls"], "db_replica_states"),
+        source["servers"],
+        measures=["log_send_queue_size", "log_send_rate", "redo_queue_size", "redo_rate"],
+        tag_columns={
+            "replica_id": "replica_id",
+            "database_id": "database_id",
+            "state": "database_state_desc",
+        },
+        prefix=f"{METRIC_PREFIX}hadr.",
+    )
     return flat(points, *POINT_COLUMNS)
 
 
@@ -77,6 +81,12 @@ def primary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.primary_conflicts(Telemetry(spark, data_dir)["replica_polls"])
 
 
+def replica_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each secondary database needed, at its worst each day, to drain its queues."""
+    source = Telemetry(spark, data_dir)
+    return reports.replica_recovery_times(source["replica_polls"], source["servers"])
+
+
 def replica_config_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge replica settings into a versioned table in two overlapping runs and return it."""
     out = Workspace.scratch(spark, "config-versions")

@@ -115,6 +115,15 @@ SELECT group_id, hour_start, count(*) AS reporting, count(*) FILTER (leads) AS p
 FROM claims GROUP BY ALL HAVING primaries <> 1
 """
 
+REPLICA_RECOVERY_TIMES = f"""
+SELECT server, replica_id, database_id, dbname, collected_at::DATE AS day, count(*) AS polls,
+       count(*) FILTER (log_send_queue_size > 0 AND log_send_rate = 0
+                        OR redo_queue_size > 0 AND redo_rate = 0) AS stalled_polls,
+       max(log_send_queue_size / nullif(log_send_rate, 0)) AS worst_send_s,
+       max(redo_queue_size / nullif(redo_rate, 0)) AS worst_redo_s
+FROM ({DB_REPLICA_STATUS}) WHERE replica_role = 'SECONDARY' GROUP BY ALL
+"""
+
 REPLICA_CONFIG_VERSIONS = f"""
 WITH changes AS (
     SELECT *, (availability_mode, failover_mode, session_timeout, backup_priority)::VARCHAR AS config

@@ -107,6 +107,15 @@ SELECT {_COUNTER} AS counter, ts::DATE AS day, count(*) AS samples,
 FROM counter_samples GROUP BY ALL
 """
 
+SAMPLE_ARRIVAL_DELAYS = """
+SELECT server, ts::DATE AS day, count(*) AS samples, count(*) FILTER (delay < 0) AS from_the_future,
+       count(*) FILTER (delay > 30) AS over_30_s, count(*) FILTER (delay > 120) AS over_120_s,
+       count(*) FILTER (delay > 600) AS over_600_s, count(*) FILTER (delay > 3600) AS over_3600_s,
+       max(delay) AS max_delay_s
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM counter_samples)
+GROUP BY ALL
+"""
+
 DISK_FULL_FORECAST = rf"""
 WITH instants AS (
     SELECT server, lower(instance_name) AS volume, ts, min(cooked_value) AS free

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.analytics import hosts as reports
 from fleetgauge.jobs.hosts import check_disks, check_processes
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators import disks, processes
@@ -30,6 +31,13 @@ def process_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     return processes.process_descendants(source["host_polls"], source.rules.processes())
 
 
+def process_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a process rule stayed outside its healthy range on a host."""
+    source = Telemetry(spark, data_dir)
+    counts = processes.process_counts(source["host_polls"], source.rules.processes())
+    return reports.process_incidents(processes.process_status(counts))
+
+
 def read_only_disks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mount points that have been read-only, and whether they still are."""
     return disks.read_only_disks(Telemetry(spark, data_dir)["host_polls"])

@@ -37,6 +37,16 @@ SELECT server, collected_at AS ts, rule_id, name AS rule_name, n AS process_coun
 FROM counts JOIN check_rules USING (rule_id)
 """
 
+PROCESS_INCIDENTS = f"""
+WITH graded AS ({PROCESS_CHECKS})
+SELECT g.server, g.rule_id, g.rule_name, ok.ts AS recovered_at, min(g.ts) AS started_at,
+       count(*) AS polls, count(*) FILTER (g.status = 'CRITICAL') AS critical_polls,
+       min(g.process_count) AS fewest_processes, max(g.process_count) AS most_processes
+FROM graded g ASOF LEFT JOIN (FROM graded WHERE status = 'OK') ok
+    ON ok.server = g.server AND ok.rule_id = g.rule_id AND g.ts < ok.ts
+WHERE g.status <> 'OK' GROUP BY ALL
+"""
+
 _READ_ONLY = "coalesce(list_contains(options, 'ro'), false)"
 
 DISK_CHECKS = f"""

@@ -1,6 +1,6 @@
 """The results of ``plans.transactions`` in DuckDB SQL."""
 
-_READINGS = """
+READINGS = """
 SELECT DISTINCT server, collected_at, rtrim(counter_name, ' ') AS counter_name,
        coalesce(rtrim(instance_name, ' '), '') AS instance_name, cntr_value
 FROM perf_counters
@@ -10,7 +10,7 @@ HOURLY_COUNTER_DELTA = f"""
 WITH instants AS (
     SELECT server, counter_name, instance_name, collected_at,
            date_trunc('hour', collected_at) AS hour_start, max(cntr_value) AS value
-    FROM ({_READINGS}) WHERE ends_with(counter_name, '/sec') GROUP BY ALL)
+    FROM ({READINGS}) WHERE ends_with(counter_name, '/sec') GROUP BY ALL)
 SELECT * REPLACE (if(delta < 0, NULL, delta) AS delta)
 FROM (
     SELECT server, counter_name, instance_name, hour_start, max(collected_at) AS ts,
@@ -47,7 +47,7 @@ TRANSACTION_GAUGES = f"SELECT server, ts, metric, value, 'host:' || server AS ta
 CUSTOM_COUNTER_GAUGES = f"""
 SELECT server, collected_at AS ts, rule_id, name AS metric, cntr_value::DOUBLE AS value,
        if(r.instance_name = 'ALL', tag_by || ':' || c.instance_name, '') AS tags
-FROM ({_READINGS}) c JOIN check_rules r USING (counter_name)
+FROM ({READINGS}) c JOIN check_rules r USING (counter_name)
 WHERE kind = 'custom_counter' AND name IS NOT NULL
   AND if(r.instance_name = 'ALL', tag_by IS NOT NULL, coalesce(r.instance_name, '') = c.instance_name)
 """

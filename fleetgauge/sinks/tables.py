@@ -74,19 +74,24 @@ class Table:
             load = max(stored, default=-1) + 1
         if load in stored:
             return load
-        description = {
-            "schema": rows.schema.jsonValue(),
-            "notes": {**self._description().get("notes", {}), **notes},
-        }
+        if load < max(stored, default=0):
+            raise ValueError(f"{self.folder.path} already has a later load than {load}")
+        before, schema = self._description(), rows.schema.jsonValue()
         if self.time:
             rows = rows.withColumn("day", F.to_date(self.time))
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         rows.write.format(self.fmt).partitionBy(*self.partition_by).save(staging.path)
+
+        spans = before.get("days", {})
+        for day in staging.children("day="):
+            spans[day] = [spans.get(day, [load])[0], load]
+        description = {"schema": schema, "days": spans, "notes": before.get("notes", {}) | notes}
         (staging / _DESCRIPTION).write_text(json.dumps(description))
         staging.rename_to(self.folder / f"load={load}")
         return load
 
     def _description(self) -> dict[str, Any]:
+        """The schema, the notes and each day folder's first and last load, as of the newest load."""
         loads = self.loads()
         if not loads:
             return {}
@@ -111,7 +116,13 @@ class HistoryTable(Table):
     """An append-only table: every load counts. Any Parquet reader can read its folder."""
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return self.read_loads(self.loads(), days)
+        """All rows, or those of some ``days``, in which case older loads are not even listed."""
+        loads = self.loads()
+        if days is not None:
+            spans = self._description().get("days", {})
+            wanted = [spans[name] for day in days if (name := f"day={day}") in spans]
+            loads = [load for load in loads if any(first <= load <= last for first, last in wanted)]
+        return self.read_loads(loads, days)
 
     def append_new(
         self,
@@ -152,12 +163,9 @@ class DailyTable(Table):
     """A table that is replaced day by day: for each day, the newest load that has it counts."""
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        newest = {
-            day: f"load={load}/{day}"
-            for load in self.loads()
-            for day in (self.folder / f"load={load}").children("day=")
-        }
-        return self._read(list(newest.values()), days)
+        spans = self._description().get("days", {})
+        names = spans.keys() if days is None else spans.keys() & {f"day={day}" for day in days}
+        return self._read([f"load={spans[name][1]}/{name}" for name in names])
 
     def merge(self, rows: DataFrame, combine: Transform | None = None, **options: Any) -> int:
         """Add ``rows`` to the days they touch. Options go to ``write``.

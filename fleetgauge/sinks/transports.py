@@ -31,12 +31,14 @@ class HttpTransport:
     """POSTs documents over one kept-alive connection per task.
 
     Pass credentials in ``headers``; they are not logged or stored. The document id is sent as
-    ``Idempotency-Key``, because a retried task may send a document again.
+    ``Idempotency-Key``, because a retried task may send a document again. After ``patience``
+    unanswered requests in a row, a task stops waiting and leaves its documents for the next run.
     """
 
     endpoint: str = field(repr=False)
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_s: float = 30.0
+    patience: int = 3
 
     def __post_init__(self) -> None:
         if urlsplit(self.endpoint).scheme not in ("http", "https"):
@@ -48,19 +50,25 @@ class HttpTransport:
         target = (url.path or "/") + (f"?{url.query}" if url.query else "")
         kind = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
         headers = {"Content-Type": "application/json", **self.headers}
+        unanswered = 0
 
         def send(document_id: str, body: str) -> int:
+            nonlocal unanswered
+            if unanswered >= self.patience:
+                return NO_ANSWER
             try:
                 connection.request(
                     "POST", target, body.encode(), {**headers, "Idempotency-Key": document_id}
                 )
                 response = connection.getresponse()
                 response.read()
-                return response.status
             except (OSError, http.client.HTTPException):
                 # The next request reconnects; this document stays pending for the next run.
                 connection.close()
+                unanswered += 1
                 return NO_ANSWER
+            unanswered = 0
+            return response.status
 
         with closing(kind(url.netloc, timeout=self.timeout_s)) as connection:
             yield send

@@ -32,6 +32,8 @@ EXPECTED_SQL = {
     fleet.collection_gaps: fleet_sql.COLLECTION_GAPS,
     fleet.fleet_health_scorecard: fleet_sql.HEALTH_SCORECARD,
     fleet.server_dependency_groups: fleet_sql.DEPENDENCY_GROUPS,
+    fleet.server_restarts: fleet_sql.SERVER_RESTARTS,
+    fleet.catalog_gaps: fleet_sql.CATALOG_GAPS,
     storage.file_io_stats: storage_sql.FILE_IO_STATS,
     storage.file_io_metrics: storage_sql.FILE_IO_METRICS,
     storage.disk_queue_metrics: storage_sql.DISK_QUEUE_METRICS,
@@ -69,10 +71,12 @@ EXPECTED_SQL = {
     availability.wide_rows_to_points: availability_sql.QUEUE_GAUGES,
     availability.replica_failovers: availability_sql.REPLICA_FAILOVERS,
     availability.primary_conflicts: availability_sql.PRIMARY_CONFLICTS,
+    availability.replica_recovery_times: availability_sql.REPLICA_RECOVERY_TIMES,
     availability.replica_config_versions: availability_sql.REPLICA_CONFIG_VERSIONS,
     scheduler.job_status_job: scheduler_sql.JOB_STATUS_POINTS,
     scheduler.job_runs: scheduler_sql.JOB_RUNS,
     scheduler.job_reliability: scheduler_sql.JOB_RELIABILITY,
+    scheduler.slow_job_runs: scheduler_sql.SLOW_JOB_RUNS,
     scheduler.job_failure_streaks: scheduler_sql.JOB_FAILURE_STREAKS,
     scheduler.job_failure_causes: scheduler_sql.JOB_FAILURE_CAUSES,
     scheduler.job_peak_concurrency: scheduler_sql.JOB_PEAK_CONCURRENCY,
@@ -89,6 +93,7 @@ EXPECTED_SQL = {
     counters.sustained_cpu_alerts: counters_sql.SUSTAINED_CPU_ALERTS,
     counters.counter_correlations: counters_sql.COUNTER_CORRELATIONS,
     counters.counter_anomalies: counters_sql.COUNTER_ANOMALIES,
+    counters.sample_arrival_delays: counters_sql.SAMPLE_ARRIVAL_DELAYS,
     counters.disk_full_forecast: counters_sql.DISK_FULL_FORECAST,
     transactions.hourly_counter_delta: transactions_sql.HOURLY_COUNTER_DELTA,
     transactions.transaction_deviation: transactions_sql.TRANSACTION_DEVIATION,
@@ -98,6 +103,7 @@ EXPECTED_SQL = {
     hosts.process_check_job: hosts_sql.PROCESS_CHECKS,
     hosts.disk_check_job: hosts_sql.DISK_CHECKS,
     hosts.process_descendants: hosts_sql.PROCESS_DESCENDANTS,
+    hosts.process_incidents: hosts_sql.PROCESS_INCIDENTS,
     hosts.read_only_disks: hosts_sql.READ_ONLY_DISKS,
     streams.stream_counter_metrics: streams_sql.TIMELY_COUNTER_METRICS,
     streams.stream_current_counters: streams_sql.CURRENT_COUNTERS,

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from fleetgauge.jobs.workspace import Workspace
@@ -24,6 +25,20 @@ class Refusing:
             yield lambda document_id, body: 503 if self.text in body else send(document_id, body)
 
 
+@dataclass(frozen=True)
+class LostOnce:
+    """Kills each task's first attempt after it has sent everything, as a lost executor would."""
+
+    inner: Transport
+
+    @contextmanager
+    def connect(self) -> Iterator[Send]:
+        with self.inner.connect() as send:
+            yield send
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+
+
 def refusing(out: Workspace, text: str = "") -> Workspace:
     return replace(out, transport=Refusing(out.transport, text))
 

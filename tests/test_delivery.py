@@ -12,12 +12,11 @@ from fleetgauge.jobs.export import export_series, read_export
 from fleetgauge.operators.counters import sample_points
 from fleetgauge.plans.counters import series_export_job
 from fleetgauge.plans.counters_sql import EXPORTED_SERIES
-from fleetgauge.sinks.outbox import deliver_series
 from fleetgauge.sinks.series import series_payloads
 from fleetgauge.sinks.transports import NO_ANSWER, HttpTransport
 from tests.build import at, sample, table, tally, values
 from tests.compare import assert_matches_sql
-from tests.services import delivered, refusing
+from tests.services import LostOnce, delivered, refusing
 
 
 def points(*numbers, **fields):
@@ -71,9 +70,10 @@ def test_points_stored_without_a_transport_are_delivered_later(out):
     assert values(delivered(out), "value") == [1.0, 1.0]
 
 
-def test_a_document_sent_again_by_a_retried_task_counts_once(out):
-    out.emit(points(1.0))
-    assert values(deliver_series(out.outbox.documents.read(), out.transport), "status") == [202]
+def test_a_document_sent_again_by_a_retried_task_counts_once(spark, out):
+    replace(out, transport=LostOnce(out.transport)).emit(points(1.0))
+    assert spark.read.text(out.transport.folder).count() == 2
+    assert values(out.outbox.receipts.read(), "status") == [202]
     assert values(delivered(out), "value") == [1.0]
 
 
@@ -92,6 +92,15 @@ def test_http_transport_posts_and_reports_broken_connections():
     assert "made-up" not in repr(transport)
 
 
+def test_http_transport_stops_waiting_for_a_dead_service():
+    with mock.patch("http.client.HTTPConnection") as connection_class:
+        request = connection_class.return_value.request
+        request.side_effect = TimeoutError
+        with HttpTransport("http://metrics.invalid", patience=2).connect() as send:
+            assert {send(str(number), "{}") for number in range(5)} == {NO_ANSWER}
+    assert request.call_count == 2
+
+
 def test_http_transport_rejects_other_schemes():
     with pytest.raises(ValueError, match="http"):
         HttpTransport("metrics.invalid/series")

@@ -54,6 +54,18 @@ def test_tables_keep_their_declared_types_in_any_format(spark, tmp_path, fmt):
     assert_same_rows(read_telemetry(spark, "wait_stats", str(tmp_path / fmt), fmt), waits)
 
 
+def test_a_table_is_read_over_jdbc_in_parallel(spark, tmp_path):
+    # An embedded database that lives in this process's memory.
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = "jdbc:derby:memory:telemetry;create=true"
+    waits = table("wait_stats", *(wait("LCK", ms) for ms in (1, 50, 99)))
+    waits.coalesce(1).write.jdbc(url, "wait_stats")
+    split = {"partitionColumn": "wait_time_ms", "lowerBound": "0", "upperBound": "99"}
+    read = read_telemetry(spark, "wait_stats", url, "jdbc", numPartitions="3", **split)
+    assert read.rdd.getNumPartitions() == 3
+    assert_same_rows(read, waits)
+
+
 def test_counter_files_are_judged_once_across_formats_and_runs(tmp_path, out):
     exports, instant = tmp_path / "exports", "2024-03-28T00:00:00.000001Z"
     # The broken rows are made up for this test.
