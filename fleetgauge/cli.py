@@ -26,7 +26,7 @@ from fleetgauge.plans import (
     waits,
 )
 from fleetgauge.runtime import build_session
-from fleetgauge.sinks.transports import FolderTransport, HttpTransport, Transport
+from fleetgauge.sinks.transports import FolderTransport, HttpTransport
 from fleetgauge.sources.telemetry import SchemaMismatch, Telemetry
 from fleetgauge.streaming.alerts import stream_silent_servers, stream_subscription_alerts
 from fleetgauge.streaming.counters import (
@@ -98,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     source = Telemetry(spark, args.input, args.since, args.until)
-    out = Workspace(spark, args.output, _transport(args))
+    out = _workspace(spark, args)
     for period in source.periods(timedelta(days=args.step_days)) if args.step_days else [source]:
         run_log = run_fleet(period, out, args.jobs, run_id=args.run_id, parallelism=args.parallelism)
         run_log.read().where("status = 'finished'").drop("error").show(truncate=False)
@@ -106,7 +106,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = Feed(Telemetry(spark, args.input), args.landing, args.format, args.disorder)
-    out = Workspace(spark, args.output, _transport(args))
+    out = _workspace(spark, args)
     writers = [writer for name in args.jobs for writer in STREAMS[name](feed, out / name)]
     run_streams(writers, args.every)
 
@@ -124,10 +124,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _transport(args: argparse.Namespace) -> Transport | None:
+def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
     if args.endpoint:
-        return HttpTransport(args.endpoint, dict(args.header))
-    return FolderTransport(args.deliver_to) if args.deliver_to else None
+        return Workspace(spark, args.output, HttpTransport(args.endpoint, dict(args.header)))
+    if args.deliver_to:
+        return Workspace(spark, args.output, FolderTransport(spark, args.deliver_to))
+    return Workspace(spark, args.output)
 
 
 def instant(text: str) -> datetime:

@@ -18,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and host, for readers that do not share Spark's defaults."""
+        return self._system.makeQualified(self._target).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._target)
 

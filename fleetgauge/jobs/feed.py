@@ -1,8 +1,9 @@
 """The central feed of file I/O, wait and replication-error gauges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.jobs.workspace import POLL_POINTS, Workspace
 from fleetgauge.operators.catalog import on_distributors
 from fleetgauge.operators.file_io import disk_queue_metrics, file_io_metrics, file_io_stats
@@ -21,9 +22,6 @@ from fleetgauge.runtime import in_parallel
 from fleetgauge.sinks.tables import days_in
 from fleetgauge.sources.telemetry import Telemetry
 
-# The feed's sources arrive separately, so a poll counts as stored metric by metric.
-FEED_KEYS = (*POLL_POINTS, "metric")
-
 
 class ErrorLedger:
     """Every replication error that a distributor has shown, and whether it has been reported."""
@@ -68,7 +66,7 @@ def collect_metric_feed(source: Telemetry, out: Workspace) -> None:
     ledger.ingest(source["repl_errors"], source["servers"])
     entries = ledger.read()
     points = with_static_tags(feed_points(source, entries), source["servers"])
-    out.results.append_new(points, FEED_KEYS)
+    out.results.append_new(points, _feed_keys())
     ledger.mark_sent(unsent(entries))
     out.deliver(out.results, merge_static_tags)
 
@@ -78,7 +76,7 @@ def collect_io(source: Telemetry, out: Workspace) -> None:
     ledger = ErrorLedger(out)
     ledger.ingest(source["repl_errors"], source["servers"])
     points = metric_feed(feed_points(source, ledger.read()), disk_queue_metrics(source["io_polls"]))
-    out.emit(points, FEED_KEYS, shape=_name_error_polls)
+    out.emit(points, _feed_keys(), shape=_name_error_polls)
     receipts = out.outbox.receipts.loads()
     if receipts:
         accepted = out.outbox.acknowledged_entries(after=ledger.table.note("marked_through", -1))
@@ -90,7 +88,17 @@ def collect_disk_queues(source: Telemetry, out: Workspace) -> None:
     out.emit(disk_queue_metrics(source["io_polls"]))
 
 
+def _is_error_point() -> Column:
+    return F.col("metric").endswith(ERROR_METRIC)
+
+
+def _feed_keys() -> list[ColumnOrName]:
+    """A poll's sources arrive separately, so it is stored metric by metric and message by message."""
+    message = F.when(_is_error_point(), F.array_join("tags", ",")).otherwise("")
+    return [*POLL_POINTS, "metric", message]
+
+
 def _name_error_polls(points: DataFrame) -> DataFrame:
     """Tie each error point to its poll. Errors with no message ride on their poll's other points."""
     poll = F.struct("server", F.col("ts").alias("collected_at"))
-    return points.withColumn("entry", F.when(F.col("metric").endswith(ERROR_METRIC), poll))
+    return points.withColumn("entry", F.when(_is_error_point(), poll))

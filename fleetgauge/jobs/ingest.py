@@ -16,7 +16,7 @@ from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators.polls import POLL, distinct_polls
 from fleetgauge.runtime import in_parallel, materialize
 from fleetgauge.sinks.tables import days_in
-from fleetgauge.sources.exports import counter_files, parse_polls, poll_lines
+from fleetgauge.sources.exports import counter_files, poll_files
 from fleetgauge.sources.schemas import POLL_TABLES, schema_of
 from fleetgauge.streaming.feed import for_each_batch, run_streams
 
@@ -33,6 +33,16 @@ def _rejection() -> Column:
     )
 
 
+def _count_copies(rows: DataFrame) -> DataFrame:
+    """Each sample once, with its ``copies``. Rejected ones are kept apart by ``file``."""
+    origin = F.when(F.col("reason").isNotNull(), F.col("file")).alias("file")
+    return rows.groupBy(*_SAMPLE, "reason", "unreadable", origin).agg(
+        F.min("received_at").alias("received_at"),
+        F.max("received_at").alias("last_received"),
+        F.count("*").alias("copies"),
+    )
+
+
 class CounterIngest:
     """Counter files into ``counter_samples``: bad rows are quarantined and resent ones dropped."""
 
@@ -46,23 +56,18 @@ class CounterIngest:
         rows = counter_files(self._work.spark, folder).withColumns(
             {"instance_name": F.nullif("instance_name", F.lit("")), "reason": _rejection()}
         )
-        run_streams([for_each_batch(rows, self._work, self._load)])
+        run_streams([for_each_batch(rows, self._work, self._load, condense=_count_copies)])
 
     def report(self) -> DataFrame:
         """Per server, day and outcome: how many rows, and when the last of them was received."""
         rejected = self.quarantine.read().select(
-            "server", F.to_date("ts"), "reason", F.lit(1), "received_at"
+            "server", F.to_date("ts"), "reason", "copies", "last_received"
         )
         return self._sum_up(self._tally.read().union(rejected))
 
     def _load(self, rows: DataFrame, number: int) -> None:
         accepted = F.col("reason").isNull()
-        copies = rows.where(accepted).groupBy(_SAMPLE).agg(
-            F.min("received_at").alias("received_at"),
-            F.max("received_at").alias("last_received"),
-            F.count("*").alias("copies"),
-        )
-        judged = materialize(self._mark_new(copies, number))
+        judged = self._mark_new(rows.where(accepted), number)
         new = judged.where(F.col("new") == 1).select(*_SAMPLE, "received_at")
         outcomes = [
             F.struct(F.lit("stored"), "new", "received_at"),
@@ -89,7 +94,8 @@ class CounterIngest:
         key = F.struct(_SAMPLE).alias("sample")
         stored = self.samples.read_loads(earlier, days_in(samples, "ts"))
         known = stored.select(key, F.lit(0).alias("new"))
-        return samples.select("*", key).join(known, "sample", "left").fillna({"new": 1}).drop("sample")
+        marked = samples.select("*", key).join(known, "sample", "left").fillna({"new": 1})
+        return materialize(marked.drop("sample"))
 
     @staticmethod
     def _sum_up(tally: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ class PollIngest:
         self._files = self._work.history("files")
 
     def run(self, folder: str) -> None:
-        run_streams([for_each_batch(poll_lines(self._work.spark, folder), self._work, self._load)])
+        run_streams([for_each_batch(poll_files(self._work.spark, folder), self._work, self._load)])
 
     def report(self) -> DataFrame:
         """Per source and folder date: lines read, and how many were torn, repeated or stored."""
@@ -133,29 +139,41 @@ class PollIngest:
         )
 
     def _load(self, lines: DataFrame, number: int) -> None:
-        spark = self._work.spark
-        loads = (partial(self._load_table, table, lines, number) for table in POLL_TABLES)
-        torn, registered = zip(*in_parallel(spark, *loads))
-        misplaced = lines.where(F.col("source").isNull())
-        files = lines.groupBy("source", "day", "file").agg(F.count("*").alias("lines"))
+        origin = ["source", "day", "file"]
+        torn = lines.dropna(subset="unreadable").select(*origin, F.col("unreadable").alias("line"))
+        files = lines.groupBy(origin).agg(F.count("*").alias("lines"))
         in_parallel(
-            spark,
-            lambda: self.quarantine.write(reduce(DataFrame.unionByName, torn, misplaced), number),
-            lambda: self.register.write(reduce(DataFrame.unionByName, registered), number),
+            self._work.spark,
+            *(partial(self._load_table, table, lines, number) for table in POLL_TABLES),
+            lambda: self.quarantine.write(torn, number),
             lambda: self._files.write(files, number),
         )
-
-    def _load_table(self, name: str, lines: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-        """Store one table's new polls. Returns its torn lines and its rows for the register."""
-        parsed = materialize(parse_polls(lines, name))
-        whole = parsed.where(F.col("poll").isNotNull()).select("source", "day", "poll.*")
-        columns = schema_of(name).names
-        table = self.tables[name]
-        table.append_new(distinct_polls(whole.select(columns)), POLL, load=number)
-
-        entries = sum(F.zeroifnull(F.array_size(view)) for view in columns if view not in POLL)
-        seen = whole.groupBy("source", *POLL).agg(
-            F.min("day").alias("day"), F.max(entries).alias("entries")
+        self.register.write(self._registered(lines, number), number)
+
+    def _load_table(self, table: str, lines: DataFrame, number: int) -> None:
+        polls = lines.where(F.col(table).isNotNull()).select(f"{table}.*")
+        self.tables[table].append_new(distinct_polls(polls), POLL, load=number)
+
+    def _registered(self, lines: DataFrame, number: int) -> DataFrame:
+        """The polls that this batch has stored, with their folder date and number of entries."""
+        key = ["source", *POLL]
+        outline = F.coalesce(*map(_outline, POLL_TABLES)).alias("poll")
+        seen = (
+            lines.select("source", "day", outline)
+            .select("source", "day", "poll.*")
+            .groupBy(key)
+            .agg(F.min("day").alias("day"), F.max("entries").alias("entries"))
+        )
+        stored = (
+            table.read_loads([number]).select(F.lit(name).alias("source"), *POLL)
+            for name, table in self.tables.items()
         )
-        torn = parsed.where(F.col("poll").isNull()).drop("poll")
-        return torn, seen.join(table.read_loads([number]), POLL, "left_semi")
+        return seen.join(reduce(DataFrame.union, stored), key, "left_semi")
+
+
+def _outline(table: str) -> Column:
+    """The key and the number of entries of the line's poll, if it is one of ``table``."""
+    poll = F.col(table)
+    lists = (poll[name] for name in schema_of(table).names if name not in POLL)
+    entries = sum(F.zeroifnull(F.array_size(view)) for view in lists).alias("entries")
+    return F.when(poll.isNotNull(), F.struct(*(poll[name].alias(name) for name in POLL), entries))

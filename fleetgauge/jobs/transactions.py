@@ -1,5 +1,7 @@
 """Hourly transaction volume against its 24-hour baseline."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,7 @@ def record_hours(hours: DataFrame, out: Workspace) -> None:
 
 
 def measure_transactions(source: Telemetry, out: Workspace, database: str = MAIN_DATABASE) -> None:
-    """Measure one database per server. A stored hour is final, so end ``source`` on a full hour."""
-    hours = hourly_totals(transaction_readings(source["perf_counters"], database))
+    """Measure one database per server. An hour that ``source`` cuts short waits for the next run."""
+    readings = source.aligned(timedelta(hours=1))["perf_counters"]
+    hours = hourly_totals(transaction_readings(readings, database))
     record_hours(materialize(hours), out)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.runtime import scratch_path
 from fleetgauge.sinks.outbox import Outbox
 from fleetgauge.sinks.tables import DailyTable, HistoryTable, SnapshotTable, Table, Transform
@@ -26,7 +27,7 @@ class Workspace:
     def scratch(cls, spark: SparkSession, label: str, deliver: bool = True) -> "Workspace":
         """A fresh workspace in the shared scratch folder. It can ``deliver`` into a subfolder."""
         root = scratch_path(spark, label)
-        return cls(spark, root, FolderTransport(f"{root}/delivered") if deliver else None)
+        return cls(spark, root, FolderTransport(spark, f"{root}/delivered") if deliver else None)
 
     def __truediv__(self, name: str) -> "Workspace":
         return replace(self, root=self.path(name))
@@ -71,7 +72,7 @@ class Workspace:
     def emit(
         self,
         points: DataFrame,
-        keys: Sequence[str] = POLL_POINTS,
+        keys: Sequence[ColumnOrName] = POLL_POINTS,
         days: Collection[date] | None = None,
         shape: Transform | None = None,
     ) -> None:

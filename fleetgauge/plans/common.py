@@ -1,5 +1,7 @@
 """What the ready-made queries share."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,4 +19,4 @@ def flat(points: DataFrame, *columns: str) -> DataFrame:
 def two_runs(source: Telemetry, table: str) -> tuple[Telemetry, Telemetry]:
     """The input of two overlapping runs of an incremental job: the earlier half, then everything."""
     middle, _ = period_ends(source[table], observation_time(table), 2)
-    return source.before(middle.replace(minute=0, second=0, microsecond=0)), source
+    return source.before(middle).aligned(timedelta(hours=1)), source

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.files import Location
+from fleetgauge.functions.columns import ColumnOrName, as_column
+from fleetgauge.runtime import no_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -102,6 +104,8 @@ class Table:
         if not description:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         schema = StructType.fromJson(description["schema"]).toNullable()
+        if not folders:
+            return no_rows(self.spark, schema)
         columns = schema.fieldNames()
         if self.time and "day" not in columns:
             schema.add("day", "date")
@@ -127,7 +131,7 @@ class HistoryTable(Table):
     def append_new(
         self,
         rows: DataFrame,
-        keys: Sequence[str],
+        keys: Sequence[ColumnOrName],
         days: Collection[date] | None = None,
         load: int | None = None,
     ) -> int:
@@ -137,9 +141,9 @@ class HistoryTable(Table):
         """
         if self.exists():
             stored = self.read(days_in(rows, self.time) if days is None else days)
-            rows = rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(
-                rows.columns
-            )
+            key = {f"_key{position}": as_column(part) for position, part in enumerate(keys)}
+            known = stored.withColumns(key).select(*key).distinct()
+            rows = rows.withColumns(key).join(known, list(key), "left_anti").drop(*key)
         return self.write(rows, load)
 
 
@@ -178,17 +182,12 @@ class DailyTable(Table):
         return self.write(rows, **options)
 
 
-def publish_current(
-    table: SnapshotTable, rows: DataFrame, keys: Sequence[str], time: str = "ts"
-) -> None:
-    """Keep each key's newest row in ``table``. Older or repeated rows never replace a newer one.
-
-    Among rows of the same time, the one with the greatest values wins.
-    """
+def newest_rows(rows: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
+    """Each key's newest row. Among rows of the same time, the one with the greatest values wins."""
     values = [time, *(name for name in rows.columns if name not in (*keys, time))]
+    return rows.groupBy(*keys).agg(F.max(F.struct(values)).alias("newest")).select(*keys, "newest.*")
 
-    def newest(candidates: DataFrame) -> DataFrame:
-        best = candidates.groupBy(*keys).agg(F.max(F.struct(values)).alias("newest"))
-        return best.select(*keys, "newest.*")
 
-    table.merge(rows, newest)
+def publish_current(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Keep each key's newest row in ``table``. Older or repeated rows never replace a newer one."""
+    table.merge(rows, lambda candidates: newest_rows(candidates, keys))

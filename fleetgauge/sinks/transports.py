@@ -1,7 +1,6 @@
 """Ways to hand documents to a metrics service. Transports run inside tasks and must be picklable."""
 
 import http.client
-import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.files import Location
+from fleetgauge.runtime import no_rows
 
 Send = Callable[[str, str], int]
 
@@ -74,7 +74,6 @@ class HttpTransport:
             yield send
 
 
-@dataclass(frozen=True)
 class FolderTransport:
     """Accepts every document and stores it in a shared folder, for dry runs and offline hand-over.
 
@@ -82,12 +81,13 @@ class FolderTransport:
     gets its visible name before the task's receipts do, so no receipt outlives its document.
     """
 
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self._uri = Location(spark, folder).uri
 
     @contextmanager
     def connect(self) -> Iterator[Send]:
-        absolute = self.folder if urlsplit(self.folder).scheme else os.path.abspath(self.folder)
-        system, root = fs.FileSystem.from_uri(absolute)
+        system, root = fs.FileSystem.from_uri(self._uri)
         system.create_dir(root)
         name = f"{uuid.uuid4().hex}.tsv.zst"
 
@@ -101,8 +101,9 @@ class FolderTransport:
 
     def received(self, spark: SparkSession) -> DataFrame:
         """The stored documents (``document_id``, ``body``). One that came twice counts once."""
-        folders = [self.folder] if Location(spark, self.folder).exists() else []
-        documents = spark.read.text(folders).select(
+        if not Location(spark, self.folder).exists():
+            return no_rows(spark, "document_id string, body string")
+        documents = spark.read.text(self.folder).select(
             F.substring_index("value", "\t", 1).alias("document_id"),
             F.substring_index("value", "\t", -1).alias("body"),
         )

@@ -6,7 +6,7 @@ is kept, with its text in ``unreadable``.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.runtime import prepare_session
@@ -37,28 +37,32 @@ def counter_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, streams)
 
 
-def poll_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` below ``folder/<poll table>/<yyyy-mm-dd>/``, with ``source``, ``day`` and ``file``.
+def poll_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line below ``folder/<poll table>/<yyyy-mm-dd>/``, with ``source``, ``day``, ``file``.
 
-    The date folder may be spelt ``day=<yyyy-mm-dd>``. Files elsewhere have a null source and day.
+    A whole line is parsed into the column named after its table. The date folder may be spelt
+    ``day=<yyyy-mm-dd>``. Lines of files that lie elsewhere are unreadable.
     """
     prepare_session(spark)
     file = F.col("_metadata.file_path")
     layout = rf"/({'|'.join(POLL_TABLES)})/(?:day=)?(\d{{4}}-\d\d-\d\d)/[^/]+$"
-    return spark.readStream.option("recursiveFileLookup", True).text(folder).select(
+    lines = spark.readStream.option("recursiveFileLookup", True).text(folder).select(
         F.nullif(F.regexp_extract(file, layout, 1), F.lit("")).alias("source"),
         F.regexp_extract(file, layout, 2).try_cast("date").alias("day"),
         file.alias("file"),
-        F.col("value").alias("line"),
+        "value",
     )
+    parsed = lines.withColumns({table: _parse_poll(table) for table in POLL_TABLES})
+    polls = parsed.withColumns({table: _if_whole(F.col(table)) for table in POLL_TABLES})
+    server = F.coalesce(*(F.col(table)["server"] for table in POLL_TABLES))
+    return polls.withColumn("unreadable", F.when(server.isNull(), F.col("value"))).drop("value")
 
 
-def parse_polls(lines: DataFrame, table: str) -> DataFrame:
-    """The lines of one poll table. A whole one becomes ``poll``; only a torn one keeps its ``line``."""
+def _parse_poll(table: str) -> Column:
     schema = schema_of(table).add("unreadable", "string")
-    parsed = lines.where(F.col("source") == table).withColumn(
-        "poll", F.from_json("line", schema, _KEEP_UNREADABLE)
-    )
-    poll = F.col("poll")
-    whole = poll["unreadable"].isNull() & poll["server"].isNotNull() & poll["collected_at"].isNotNull()
-    return parsed.withColumns({"poll": F.when(whole, poll), "line": F.when(~whole, F.col("line"))})
+    return F.when(F.col("source") == table, F.from_json("value", schema, _KEEP_UNREADABLE))
+
+
+def _if_whole(poll: Column) -> Column:
+    stamped = poll["server"].isNotNull() & poll["collected_at"].isNotNull()
+    return F.when(poll["unreadable"].isNull() & stamped, poll.dropFields("unreadable"))

@@ -74,6 +74,14 @@ class Telemetry:
         """The same tables without the rows measured from ``until`` on."""
         return replace(self, until=until)
 
+    def aligned(self, length: timedelta) -> "Telemetry":
+        """Move both limits back to a multiple of ``length``.
+
+        Consecutive runs then see each hour or day whole and once, wherever they were cut.
+        """
+        since, until = (at and at - (at - _EPOCH) % length for at in (self.since, self.until))
+        return replace(self, since=since, until=until)
+
     def periods(self, length: timedelta) -> Iterator["Telemetry"]:
         """Consecutive periods of at most ``length`` from ``since`` to ``until``."""
         if not (self.since and self.until) or length <= timedelta(0):

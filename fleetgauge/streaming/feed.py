@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetgauge.files import Location
 from fleetgauge.functions.times import interval_text
 from fleetgauge.jobs.workspace import Workspace
-from fleetgauge.runtime import materialize
+from fleetgauge.runtime import materialize, no_rows
+from fleetgauge.sinks.tables import Transform
 from fleetgauge.sources.telemetry import Telemetry, stream_telemetry
 
 
@@ -59,19 +60,25 @@ StreamJob = Callable[[Feed, Workspace], Sequence[DataStreamWriter]]
 
 
 def for_each_batch(
-    rows: DataFrame, out: Workspace, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    rows: DataFrame,
+    out: Workspace,
+    apply: Callable[[DataFrame, int], object],
+    *,
+    condense: Transform | None = None,
+    mode: str = "append",
 ) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``apply``, checkpointing in ``out``.
 
-    The batch is computed once, however often ``apply`` reads it. After a stop Spark repeats the
-    last batch, so ``apply`` must be idempotent. Empty batches are skipped, except for the first,
-    which creates the tables.
+    The batch is computed once, after ``condense`` if given, however often ``apply`` reads it. After
+    a stop Spark repeats the last batch, so ``apply`` must be idempotent. Empty batches are skipped,
+    except for the first, which creates the tables.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
         # Stateful streams run without adaptive execution. A union belongs to the session of its
         # left side, which gives the batch's joins their skew handling back.
-        stored = materialize(out.spark.createDataFrame([], batch.schema).limit(0).union(batch))
+        batch = no_rows(out.spark, batch.schema).union(batch)
+        stored = materialize(condense(batch) if condense else batch)
         if number == 0 or not stored.isEmpty():
             apply(stored, number)
 

@@ -36,4 +36,5 @@ def data_root() -> Path:
 
 @pytest.fixture
 def out(spark: SparkSession, tmp_path: Path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "out"), FolderTransport(str(tmp_path / "delivered")))
+    service = FolderTransport(spark, str(tmp_path / "delivered documents"))
+    return Workspace(spark, str(tmp_path / "out"), service)

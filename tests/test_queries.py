@@ -1,4 +1,6 @@
-"""Every exact query against its DuckDB SQL."""
+"""Every exact query against its DuckDB SQL, on the sample fleet and on an awkward one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,20 +9,24 @@ from tests.compare import assert_matches_sql
 from tests.expected import EXPECTED_SQL
 from tests.random_fleet import random_fleet
 
-every_query = pytest.mark.parametrize("query", EXPECTED_SQL, ids=lambda query: query.__name__)
-
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return store(tmp_path_factory.mktemp("awkward"), **random_fleet(seed=1)).root
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The selected comparisons, run a few at a time because one small query leaves most cores idle."""
+    data_dir = str(data_root / "sf0.01")
+    if request.param == "awkward":
+        data_dir = store(tmp_path_factory.mktemp("awkward"), **random_fleet(seed=1)).root
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), EXPECTED_SQL[query], data_dir)
 
-@every_query
-def test_on_sample_fleet(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), EXPECTED_SQL[query], data_dir)
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_awkward_fleet(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), EXPECTED_SQL[query], awkward_dir)
+@pytest.mark.parametrize("query", EXPECTED_SQL, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

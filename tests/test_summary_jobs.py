@@ -66,8 +66,9 @@ def test_rollups_take_late_samples_and_ignore_a_repeated_load(out):
 
 def test_a_later_run_takes_its_baseline_from_the_stored_hours(tmp_path, out):
     source = store(tmp_path / "in", perf_counters=hourly_readings(100, 101, 200, first_hour=22))
-    measure_transactions(source.before(at(days=1)), out)
-    measure_transactions(replace(source, since=at(days=1)), out)
+    mid_hour = at(days=1, minutes=30)
+    measure_transactions(source.before(mid_hour), out)
+    measure_transactions(replace(source, since=mid_hour), out)
     assert rows(current_deviation(out).read(), "total", "mean_24h", "deviation") == [(200, 133, 33)]
     assert values(delivered(out), "value") == [0, 0, 33]
 
