@@ -41,8 +41,8 @@ def collection_gaps(polls: Mapping[str, DataFrame], factor: float = 1.5) -> Data
         )
     )
     cadences = exact_quantiles(pauses, collector, "pause", "next_seen", usual=0.5)
-    judged = lookup(pauses, cadences, collector, spread_by="next_seen")
-    return judged.where(F.col("pause") > F.col("usual") * factor).select(
+    checked = lookup(pauses, cadences, collector, spread_by="next_seen")
+    return checked.where(F.col("pause") > F.col("usual") * factor).select(
         *collector,
         "last_seen",
         "next_seen",

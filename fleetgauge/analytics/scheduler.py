@@ -66,9 +66,9 @@ def slow_job_runs(
     """Successful runs that took over ``factor`` times their job's median, and noticeably longer."""
     runs = materialize(_measured_runs(job_history).dropna(subset="seconds"))
     medians = exact_quantiles(runs, JOB, "seconds", "instance_id", median_s=0.5)
-    judged = lookup(runs, medians.where(F.col("n") >= min_runs), JOB, spread_by="instance_id")
+    checked = lookup(runs, medians.where(F.col("n") >= min_runs), JOB, spread_by="instance_id")
     seconds, usual = F.col("seconds"), F.col("median_s")
-    slow = judged.where((seconds > usual * factor) & (seconds >= usual + min_extra_s))
+    slow = checked.where((seconds > usual * factor) & (seconds >= usual + min_extra_s))
     return slow.select(*ENTRY, "job_id", "run_date", "seconds", "median_s")
 
 

@@ -1,13 +1,13 @@
 """One poll of the live fleet, landed in the tables that ``Telemetry`` reads."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.workspace import Workspace
-from fleetgauge.operators.polls import POLL
+from fleetgauge.operators.polls import POLL, latest_polls
 from fleetgauge.runtime import in_parallel, materialize
 from fleetgauge.sinks.tables import HistoryTable
 from fleetgauge.sources.live import SYSTEM_VIEWS, Connect, Views, poll_servers
@@ -38,8 +38,14 @@ def extract_live(
 
     def land(table: str) -> None:
         rows = complete.where(F.col(table).isNotNull()).select(f"{table}.*")
-        extracted(out, table).append_new(rows, POLL, [collected_at.astimezone(UTC).date()])
+        extracted(out, table).append_new(rows, POLL)
 
     in_parallel(out.spark, *(partial(land, table) for table in views))
     out.history("extract_log", "collected_at").write(statuses)
     return statuses
+
+
+def current_catalog(inventory: DataFrame, out: Workspace) -> DataFrame:
+    """Rows for the ``servers`` table: the inventory's ``tags`` with each newest catalog poll."""
+    newest = latest_polls(extracted(out, "catalog_polls").read()).drop("collected_at")
+    return inventory.select("server", "tags").join(newest, "server", "left")

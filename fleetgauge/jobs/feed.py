@@ -19,7 +19,7 @@ from fleetgauge.operators.replication_errors import (
 )
 from fleetgauge.operators.waits import top_waits, wait_metrics
 from fleetgauge.runtime import in_parallel
-from fleetgauge.sinks.tables import days_in
+from fleetgauge.sinks.tables import Extent
 from fleetgauge.sources.telemetry import Telemetry
 
 
@@ -45,7 +45,7 @@ class ErrorLedger:
 
     def mark_sent(self, polls: DataFrame, **notes: int) -> None:
         """Mark the errors of these polls, rewriting only the days that have unsent errors."""
-        open_days = self.table.read(days_in(unsent(self.read()), "collected_at"))
+        open_days = self.table.read(Extent.of(unsent(self.read()), "collected_at").days)
         self.table.write(mark_sent(open_days, polls, POLL), **notes)
 
 

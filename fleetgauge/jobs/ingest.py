@@ -15,7 +15,7 @@ from fleetgauge.functions.paths import is_counter_path
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators.polls import POLL, distinct_polls
 from fleetgauge.runtime import in_parallel, materialize
-from fleetgauge.sinks.tables import days_in
+from fleetgauge.sinks.tables import Extent
 from fleetgauge.sources.exports import counter_files, poll_files
 from fleetgauge.sources.schemas import POLL_TABLES, schema_of
 from fleetgauge.streaming.feed import for_each_batch, run_streams
@@ -67,13 +67,13 @@ class CounterIngest:
 
     def _load(self, rows: DataFrame, number: int) -> None:
         accepted = F.col("reason").isNull()
-        judged = self._mark_new(rows.where(accepted), number)
-        new = judged.where(F.col("new") == 1).select(*_SAMPLE, "received_at")
+        checked = self._mark_new(rows.where(accepted), number)
+        new = checked.where(F.col("new") == 1).select(*_SAMPLE, "received_at")
         outcomes = [
             F.struct(F.lit("stored"), "new", "received_at"),
             F.struct(F.lit("repeat"), F.col("copies") - F.col("new"), "last_received"),
         ]
-        tally = judged.select(
+        tally = checked.select(
             "server",
             F.to_date("ts").alias("day"),
             rows_of(outcomes, "outcome string, row_count bigint, last_received timestamp"),
@@ -92,7 +92,7 @@ class CounterIngest:
             return samples.withColumn("new", F.lit(1))
         # Joining on a struct makes null instances equal.
         key = F.struct(_SAMPLE).alias("sample")
-        stored = self.samples.read_loads(earlier, days_in(samples, "ts"))
+        stored = self.samples.read_loads(earlier, Extent.of(samples, "ts").days)
         known = stored.select(key, F.lit(0).alias("new"))
         marked = samples.select("*", key).join(known, "sample", "left").fillna({"new": 1})
         return materialize(marked.drop("sample"))

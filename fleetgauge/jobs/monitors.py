@@ -14,7 +14,7 @@ from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_ag
 from fleetgauge.operators.points import metric_feed
 from fleetgauge.operators.polls import entries
 from fleetgauge.runtime import in_parallel
-from fleetgauge.sinks.tables import days_in
+from fleetgauge.sinks.tables import Extent
 from fleetgauge.sources.telemetry import Telemetry
 
 
@@ -51,9 +51,9 @@ def record_replica_polls(polls: DataFrame, servers: DataFrame, out: Workspace) -
 def _record(
     polls: DataFrame, histories: dict[str, DataFrame], points: DataFrame, out: Workspace
 ) -> None:
-    days = days_in(polls, "collected_at")
-    appends = (partial(out.append_history, name, rows, days) for name, rows in histories.items())
-    in_parallel(out.spark, *appends, partial(out.emit, points, days=days))
+    extent = Extent.of(polls, "collected_at")
+    appends = (partial(out.append_history, name, rows, extent) for name, rows in histories.items())
+    in_parallel(out.spark, *appends, partial(out.emit, points, extent=extent))
 
 
 def monitor_replication(source: Telemetry, out: Workspace) -> None:

@@ -9,7 +9,7 @@ from fleetgauge.functions.columns import is_true
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.sessions import active_requests, reconcile_sessions, session_metrics
-from fleetgauge.sinks.tables import days_in
+from fleetgauge.sinks.tables import Extent
 from fleetgauge.sources.telemetry import Telemetry
 
 
@@ -52,8 +52,8 @@ class SessionState:
 
 def record_session_polls(polls: DataFrame, servers: DataFrame, out: Workspace) -> None:
     """Emit every tracked request's elapsed seconds at each new poll, and 0 once it has finished."""
-    days = days_in(polls, "collected_at")
-    SessionState(out).apply(polls, servers, lambda rows: out.emit(session_metrics(rows), days=days))
+    extent = Extent.of(polls, "collected_at")
+    SessionState(out).apply(polls, servers, lambda rows: out.emit(session_metrics(rows), extent=extent))
 
 
 def track_sessions(source: Telemetry, out: Workspace) -> None:

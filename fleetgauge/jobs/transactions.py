@@ -16,7 +16,7 @@ from fleetgauge.operators.transactions import (
     transaction_readings,
 )
 from fleetgauge.runtime import in_parallel, materialize
-from fleetgauge.sinks.tables import SnapshotTable, days_in, publish_current
+from fleetgauge.sinks.tables import Extent, SnapshotTable, publish_current
 from fleetgauge.sources.telemetry import Telemetry
 
 
@@ -32,15 +32,15 @@ def publish_deviation(deviation: DataFrame, out: Workspace) -> None:
 
 def record_hours(hours: DataFrame, out: Workspace) -> None:
     """Add finished hours to the history, score them against it and emit the rises."""
-    days = days_in(hours, "ts")
-    history = out.history("hourly_totals", "ts")
-    history.append_new(hours, [*COUNTER, "hour_start"], days)
-    with_baseline = history.read({*days, *(day - BASELINE for day in days)})
-    scored = transaction_deviation(with_baseline).where(F.to_date("ts").isin(days))
+    extent = Extent.of(hours, "hour_start")
+    history = out.history("hourly_totals", "hour_start")
+    history.append_new(hours, [*COUNTER, "hour_start"], extent)
+    with_baseline = history.read({*extent.days, *(day - BASELINE for day in extent.days)})
+    scored = transaction_deviation(with_baseline).where(extent.covers(F.date_trunc("hour", "ts")))
     in_parallel(
         out.spark,
         lambda: publish_deviation(scored, out),
-        lambda: out.emit(transaction_metrics(scored), days=days),
+        lambda: out.emit(transaction_metrics(scored)),
     )
 
 

@@ -1,15 +1,14 @@
 """The folder in which one job keeps its results, its state and its outbox."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.runtime import scratch_path
 from fleetgauge.sinks.outbox import Outbox
-from fleetgauge.sinks.tables import DailyTable, HistoryTable, SnapshotTable, Table, Transform
+from fleetgauge.sinks.tables import DailyTable, Extent, HistoryTable, SnapshotTable, Table, Transform
 from fleetgauge.sinks.transports import FolderTransport, Transport
 
 POLL_POINTS = ("server", "ts")
@@ -53,13 +52,11 @@ class Workspace:
     def outbox(self) -> Outbox:
         return Outbox(self.spark, self.path("outbox"))
 
-    def append_history(
-        self, name: str, rows: DataFrame, days: Collection[date] | None = None
-    ) -> HistoryTable:
+    def append_history(self, name: str, rows: DataFrame, extent: Extent | None = None) -> HistoryTable:
         """Append ``as_history`` rows to the table ``name``, skipping the polls it already has."""
         server, polled_at = rows.columns[:2]
         table = self.history(name, polled_at)
-        table.append_new(rows, [server, polled_at], days)
+        table.append_new(rows, [server, polled_at], extent)
         return table
 
     def deliver(self, points: Table, shape: Transform | None = None) -> None:
@@ -73,9 +70,9 @@ class Workspace:
         self,
         points: DataFrame,
         keys: Sequence[ColumnOrName] = POLL_POINTS,
-        days: Collection[date] | None = None,
+        extent: Extent | None = None,
         shape: Transform | None = None,
     ) -> None:
         """Add the points whose ``keys`` are new to the results, then deliver what is pending."""
-        self.results.append_new(points, keys, days)
+        self.results.append_new(points, keys, extent)
         self.deliver(self.results, shape)

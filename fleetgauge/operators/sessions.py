@@ -164,14 +164,14 @@ def _dated_sightings(
     seen_last_poll = F.lag("next_poll").over(order) == now
     elapsed_before = F.when(seen_last_poll, F.lag("elapsedtime_sec").over(order)).otherwise(0)
     inserted = inherited.isNull() | _is_purged(elapsed_before, inherited, now, retention)
-    judged = marks.withColumns(
+    checked = marks.withColumns(
         {
             "stored": stored,
             "inserted_at": F.when(~stored & inserted, now),
             "next_seen": F.lead(now).over(order),
         }
     )
-    return judged.withColumns(
+    return checked.withColumns(
         {
             "createdate": F.coalesce(F.min("inserted_at").over(order), inherited),
             "absent_until": F.coalesce(F.col("next_seen") - timedelta(microseconds=1), "last_poll"),

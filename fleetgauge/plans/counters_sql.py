@@ -85,14 +85,14 @@ GROUP BY server, path HAVING minutes >= 10
 
 COUNTER_ANOMALIES = f"""
 WITH samples AS (SELECT DISTINCT server, path, ts, cooked_value AS value FROM ({FINITE_SAMPLES})),
-series AS (
-    SELECT server, path, list_sort(list(value)) AS sorted, (count(*) + 1) // 2 AS middle
-    FROM samples GROUP BY server, path HAVING count(*) >= 30),
-levels AS (
-    SELECT server, path, sorted[middle] AS median_value,
-           list_sort([abs(v - sorted[middle]) FOR v IN sorted])[middle] AS mad
-    FROM series)
-FROM samples JOIN levels USING (server, path) WHERE mad > 0 AND abs(value - median_value) > 10 * mad
+centred AS (
+    FROM samples JOIN (
+        SELECT server, path, quantile_disc(value, 0.5) AS median_value
+        FROM samples GROUP BY ALL HAVING count(*) >= 30) USING (server, path))
+FROM centred JOIN (
+    SELECT server, path, quantile_disc(abs(value - median_value), 0.5) AS mad
+    FROM centred GROUP BY ALL) USING (server, path)
+WHERE mad > 0 AND abs(value - median_value) > 10 * mad
 """
 
 HOURLY_COUNTER_VALUES = f"""

@@ -9,10 +9,11 @@ checkpoint, a table needs atomic folder renames and one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,9 +26,25 @@ Transform = Callable[[DataFrame], DataFrame]
 _DESCRIPTION = "_load.json"
 
 
-def days_in(rows: DataFrame, time: str) -> list[date]:
-    """The UTC days that ``rows`` fall on, in order."""
-    return sorted(day for (day,) in rows.select(F.to_date(time)).dropna().distinct().collect())
+@dataclass(frozen=True)
+class Extent:
+    """The UTC ``days`` that some rows fall on, and their first and last instant in epoch microseconds."""
+
+    days: list[date]
+    first: int
+    last: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> "Extent":
+        instant = F.unix_micros(time)
+        dated = rows.dropna(subset=time).groupBy(F.to_date(time))
+        found = dated.agg(F.min(instant), F.max(instant)).collect()
+        instants = [end for _, *ends in found for end in ends] or [0]
+        return cls(sorted(day for day, *_ in found), min(instants), max(instants))
+
+    def covers(self, time: ColumnOrName) -> Column:
+        first, last = (F.timestamp_micros(F.lit(end)) for end in (self.first, self.last))
+        return as_column(time).between(first, last)
 
 
 def gathered_by_day(rows: DataFrame, time: str) -> DataFrame:
@@ -132,18 +149,21 @@ class HistoryTable(Table):
         self,
         rows: DataFrame,
         keys: Sequence[ColumnOrName],
-        days: Collection[date] | None = None,
+        extent: Extent | None = None,
         load: int | None = None,
     ) -> int:
         """Append the rows whose non-null ``keys`` are not stored yet, so that a rerun adds nothing.
 
-        Only the days that the rows fall on are searched. Pass them as ``days`` if they are known.
+        Only the ``extent`` of the rows is searched; pass it if it is known. Usually nothing is stored
+        there yet, and the rows are written without any join.
         """
         if self.exists():
-            stored = self.read(days_in(rows, self.time) if days is None else days)
-            key = {f"_key{position}": as_column(part) for position, part in enumerate(keys)}
-            known = stored.withColumns(key).select(*key).distinct()
-            rows = rows.withColumns(key).join(known, list(key), "left_anti").drop(*key)
+            extent = extent or Extent.of(rows, self.time)
+            overlap = self.read(extent.days).where(extent.covers(self.time))
+            if not overlap.isEmpty():
+                key = {f"_key{position}": as_column(part) for position, part in enumerate(keys)}
+                known = overlap.withColumns(key).select(*key).distinct()
+                rows = rows.withColumns(key).join(known, list(key), "left_anti").drop(*key)
         return self.write(rows, load)
 
 
@@ -177,7 +197,7 @@ class DailyTable(Table):
         ``combine`` resolves stored and new rows of the same key; it is not needed for a first load.
         """
         if self.exists():
-            rows = self.read(days_in(rows, self.time)).unionByName(rows)
+            rows = self.read(Extent.of(rows, self.time).days).unionByName(rows)
             rows = combine(rows) if combine else rows
         return self.write(rows, **options)
 

@@ -166,7 +166,7 @@ def test_stopped_agents_keep_ties_and_undated_jobs():
     ]
 
 
-def test_snapshot_agents_are_judged_by_their_newest_session():
+def test_snapshot_agents_go_by_their_newest_session():
     activity = [
         {"job_id": "j", "session_id": 9, "start_execution_date": at(), "stop_execution_date": at()},
         {"job_id": "j", "session_id": 10, "start_execution_date": at()},

@@ -7,13 +7,15 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.defaults import BENIGN_WAITS, WATCHED_COUNTERS
-from fleetgauge.jobs.extract import extract_live
+from fleetgauge.jobs.extract import current_catalog, extract_live, extracted
 from fleetgauge.jobs.ingest import CounterIngest, PollIngest
 from fleetgauge.runtime import shared_folder
 from fleetgauge.sources.live import SYSTEM_VIEWS
 from fleetgauge.sources.rules import Rules
+from fleetgauge.sources.schemas import schema_of
 from fleetgauge.sources.telemetry import Telemetry, read_telemetry
 from tests.build import arrow_table, at, rows, sample, table, values, wait
 from tests.compare import assert_same_rows
@@ -66,7 +68,7 @@ def test_a_table_is_read_over_jdbc_in_parallel(spark, tmp_path):
     assert_same_rows(read, waits)
 
 
-def test_counter_files_are_judged_once_across_formats_and_runs(tmp_path, out):
+def test_counter_files_are_counted_once_across_formats_and_runs(tmp_path, out):
     exports, instant = tmp_path / "exports", "2024-03-28T00:00:00.000001Z"
     # The broken rows are made up for this test.
     write_lines(
@@ -159,3 +161,13 @@ def test_a_failing_server_costs_only_its_own_poll(spark, out):
 
     extract(a=3, b=3, c=3)
     assert values(landed["wait_stats"], "server") == ["a", "b", "c"]
+
+
+def test_the_catalog_is_each_servers_newest_poll(out):
+    for day, name in enumerate(["old", "new"]):
+        polled = table("servers", {"server": "a", "databases": [{"database_id": 1, "name": name}]})
+        stamped = polled.drop("tags").withColumn("collected_at", F.lit(at(days=day)))
+        extracted(out, "catalog_polls").write(stamped)
+    catalog = current_catalog(table("servers", {"server": "a", "tags": ["dc:x"]}, {"server": "b"}), out)
+    assert catalog.columns == schema_of("servers").names
+    assert rows(catalog, "server", "tags", "databases.name") == [("a", ["dc:x"], ["new"]), ("b", None, None)]
