@@ -1,87 +1,35 @@
-"""The command line: ``python -m fleetgauge {run,stream,ingest,query} --help``."""
+"""The command line: ``python -m fleetgauge --help``."""
 
 import argparse
-import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+import pkgutil
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from fleetgauge.jobs.fleet import COLLECTORS, DEFAULT_JOBS, run_fleet
+from fleetgauge.jobs.export import export_series
+from fleetgauge.jobs.extract import extract_fleet
+from fleetgauge.jobs.fleet import DEFAULT_JOBS, fleet_status, run_fleet
 from fleetgauge.jobs.ingest import CounterIngest, PollIngest
+from fleetgauge.jobs.registry import JOBS
+from fleetgauge.jobs.rules import InvalidRules, publish_rules
 from fleetgauge.jobs.workspace import Workspace
-from fleetgauge.plans import (
-    availability,
-    counters,
-    fleet,
-    hosts,
-    replication,
-    scheduler,
-    sessions,
-    storage,
-    streams,
-    transactions,
-    waits,
-)
+from fleetgauge.operators.counters import sample_points
+from fleetgauge.plans.registry import QUERIES
 from fleetgauge.runtime import build_session
+from fleetgauge.sinks.tables import Table
 from fleetgauge.sinks.transports import FolderTransport, HttpTransport
+from fleetgauge.sources.live import read_inventory
 from fleetgauge.sources.telemetry import SchemaMismatch, Telemetry
-from fleetgauge.streaming.alerts import stream_silent_servers, stream_subscription_alerts
-from fleetgauge.streaming.counters import (
-    stream_counter_metrics,
-    stream_current_counters,
-    stream_transaction_deviation,
-)
-from fleetgauge.streaming.feed import Feed, StreamJob, run_streams
-from fleetgauge.streaming.logs import (
-    stream_failed_jobs_with_errors,
-    stream_job_status,
-    stream_repl_errors,
-)
-from fleetgauge.streaming.snapshots import (
-    stream_health_monitors,
-    stream_metric_feed,
-    stream_sessions,
-)
-
-STREAMS: dict[str, StreamJob] = {
-    "counter_metrics": stream_counter_metrics,
-    "current_counters": stream_current_counters,
-    "failed_jobs_with_errors": stream_failed_jobs_with_errors,
-    "health_monitors": stream_health_monitors,
-    "job_status": stream_job_status,
-    "metric_feed": stream_metric_feed,
-    "repl_errors": stream_repl_errors,
-    "sessions": stream_sessions,
-    "silent_servers": stream_silent_servers,
-    "subscription_alerts": stream_subscription_alerts,
-    "transaction_deviation": stream_transaction_deviation,
-}
+from fleetgauge.streaming.feed import Feed, run_streams
+from fleetgauge.streaming.registry import STREAMS
 
 INGESTS = {"counters": CounterIngest, "polls": PollIngest}
 
-_PLAN_MODULES = (
-    availability,
-    counters,
-    fleet,
-    hosts,
-    replication,
-    scheduler,
-    sessions,
-    storage,
-    streams,
-    transactions,
-    waits,
-)
-
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in _PLAN_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+_ONE_OF = "one of: %(choices)s"
+_ANY_OF = "any of: %(choices)s"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -94,6 +42,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(build_session(args.master), args)
     except SchemaMismatch as error:
         parser.exit(1, f"the input does not fit the declared schemas: {error}\n")
+    except InvalidRules as error:
+        parser.exit(1, f"no rules were published: {error}\n")
+    except FileNotFoundError as error:
+        parser.exit(1, f"{error}\n")
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> None:
+    publish_rules(args.input, Workspace(spark, args.output))
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    inventory, out = read_inventory(spark, args.input), Workspace(spark, args.output)
+    polled = extract_fleet(inventory, args.connect, args.at or datetime.now(UTC), out, args.connections)
+    polled.groupBy("views", "status").count().show(truncate=False)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    INGESTS[args.kind](Workspace(spark, args.output)).run(args.input)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,19 +67,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     out = _workspace(spark, args)
     for period in source.periods(timedelta(days=args.step_days)) if args.step_days else [source]:
         run_log = run_fleet(period, out, args.jobs, run_id=args.run_id, parallelism=args.parallelism)
-        run_log.read().where("status = 'finished'").drop("error").show(truncate=False)
+        run_log.read().where("status = 'finished'").drop("error").show(len(JOBS), truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    feed = Feed(Telemetry(spark, args.input), args.landing, args.format, args.disorder)
+    feed = Feed(Telemetry(spark, args.input), args.landing, args.format, args.disorder, args.batch_files)
     out = _workspace(spark, args)
     writers = [writer for name in args.jobs for writer in STREAMS[name](feed, out / name)]
     run_streams(writers, args.every)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    ingest = INGESTS[args.kind](Workspace(spark, args.output))
-    ingest.run(args.input)
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    samples = Telemetry(spark, args.input, args.since, args.until)["counter_samples"]
+    export_series(sample_points(samples), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,12 +90,26 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    fleet_status(Workspace(spark, args.input)).orderBy("job").show(len(JOBS), truncate=False)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = Table(spark, args.input)
+    if args.superseded:
+        for folder in table.superseded():
+            print(folder)
+    else:
+        table.read().show(truncate=False)
+
+
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
+    transport = None
     if args.endpoint:
-        return Workspace(spark, args.output, HttpTransport(args.endpoint, dict(args.header)))
-    if args.deliver_to:
-        return Workspace(spark, args.output, FolderTransport(spark, args.deliver_to))
-    return Workspace(spark, args.output)
+        transport = HttpTransport(args.endpoint, dict(args.header), compress=args.gzip)
+    elif args.deliver_to:
+        transport = FolderTransport(spark, args.deliver_to)
+    return Workspace(spark, args.output, transport)
 
 
 def instant(text: str) -> datetime:
@@ -151,55 +131,84 @@ def header(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master; by default spark-submit's choice")
-    common.add_argument("--input", required=True, help="folder to read from")
-
-    storing = argparse.ArgumentParser(add_help=False, parents=[common])
-    storing.add_argument("--output", required=True, help="folder for tables and state")
-
-    sending = argparse.ArgumentParser(add_help=False, parents=[storing])
-    target = sending.add_mutually_exclusive_group()
-    target.add_argument("--endpoint", metavar="URL", help="POST series documents here")
-    target.add_argument("--deliver-to", metavar="FOLDER", help="store series documents here instead")
-    sending.add_argument(
-        "--header",
-        type=header,
-        action="append",
-        default=[],
-        metavar="NAME=VARIABLE",
-        help="send an environment variable's value as an HTTP header",
+    parser = argparse.ArgumentParser(prog="fleetgauge")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(handler, purpose: str, reads: str, writes: str | None = None) -> argparse.ArgumentParser:
+        options = commands.add_parser(handler.__name__.lstrip("_"), help=purpose, description=purpose)
+        options.set_defaults(command=handler)
+        options.add_argument("--master", help="Spark master; by default spark-submit's choice")
+        options.add_argument("--input", required=True, help=reads)
+        if writes:
+            options.add_argument("--output", required=True, help=writes)
+        return options
+
+    telemetry, results = "folder of the telemetry tables", "folder of the jobs' tables and state"
+
+    command(_rules, "check and publish the rules", "JSON file with an array of rules", telemetry)
+
+    extract = command(_extract, "poll the live servers once", "JSON lines, one per server", telemetry)
+    extract.add_argument(
+        "--connect",
+        type=pkgutil.resolve_name,
+        required=True,
+        metavar="MODULE:FUNCTION",
+        help="turns a server's line into a DB-API connection; executors must be able to import it",
     )
+    extract.add_argument("--at", type=instant, help="time of an earlier poll to complete; else now")
+    extract.add_argument("--connections", type=int, help="servers to poll at once")
 
-    parser = argparse.ArgumentParser(prog="fleetgauge")
-    commands = parser.add_subparsers(required=True)
+    ingest = command(_ingest, "load exported files", "folder of the exports", telemetry)
+    ingest.add_argument("kind", choices=INGESTS)
 
-    run = commands.add_parser("run", parents=[sending], help="run or backfill the collectors")
-    run.add_argument("--jobs", nargs="+", choices=COLLECTORS, default=DEFAULT_JOBS, metavar="JOB")
-    run.add_argument("--since", type=instant, help="first day or instant to include")
-    run.add_argument("--until", type=instant, help="first day or instant to leave out")
+    run = command(_run, "run or backfill batch jobs, by default all collectors", telemetry, results)
+    run.add_argument("--jobs", nargs="+", choices=JOBS, default=DEFAULT_JOBS, metavar="JOB", help=_ANY_OF)
+    _add_period(run)
     naming = run.add_mutually_exclusive_group()
     naming.add_argument("--run-id", help="name in the run log; by default the period")
     naming.add_argument("--step-days", type=int, help="backfill in runs of this many days each")
     run.add_argument("--parallelism", type=int, default=4, help="jobs to run at once")
-    run.set_defaults(command=_run)
+    _add_delivery(run)
 
-    stream = commands.add_parser("stream", parents=[sending], help="follow a landing folder")
-    stream.add_argument("--jobs", nargs="+", choices=STREAMS, required=True, metavar="JOB")
+    stream = command(_stream, "follow a landing folder", "folder of the catalog and rules", results)
+    stream.add_argument("--jobs", nargs="+", choices=STREAMS, required=True, metavar="JOB", help=_ANY_OF)
     stream.add_argument("--landing", required=True, help="folder with one subfolder per table")
     stream.add_argument("--format", choices=["parquet", "json"], default="parquet")
     stream.add_argument("--every", type=seconds, help="seconds between batches; else catch up once")
+    stream.add_argument("--batch-files", type=int, help="most files to take into one batch")
     stream.add_argument(
         "--disorder", type=seconds, default=Feed.disorder, help="seconds that files may land late"
     )
-    stream.set_defaults(command=_stream)
+    _add_delivery(stream)
 
-    ingest = commands.add_parser("ingest", parents=[storing], help="load exported files")
-    ingest.add_argument("kind", choices=INGESTS)
-    ingest.set_defaults(command=_ingest)
+    _add_period(command(_export, "write raw samples as series documents", telemetry, "export folder"))
 
-    query = commands.add_parser("query", parents=[common], help="run one ready-made query")
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query = command(_query, "run one ready-made query", telemetry)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=_ONE_OF)
     query.add_argument("--output", help="new folder for the result; else show its first rows")
-    query.set_defaults(command=_query)
+
+    command(_status, "show each batch job's last run and undelivered documents", results)
+
+    table = command(_table, "show the first current rows of a stored table", "folder of the table")
+    table.add_argument("--superseded", action="store_true", help="list its unneeded folders instead")
     return parser
+
+
+def _add_period(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--since", type=instant, help="first day or instant to include")
+    options.add_argument("--until", type=instant, help="first day or instant to leave out")
+
+
+def _add_delivery(options: argparse.ArgumentParser) -> None:
+    target = options.add_mutually_exclusive_group()
+    target.add_argument("--endpoint", metavar="URL", help="POST series documents here")
+    target.add_argument("--deliver-to", metavar="FOLDER", help="store series documents here instead")
+    options.add_argument("--gzip", action="store_true", help="compress what is POSTed")
+    options.add_argument(
+        "--header",
+        type=header,
+        action="append",
+        default=[],
+        metavar="NAME=VARIABLE",
+        help="send an environment variable's value as an HTTP header",
+    )

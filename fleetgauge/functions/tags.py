@@ -11,10 +11,15 @@ def tag(key: str, value: ColumnOrName) -> Column:
     return F.concat(F.lit(f"{key}:"), as_column(value).cast("string"))
 
 
-def tag_list(*fixed: str, **values: ColumnOrName) -> Column:
+def tag_list(*fixed: str | None, **values: ColumnOrName) -> Column:
     """The fixed tags, then one tag per keyword. A null value drops only its own tag."""
-    tags = [*map(F.lit, fixed), *(tag(key, value) for key, value in values.items())]
-    return F.array_compact(F.array(*tags).cast("array<string>"))
+    constant = F.lit([text for text in fixed if text is not None]).cast("array<string>")
+    if not values:
+        return constant
+    # array_compact would take the whole projection out of generated code; array_remove does not.
+    blanked = (F.coalesce(tag(key, value), F.lit("")) for key, value in values.items())
+    keyed = F.array_remove(F.array(*blanked), "")
+    return F.concat(constant, keyed) if fixed else keyed
 
 
 def tag_value(tags: ColumnOrName, key: str) -> Column:

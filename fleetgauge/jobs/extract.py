@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.operators.catalog import distributors_of
+from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.polls import POLL, latest_polls
 from fleetgauge.runtime import in_parallel, materialize
 from fleetgauge.sinks.tables import HistoryTable
-from fleetgauge.sources.live import SYSTEM_VIEWS, Connect, Views, poll_servers
+from fleetgauge.sources.live import REPLICATION_VIEWS, SYSTEM_VIEWS, Connect, Views, poll_servers
 
 
 def extracted(out: Workspace, table: str) -> HistoryTable:
@@ -35,10 +37,11 @@ def extract_live(
         "server", F.lit(collected_at).alias("collected_at"), "status"
     )
     complete = polled.join(statuses.where(F.col("status") != "ok"), "server", "left_anti")
+    extent = Extent(statuses)
 
     def land(table: str) -> None:
         rows = complete.where(F.col(table).isNotNull()).select(f"{table}.*")
-        extracted(out, table).append_new(rows, POLL)
+        extracted(out, table).append_new(rows, POLL, extent)
 
     in_parallel(out.spark, *(partial(land, table) for table in views))
     out.history("extract_log", "collected_at").write(statuses)
@@ -49,3 +52,24 @@ def current_catalog(inventory: DataFrame, out: Workspace) -> DataFrame:
     """Rows for the ``servers`` table: the inventory's ``tags`` with each newest catalog poll."""
     newest = latest_polls(extracted(out, "catalog_polls").read()).drop("collected_at")
     return inventory.select("server", "tags").join(newest, "server", "left")
+
+
+def extract_fleet(
+    inventory: DataFrame,
+    connect: Connect,
+    collected_at: datetime,
+    out: Workspace,
+    connections: int | None = None,
+) -> DataFrame:
+    """Poll every server, publish the ``servers`` catalog, then ask its distributors about replication.
+
+    Returns each server's ``status`` for each set of ``views``.
+    """
+    system = extract_live(inventory, connect, collected_at, out, SYSTEM_VIEWS, connections)
+    catalog = out.snapshot("servers.parquet")
+    catalog.write(current_catalog(inventory, out))
+    distributors = inventory.join(distributors_of(catalog.read()), "server", "left_semi")
+    replication = extract_live(distributors, connect, collected_at, out, REPLICATION_VIEWS, connections)
+    return system.withColumn("views", F.lit("system")).union(
+        replication.withColumn("views", F.lit("replication"))
+    )

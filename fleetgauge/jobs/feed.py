@@ -1,11 +1,14 @@
 """The central feed of file I/O, wait and replication-error gauges."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.jobs.workspace import POLL_POINTS, Workspace
 from fleetgauge.operators.catalog import on_distributors
+from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.file_io import disk_queue_metrics, file_io_metrics, file_io_stats
 from fleetgauge.operators.ledgers import mark_sent, unsent
 from fleetgauge.operators.points import merge_static_tags, metric_feed, with_static_tags
@@ -19,7 +22,6 @@ from fleetgauge.operators.replication_errors import (
 )
 from fleetgauge.operators.waits import top_waits, wait_metrics
 from fleetgauge.runtime import in_parallel
-from fleetgauge.sinks.tables import Extent
 from fleetgauge.sources.telemetry import Telemetry
 
 
@@ -39,13 +41,13 @@ class ErrorLedger:
         undated = on_distributors(errors.where(F.col("error_time").isNull()), servers).distinct()
         in_parallel(
             self.table.spark,
-            lambda: self.table.merge(new),
-            lambda: self.undated.append_new(undated, POLL),
+            lambda: self.table.write(new, append=True),
+            lambda: self.undated.append_new(undated, POLL, Extent(errors)),
         )
 
     def mark_sent(self, polls: DataFrame, **notes: int) -> None:
         """Mark the errors of these polls, rewriting only the days that have unsent errors."""
-        open_days = self.table.read(Extent.of(unsent(self.read()), "collected_at").days)
+        open_days = self.table.read(Extent(unsent(self.read())).days)
         self.table.write(mark_sent(open_days, polls, POLL), **notes)
 
 
@@ -66,7 +68,7 @@ def collect_metric_feed(source: Telemetry, out: Workspace) -> None:
     ledger.ingest(source["repl_errors"], source["servers"])
     entries = ledger.read()
     points = with_static_tags(feed_points(source, entries), source["servers"])
-    out.results.append_new(points, _feed_keys())
+    out.results.append_new(points, _feed_keys(), _feed_extent(source, entries))
     ledger.mark_sent(unsent(entries))
     out.deliver(out.results, merge_static_tags)
 
@@ -75,8 +77,9 @@ def collect_io(source: Telemetry, out: Workspace) -> None:
     """Deliver the feed and the disk queues. Errors count as sent once the service has accepted them."""
     ledger = ErrorLedger(out)
     ledger.ingest(source["repl_errors"], source["servers"])
-    points = metric_feed(feed_points(source, ledger.read()), disk_queue_metrics(source["io_polls"]))
-    out.emit(points, _feed_keys(), shape=_name_error_polls)
+    entries = ledger.read()
+    points = metric_feed(feed_points(source, entries), disk_queue_metrics(source["io_polls"]))
+    out.emit(points, _feed_keys(), _feed_extent(source, entries), _name_error_polls)
     receipts = out.outbox.receipts.loads()
     if receipts:
         accepted = out.outbox.acknowledged_entries(after=ledger.table.note("marked_through", -1))
@@ -85,7 +88,7 @@ def collect_io(source: Telemetry, out: Workspace) -> None:
 
 def collect_disk_queues(source: Telemetry, out: Workspace) -> None:
     """Store and deliver the queue length of every logical disk."""
-    out.emit(disk_queue_metrics(source["io_polls"]))
+    out.emit(disk_queue_metrics(source["io_polls"]), extent=source.extent("io_polls"))
 
 
 def _is_error_point() -> Column:
@@ -98,6 +101,12 @@ def _feed_keys() -> list[ColumnOrName]:
     return [*POLL_POINTS, "metric", message]
 
 
+def _feed_extent(source: Telemetry, ledger: DataFrame) -> Extent:
+    """The run's polls, and those of errors that an earlier run left unsent."""
+    inputs = [source["io_polls"], source["wait_stats"], source["repl_errors"], unsent(ledger)]
+    return Extent(reduce(DataFrame.union, (rows.select("collected_at") for rows in inputs)))
+
+
 def _name_error_polls(points: DataFrame) -> DataFrame:
     """Tie each error point to its poll. Errors with no message ride on their poll's other points."""
     poll = F.struct("server", F.col("ts").alias("collected_at"))

@@ -1,7 +1,7 @@
 """Loading exported files into the typed tables that ``Telemetry`` reads.
 
-Each call takes the files that have appeared since the last one. All tables number their loads by
-the batch, so a batch that is repeated after a stop fills in only what is missing.
+Each call takes the files that have appeared since the last one. Every table skips a batch or a poll
+that it already has, so a batch that is repeated after a stop fills in only what is missing.
 """
 
 from functools import partial, reduce
@@ -13,9 +13,9 @@ from fleetgauge.functions.columns import is_true, rows_of
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.paths import is_counter_path
 from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.polls import POLL, distinct_polls
 from fleetgauge.runtime import in_parallel, materialize
-from fleetgauge.sinks.tables import Extent
 from fleetgauge.sources.exports import counter_files, poll_files
 from fleetgauge.sources.schemas import POLL_TABLES, schema_of
 from fleetgauge.streaming.feed import for_each_batch, run_streams
@@ -92,7 +92,7 @@ class CounterIngest:
             return samples.withColumn("new", F.lit(1))
         # Joining on a struct makes null instances equal.
         key = F.struct(_SAMPLE).alias("sample")
-        stored = self.samples.read_loads(earlier, Extent.of(samples, "ts").days)
+        stored = self.samples.read_loads(earlier, Extent(samples, "ts").days)
         known = stored.select(key, F.lit(0).alias("new"))
         marked = samples.select("*", key).join(known, "sample", "left").fillna({"new": 1})
         return materialize(marked.drop("sample"))
@@ -113,7 +113,7 @@ class PollIngest:
     def __init__(self, out: Workspace):
         self._work = out / "poll_ingest"
         self.tables = {name: out.history(f"{name}.parquet", "collected_at") for name in POLL_TABLES}
-        self.register = self._work.history("register", "day")
+        self.register = self._work.history("register", "collected_at")
         self.quarantine = self._work.history("quarantine", "day")
         self._files = self._work.history("files")
 
@@ -123,10 +123,11 @@ class PollIngest:
     def report(self) -> DataFrame:
         """Per source and folder date: lines read, and how many were torn, repeated or stored."""
         folder = ["source", "day"]
+        registered = self.register.read().withColumnRenamed("folder_day", "day")
         parts = [
             self._files.read().select(*folder, "lines"),
             self.quarantine.read().select(*folder, F.lit(1).alias("quarantined")),
-            self.register.read().select(*folder, F.lit(1).alias("polls"), "entries"),
+            registered.select(*folder, F.lit(1).alias("polls"), "entries"),
         ]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)
         lines, quarantined, polls = F.sum("lines"), F.sum("quarantined"), F.sum("polls")
@@ -142,33 +143,24 @@ class PollIngest:
         origin = ["source", "day", "file"]
         torn = lines.dropna(subset="unreadable").select(*origin, F.col("unreadable").alias("line"))
         files = lines.groupBy(origin).agg(F.count("*").alias("lines"))
+        outlines = lines.select("source", "day", F.coalesce(*map(_outline, POLL_TABLES)).alias("poll"))
+        polls = outlines.dropna(subset="poll").select("source", "day", "poll.*")
+        key, extent = ["source", *POLL], Extent(polls)
+        completed = polls.groupBy(key).agg(
+            F.min("day").alias("folder_day"), F.max("entries").alias("entries")
+        )
+
+        def store(table: str) -> None:
+            rows = lines.dropna(subset=table).select(f"{table}.*")
+            self.tables[table].append_new(distinct_polls(rows), POLL, extent)
+
         in_parallel(
             self._work.spark,
-            *(partial(self._load_table, table, lines, number) for table in POLL_TABLES),
+            *(partial(store, table) for table in POLL_TABLES),
             lambda: self.quarantine.write(torn, number),
             lambda: self._files.write(files, number),
         )
-        self.register.write(self._registered(lines, number), number)
-
-    def _load_table(self, table: str, lines: DataFrame, number: int) -> None:
-        polls = lines.where(F.col(table).isNotNull()).select(f"{table}.*")
-        self.tables[table].append_new(distinct_polls(polls), POLL, load=number)
-
-    def _registered(self, lines: DataFrame, number: int) -> DataFrame:
-        """The polls that this batch has stored, with their folder date and number of entries."""
-        key = ["source", *POLL]
-        outline = F.coalesce(*map(_outline, POLL_TABLES)).alias("poll")
-        seen = (
-            lines.select("source", "day", outline)
-            .select("source", "day", "poll.*")
-            .groupBy(key)
-            .agg(F.min("day").alias("day"), F.max("entries").alias("entries"))
-        )
-        stored = (
-            table.read_loads([number]).select(F.lit(name).alias("source"), *POLL)
-            for name, table in self.tables.items()
-        )
-        return seen.join(reduce(DataFrame.union, stored), key, "left_semi")
+        self.register.append_new(completed, key, extent)
 
 
 def _outline(table: str) -> Column:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators import availability, replication
 from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
+from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.points import metric_feed
 from fleetgauge.operators.polls import entries
 from fleetgauge.runtime import in_parallel
-from fleetgauge.sinks.tables import Extent
 from fleetgauge.sources.telemetry import Telemetry
 
 
@@ -51,7 +51,7 @@ def record_replica_polls(polls: DataFrame, servers: DataFrame, out: Workspace) -
 def _record(
     polls: DataFrame, histories: dict[str, DataFrame], points: DataFrame, out: Workspace
 ) -> None:
-    extent = Extent.of(polls, "collected_at")
+    extent = Extent(polls)
     appends = (partial(out.append_history, name, rows, extent) for name, rows in histories.items())
     in_parallel(out.spark, *appends, partial(out.emit, points, extent=extent))
 
@@ -66,9 +66,11 @@ def monitor_availability_groups(source: Telemetry, out: Workspace) -> None:
 
 def monitor_stopped_agents(source: Telemetry, out: Workspace) -> None:
     """Flag log-reader and distribution agents that have stopped."""
-    out.emit(stopped_repl_agents(source["replication_polls"], source["servers"]))
+    polls = source["replication_polls"]
+    out.emit(stopped_repl_agents(polls, source["servers"]), extent=Extent(polls))
 
 
 def monitor_snapshot_agents(source: Telemetry, out: Workspace) -> None:
     """Flag snapshot agents that are running, as they lock the tables they copy."""
-    out.emit(running_snapshot_agents(source["replication_polls"], source["servers"]))
+    polls = source["replication_polls"]
+    out.emit(running_snapshot_agents(polls, source["servers"]), extent=Extent(polls))

@@ -1,13 +1,16 @@
 """Reporting each scheduler log entry once: the ledger and the per-entry outbox."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import METRIC_PREFIX
 from fleetgauge.functions.tags import tag_list
 from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.ledgers import mark_sent, unsent
-from fleetgauge.operators.points import add_static_tags, gauge
+from fleetgauge.operators.points import gauge, merge_static_tags, with_static_tags
 from fleetgauge.operators.scheduler import (
     ENTRY,
     STATUS_METRIC,
@@ -35,14 +38,18 @@ def report_job_status(source: Telemetry, out: Workspace) -> None:
     runs = reportable_runs(history, servers)
     if out.results.exists():
         # A rerun over old polls shows entries that were reported and have since been purged.
-        runs = runs.join(out.results.read(), ENTRY, "left_anti")
+        reach = range(-REPORTABLE_FOR.days, REPORTABLE_FOR.days + 1)
+        nearby = {day + timedelta(days) for day in Extent(history).days for days in reach}
+        runs = runs.join(out.results.read(nearby), ENTRY, "left_anti")
     ledger.merge(new_job_runs(runs, ledger.read_if_any(), F.col("collected_at")))
 
     entries = ledger.read()
+    due = with_static_tags(unsent(entries), servers, time="collected_at")
     out.emit(
-        job_status_metrics(gathered_by_day(unsent(entries), "collected_at")),
+        job_status_metrics(gathered_by_day(due, "collected_at"), keep=["instance_id", "static_tags"]),
         ENTRY,
-        shape=lambda points: add_static_tags(points, servers).withColumn("entry", F.struct(ENTRY)),
+        Extent(unsent(entries)),
+        shape=lambda points: merge_static_tags(points).withColumn("entry", F.struct(ENTRY)),
     )
 
     entries = retain_job_runs(entries, history.agg(F.max("collected_at")).scalar())
@@ -92,7 +99,7 @@ class JobLogOutbox:
         self._apply_receipts()
         attempt = F.lit(len(self.receipts.loads()) + 1)
         offered = unsent(self.payloads.read()).drop("sent").withColumn("run", attempt)
-        self.receipts.write(deliver_series(offered, transport))
+        self.receipts.write(deliver_series(offered, transport).drop("body"))
         self._apply_receipts()
 
     def attempts(self) -> DataFrame:

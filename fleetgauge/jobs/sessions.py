@@ -7,24 +7,24 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import is_true
 from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.sessions import active_requests, reconcile_sessions, session_metrics
-from fleetgauge.sinks.tables import Extent
 from fleetgauge.sources.telemetry import Telemetry
 
 
 class SessionState:
-    """The state table, and the last poll of each server that it reflects.
+    """The state table. Beside the requests it has one row per server with no ``session_id``.
 
-    Each state version names its own version of those cursors, so the two move together.
+    That row's ``updatedate`` is the server's last applied poll, which a server with no requests
+    would otherwise forget.
     """
 
     def __init__(self, out: Workspace):
         self.table = out.snapshot("session_state")
-        self._cursors = out.snapshot("session_cursors")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().dropna(subset="session_id")
 
     def apply(
         self,
@@ -32,27 +32,27 @@ class SessionState:
         servers: DataFrame,
         report: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Apply the polls that are newer than their server's cursor and publish the new state.
+        """Apply the polls that are newer than their server's last one and publish the new state.
 
         ``report`` gets the state rows as they stood after each poll. It runs before the state
         moves on, so after a stop it is given the same rows again.
         """
-        cursors = polls.select("server", F.col("collected_at").alias("applied_through"))
+        state, applied = None, polls.select("server", F.col("collected_at").alias("updatedate"))
         if self.table.exists():
-            stored = self._cursors.read_loads([self.table.note("cursors")])
-            applied = is_true(F.col("collected_at") <= F.col("applied_through"))
-            polls = lookup(polls, stored, ["server"], "left").where(~applied)
-            cursors = cursors.union(stored)
-        update = reconcile_sessions(self.table.read_if_any(), active_requests(polls, servers), polls)
+            cursors = self.table.read().where(F.col("session_id").isNull()).select(applied.columns)
+            is_old = is_true(F.col("collected_at") <= F.col("updatedate"))
+            polls = lookup(polls, cursors, ["server"], "left").where(~is_old)
+            state, applied = self.read(), applied.union(cursors)
+        update = reconcile_sessions(state, active_requests(polls, servers), polls)
         if report:
             report(update.history)
-        newest = cursors.groupBy("server").agg(F.max("applied_through").alias("applied_through"))
-        self.table.write(update.state, cursors=self._cursors.write(newest))
+        cursors = applied.groupBy("server").agg(F.max("updatedate").alias("updatedate"))
+        self.table.write(update.state.unionByName(cursors, allowMissingColumns=True))
 
 
 def record_session_polls(polls: DataFrame, servers: DataFrame, out: Workspace) -> None:
     """Emit every tracked request's elapsed seconds at each new poll, and 0 once it has finished."""
-    extent = Extent.of(polls, "collected_at")
+    extent = Extent(polls)
     SessionState(out).apply(polls, servers, lambda rows: out.emit(session_metrics(rows), extent=extent))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.transactions import (
     BASELINE,
     COUNTER,
@@ -16,7 +17,7 @@ from fleetgauge.operators.transactions import (
     transaction_readings,
 )
 from fleetgauge.runtime import in_parallel, materialize
-from fleetgauge.sinks.tables import Extent, SnapshotTable, publish_current
+from fleetgauge.sinks.tables import SnapshotTable, publish_current
 from fleetgauge.sources.telemetry import Telemetry
 
 
@@ -32,7 +33,7 @@ def publish_deviation(deviation: DataFrame, out: Workspace) -> None:
 
 def record_hours(hours: DataFrame, out: Workspace) -> None:
     """Add finished hours to the history, score them against it and emit the rises."""
-    extent = Extent.of(hours, "hour_start")
+    extent = Extent(hours, "hour_start")
     history = out.history("hourly_totals", "hour_start")
     history.append_new(hours, [*COUNTER, "hour_start"], extent)
     with_baseline = history.read({*extent.days, *(day - BASELINE for day in extent.days)})

@@ -6,11 +6,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.columns import ColumnOrName
+from fleetgauge.operators.extents import Extent
 from fleetgauge.runtime import scratch_path
 from fleetgauge.sinks.outbox import Outbox
-from fleetgauge.sinks.tables import DailyTable, Extent, HistoryTable, SnapshotTable, Table, Transform
+from fleetgauge.sinks.tables import DailyTable, HistoryTable, SnapshotTable, Table, Transform
 from fleetgauge.sinks.transports import FolderTransport, Transport
 
+RESULTS = "results"
 POLL_POINTS = ("server", "ts")
 
 
@@ -45,8 +47,8 @@ class Workspace:
 
     @property
     def results(self) -> HistoryTable:
-        """The job's points or check results."""
-        return self.history("results", "ts")
+        """The job's main table. Most jobs append points to it, but it reads whatever a job stores."""
+        return self.history(RESULTS, "ts")
 
     @property
     def outbox(self) -> Outbox:
@@ -62,9 +64,7 @@ class Workspace:
     def deliver(self, points: Table, shape: Transform | None = None) -> None:
         """Send the stored points that have not been acknowledged, as ``shape`` presents them."""
         if self.transport:
-            outbox = self.outbox
-            outbox.enqueue(points, shape)
-            outbox.flush(self.transport)
+            self.outbox.flush(points, self.transport, shape)
 
     def emit(
         self,

@@ -38,12 +38,14 @@ def jobs(servers: DataFrame) -> DataFrame:
     )
 
 
+def distributors_of(servers: DataFrame) -> DataFrame:
+    """Each ``server`` that hosts a ``distribution`` database."""
+    hosts = F.exists("databases", lambda db: (db["name"] == "distribution") & (db["database_id"] > 1))
+    return servers.where(hosts).select("server")
+
+
 def on_distributors(rows: DataFrame, servers: DataFrame) -> DataFrame:
-    """The rows of servers that host a ``distribution`` database."""
-    distributors = servers.where(
-        F.exists("databases", lambda db: (db["name"] == "distribution") & (db["database_id"] > 1))
-    )
-    return lookup(rows, distributors.select("server"), ["server"], "left_semi")
+    return lookup(rows, distributors_of(servers), ["server"], "left_semi")
 
 
 def tag_columns(servers: DataFrame, *keys: str) -> DataFrame:

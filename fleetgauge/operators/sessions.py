@@ -3,14 +3,16 @@
 At each poll of a server, finished rows that are past their retention are purged. Then running
 requests take their elapsed time, new ones are inserted and all other rows drop to 0.
 
-Polls are not applied one by one. A row cannot be both created and purged within one retention
-period, so all polls of such a period are settled together, each request independently.
+Polls are not applied one by one. What becomes of a row depends only on when its own request was
+seen, so all polls are settled together, each request independently.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,13 +82,10 @@ def sightings(active: DataFrame, sequence: DataFrame) -> DataFrame:
     return longest.join(sequence, POLL)
 
 
-def _is_purged(elapsed: Column, created: Column, now: Column, retention: timedelta) -> Column:
-    return is_true((elapsed == 0) & (created < now - retention))
-
-
 def purge_sessions(state: DataFrame, now: Column, retention: timedelta = RETENTION) -> DataFrame:
     """The state without finished rows that were created more than ``retention`` before ``now``."""
-    return state.where(~_is_purged(F.col("elapsedtime_sec"), F.col("createdate"), now, retention))
+    finished = F.col("elapsedtime_sec") == 0
+    return state.where(~is_true(finished & (F.col("createdate") < now - retention)))
 
 
 def reconcile_sessions(
@@ -97,95 +96,94 @@ def reconcile_sessions(
     The polls must be newer than those already applied to their server. Null key fields are equal,
     a request that comes back keeps its ``createdate``, and servers with no poll pass through.
     """
-    sequence = materialize(poll_sequence(polls))
-    seen = sightings(active, sequence)
-    stamped = seen.withColumns({name: F.col("collected_at") for name in STATE_COLUMNS[-2:]})
-    no_rows = stamped.select(STATE_COLUMNS).limit(0)
-    state = no_rows if state is None else state
-    histories = [no_rows]
-    periods = sequence.select(time_slot("collected_at", retention)).distinct().collect()
-    for (period,) in sorted(periods):
-        start = F.timestamp_micros(F.lit(period * micros(retention)))
-        current = (F.col("collected_at") >= start) & (F.col("collected_at") < start + retention)
-        update = _settle_period(state, seen.where(current), sequence.where(current), retention)
-        state = update.state
-        histories.append(update.history)
-    return SessionUpdate(state, reduce(DataFrame.unionByName, histories))
-
-
-def _settle_period(
-    state: DataFrame, seen: DataFrame, polls: DataFrame, retention: timedelta
-) -> SessionUpdate:
-    """Apply polls that all lie within one retention period."""
-    marks = materialize(_dated_sightings(state, seen, polls, retention))
-    as_seen = marks.withColumnRenamed("collected_at", "updatedate")
-    absent = marks.where(F.col("next_poll") <= F.col("absent_until"))
-
-    newest = F.col("next_seen").isNull()
-    at_last_poll = absent.where(newest).withColumnRenamed("absent_until", "updatedate")
-    still_current = as_seen.where(newest & ~is_true(F.col("next_poll") <= F.col("absent_until")))
-    new_state = still_current.select(STATE_COLUMNS).union(_finished(at_last_poll, retention))
-
-    # Joining by block as well as by server spreads a hot server's rows over many tasks.
-    blocks = F.sequence(time_slot("next_poll", TIME_BLOCK), time_slot("absent_until", TIME_BLOCK))
-    times = polls.select(
-        "server",
-        time_slot("collected_at", TIME_BLOCK).alias("block"),
-        F.col("collected_at").alias("updatedate"),
+    times = polls.select(POLL).distinct()
+    bounds = times.groupBy("server").agg(
+        F.min("collected_at").alias("next_poll"), F.max("collected_at").alias("last_poll")
     )
-    at_every_poll = (
-        absent.withColumn("block", F.explode(blocks))
-        .join(times, ["server", "block"])
-        .where(F.col("updatedate").between(F.col("next_poll"), F.col("absent_until")))
+    seen = sightings(active, poll_sequence(times)).withColumnRenamed("collected_at", "updatedate")
+    seen = seen.withColumn("createdate", F.lit(None).cast("timestamp"))
+    if state is not None:
+        carried = lookup(state, bounds.drop("last_poll"), ["server"], "left", spread_by="session_id")
+        seen = seen.unionByName(carried)
+    dated = materialize(_dated_sightings(seen, retention))
+    running = dated.where(~F.col("stored")).select(STATE_COLUMNS)
+    return SessionUpdate(
+        state=_after_last_poll(dated, bounds.drop("next_poll"), retention),
+        history=running.union(_while_finished(dated, times, retention)),
     )
-    running = as_seen.where(~F.col("stored")).select(STATE_COLUMNS)
-    return SessionUpdate(new_state, running.union(_finished(at_every_poll, retention)))
 
 
-def _dated_sightings(
-    state: DataFrame, seen: DataFrame, polls: DataFrame, retention: timedelta
-) -> DataFrame:
-    """Sightings and ``stored`` rows, each with the ``createdate`` that its state row then has.
+def _dated_sightings(seen: DataFrame, retention: timedelta) -> DataFrame:
+    """Give each sighting or ``stored`` row its ``createdate`` and the time it is ``next_seen``.
 
-    The request is missing from the polls from ``next_poll`` through ``absent_until``.
+    The window spans one request of one server, which has at most one row per poll.
     """
-    bounds = polls.groupBy("server").agg(
-        F.min("collected_at").alias("first_poll"), F.max("collected_at").alias("last_poll")
-    )
-    stored = F.col("createdate").isNotNull()
-    carried = state.withColumnRenamed("updatedate", "collected_at")
-    marks = lookup(carried.unionByName(seen, allowMissingColumns=True), bounds, ["server"], "left")
-    marks = marks.withColumn(
-        "next_poll", F.when(stored, F.col("first_poll")).otherwise(F.col("next_poll"))
-    )
-    order = Window.partitionBy(REQUEST).orderBy("collected_at")
-    now = F.col("collected_at")
-    inherited = F.first("createdate").over(order)
-    seen_last_poll = F.lag("next_poll").over(order) == now
-    elapsed_before = F.when(seen_last_poll, F.lag("elapsedtime_sec").over(order)).otherwise(0)
-    inserted = inherited.isNull() | _is_purged(elapsed_before, inherited, now, retention)
-    checked = marks.withColumns(
+    order, now = Window.partitionBy(REQUEST).orderBy("updatedate"), F.col("updatedate")
+    before = F.lag(F.struct("next_poll", "elapsedtime_sec")).over(order)
+    was_running = (before["next_poll"] == now) & (before["elapsedtime_sec"] != 0)
+    marked = seen.withColumns(
         {
-            "stored": stored,
-            "inserted_at": F.when(~stored & inserted, now),
+            "stored": F.col("createdate").isNotNull(),
+            "createdate": F.when(before.isNull(), F.coalesce("createdate", now)),
+            "came_back_at": F.when(~is_true(was_running), now),
             "next_seen": F.lead(now).over(order),
         }
     )
-    return checked.withColumns(
-        {
-            "createdate": F.coalesce(F.min("inserted_at").over(order), inherited),
-            "absent_until": F.coalesce(F.col("next_seen") - timedelta(microseconds=1), "last_poll"),
-        }
-    ).drop("inserted_at", "first_poll", "last_poll")
+    carry = partial(_carry_createdate, retention_us=micros(retention))
+    dated = marked.sortWithinPartitions(*REQUEST, now).mapInArrow(carry, marked.schema)
+    return dated.drop("came_back_at")
 
 
-def _finished(marks: DataFrame, retention: timedelta) -> DataFrame:
-    """The state rows of requests that the poll at ``updatedate`` no longer shows."""
-    just_ended = F.col("updatedate") == F.col("next_poll")
+def _carry_createdate(batches: Iterator[pa.RecordBatch], retention_us: int) -> Iterator[pa.RecordBatch]:
+    """Hand a request's first date on until it comes back after being purged, which dates it anew.
+
+    Each new date depends on the one before, which no window function can express.
+    """
+    created = None
+    for batch in batches:
+        dates = []
+        columns = (batch[name].cast(pa.int64()).to_pylist() for name in ("createdate", "came_back_at"))
+        for first, came_back in zip(*columns):
+            if first is not None:
+                created = first
+            elif came_back is not None and created < came_back - retention_us:
+                created = came_back
+            dates.append(created)
+        position = batch.schema.get_field_index("createdate")
+        yield batch.set_column(position, "createdate", pa.array(dates, batch["createdate"].type))
+
+
+def _after_last_poll(dated: DataFrame, last_polls: DataFrame, retention: timedelta) -> DataFrame:
+    """The state rows that are left once each server's ``last_poll`` has been applied."""
+    newest = dated.where(F.col("next_seen").isNull())
+    as_seen = newest.where(F.col("next_poll").isNull())
+    ended = lookup(newest.dropna(subset="next_poll"), last_polls, ["server"], spread_by="session_id")
+    just_ended = F.col("next_poll") == F.col("last_poll")
     elapsed_before = F.when(just_ended, F.col("elapsedtime_sec")).otherwise(0)
-    before_poll = marks.withColumn("elapsedtime_sec", elapsed_before)
-    kept = purge_sessions(before_poll, F.col("updatedate"), retention)
-    return kept.withColumn("elapsedtime_sec", F.lit(0).cast("bigint")).select(STATE_COLUMNS)
+    before_poll = ended.withColumn("elapsedtime_sec", elapsed_before)
+    kept = purge_sessions(before_poll, F.col("last_poll"), retention)
+    return as_seen.select(STATE_COLUMNS).union(_as_finished(kept, "last_poll"))
+
+
+def _while_finished(dated: DataFrame, times: DataFrame, retention: timedelta) -> DataFrame:
+    """A row of 0 at every poll from a request's end until it comes back or is purged."""
+    # The poll that ends a running request does not purge it yet, however old it is.
+    ended_by = F.when(F.col("elapsedtime_sec") != 0, F.col("next_poll"))
+    kept_until = F.greatest(F.col("createdate") + retention, ended_by)
+    until = F.least(kept_until, F.col("next_seen") - timedelta(microseconds=1))
+    absences = dated.withColumn("until", until).where(F.col("next_poll") <= F.col("until"))
+    # Joining by block as well as by server spreads a hot server's rows over many tasks.
+    blocks = F.sequence(time_slot("next_poll", TIME_BLOCK), time_slot("until", TIME_BLOCK))
+    polled = absences.withColumn("block", F.explode(blocks)).join(
+        times.withColumn("block", time_slot("collected_at", TIME_BLOCK)), ["server", "block"]
+    )
+    missed = polled.where(F.col("collected_at").between(F.col("next_poll"), F.col("until")))
+    return _as_finished(missed, "collected_at")
+
+
+def _as_finished(rows: DataFrame, poll: str) -> DataFrame:
+    finished = {"elapsedtime_sec": F.lit(0).cast("bigint"), "updatedate": F.col(poll)}
+    return rows.withColumns(finished).select(STATE_COLUMNS)
 
 
 def session_metrics(state: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.analytics import availability as reports
 from fleetgauge.defaults import METRIC_PREFIX
 from fleetgauge.jobs.monitors import monitor_availability_groups
-from fleetgauge.jobs.summaries import update_config_versions
+from fleetgauge.jobs.summaries import track_config_versions
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators import availability
 from fleetgauge.operators.points import POINT_COLUMNS, snapshot_points
@@ -90,6 +90,6 @@ def replica_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_config_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge replica settings into a versioned table in two overlapping runs and return it."""
     out = Workspace.scratch(spark, "config-versions")
-    earlier, everything = two_runs(Telemetry(spark, data_dir), "replica_polls")
-    update_config_versions(earlier["replica_polls"], out)
-    return update_config_versions(everything["replica_polls"], out).read().drop("last_seen")
+    for source in two_runs(Telemetry(spark, data_dir), "replica_polls"):
+        track_config_versions(source, out)
+    return out.results.read().drop("last_seen")

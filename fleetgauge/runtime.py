@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and loops repeat more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column nearly doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Settings that any session is given, unless its owner has chosen a value.
@@ -32,10 +34,20 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Telemetry compresses so well that a few megabytes are already work for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A task writes the few days of a run side by side, instead of sorting its rows by day first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Unlike the default encoding, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# More preferred settings for a cluster, where a month of a fleet's stream state outgrows the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session that suits the library, with ``settings`` on top."""
@@ -50,19 +62,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def prepare_session(spark: SparkSession) -> None:
     """Switch to UTC, whose days and hours every operator assumes, and add the preferred settings."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in PREFERRED_SETTINGS.items():
+    preferred = PREFERRED_SETTINGS | ({} if is_single_machine(spark) else CLUSTER_SETTINGS)
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -1,4 +1,4 @@
-"""At-least-once delivery: documents are stored, sent from the executors and given receipts."""
+"""At-least-once delivery: stored points are packed, sent from the executors and given receipts."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -8,75 +8,82 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.sinks.series import series_payloads
+from fleetgauge.sinks.series import STORED_ORIGIN, series_payloads
 from fleetgauge.sinks.tables import HistoryTable, Table, Transform
 from fleetgauge.sinks.transports import Transport
 
+SUCCESS = range(200, 300)
+
 
 def is_acknowledged(status: str = "status") -> Column:
-    return F.col(status).between(200, 299)
+    return F.col(status).between(SUCCESS[0], SUCCESS[-1])
 
 
 def deliver_series(documents: DataFrame, transport: Transport) -> DataFrame:
-    """A receipt per document: its columns, with the transport's ``status`` in place of ``body``.
+    """A receipt per document: its columns and the transport's ``status``.
 
-    Evaluating the result is what sends, so write it once and read the stored receipts.
+    Only a refused document keeps its ``body``. Evaluating the result is what sends, so write it once
+    and read the stored receipts.
     """
-    schema = StructType([field for field in documents.schema if field.name != "body"])
-    return documents.mapInArrow(partial(_send, transport=transport), schema.add("status", "integer"))
+    fields = [field for field in documents.schema if field.name != "body"]
+    schema = StructType(fields).add("body", "string").add("status", "integer")
+    return documents.mapInArrow(partial(_send, transport=transport), schema)
 
 
 def _send(batches: Iterator[pa.RecordBatch], transport: Transport) -> Iterator[pa.RecordBatch]:
     with transport.connect() as send:
         for batch in batches:
-            statuses = map(send, batch["document_id"].to_pylist(), batch["body"].to_pylist())
-            yield batch.drop_columns("body").append_column("status", pa.array(statuses, pa.int32()))
+            bodies = batch["body"].to_pylist()
+            statuses = list(map(send, batch["document_id"].to_pylist(), bodies))
+            refused = [None if status in SUCCESS else body for body, status in zip(bodies, statuses)]
+            yield (
+                batch.drop_columns("body")
+                .append_column("body", pa.array(refused, pa.string()))
+                .append_column("status", pa.array(statuses, pa.int32()))
+            )
 
 
 class Outbox:
-    """The documents made from a table of points, and a receipt for every attempt to send one.
+    """A receipt for every attempt to send a document made from a table of points.
 
-    Every flush offers all that is pending. So only the newest receipts and the loads queued since
-    have to be read, however long the history grows.
+    Documents are many times larger than their points, so they are made on the way out. Their ids
+    come from where their points are stored, which makes a retried task or a restarted run send the
+    same documents again. Every flush offers all that is pending, so only the newest receipts and the
+    loads written since have to be read, however long the history grows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.documents = HistoryTable(spark, f"{path}/documents")
         self.receipts = HistoryTable(spark, f"{path}/receipts")
 
-    def enqueue(self, points: Table, shape: Transform | None = None) -> None:
-        """Pack each load of ``points`` that has not been packed yet, after applying ``shape``."""
-        for load in sorted(set(points.loads()) - set(self.documents.loads())):
-            rows = points.read_loads([load])
-            documents = series_payloads(shape(rows) if shape else rows)
-            self.documents.write(documents.withColumn("batch", F.lit(load)), load)
+    def pending(self, points: Table, shape: Transform | None = None) -> DataFrame | None:
+        """The documents with no successful receipt, or None if there is nothing to offer.
 
-    def pending(self) -> DataFrame | None:
-        """The documents with no successful receipt, or None if there is nothing to offer."""
+        ``shape`` may change the points' columns, but must not shuffle them. A table that rewrites
+        its rows names in ``revision`` the load that last changed each, so that no other is resent.
+        """
         offered = self.receipts.note("offered_through", -1)
-        new = [load for load in self.documents.loads() if load > offered]
-        pending = self.documents.read_loads(new) if new else None
-        if self.receipts.exists():
-            refused = self._refused()
-            batches = [batch for (batch,) in refused.select("batch").distinct().collect()]
-            if batches:
-                again = self.documents.read_loads(batches).join(refused, "document_id", "left_semi")
-                pending = again if pending is None else pending.unionByName(again)
-        return pending
-
-    def flush(self, transport: Transport) -> None:
+        again = self.refused().drop("status") if self.receipts.exists() else None
+        if max(points.loads(), default=-1) <= offered:
+            return None if again is None or again.isEmpty() else again
+        rows = points.read(after=offered).selectExpr("*", *STORED_ORIGIN)
+        if "revision" in rows.columns:
+            rows = rows.where(F.col("revision") > offered)
+        new = series_payloads(shape(rows) if shape else rows)
+        return new if again is None else again.unionByName(new)
+
+    def flush(self, points: Table, transport: Transport, shape: Transform | None = None) -> None:
         """Offer every pending document once and store the answers."""
-        pending = self.pending()
+        pending = self.pending(points, shape)
         if pending is not None:
-            receipts = deliver_series(pending, transport)
-            self.receipts.write(receipts, offered_through=self.documents.loads()[-1])
+            self.receipts.write(deliver_series(pending, transport), offered_through=points.loads()[-1])
+
+    def refused(self) -> DataFrame:
+        """The receipts of the documents that the next flush will offer again."""
+        return self.receipts.read_loads(self.receipts.loads()[-1:]).where(~is_acknowledged())
 
     def acknowledged_entries(self, after: int = -1) -> DataFrame:
         """The ledger entries whose last document was accepted in a receipts load above ``after``."""
         receipts = self.receipts.read_loads([n for n in self.receipts.loads() if n > after])
         accepted = receipts.where(is_acknowledged()).select(F.inline("entries")).dropna()
-        waiting = self._refused().select(F.inline("entries"))
+        waiting = self.refused().select(F.inline("entries"))
         return accepted.join(waiting, accepted.columns, "left_anti")
-
-    def _refused(self) -> DataFrame:
-        return self.receipts.read_loads(self.receipts.loads()[-1:]).where(~is_acknowledged())

@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,9 @@ from fleetgauge.functions.times import time_slot
 
 SERIES_PER_DOCUMENT = 500
 
+# The file and row that a point was read from, as SQL expressions.
+STORED_ORIGIN = ("xxhash64(_metadata.file_path) AS origin", "_metadata.row_index AS position")
+
 _OPENING, _CLOSING = '{"series":[', "]}"
 _BODY_SCHEMA = """
     series array<struct<
@@ -42,32 +47,50 @@ def series_payloads(points: DataFrame, batch_size: int = SERIES_PER_DOCUMENT) ->
     """Pack points into documents (``document_id``, ``body``) of at most ``batch_size`` series.
 
     Null and non-finite values are left out, as JSON has no number for them. Each task packs the
-    points it already holds, so nothing is shuffled. The ids are random: store the documents before
-    sending them. If the points have an ``entry`` column that names the ledger row behind them, each
-    document lists those as ``entries``.
+    points it already holds, so nothing is shuffled. A document is named after the ``origin`` and the
+    first and last ``position`` of its points: give stored points those of ``STORED_ORIGIN``. Without
+    them, ids are unique to this call. If an ``entry`` column names the ledger row behind each point,
+    every document lists those as ``entries``.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    columns = [_series_json().alias("series")]
+    if "origin" not in points.columns:
+        call = F.xxhash64(F.lit(uuid.uuid4().hex))
+        points = points.withColumns({"origin": call, "position": F.monotonically_increasing_id()})
+    columns = ["origin", "position", _series_json().alias("series")]
     schema = StructType().add("document_id", "string").add("body", "string")
     if "entry" in points.columns:
-        columns.append(F.col("entry"))
+        columns.append("entry")
         schema.add("entries", ArrayType(points.schema["entry"].dataType))
     series = points.where(is_finite("value")).select(columns)
     return series.mapInArrow(partial(_pack, size=batch_size), schema)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        offsets = pa.array([*range(0, batch.num_rows, size), batch.num_rows], pa.int32())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["series"]), ",")
-        documents = {
-            "document_id": pa.array((uuid.uuid4().hex for _ in range(len(joined))), pa.string()),
-            "body": pc.binary_join_element_wise(_OPENING, joined, _CLOSING, ""),
-        }
-        if "entry" in batch.schema.names:
-            documents["entries"] = pa.ListArray.from_arrays(offsets, batch["entry"])
-        yield pa.record_batch(documents)
+    """Cut each origin's points into documents, wherever the batches happen to end."""
+    unfinished = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        origins = rows["origin"].to_numpy()
+        changes = [0, *np.flatnonzero(origins[1:] != origins[:-1]) + 1, len(rows)]
+        starts = [start for first, end in pairwise(changes) for start in range(first, end, size)]
+        unfinished = [rows.slice(starts[-1])]
+        if len(starts) > 1:
+            yield _documents(rows, starts)
+    for rows in unfinished:
+        yield _documents(rows, [0, len(rows)])
+
+
+def _documents(rows: pa.RecordBatch, cuts: list[int]) -> pa.RecordBatch:
+    """One document for the rows between each two ``cuts``."""
+    origins, positions = rows["origin"].to_numpy().view(np.uint64), rows["position"].to_numpy()
+    ids = [f"{origins[a]:016x}-{positions[a]}-{positions[b - 1]}" for a, b in pairwise(cuts)]
+    offsets = pa.array(cuts, pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, rows["series"]), ",")
+    documents = {"document_id": ids, "body": pc.binary_join_element_wise(_OPENING, joined, _CLOSING, "")}
+    if "entry" in rows.schema.names:
+        documents["entries"] = pa.ListArray.from_arrays(offsets, rows["entry"])
+    return pa.record_batch(documents)
 
 
 def parse_series(documents: DataFrame) -> DataFrame:

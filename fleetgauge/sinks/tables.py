@@ -2,59 +2,39 @@
 
 Every write is a numbered *load*. Spark writes it to a hidden folder, which is then renamed to
 ``<table>/load=<n>``. Nothing is overwritten or deleted, so readers of an older load are never
-disturbed. The three kinds of table differ only in which loads they read. Like a streaming
-checkpoint, a table needs atomic folder renames and one writer at a time.
+disturbed. The three kinds of table differ only in what a load supersedes, and each load records
+that, so ``Table(spark, path).read()`` reads any of them. Like a streaming checkpoint, a table needs
+atomic folder renames and one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 from datetime import date
-from typing import Any
+from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.files import Location
 from fleetgauge.functions.columns import ColumnOrName, as_column
-from fleetgauge.runtime import no_rows
+from fleetgauge.operators.extents import Extent
 
 Transform = Callable[[DataFrame], DataFrame]
+Supersedes = Literal["nothing", "its days", "everything"]
 
-_DESCRIPTION = "_load.json"
-
-
-@dataclass(frozen=True)
-class Extent:
-    """The UTC ``days`` that some rows fall on, and their first and last instant in epoch microseconds."""
-
-    days: list[date]
-    first: int
-    last: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> "Extent":
-        instant = F.unix_micros(time)
-        dated = rows.dropna(subset=time).groupBy(F.to_date(time))
-        found = dated.agg(F.min(instant), F.max(instant)).collect()
-        instants = [end for _, *ends in found for end in ends] or [0]
-        return cls(sorted(day for day, *_ in found), min(instants), max(instants))
-
-    def covers(self, time: ColumnOrName) -> Column:
-        first, last = (F.timestamp_micros(F.lit(end)) for end in (self.first, self.last))
-        return as_column(time).between(first, last)
+# Points compress so well that a file of the usual size would be far too much for one later task.
+ROWS_PER_FILE = 2_000_000
 
-
-def gathered_by_day(rows: DataFrame, time: str) -> DataFrame:
-    """Arrange rows that span many days to be written as few files; a large day is still split."""
-    return rows.withColumn("_day", F.to_date(time)).hint("rebalance", "_day").drop("_day")
+_DESCRIPTION = "_load.json"
 
 
 class Table:
     """A folder of loads, divided by the UTC ``day`` of the ``time`` column if one is named."""
 
+    supersedes: Supersedes = "nothing"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -79,14 +59,55 @@ class Table:
         """The newest value that a write has recorded under ``name``."""
         return self._description().get("notes", {}).get(name, default)
 
+    def read(self, days: Collection[date] | None = None, after: int = -1) -> DataFrame:
+        """The current rows: all of them, those of some ``days``, or those of the loads ``after`` one.
+
+        Loads that hold none of them are not even listed.
+        """
+        description = self._description()
+        loads = [load for load in self.loads() if load > after and load >= description["first_load"]]
+        if description.get("by_day"):
+            wanted = description["days"] if days is None else set(map(str, days))
+            spans = [span for day, span in description["days"].items() if day in wanted]
+            loads = [load for load in loads if any(first <= load <= last for first, last in spans)]
+        return self._read(description, loads, days, description.get("replaced_days", {}))
+
+    def read_if_any(self) -> DataFrame | None:
+        return self.read() if self.exists() else None
+
     def read_loads(self, loads: Sequence[int], days: Collection[date] | None = None) -> DataFrame:
-        return self._read([f"load={load}" for load in loads], days)
+        """The rows of these loads, superseded or not."""
+        return self._read(self._description(), loads, days, replaced_days={})
 
-    def write(self, rows: DataFrame, load: int | None = None, **notes: Any) -> int:
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs, for the owner's retention to remove."""
+        description = self._description()
+        replaced_days, folders = description.get("replaced_days", {}), []
+        for load in self.loads():
+            folder = self.folder / f"load={load}"
+            if load < description["first_load"]:
+                folders.append(folder.path)
+            elif gone := {f"day={day}" for day, by in replaced_days.items() if by > load}:
+                folders += [f"{folder.path}/{name}" for name in folder.children() if name in gone]
+        return folders
+
+    def overlapping(self, extent: Extent) -> DataFrame | None:
+        """The current rows within ``extent``. While runs come in time order, there are None."""
+        if not self.exists():
+            return None
+        stored_days = self._description()["days"]
+        days = [day for day in extent.days if str(day) in stored_days]
+        rows = self.read(days).where(extent.covers(self.time)) if days else None
+        return None if rows is None or rows.isEmpty() else rows
+
+    def write(
+        self, rows: DataFrame, load: int | None = None, *, append: bool = False, **notes: Any
+    ) -> int:
         """Store ``rows`` and ``notes`` together as one load and return its number.
 
-        Writing a given ``load`` number again does nothing, which makes a replayed batch harmless.
-        Nothing is shuffled, so each task writes a file per day it holds; see ``gathered_by_day``.
+        With ``append``, the load supersedes nothing. Writing a given ``load`` number again does
+        nothing, which makes a replayed batch harmless. Nothing is shuffled, so each task writes a
+        file per day it holds; see ``gathered_by_day``.
         """
         stored = self.loads()
         if load is None:
@@ -95,86 +116,87 @@ class Table:
             return load
         if load < max(stored, default=0):
             raise ValueError(f"{self.folder.path} already has a later load than {load}")
-        before, schema = self._description(), rows.schema.jsonValue()
-        if self.time:
-            rows = rows.withColumn("day", F.to_date(self.time))
-        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        rows.write.format(self.fmt).partitionBy(*self.partition_by).save(staging.path)
 
-        spans = before.get("days", {})
-        for day in staging.children("day="):
+        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
+        dated = rows.withColumn("day", F.to_date(self.time)) if self.time else rows
+        writer = dated.write.format(self.fmt).option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy(*self.partition_by).save(staging.path)
+
+        before, supersedes = self._description(), "nothing" if append else self.supersedes
+        spans, replaced_days = before.get("days", {}), before.get("replaced_days", {})
+        for day in (name.removeprefix("day=") for name in staging.children("day=")):
+            if supersedes == "its days" and spans.pop(day, None):
+                replaced_days[day] = load
             spans[day] = [spans.get(day, [load])[0], load]
-        description = {"schema": schema, "days": spans, "notes": before.get("notes", {}) | notes}
+        description = {
+            "format": self.fmt,
+            "schema": rows.schema.jsonValue(),
+            "first_load": load if supersedes == "everything" else before.get("first_load", load),
+            "by_day": bool(self.time),
+            "days": spans,
+            "replaced_days": replaced_days,
+            "notes": before.get("notes", {}) | notes,
+        }
         (staging / _DESCRIPTION).write_text(json.dumps(description))
         staging.rename_to(self.folder / f"load={load}")
         return load
 
     def _description(self) -> dict[str, Any]:
-        """The schema, the notes and each day folder's first and last load, as of the newest load."""
+        """What the newest load records, such as each day's first and last load that still counts."""
         loads = self.loads()
         if not loads:
             return {}
         return json.loads((self.folder / f"load={loads[-1]}/{_DESCRIPTION}").read_text())
 
-    def _read(self, folders: Sequence[str], days: Collection[date] | None = None) -> DataFrame:
-        description = self._description()
+    def _read(
+        self,
+        description: dict[str, Any],
+        loads: Sequence[int],
+        days: Collection[date] | None,
+        replaced_days: dict[str, int],
+    ) -> DataFrame:
         if not description:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         schema = StructType.fromJson(description["schema"]).toNullable()
-        if not folders:
-            return no_rows(self.spark, schema)
         columns = schema.fieldNames()
-        if self.time and "day" not in columns:
+        schema.add("load", "integer")
+        if description["by_day"] and "day" not in columns:
             schema.add("day", "date")
-        reader = self.spark.read.format(self.fmt).schema(schema).option("basePath", self.folder.path)
-        rows = reader.load([f"{self.folder.path}/{name}" for name in folders])
+        reader = self.spark.read.format(description["format"]).schema(schema)
+        folders = [f"{self.folder.path}/load={load}" for load in loads]
+        rows = reader.option("basePath", self.folder.path).load(folders)
+        # Both filters are on folder names, so they leave out whole files.
         if days is not None:
             rows = rows.where(F.col("day").isin(list(days)))
+        if replaced_days:
+            replaced_by = F.from_json(F.lit(json.dumps(replaced_days)), "map<string,int>")
+            rows = rows.where(F.col("load") >= F.zeroifnull(replaced_by[F.col("day").cast("string")]))
         return rows.select(columns)
 
 
 class HistoryTable(Table):
     """An append-only table: every load counts. Any Parquet reader can read its folder."""
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some ``days``, in which case older loads are not even listed."""
-        loads = self.loads()
-        if days is not None:
-            spans = self._description().get("days", {})
-            wanted = [spans[name] for day in days if (name := f"day={day}") in spans]
-            loads = [load for load in loads if any(first <= load <= last for first, last in wanted)]
-        return self.read_loads(loads, days)
-
     def append_new(
-        self,
-        rows: DataFrame,
-        keys: Sequence[ColumnOrName],
-        extent: Extent | None = None,
-        load: int | None = None,
+        self, rows: DataFrame, keys: Sequence[ColumnOrName], extent: Extent | None = None
     ) -> int:
         """Append the rows whose non-null ``keys`` are not stored yet, so that a rerun adds nothing.
 
-        Only the ``extent`` of the rows is searched; pass it if it is known. Usually nothing is stored
-        there yet, and the rows are written without any join.
+        Only the ``extent`` of the rows is searched. Passing that of their input saves computing them
+        twice. Usually nothing is stored there yet, and the rows are written without any join.
         """
-        if self.exists():
-            extent = extent or Extent.of(rows, self.time)
-            overlap = self.read(extent.days).where(extent.covers(self.time))
-            if not overlap.isEmpty():
-                key = {f"_key{position}": as_column(part) for position, part in enumerate(keys)}
-                known = overlap.withColumns(key).select(*key).distinct()
-                rows = rows.withColumns(key).join(known, list(key), "left_anti").drop(*key)
-        return self.write(rows, load)
+        overlap = self.overlapping(extent or Extent(rows, self.time))
+        if overlap is not None:
+            key = {f"_key{position}": as_column(part) for position, part in enumerate(keys)}
+            known = overlap.withColumns(key).select(*key).distinct()
+            rows = rows.withColumns(key).join(known, list(key), "left_anti").drop(*key)
+        return self.write(rows)
 
 
 class SnapshotTable(Table):
     """A table that is replaced whole: only the newest load counts."""
 
-    def read(self) -> DataFrame:
-        return self.read_loads(self.loads()[-1:])
-
-    def read_if_any(self) -> DataFrame | None:
-        return self.read() if self.exists() else None
+    supersedes = "everything"
 
     def merge(self, rows: DataFrame, combine: Transform | None = None, **options: Any) -> int:
         """Replace the table with ``combine`` of its rows and ``rows``. Options go to ``write``."""
@@ -184,22 +206,27 @@ class SnapshotTable(Table):
 
 
 class DailyTable(Table):
-    """A table that is replaced day by day: for each day, the newest load that has it counts."""
+    """A table in which a write replaces the days that it has rows for, and leaves the others."""
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        spans = self._description().get("days", {})
-        names = spans.keys() if days is None else spans.keys() & {f"day={day}" for day in days}
-        return self._read([f"load={spans[name][1]}/{name}" for name in names])
+    supersedes = "its days"
 
-    def merge(self, rows: DataFrame, combine: Transform | None = None, **options: Any) -> int:
-        """Add ``rows`` to the days they touch. Options go to ``write``.
+    def merge(
+        self, rows: DataFrame, combine: Transform, extent: Extent | None = None, **options: Any
+    ) -> int:
+        """Add ``rows``, with ``combine`` resolving stored and new rows of the same key and time.
 
-        ``combine`` resolves stored and new rows of the same key; it is not needed for a first load.
+        Their days are rewritten only if something is stored within their ``extent``. Options go to
+        ``write``.
         """
-        if self.exists():
-            rows = self.read(Extent.of(rows, self.time).days).unionByName(rows)
-            rows = combine(rows) if combine else rows
-        return self.write(rows, **options)
+        extent = extent or Extent(rows, self.time)
+        if self.overlapping(extent) is None:
+            return self.write(rows, append=True, **options)
+        return self.write(combine(self.read(extent.days).unionByName(rows)), **options)
+
+
+def gathered_by_day(rows: DataFrame, time: str) -> DataFrame:
+    """Arrange rows that span many days to be written as few files; a large day is still split."""
+    return rows.withColumn("_day", F.to_date(time)).hint("rebalance", "_day").drop("_day")
 
 
 def newest_rows(rows: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:

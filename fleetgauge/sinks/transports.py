@@ -1,5 +1,6 @@
 """Ways to hand documents to a metrics service. Transports run inside tasks and must be picklable."""
 
+import gzip
 import http.client
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -33,12 +34,14 @@ class HttpTransport:
     Pass credentials in ``headers``; they are not logged or stored. The document id is sent as
     ``Idempotency-Key``, because a retried task may send a document again. After ``patience``
     unanswered requests in a row, a task stops waiting and leaves its documents for the next run.
+    Set ``compress`` if the service takes gzip; documents repeat their tags and shrink many times.
     """
 
     endpoint: str = field(repr=False)
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_s: float = 30.0
     patience: int = 3
+    compress: bool = False
 
     def __post_init__(self) -> None:
         if urlsplit(self.endpoint).scheme not in ("http", "https"):
@@ -50,16 +53,17 @@ class HttpTransport:
         target = (url.path or "/") + (f"?{url.query}" if url.query else "")
         kind = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
         headers = {"Content-Type": "application/json", **self.headers}
+        if self.compress:
+            headers["Content-Encoding"] = "gzip"
         unanswered = 0
 
         def send(document_id: str, body: str) -> int:
             nonlocal unanswered
             if unanswered >= self.patience:
                 return NO_ANSWER
+            content = gzip.compress(body.encode(), compresslevel=1) if self.compress else body.encode()
             try:
-                connection.request(
-                    "POST", target, body.encode(), {**headers, "Idempotency-Key": document_id}
-                )
+                connection.request("POST", target, content, {**headers, "Idempotency-Key": document_id})
                 response = connection.getresponse()
                 response.read()
             except (OSError, http.client.HTTPException):

@@ -5,8 +5,9 @@ servers is the data: each task polls its share through any DB-API connection, an
 cannot be read costs only its own rows.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from itertools import batched
@@ -14,14 +15,29 @@ from typing import Any
 from uuid import UUID
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge.sources.schemas import schema_of
 
 Connect = Callable[[dict[str, Any]], Any]
-Views = Mapping[str, str | Mapping[str, str]]
+
+
+@dataclass(frozen=True)
+class Procedure:
+    """A statement whose result fills a list, with its ``?`` marks bound to the ``arguments`` fields.
+
+    With ``for_each`` it runs once per entry of that earlier list, whose fields can be arguments too.
+    """
+
+    statement: str
+    arguments: Sequence[str] = ("server",)
+    for_each: str | None = None
+
+
+Lists = Mapping[str, str | Procedure]
+Views = Mapping[str, str | Lists]
 
 # The system view behind each flat table, and behind each list of a poll table.
 SYSTEM_VIEWS: Views = {
@@ -45,10 +61,33 @@ SYSTEM_VIEWS: Views = {
     "job_history": "msdb.dbo.sysjobhistory",
 }
 
+# What only a publisher that is its own distributor can be asked.
+REPLICATION_VIEWS: Views = {
+    "replication_polls": {
+        "publications": Procedure("EXEC distribution.sys.sp_replmonitorhelppublication @publisher = ?"),
+        "subscriptions": Procedure(
+            "EXEC distribution.sys.sp_replmonitorhelpsubscription @publisher = ?, @publication_type = 0"
+        ),
+        "pending_commands": Procedure(
+            "EXEC distribution.sys.sp_replmonitorsubscriptionpendingcmds ?, ?, ?, ?, ?, ?",
+            ["server", "publisher_db", "publication", "subscriber", "subscriber_db", "subtype"],
+            for_each="subscriptions",
+        ),
+        "job_activity": "msdb.dbo.sysjobactivity",
+    },
+    "repl_errors": "(SELECT *, [time] AS error_time FROM distribution.dbo.MSrepl_errors) AS errors",
+}
+
 FETCH_SIZE = 5_000
 _STAMP = ("server", "collected_at")
 
 
+def read_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """JSON lines with a ``server``, its static ``tags`` and any ``settings`` for connecting to it."""
+    schema = "server string, tags array<string>, settings map<string,string>"
+    return spark.read.json(path, schema, mode="FAILFAST").dropDuplicates(["server"])
+
+
 def poll_servers(
     inventory: DataFrame,
     connect: Connect,
@@ -86,13 +125,13 @@ def _poll_all(
     schema: StructType,
 ) -> Iterator[pa.RecordBatch]:
     to_batch = partial(pa.RecordBatch.from_pylist, schema=to_arrow_schema(schema))
-    for target in (row for batch in batches for row in batch.to_pylist()):
+    for target in (row for batch in batches for row in batch.to_pylist(maps_as_pydicts="lossy")):
         server = {"server": target["server"]}
         stamp = {**server, "collected_at": collected_at}
         try:
             with closing(connect(target)) as connection:
                 for table, view in views.items():
-                    rows = _read_table(connection, view, schema[table].dataType)
+                    rows = _read_table(connection, view, schema[table].dataType, server)
                     for chunk in batched(rows, FETCH_SIZE):
                         yield to_batch([{**server, table: {**stamp, **row}} for row in chunk])
         except Exception as error:
@@ -102,20 +141,35 @@ def _poll_all(
             yield to_batch([{**server, "status": "ok"}])
 
 
-def _read_table(connection: Any, view: str | Mapping[str, str], schema: StructType) -> Iterator[dict]:
+def _read_table(connection: Any, view: str | Lists, schema: StructType, server: dict) -> Iterator[dict]:
     if isinstance(view, str):
         yield from _select(connection, view, [name for name in schema.names if name not in _STAMP])
-    else:
-        yield {
-            name: list(_select(connection, source, schema[name].dataType.elementType.names))
-            for name, source in view.items()
-        }
+        return
+    poll = {}
+    for name, source in view.items():
+        if isinstance(source, Procedure):
+            subjects = poll[source.for_each] if source.for_each else [{}]
+            poll[name] = [row for entry in subjects for row in _call(connection, source, entry | server)]
+        else:
+            poll[name] = list(_select(connection, source, schema[name].dataType.elementType.names))
+    yield poll
 
 
 def _select(connection: Any, view: str, columns: list[str]) -> Iterator[dict]:
+    return _fetch(connection, f"SELECT {', '.join(f'[{name}]' for name in columns)} FROM {view}")
+
+
+def _call(connection: Any, procedure: Procedure, fields: dict) -> Iterator[dict]:
+    """The procedure's rows, each with the arguments, which a procedure does not repeat."""
+    arguments = {name: fields[name] for name in procedure.arguments}
+    return (arguments | row for row in _fetch(connection, procedure.statement, *arguments.values()))
+
+
+def _fetch(connection: Any, statement: str, *parameters: Any) -> Iterator[dict]:
     with closing(connection.cursor()) as cursor:
-        cursor.execute(f"SELECT {', '.join(f'[{name}]' for name in columns)} FROM {view}")
-        while records := cursor.fetchmany(FETCH_SIZE):
+        cursor.execute(statement, parameters)
+        columns = [column[0].lower() for column in cursor.description or []]
+        while columns and (records := cursor.fetchmany(FETCH_SIZE)):
             yield from (dict(zip(columns, map(_plain, record))) for record in records)
 
 

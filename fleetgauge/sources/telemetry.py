@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from fleetgauge.operators.extents import Extent
 from fleetgauge.runtime import prepare_session
+from fleetgauge.sinks.tables import Table
 from fleetgauge.sources.rules import Rules
 from fleetgauge.sources.schemas import STATIC_TABLES, observation_time, schema_of
 
@@ -58,18 +60,25 @@ class Telemetry:
     until: datetime | None = None
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        """Where a table's rows are. Of a published catalog or rule set, only the newest load counts."""
+        path = f"{self.root}/{table}.parquet"
+        loads = Table(self.spark, path).loads() if table in STATIC_TABLES else []
+        return f"{path}/load={loads[-1]}" if loads else path
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in STATIC_TABLES:
+            return read_telemetry(self.spark, table, self.path(table))
         rows = read_telemetry(self.spark, table, self.path(table))
-        if table not in STATIC_TABLES:
-            rows = self._in_period(rows, observation_time(table))
-        return rows.select(schema_of(table).names)
+        return self._in_period(rows, observation_time(table)).select(schema_of(table).names)
 
     @property
     def rules(self) -> Rules:
         return Rules(self["check_rules"])
 
+    def extent(self, table: str) -> Extent:
+        """When the table's rows were measured."""
+        return Extent(self[table], observation_time(table))
+
     def before(self, until: datetime | None) -> "Telemetry":
         """The same tables without the rows measured from ``until`` on."""
         return replace(self, until=until)

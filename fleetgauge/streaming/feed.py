@@ -23,15 +23,18 @@ class Feed:
     """A landing folder in which files arrive below ``<table>/``, plus the ``static`` tables.
 
     ``disorder`` is how much later than rows collected after it a row may land and still count.
+    ``batch_files`` spreads a backlog over batches of at most that many files, oldest first.
     """
 
     static: Telemetry
     landing: str
     fmt: str = "parquet"
     disorder: timedelta = timedelta(minutes=1)
+    batch_files: int | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
-        return stream_telemetry(self.static.spark, table, self.folder(table).path, self.fmt)
+        limit = {"maxFilesPerTrigger": str(self.batch_files)} if self.batch_files else {}
+        return stream_telemetry(self.static.spark, table, self.folder(table).path, self.fmt, **limit)
 
     def folder(self, name: str) -> Location:
         folder = Location(self.static.spark, f"{self.landing}/{name}")

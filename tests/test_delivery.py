@@ -1,5 +1,6 @@
 """Series documents, transports and the outbox."""
 
+import gzip
 import http.client
 import json
 from dataclasses import replace
@@ -12,9 +13,11 @@ from fleetgauge.jobs.export import export_series, read_export
 from fleetgauge.operators.counters import sample_points
 from fleetgauge.plans.counters import series_export_job
 from fleetgauge.plans.counters_sql import EXPORTED_SERIES
+from fleetgauge.runtime import temporary_setting
+from fleetgauge.sinks.outbox import Outbox
 from fleetgauge.sinks.series import series_payloads
 from fleetgauge.sinks.transports import NO_ANSWER, HttpTransport
-from tests.build import at, sample, table, tally, values
+from tests.build import at, rows, sample, table, tally, values
 from tests.compare import assert_matches_sql
 from tests.services import LostOnce, delivered, refusing
 
@@ -60,7 +63,7 @@ def test_only_refused_documents_are_offered_again(out):
     out.deliver(out.results)
     assert values(delivered(out), "host") == ["a", "b", "c"]
     assert tally(out.outbox.receipts.read(), "status") == {202: 3, 503: 2}
-    assert out.outbox.pending() is None
+    assert out.outbox.pending(out.results) is None
 
 
 def test_points_stored_without_a_transport_are_delivered_later(out):
@@ -77,6 +80,32 @@ def test_a_document_sent_again_by_a_retried_task_counts_once(spark, out):
     assert values(delivered(out), "value") == [1.0]
 
 
+def test_a_restart_sends_the_same_documents_however_its_rows_are_batched(spark, out):
+    numbers = [float(number) for number in range(1300)]
+    out.results.write(points(*numbers).repartition(2))
+    for receipts, batch_rows in (("lost", 10_000), ("kept", 7)):
+        with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
+            Outbox(spark, out.path(receipts)).flush(out.results, out.transport)
+    assert spark.read.text(out.transport.folder).count() == 2 * out.transport.received(spark).count()
+    assert values(delivered(out), "value") == numbers
+
+
+def test_only_a_refused_document_is_stored_with_its_receipt(out):
+    refusing(out).emit(points(1.0))
+    out.deliver(out.results)
+    receipts = out.outbox.receipts.read().withColumn("kept", F.col("body").isNotNull())
+    assert rows(receipts, "status", "kept") == [(202, False), (503, True)]
+    assert len(set(values(receipts, "document_id"))) == 1
+
+
+def test_http_transport_can_compress():
+    with mock.patch("http.client.HTTPConnection") as connection_class:
+        with HttpTransport("http://metrics.invalid", compress=True).connect() as send:
+            send("d1", '"é"')
+    _, _, content, headers = connection_class.return_value.request.call_args.args
+    assert (gzip.decompress(content).decode(), headers["Content-Encoding"]) == ('"é"', "gzip")
+
+
 def test_http_transport_posts_and_reports_broken_connections():
     # The address and the key are made up for this test.
     transport = HttpTransport("https://metrics.invalid/series?v=1", {"X-Key": "made-up"})

@@ -3,13 +3,8 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from fleetgauge.jobs.counters import (
-    CounterRollups,
-    collect_counters,
-    collect_custom_counters,
-    counter_points,
-)
-from fleetgauge.jobs.summaries import update_config_versions, update_scorecard
+from fleetgauge.jobs.counters import collect_counters, collect_custom_counters, counter_points
+from fleetgauge.jobs.summaries import CounterRollups, update_config_versions, update_scorecard
 from fleetgauge.jobs.transactions import current_deviation, measure_transactions
 from tests.build import at, hourly_readings, log_entry, poll, reading, rows, sample, store, table, values
 from tests.services import delivered
@@ -28,6 +23,15 @@ def test_late_samples_revise_and_resend_only_their_window(tmp_path, out):
     assert values(delivered(out), "value") == [10, 20, 50]
 
 
+def test_a_window_revised_before_its_delivery_is_sent_once(tmp_path, out):
+    early = [sample(at(seconds=50), 10), sample(at(minutes=5), 50)]
+    late = [early[0], sample(at(seconds=55), 30)]
+    offline = replace(out, transport=None)
+    collect_counters(store(tmp_path / "early", counter_samples=early), offline, ["*"])
+    collect_counters(store(tmp_path / "late", counter_samples=late), out, ["*"])
+    assert values(delivered(out), "value") == [20, 50]
+
+
 def test_invalid_counter_rules_are_reported_and_valid_ones_delivered(tmp_path, out):
     rule = {"kind": "custom_counter", "counter_name": "Transactions/sec", "instance_name": "ALL"}
     source = store(

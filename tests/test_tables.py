@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fleetgauge.sinks.tables import publish_current
+from fleetgauge.sinks.tables import DailyTable, HistoryTable, SnapshotTable, Table, publish_current
 from tests.build import at, rows, sample, table, values
 
 
@@ -51,11 +51,39 @@ def test_a_daily_table_replaces_and_merges_only_the_days_it_is_given(out):
     daily = out.daily("t", "ts")
     daily.write(samples((0, 1), (1, 2), (2, 3)))
     daily.write(samples((1, 20)))
-    daily.merge(samples((2, 30)))
+    daily.merge(samples((2, 30)), lambda both: both)
     assert values(daily.read(), "cooked_value") == [1, 3, 20, 30]
     assert values(daily.read_loads([2]), "cooked_value") == [3, 30]
 
 
+def test_a_merge_that_overlaps_nothing_rewrites_nothing(out):
+    daily = out.daily("t", "ts")
+    daily.write(samples((0, 1), (0.9, 3)))
+    daily.merge(samples((0.5, 2)), pytest.fail)
+    assert values(daily.read(), "cooked_value") == [1, 2, 3]
+    assert values(daily.read(after=0), "cooked_value") == [2]
+    assert daily.read([date(2030, 1, 1)]).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("kind", "current", "unneeded"),
+    [
+        (HistoryTable, [1, 2, 3], []),
+        (DailyTable, [1, 3], ["load=0/day=2024-03-29"]),
+        (SnapshotTable, [3], ["load=0"]),
+    ],
+)
+def test_a_table_tells_any_reader_what_is_current(spark, tmp_path, kind, current, unneeded):
+    written = kind(spark, str(tmp_path), "ts")
+    written.write(samples((0, 1), (1, 2)))
+    written.write(samples((1, 3)))
+    opened = Table(spark, str(tmp_path))
+    assert values(opened.read(), "cooked_value") == current
+    assert opened.superseded() == [f"{tmp_path}/{name}" for name in unneeded]
+    files_read = " ".join(values(opened.read().select("_metadata.file_path"), "file_path"))
+    assert not any(name in files_read for name in unneeded)
+
+
 def test_an_older_row_never_becomes_current(out):
     current = out.snapshot("t")
     publish_current(current, samples((1, 5), (1, 6)), ["server"])
