@@ -13,6 +13,7 @@ from fleetgauge.operators.ledgers import mark_sent, unsent
 from fleetgauge.operators.points import gauge, merge_static_tags, with_static_tags
 from fleetgauge.operators.scheduler import (
     ENTRY,
+    REPORTABLE_FOR,
     STATUS_METRIC,
     first_collected,
     job_status_metrics,

@@ -25,12 +25,14 @@ def lookup(
     """An inner, left, semi or anti join of ``rows`` with a much smaller ``dimension``.
 
     A dimension under the session's broadcast threshold is left for Spark to broadcast. A larger one
-    is salted: each key's rows are split ``SALTS`` ways by their ``spread_by`` column. The salt is a
-    hash rather than a random number, so a retried task sends every row to the same place.
+    is salted: each key's rows are split ``SALTS`` ways by their ``spread_by`` column and by the task
+    that holds them, which parts even exact copies. The salt is a hash rather than a random number, so
+    a retried task sends every row to the same place.
     """
     if _is_broadcast_automatically(dimension):
         return rows.join(dimension, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS).cast("int"))
+    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), SALTS).cast("int")
+    salted = rows.withColumn("_salt", salt)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # The size estimate does not see the copies, so they must not be broadcast on the strength of it.
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

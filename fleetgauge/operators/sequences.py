@@ -17,7 +17,7 @@ from fleetgauge.functions.columns import ColumnOrName, as_column
 from fleetgauge.functions.times import time_slot
 
 TIME_BLOCK = timedelta(hours=6)
-ID_BLOCK_BITS = 22
+ID_BLOCK_BITS = 12
 
 
 @dataclass(frozen=True)

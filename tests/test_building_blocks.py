@@ -15,6 +15,7 @@ from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.quantiles import exact_quantiles
 from fleetgauge.operators.sequences import following, previous, running_max, running_sum, scan
 from fleetgauge.runtime import temporary_setting
+from fleetgauge.streaming.copies import thin_copies
 from tests.build import at, rows, tally
 from tests.compare import assert_same_rows
 
@@ -28,16 +29,24 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     assert_same_rows(salted, facts.join(dimension, "key", how))
 
 
-def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark):
-    facts, dimension = (spark.range(count).withColumn("key", F.col("id") * 0) for count in (4000, 1))
+@pytest.mark.parametrize("spread_by", ["id", "key"], ids=["different rows", "copies"])
+def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark, spread_by):
+    facts, dimension = (
+        spark.range(count, numPartitions=50).withColumn("key", F.col("id") * 0) for count in (4000, 1)
+    )
     with (
         temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
     ):
-        joined = lookup(facts, dimension.select("key"), ["key"], spread_by="id")
+        joined = lookup(facts, dimension.select("key"), ["key"], spread_by=spread_by)
         assert max(tally(joined.withColumn("task", F.spark_partition_id()), "task").values()) < 2000
 
 
+def test_thinning_leaves_each_task_one_of_each_row(spark):
+    made = spark.range(4000, numPartitions=2).select(F.when(F.col("id") % 2 == 0, "x").alias("name"))
+    assert tally(thin_copies(made), "name") == {"x": 2, None: 2}
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_scan_equals_whole_key_windows(spark, block_size):
     rng = random.Random(block_size)
