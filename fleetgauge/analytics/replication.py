@@ -5,13 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.columns import is_true
+from fleetgauge.functions.numbers import percent_of
 from fleetgauge.functions.times import time_slot
-from fleetgauge.operators.polls import POLL, distinct_polls
+from fleetgauge.operators.polls import POLL, distinct_polls, keyed_entries
 from fleetgauge.operators.replication import (
     SUBSCRIPTION,
     alert_flags,
     is_failing,
     subscription_backlog,
+    transactional,
 )
 from fleetgauge.operators.sequences import TIME_BLOCK, following, previous, scan, scan_by_time
 from fleetgauge.runtime import materialize
@@ -48,6 +51,22 @@ def replication_outages(replication_polls: DataFrame) -> DataFrame:
     )
 
 
+def subscription_service_levels(replication_polls: DataFrame) -> DataFrame:
+    """Per subscription and day, the share of polls at which it was up and within its latency threshold.
+
+    A subscription can stay up and still be too stale to use, which ``replication_outages`` misses.
+    """
+    polled = transactional(keyed_entries(replication_polls, "subscriptions", SUBSCRIPTION))
+    failed, slow = alert_flags()["failed"] == 1, is_true(F.col("latency") > F.col("latencythreshold"))
+    return polled.groupBy("server", *SUBSCRIPTION, F.to_date("collected_at").alias("day")).agg(
+        F.count("*").alias("polls"),
+        F.count_if(failed).alias("failed_polls"),
+        F.count_if(slow).alias("slow_polls"),
+        percent_of(F.count_if(~failed & ~slow), F.count("*")).alias("good_percent"),
+        F.max("latency").alias("worst_latency_s"),
+    )
+
+
 def repl_error_bursts(repl_errors: DataFrame, gap: timedelta = timedelta(minutes=5)) -> DataFrame:
     """A server's errors grouped while they are at most ``gap`` apart, with the commonest code."""
     # No burst can end inside a slot as long as the gap, so only the slots have to be put in order.

@@ -1,9 +1,9 @@
 """How reliable scheduled jobs are, why they fail and what load they cause."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import rows_of
+from fleetgauge.functions.columns import ColumnOrName, rows_of
 from fleetgauge.functions.times import duration_seconds, scheduler_timestamp
 from fleetgauge.operators import catalog
 from fleetgauge.operators.counters import cpu_samples
@@ -72,6 +72,29 @@ def slow_job_runs(
     return slow.select(*ENTRY, "job_id", "run_date", "seconds", "median_s")
 
 
+def missed_job_runs(job_history: DataFrame, factor: float = 1.5, min_pauses: int = 10) -> DataFrame:
+    """Where a job did not start for over ``factor`` times as long as nine in ten of its pauses last.
+
+    A run that never starts writes no log entry, so no status gauge shows it. A pause that still goes
+    on at the server's last export has no ``next_start``.
+    """
+    starts = materialize(timed_runs(job_history).select(*JOB, "started_at").distinct())
+    paired = scan_by_time(starts, JOB, "started_at", next_start=following("started_at"))
+    pauses = materialize(paired.withColumn("pause_s", _seconds_until("next_start")))
+    usual = exact_quantiles(pauses, JOB, "pause_s", "started_at", usual_s=0.9)
+    exports = job_history.groupBy("server").agg(F.max("collected_at").alias("exported_at"))
+    rhythms = usual.where(F.col("n") >= min_pauses).join(exports, "server")
+    lasted = _seconds_until(F.coalesce("next_start", "exported_at"))
+    checked = lookup(pauses, rhythms, JOB, spread_by="started_at").withColumn("pause_s", lasted)
+    return checked.where(F.col("pause_s") > F.col("usual_s") * factor).select(
+        *JOB, F.col("started_at").alias("last_start"), "next_start", "pause_s", "usual_s"
+    )
+
+
+def _seconds_until(end: ColumnOrName) -> Column:
+    return F.unix_seconds(end) - F.unix_seconds("started_at")
+
+
 def job_failure_streaks(job_history: DataFrame, min_failures: int = 2) -> DataFrame:
     """Consecutive failures of a job, with the run that ended them; null while they go on."""
     failed = F.col("run_status") == FAILED

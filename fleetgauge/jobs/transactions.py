@@ -37,11 +37,12 @@ def record_hours(hours: DataFrame, out: Workspace) -> None:
     history = out.history("hourly_totals", "hour_start")
     history.append_new(hours, [*COUNTER, "hour_start"], extent)
     with_baseline = history.read({*extent.days, *(day - BASELINE for day in extent.days)})
+    stored = with_baseline.where(extent.covers("hour_start"))
     scored = transaction_deviation(with_baseline).where(extent.covers(F.date_trunc("hour", "ts")))
     in_parallel(
         out.spark,
         lambda: publish_deviation(scored, out),
-        lambda: out.emit(transaction_metrics(scored)),
+        lambda: out.emit(transaction_metrics(scored), extent=Extent(stored, "ts")),
     )
 
 

@@ -87,6 +87,11 @@ def replica_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.replica_recovery_times(source["replica_polls"], source["servers"])
 
 
+def failover_data_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each secondary database's commits fell behind its primary's, at their worst each day."""
+    return reports.failover_data_loss(Telemetry(spark, data_dir)["replica_polls"])
+
+
 def replica_config_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge replica settings into a versioned table in two overlapping runs and return it."""
     out = Workspace.scratch(spark, "config-versions")

@@ -124,6 +124,23 @@ SELECT server, replica_id, database_id, dbname, collected_at::DATE AS day, count
 FROM ({DB_REPLICA_STATUS}) WHERE replica_role = 'SECONDARY' GROUP BY ALL
 """
 
+FAILOVER_DATA_LOSS = f"""
+WITH commits AS (FROM {entries("replica_polls", "db_replica_states")} WHERE last_commit_time IS NOT NULL),
+primaries AS (
+    FROM commits SEMI JOIN (FROM ({REPLICA_STATUS}) WHERE role_desc = 'PRIMARY')
+        USING (server, collected_at, replica_id)
+    QUALIFY 1 = row_number() OVER (PARTITION BY server, collected_at, group_id, group_database_id
+                                   ORDER BY last_commit_time DESC, replica_id DESC)),
+losses AS (
+    SELECT s.*, greatest(epoch_us(p.last_commit_time) - epoch_us(s.last_commit_time), 0) / 1e6 AS loss
+    FROM commits s JOIN primaries p USING (server, collected_at, group_id, group_database_id)
+    WHERE s.replica_id <> p.replica_id)
+SELECT group_id, group_database_id, replica_id, collected_at::DATE AS day, count(*) AS polls,
+       count(*) FILTER (loss > 60) AS polls_over_objective, max(loss) AS worst_loss_s,
+       first(collected_at ORDER BY loss DESC, collected_at) AS worst_at
+FROM losses GROUP BY ALL
+"""
+
 REPLICA_CONFIG_VERSIONS = f"""
 WITH changes AS (
     SELECT *, (availability_mode, failover_mode, session_timeout, backup_priority)::VARCHAR AS config

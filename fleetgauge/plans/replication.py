@@ -100,6 +100,11 @@ def replication_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.replication_outages(Telemetry(spark, data_dir)["replication_polls"])
 
 
+def subscription_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how much of each day a subscription was up and within its latency threshold."""
+    return reports.subscription_service_levels(Telemetry(spark, data_dir)["replication_polls"])
+
+
 def repl_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents made of errors that are at most five minutes apart."""
     return reports.repl_error_bursts(Telemetry(spark, data_dir)["repl_errors"])

@@ -135,6 +135,16 @@ FROM polls WHERE status >= 4 GROUP BY server, {SUBSCRIPTION}, healthy_so_far
 
 _ERRORS = "SELECT DISTINCT * EXCLUDE (collected_at) FROM repl_errors"
 
+SUBSCRIPTION_SERVICE_LEVELS = f"""
+SELECT server, {SUBSCRIPTION}, collected_at::DATE AS day, count(*) AS polls,
+       count(*) FILTER (status >= 4) AS failed_polls,
+       count(*) FILTER (latency > latencythreshold) AS slow_polls,
+       100 - 100 * count(*) FILTER (status >= 4 OR latency > latencythreshold) / count(*) AS good_percent,
+       max(latency) AS worst_latency_s
+FROM {entries("replication_polls", "subscriptions")}
+WHERE publication_type = 0 AND {NAMED_SUBSCRIPTION} GROUP BY ALL
+"""
+
 ERROR_BURSTS = f"""
 WITH marked AS (
     SELECT *, error_time > lag(error_time) OVER (PARTITION BY server ORDER BY error_time)

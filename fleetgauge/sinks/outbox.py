@@ -83,7 +83,7 @@ class Outbox:
 
     def acknowledged_entries(self, after: int = -1) -> DataFrame:
         """The ledger entries whose last document was accepted in a receipts load above ``after``."""
-        receipts = self.receipts.read_loads([n for n in self.receipts.loads() if n > after])
+        receipts = self.receipts.read(after=after)
         accepted = receipts.where(is_acknowledged()).select(F.inline("entries")).dropna()
         waiting = self.refused().select(F.inline("entries"))
         return accepted.join(waiting, accepted.columns, "left_anti")

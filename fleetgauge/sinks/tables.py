@@ -10,6 +10,7 @@ atomic folder renames and one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any, Literal
 
@@ -27,7 +28,30 @@ Supersedes = Literal["nothing", "its days", "everything"]
 # Points compress so well that a file of the usual size would be far too much for one later task.
 ROWS_PER_FILE = 2_000_000
 
-_DESCRIPTION = "_load.json"
+_MANIFEST = "_load.json"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass
+class _Manifest:
+    """What a load records about its table. ``days`` has each day's first and last current load."""
+
+    format: str = "parquet"
+    schema: dict | None = None
+    by_day: bool = False
+    first_load: int = 0
+    days: dict[str, list[int]] = field(default_factory=dict)
+    replaced_days: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def add(self, load: int, days: Sequence[str], supersedes: Supersedes) -> None:
+        if supersedes == "everything":
+            self.first_load, self.days = load, {}
+        for day in days:
+            if supersedes == "its days" and self.days.pop(day, None):
+                self.replaced_days[day] = load
+            first, _ = self.days.get(day, (load, load))
+            self.days[day] = [first, load]
 
 
 class Table:
@@ -55,51 +79,54 @@ class Table:
     def exists(self) -> bool:
         return bool(self.loads())
 
+    def days(self) -> list[date]:
+        days = self._manifest(self.loads()).days
+        return sorted(date.fromisoformat(day) for day in days if day != _NO_DAY)
+
     def note(self, name: str, default: Any = None) -> Any:
         """The newest value that a write has recorded under ``name``."""
-        return self._description().get("notes", {}).get(name, default)
+        return self._manifest(self.loads()).notes.get(name, default)
 
     def read(self, days: Collection[date] | None = None, after: int = -1) -> DataFrame:
         """The current rows: all of them, those of some ``days``, or those of the loads ``after`` one.
 
         Loads that hold none of them are not even listed.
         """
-        description = self._description()
-        loads = [load for load in self.loads() if load > after and load >= description["first_load"]]
-        if description.get("by_day"):
-            wanted = description["days"] if days is None else set(map(str, days))
-            spans = [span for day, span in description["days"].items() if day in wanted]
+        stored = self.loads()
+        manifest = self._manifest(stored)
+        loads = [load for load in stored if load > after and load >= manifest.first_load]
+        if manifest.by_day:
+            wanted = manifest.days if days is None else set(map(str, days))
+            spans = [span for day, span in manifest.days.items() if day in wanted]
             loads = [load for load in loads if any(first <= load <= last for first, last in spans)]
-        return self._read(description, loads, days, description.get("replaced_days", {}))
+        return self._read(manifest, loads, days, manifest.replaced_days)
 
     def read_if_any(self) -> DataFrame | None:
         return self.read() if self.exists() else None
 
     def read_loads(self, loads: Sequence[int], days: Collection[date] | None = None) -> DataFrame:
         """The rows of these loads, superseded or not."""
-        return self._read(self._description(), loads, days, replaced_days={})
+        return self._read(self._manifest(self.loads()), loads, days, replaced_days={})
+
+    def overlapping(self, extent: Extent) -> DataFrame | None:
+        """The current rows within ``extent``, or None, as is usual while runs come in time order."""
+        stored = set(self.days())
+        days = stored.intersection(extent.days) if stored else None
+        rows = self.read(days).where(extent.covers(self.time)) if days else None
+        return None if rows is None or rows.isEmpty() else rows
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs, for the owner's retention to remove."""
-        description = self._description()
-        replaced_days, folders = description.get("replaced_days", {}), []
-        for load in self.loads():
+        stored, folders = self.loads(), []
+        manifest = self._manifest(stored)
+        for load in stored:
             folder = self.folder / f"load={load}"
-            if load < description["first_load"]:
+            if load < manifest.first_load:
                 folders.append(folder.path)
-            elif gone := {f"day={day}" for day, by in replaced_days.items() if by > load}:
+            elif gone := {f"day={day}" for day, by in manifest.replaced_days.items() if by > load}:
                 folders += [f"{folder.path}/{name}" for name in folder.children() if name in gone]
         return folders
 
-    def overlapping(self, extent: Extent) -> DataFrame | None:
-        """The current rows within ``extent``. While runs come in time order, there are None."""
-        if not self.exists():
-            return None
-        stored_days = self._description()["days"]
-        days = [day for day in extent.days if str(day) in stored_days]
-        rows = self.read(days).where(extent.covers(self.time)) if days else None
-        return None if rows is None or rows.isEmpty() else rows
-
     def write(
         self, rows: DataFrame, load: int | None = None, *, append: bool = False, **notes: Any
     ) -> int:
@@ -110,59 +137,48 @@ class Table:
         file per day it holds; see ``gathered_by_day``.
         """
         stored = self.loads()
-        if load is None:
-            load = max(stored, default=-1) + 1
-        if load in stored:
+        newest = max(stored, default=-1)
+        load = newest + 1 if load is None else load
+        if load < newest:
+            raise ValueError(f"{self.folder.path} is past load {load}; was a stream's checkpoint lost?")
+        if load == newest:
             return load
-        if load < max(stored, default=0):
-            raise ValueError(f"{self.folder.path} already has a later load than {load}")
 
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         dated = rows.withColumn("day", F.to_date(self.time)) if self.time else rows
         writer = dated.write.format(self.fmt).option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.partitionBy(*self.partition_by).save(staging.path)
 
-        before, supersedes = self._description(), "nothing" if append else self.supersedes
-        spans, replaced_days = before.get("days", {}), before.get("replaced_days", {})
-        for day in (name.removeprefix("day=") for name in staging.children("day=")):
-            if supersedes == "its days" and spans.pop(day, None):
-                replaced_days[day] = load
-            spans[day] = [spans.get(day, [load])[0], load]
-        description = {
-            "format": self.fmt,
-            "schema": rows.schema.jsonValue(),
-            "first_load": load if supersedes == "everything" else before.get("first_load", load),
-            "by_day": bool(self.time),
-            "days": spans,
-            "replaced_days": replaced_days,
-            "notes": before.get("notes", {}) | notes,
-        }
-        (staging / _DESCRIPTION).write_text(json.dumps(description))
+        manifest = self._manifest(stored)
+        manifest.schema = rows.schema.jsonValue()
+        manifest.notes |= notes
+        days = [name.removeprefix("day=") for name in staging.children("day=")]
+        manifest.add(load, days, "nothing" if append else self.supersedes)
+        (staging / _MANIFEST).write_text(json.dumps(asdict(manifest)))
         staging.rename_to(self.folder / f"load={load}")
         return load
 
-    def _description(self) -> dict[str, Any]:
-        """What the newest load records, such as each day's first and last load that still counts."""
-        loads = self.loads()
+    def _manifest(self, loads: Sequence[int]) -> _Manifest:
+        """That of the last of ``loads``, and not of one that another writer has added since."""
         if not loads:
-            return {}
-        return json.loads((self.folder / f"load={loads[-1]}/{_DESCRIPTION}").read_text())
+            return _Manifest(self.fmt, by_day=bool(self.time))
+        return _Manifest(**json.loads((self.folder / f"load={loads[-1]}/{_MANIFEST}").read_text()))
 
     def _read(
         self,
-        description: dict[str, Any],
+        manifest: _Manifest,
         loads: Sequence[int],
         days: Collection[date] | None,
         replaced_days: dict[str, int],
     ) -> DataFrame:
-        if not description:
+        if manifest.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        schema = StructType.fromJson(description["schema"]).toNullable()
+        schema = StructType.fromJson(manifest.schema).toNullable()
         columns = schema.fieldNames()
         schema.add("load", "integer")
-        if description["by_day"] and "day" not in columns:
+        if manifest.by_day and "day" not in columns:
             schema.add("day", "date")
-        reader = self.spark.read.format(description["format"]).schema(schema)
+        reader = self.spark.read.format(manifest.format).schema(schema)
         folders = [f"{self.folder.path}/load={load}" for load in loads]
         rows = reader.option("basePath", self.folder.path).load(folders)
         # Both filters are on folder names, so they leave out whole files.

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +51,8 @@ class Telemetry:
     """A folder with one ``<table>.parquet`` file or folder per table.
 
     ``since`` (included) and ``until`` (excluded) are time-zone-aware limits on when rows were
-    measured. They do not apply to the catalog and the rules.
+    measured. They do not apply to the catalog and the rules. Of a table that the library has landed
+    itself, only the loads with days in that period are listed.
     """
 
     spark: SparkSession
@@ -60,16 +61,19 @@ class Telemetry:
     until: datetime | None = None
 
     def path(self, table: str) -> str:
-        """Where a table's rows are. Of a published catalog or rule set, only the newest load counts."""
-        path = f"{self.root}/{table}.parquet"
-        loads = Table(self.spark, path).loads() if table in STATIC_TABLES else []
-        return f"{path}/load={loads[-1]}" if loads else path
+        return f"{self.root}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in STATIC_TABLES:
-            return read_telemetry(self.spark, table, self.path(table))
-        rows = read_telemetry(self.spark, table, self.path(table))
-        return self._in_period(rows, observation_time(table)).select(schema_of(table).names)
+        prepare_session(self.spark)
+        limited = table not in STATIC_TABLES and (self.since or self.until)
+        landed = Table(self.spark, self.path(table))
+        if landed.exists():
+            rows = landed.read([*filter(self._touches, landed.days())] if limited else None)
+        else:
+            rows = read_telemetry(self.spark, table, self.path(table))
+        if limited:
+            rows = self._in_period(rows, observation_time(table))
+        return rows.select(schema_of(table).names)
 
     @property
     def rules(self) -> Rules:
@@ -108,7 +112,7 @@ class Telemetry:
         problems = []
         for table in tables:
             try:
-                stored = _leaf_types(self.spark.read.parquet(self.path(table)).schema, table)
+                stored = _leaf_types(self._stored_schema(table), table)
             except AnalysisException as error:
                 problems.append(f"{table} cannot be read ({error.getCondition()})")
                 continue
@@ -120,6 +124,17 @@ class Telemetry:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
+    def _stored_schema(self, table: str) -> StructType:
+        landed = Table(self.spark, self.path(table))
+        rows = landed.read_loads([]) if landed.exists() else self.spark.read.parquet(self.path(table))
+        return rows.schema
+
+    def _touches(self, day: date) -> bool:
+        start = datetime(day.year, day.month, day.day, tzinfo=UTC)
+        too_early = self.since and self.since - start >= timedelta(days=1)
+        too_late = self.until and start >= self.until
+        return not (too_early or too_late)
+
     def _in_period(self, rows: DataFrame, time: str) -> DataFrame:
         """Filter by time, and also by the ``day`` partition of tables that have one."""
         if self.since:

@@ -14,7 +14,7 @@ from fleetgauge.files import Location
 from fleetgauge.functions.times import interval_text
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.runtime import materialize, no_rows
-from fleetgauge.sinks.tables import Transform
+from fleetgauge.sinks.tables import HistoryTable, Transform
 from fleetgauge.sources.telemetry import Telemetry, stream_telemetry
 
 
@@ -89,6 +89,22 @@ def for_each_batch(
     return writer.option("checkpointLocation", out.path("checkpoint"))
 
 
+def append_each_batch(
+    rows: DataFrame, out: Workspace, table: HistoryTable, deliver: bool = False
+) -> DataStreamWriter:
+    """A writer that stores each batch directly as one load of ``table``, and can ``deliver`` it."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        if table.loads()[-1:] == [number]:
+            # A repeated batch is not stored again, but its state is saved only if it is computed.
+            batch.write.format("noop").mode("append").save()
+        table.write(batch, number)
+        if deliver:
+            out.deliver(table)
+
+    return rows.writeStream.foreachBatch(append).option("checkpointLocation", out.path("checkpoint"))
+
+
 def run_streams(writers: Sequence[DataStreamWriter], every: timedelta | None = None) -> None:
     """Run a batch ``every`` so often until one stream fails, or just catch up with what has landed."""
     trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}

@@ -57,6 +57,7 @@ EXPECTED_SQL = {
     replication.repl_error_ledger: replication_sql.ERROR_LEDGER,
     replication.repl_error_metrics: replication_sql.ERROR_METRICS,
     replication.replication_outages: replication_sql.REPLICATION_OUTAGES,
+    replication.subscription_service_levels: replication_sql.SUBSCRIPTION_SERVICE_LEVELS,
     replication.repl_error_bursts: replication_sql.ERROR_BURSTS,
     replication.repl_error_signatures: replication_sql.ERROR_SIGNATURES,
     replication.backlog_at_error: replication_sql.BACKLOG_AT_ERROR,
@@ -72,11 +73,13 @@ EXPECTED_SQL = {
     availability.replica_failovers: availability_sql.REPLICA_FAILOVERS,
     availability.primary_conflicts: availability_sql.PRIMARY_CONFLICTS,
     availability.replica_recovery_times: availability_sql.REPLICA_RECOVERY_TIMES,
+    availability.failover_data_loss: availability_sql.FAILOVER_DATA_LOSS,
     availability.replica_config_versions: availability_sql.REPLICA_CONFIG_VERSIONS,
     scheduler.job_status_job: scheduler_sql.JOB_STATUS_POINTS,
     scheduler.job_runs: scheduler_sql.JOB_RUNS,
     scheduler.job_reliability: scheduler_sql.JOB_RELIABILITY,
     scheduler.slow_job_runs: scheduler_sql.SLOW_JOB_RUNS,
+    scheduler.missed_job_runs: scheduler_sql.MISSED_JOB_RUNS,
     scheduler.job_failure_streaks: scheduler_sql.JOB_FAILURE_STREAKS,
     scheduler.job_failure_causes: scheduler_sql.JOB_FAILURE_CAUSES,
     scheduler.job_peak_concurrency: scheduler_sql.JOB_PEAK_CONCURRENCY,

@@ -29,6 +29,9 @@ def test_a_load_number_is_written_once(out):
     history.write(samples((0, 1)), 4)
     history.write(samples((0, 2)), 4)
     assert values(history.read(), "cooked_value") == [1]
+    history.write(samples((0, 3)), 5)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        history.write(samples((0, 4)), 4)
 
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, out):
@@ -47,6 +50,19 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(out):
     assert (values(opened, "cooked_value"), values(snapshot.read(), "cooked_value")) == ([1], [2])
 
 
+def test_a_replacement_while_a_reader_opens_the_table_mixes_nothing(out, monkeypatch):
+    writer, reader = out.snapshot("t"), out.snapshot("t")
+    writer.write(samples((0, 1)))
+
+    def list_then_replace():
+        listed = writer.loads()
+        writer.write(samples((0, 2)))
+        return listed
+
+    monkeypatch.setattr(reader, "loads", list_then_replace)
+    assert values(reader.read(), "cooked_value") == [1]
+
+
 def test_a_daily_table_replaces_and_merges_only_the_days_it_is_given(out):
     daily = out.daily("t", "ts")
     daily.write(samples((0, 1), (1, 2), (2, 3)))
