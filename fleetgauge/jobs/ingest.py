@@ -15,12 +15,13 @@ from fleetgauge.functions.paths import is_counter_path
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.polls import POLL, distinct_polls
-from fleetgauge.runtime import in_parallel, materialize
+from fleetgauge.runtime import in_parallel, materialize, no_rows
 from fleetgauge.sources.exports import counter_files, poll_files
 from fleetgauge.sources.schemas import POLL_TABLES, schema_of
 from fleetgauge.streaming.feed import for_each_batch, run_streams
 
 _SAMPLE = ["server", "ts", "path", "instance_name", "cooked_value"]
+_OUTCOME = "outcome string, row_count bigint, last_received timestamp"
 
 
 def _rejection() -> Column:
@@ -60,6 +61,8 @@ class CounterIngest:
 
     def report(self) -> DataFrame:
         """Per server, day and outcome: how many rows, and when the last of them was received."""
+        if not self._tally.exists():
+            return no_rows(self._work.spark, f"server string, day date, {_OUTCOME}")
         rejected = self.quarantine.read().select(
             "server", F.to_date("ts"), "reason", "copies", "last_received"
         )
@@ -76,7 +79,7 @@ class CounterIngest:
         tally = checked.select(
             "server",
             F.to_date("ts").alias("day"),
-            rows_of(outcomes, "outcome string, row_count bigint, last_received timestamp"),
+            rows_of(outcomes, _OUTCOME),
         )
         in_parallel(
             self._work.spark,
@@ -122,6 +125,9 @@ class PollIngest:
 
     def report(self) -> DataFrame:
         """Per source and folder date: lines read, and how many were torn, repeated or stored."""
+        if not self.register.exists():
+            counts = "lines bigint, quarantined bigint, repeats bigint, polls bigint, entries bigint"
+            return no_rows(self._work.spark, f"source string, day date, {counts}")
         folder = ["source", "day"]
         registered = self.register.read().withColumnRenamed("folder_day", "day")
         parts = [

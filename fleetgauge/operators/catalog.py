@@ -24,14 +24,13 @@ def with_database_name(
 
 def jobs(servers: DataFrame) -> DataFrame:
     """Every scheduled job. ``category`` and ``category_id`` are null for an unlisted category."""
-    listed = servers.select("server", F.inline("jobs")).withColumnRenamed("name", "job_name")
-    categories = servers.select("server", F.explode("job_categories").alias("category")).withColumn(
-        "category_id", F.col("category.category_id")
-    )
-    return listed.join(categories, ["server", "category_id"], "left").select(
+    # Searched within the row: a join would make even a small catalog look too large to broadcast.
+    matches = F.filter("job_categories", lambda entry: entry["category_id"] == F.col("category_id"))
+    listed = servers.select("server", "job_categories", F.inline("jobs"))
+    return listed.withColumn("category", F.get(matches, 0)).select(
         "server",
         "job_id",
-        "job_name",
+        F.col("name").alias("job_name"),
         "description",
         F.col("category.name").alias("category"),
         "category.category_id",

@@ -129,13 +129,22 @@ def test_failure_prediction_beats_repeating_the_last_outcome(spark, data_root, o
 
 def test_features_see_neither_the_run_itself_nor_steps_nor_later_runs():
     def features(*later):
-        history = table("job_history", log_entry(1, run_status=0), *later)
-        return rows(job_failures.run_features(history).where("instance_id = 5"), *job_failures.FEATURES)
+        runs = job_failures.labelled_runs(table("job_history", log_entry(1, run_status=0), *later))
+        return rows(job_failures.run_features(runs).where("instance_id = 5"), *job_failures.FEATURES)
 
     noisy = [log_entry(3, step_id=1), log_entry(5, run_status=0), log_entry(6, run_status=0)]
     assert features(log_entry(5)) == features(*noisy)
 
 
+def test_a_held_out_outcome_does_not_reach_the_model_through_a_late_entry(tmp_path, out):
+    def probability(status):
+        old = [log_entry(n, run_date=20240301, run_status=n % 2) for n in (1, 2, 3, 5, 6)]
+        source = store(tmp_path / str(status), job_history=[*old, log_entry(4, run_status=status)])
+        return values(predict_job_failures(source, out, date(2024, 3, 22)), "probability")
+
+    assert probability(0) == pytest.approx(probability(1))
+
+
 def test_the_daily_rhythm_beats_a_flat_mean(spark, data_root, out):
     source = Telemetry(spark, str(data_root / "sf0.01"))
     hours = forecast_transactions(source, out, date(2024, 3, 31)).toPandas()

@@ -126,6 +126,13 @@ def test_poll_files_keep_empty_polls_and_quarantine_torn_lines(tmp_path, out):
     assert rows(Telemetry(out.spark, out.root)["session_polls"])[0] == ("a", at(), [], None)
 
 
+@pytest.mark.parametrize("kind", [CounterIngest, PollIngest])
+def test_a_folder_with_no_files_gives_an_empty_report(tmp_path, out, kind):
+    (tmp_path / "exports").mkdir()
+    kind(out).run(str(tmp_path / "exports"))
+    assert kind(out).report().isEmpty()
+
+
 def connect_in_memory(target):
     """A stand-in server with the first ``views`` of three system views."""
     definitions = [
