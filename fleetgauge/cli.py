@@ -25,6 +25,7 @@ from fleetgauge.sources.live import read_inventory
 from fleetgauge.sources.telemetry import SchemaMismatch, Telemetry
 from fleetgauge.streaming.feed import Feed, run_streams
 from fleetgauge.streaming.registry import STREAMS
+from fleetgauge.streaming.replay import replay
 
 INGESTS = {"counters": CounterIngest, "polls": PollIngest}
 
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"the input does not fit the declared schemas: {error}\n")
     except InvalidRules as error:
         parser.exit(1, f"no rules were published: {error}\n")
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -73,10 +74,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = Feed(Telemetry(spark, args.input), args.landing, args.format, args.disorder, args.batch_files)
     out = _workspace(spark, args)
-    writers = [writer for name in args.jobs for writer in STREAMS[name](feed, out / name)]
+    writers = [writer for name in args.jobs for writer in STREAMS[name].job(feed, out / name)]
     run_streams(writers, args.every)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    source, out = Telemetry(spark, args.input, args.since, args.until), _workspace(spark, args)
+    for name in args.jobs:
+        replay(STREAMS[name], source, out / name, args.periods)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     samples = Telemetry(spark, args.input, args.since, args.until)["counter_samples"]
     export_series(sample_points(samples), args.output)
@@ -181,6 +188,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     _add_delivery(stream)
 
+    past = command(_replay, "run stream jobs over stored history", telemetry, "new folder for their tables")
+    past.add_argument("--jobs", nargs="+", choices=STREAMS, required=True, metavar="JOB", help=_ANY_OF)
+    past.add_argument("--periods", type=int, default=3, help="batches to cut the history into")
+    _add_period(past)
+    _add_delivery(past)
+
     _add_period(command(_export, "write raw samples as series documents", telemetry, "export folder"))
 
     query = command(_query, "run one ready-made query", telemetry)

@@ -48,10 +48,15 @@ def extract_live(
     return statuses
 
 
-def current_catalog(inventory: DataFrame, out: Workspace) -> DataFrame:
-    """Rows for the ``servers`` table: the inventory's ``tags`` with each newest catalog poll."""
-    newest = latest_polls(extracted(out, "catalog_polls").read()).drop("collected_at")
-    return inventory.select("server", "tags").join(newest, "server", "left")
+def publish_catalog(inventory: DataFrame, out: Workspace) -> DataFrame:
+    """Replace and return ``servers``: the inventory's ``tags`` with each newest catalog poll."""
+    polls, catalog = extracted(out, "catalog_polls"), out.snapshot("servers.parquet")
+    known = polls.read(after=catalog.note("polls_through", -1))
+    if catalog.exists():
+        known = known.unionByName(catalog.read().drop("tags"))
+    current = inventory.select("server", "tags").join(latest_polls(known), "server", "left")
+    catalog.write(current, polls_through=polls.loads()[-1])
+    return catalog.read().drop("collected_at")
 
 
 def extract_fleet(
@@ -66,9 +71,8 @@ def extract_fleet(
     Returns each server's ``status`` for each set of ``views``.
     """
     system = extract_live(inventory, connect, collected_at, out, SYSTEM_VIEWS, connections)
-    catalog = out.snapshot("servers.parquet")
-    catalog.write(current_catalog(inventory, out))
-    distributors = inventory.join(distributors_of(catalog.read()), "server", "left_semi")
+    catalog = publish_catalog(inventory, out)
+    distributors = inventory.join(distributors_of(catalog), "server", "left_semi")
     replication = extract_live(distributors, connect, collected_at, out, REPLICATION_VIEWS, connections)
     return system.withColumn("views", F.lit("system")).union(
         replication.withColumn("views", F.lit("replication"))

@@ -14,6 +14,9 @@ from fleetgauge.sinks.transports import Transport
 
 SUCCESS = range(200, 300)
 
+# After an outage every receipt holds a body, and a reader decodes up to a row group of them at once.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 200}
+
 
 def is_acknowledged(status: str = "status") -> Column:
     return F.col(status).between(SUCCESS[0], SUCCESS[-1])
@@ -53,7 +56,7 @@ class Outbox:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.receipts = HistoryTable(spark, f"{path}/receipts")
+        self.receipts = HistoryTable(spark, f"{path}/receipts", write_options=_SHORT_ROW_GROUPS)
 
     def pending(self, points: Table, shape: Transform | None = None) -> DataFrame | None:
         """The documents with no successful receipt, or None if there is nothing to offer.

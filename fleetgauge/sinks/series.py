@@ -20,6 +20,7 @@ from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.times import time_slot
 
 SERIES_PER_DOCUMENT = 500
+BYTES_PER_DOCUMENT = 1_000_000
 
 # The file and row that a point was read from, as SQL expressions.
 STORED_ORIGIN = ("xxhash64(_metadata.file_path) AS origin", "_metadata.row_index AS position")
@@ -43,14 +44,18 @@ def single_series_body() -> Column:
     return F.concat(F.lit(_OPENING), _series_json(), F.lit(_CLOSING))
 
 
-def series_payloads(points: DataFrame, batch_size: int = SERIES_PER_DOCUMENT) -> DataFrame:
+def series_payloads(
+    points: DataFrame, batch_size: int = SERIES_PER_DOCUMENT, max_bytes: int = BYTES_PER_DOCUMENT
+) -> DataFrame:
     """Pack points into documents (``document_id``, ``body``) of at most ``batch_size`` series.
 
-    Null and non-finite values are left out, as JSON has no number for them. Each task packs the
-    points it already holds, so nothing is shuffled. A document is named after the ``origin`` and the
-    first and last ``position`` of its points: give stored points those of ``STORED_ORIGIN``. Without
-    them, ids are unique to this call. If an ``entry`` column names the ledger row behind each point,
-    every document lists those as ``entries``.
+    A document exceeds ``max_bytes`` only if it holds a single series, so a service that refuses a
+    very long message holds back no other point. Null and non-finite values are left out, as JSON has
+    no number for them. Each task packs the points it already holds, so nothing is shuffled.
+
+    A document is named after the ``origin`` and the first and last ``position`` of its points: give
+    stored points those of ``STORED_ORIGIN``. Without them, ids are unique to this call. If an
+    ``entry`` column names the ledger row behind each point, every document lists those as ``entries``.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
@@ -63,17 +68,15 @@ def series_payloads(points: DataFrame, batch_size: int = SERIES_PER_DOCUMENT) ->
         columns.append("entry")
         schema.add("entries", ArrayType(points.schema["entry"].dataType))
     series = points.where(is_finite("value")).select(columns)
-    return series.mapInArrow(partial(_pack, size=batch_size), schema)
+    return series.mapInArrow(partial(_pack, size=batch_size, max_bytes=max_bytes), schema)
 
 
-def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut each origin's points into documents, wherever the batches happen to end."""
+def _pack(batches: Iterator[pa.RecordBatch], size: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Make the same documents wherever the batches happen to end."""
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
-        origins = rows["origin"].to_numpy()
-        changes = [0, *np.flatnonzero(origins[1:] != origins[:-1]) + 1, len(rows)]
-        starts = [start for first, end in pairwise(changes) for start in range(first, end, size)]
+        starts = list(_document_starts(rows, size, max_bytes))
         unfinished = [rows.slice(starts[-1])]
         if len(starts) > 1:
             yield _documents(rows, starts)
@@ -81,6 +84,19 @@ def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield _documents(rows, [0, len(rows)])
 
 
+def _document_starts(rows: pa.RecordBatch, size: int, max_bytes: int) -> Iterator[int]:
+    """A document ends where it is full or where its origin does."""
+    origins = rows["origin"].to_numpy()
+    origin_ends = [*np.flatnonzero(origins[1:] != origins[:-1]) + 1, len(rows)]
+    bytes_before = np.append(0, np.cumsum(pc.binary_length(rows["series"]).to_numpy() + len(",")))
+    room, start = max_bytes - len(_OPENING + _CLOSING), 0
+    for end in origin_ends:
+        while start < end:
+            yield start
+            too_large = np.searchsorted(bytes_before, bytes_before[start] + room, "right") - 1
+            start = min(end, start + size, max(too_large, start + 1))
+
+
 def _documents(rows: pa.RecordBatch, cuts: list[int]) -> pa.RecordBatch:
     """One document for the rows between each two ``cuts``."""
     origins, positions = rows["origin"].to_numpy().view(np.uint64), rows["position"].to_numpy()

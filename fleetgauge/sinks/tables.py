@@ -9,7 +9,7 @@ atomic folder renames and one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any, Literal
@@ -66,12 +66,14 @@ class Table:
         time: str | None = None,
         partition_by: Sequence[str] = (),
         fmt: str = "parquet",
+        write_options: Mapping[str, int | str] | None = None,
     ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.time = time
         self.partition_by = ["day", *partition_by] if time else list(partition_by)
         self.fmt = fmt
+        self.write_options = {"maxRecordsPerFile": ROWS_PER_FILE, **(write_options or {})}
 
     def loads(self) -> list[int]:
         return sorted(int(name.removeprefix("load=")) for name in self.folder.children("load="))
@@ -146,7 +148,7 @@ class Table:
 
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         dated = rows.withColumn("day", F.to_date(self.time)) if self.time else rows
-        writer = dated.write.format(self.fmt).option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer = dated.write.format(self.fmt).options(**self.write_options)
         writer.partitionBy(*self.partition_by).save(staging.path)
 
         manifest = self._manifest(stored)

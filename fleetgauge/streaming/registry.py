@@ -1,18 +1,29 @@
 """The stream jobs, by name."""
 
+from dataclasses import dataclass
+
 from fleetgauge.streaming import alerts, counters, logs, snapshots
 from fleetgauge.streaming.feed import StreamJob
 
-STREAMS: dict[str, StreamJob] = {
-    "counter_metrics": counters.stream_counter_metrics,
-    "current_counters": counters.stream_current_counters,
-    "failed_jobs_with_errors": logs.stream_failed_jobs_with_errors,
-    "health_monitors": snapshots.stream_health_monitors,
-    "job_status": logs.stream_job_status,
-    "metric_feed": snapshots.stream_metric_feed,
-    "repl_errors": logs.stream_repl_errors,
-    "sessions": snapshots.stream_sessions,
-    "silent_servers": alerts.stream_silent_servers,
-    "subscription_alerts": alerts.stream_subscription_alerts,
-    "transaction_deviation": counters.stream_transaction_deviation,
+
+@dataclass(frozen=True)
+class Stream:
+    """A stream job and the tables that it follows."""
+
+    job: StreamJob
+    follows: list[str]
+
+
+STREAMS = {
+    "counter_metrics": Stream(counters.stream_counter_metrics, ["counter_samples"]),
+    "current_counters": Stream(counters.stream_current_counters, ["counter_samples"]),
+    "failed_jobs_with_errors": Stream(logs.stream_failed_jobs_with_errors, ["job_history", "repl_errors"]),
+    "health_monitors": Stream(snapshots.stream_health_monitors, ["replication_polls", "replica_polls"]),
+    "job_status": Stream(logs.stream_job_status, ["job_history"]),
+    "metric_feed": Stream(snapshots.stream_metric_feed, ["io_polls", "wait_stats"]),
+    "repl_errors": Stream(logs.stream_repl_errors, ["repl_errors"]),
+    "sessions": Stream(snapshots.stream_sessions, ["session_polls"]),
+    "silent_servers": Stream(alerts.stream_silent_servers, ["perf_counters"]),
+    "subscription_alerts": Stream(alerts.stream_subscription_alerts, ["replication_polls"]),
+    "transaction_deviation": Stream(counters.stream_transaction_deviation, ["perf_counters"]),
 }

@@ -10,8 +10,9 @@ from fleetgauge.defaults import BENIGN_WAITS
 from fleetgauge.jobs.export import read_export
 from fleetgauge.jobs.fleet import RunLog
 from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.streaming.alerts import silence_alerts
 from fleetgauge.streaming.feed import Feed
-from tests.build import at, land, poll, rows, sample, store, values, wait
+from tests.build import at, land, poll, reading, rows, sample, store, values, wait
 from tests.services import delivered
 
 EXAMPLE_RULES = Path(__file__).parents[1] / "examples" / "rules.json"
@@ -62,6 +63,17 @@ def test_a_backlog_is_streamed_file_by_file_and_leaves_superseded_loads(tmp_path
     assert capsys.readouterr().out == f"{table}/load=0\n"
 
 
+def test_history_is_replayed_into_a_new_folder_only(tmp_path, out, capsys):
+    source = store(tmp_path / "in", perf_counters=[reading(at(hours=hour), 1) for hour in (0, 1, 5)])
+    options = {"input": source.root, "output": out.root, "jobs": "silent_servers", "periods": 2}
+    run("replay", **options)
+    alerts = silence_alerts(out / "silent_servers").read()
+    assert rows(alerts, "last_seen", "resumed_at") == [(at(hours=1), at(hours=5))]
+    with pytest.raises(SystemExit):
+        run("replay", **options)
+    assert "needs a new folder" in capsys.readouterr().err
+
+
 def test_published_rules_replace_the_earlier_ones_and_get_the_default_lists(tmp_path, out):
     source = Telemetry(out.spark, out.root)
     run("rules", input=EXAMPLE_RULES, output=out.root)

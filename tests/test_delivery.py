@@ -4,8 +4,10 @@ import gzip
 import http.client
 import json
 from dataclasses import replace
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from fleetgauge.operators.counters import sample_points
 from fleetgauge.plans.counters import series_export_job
 from fleetgauge.plans.counters_sql import EXPORTED_SERIES
 from fleetgauge.runtime import temporary_setting
-from fleetgauge.sinks.outbox import Outbox
+from fleetgauge.sinks.outbox import Outbox, deliver_series
 from fleetgauge.sinks.series import series_payloads
 from fleetgauge.sinks.transports import NO_ANSWER, HttpTransport
 from tests.build import at, rows, sample, table, tally, values
@@ -41,6 +43,14 @@ def test_documents_are_bounded_and_equal_ones_keep_their_own_id():
     assert len({row.document_id for row in documents}) == 3
 
 
+def test_a_series_too_long_for_any_document_travels_alone():
+    made = [sample(at(), 1.0, path="x" * length) for length in (1, 1, 900, 1, 100, 100, 100)]
+    documents = series_payloads(sample_points(table("counter_samples", *made).coalesce(1)), max_bytes=700)
+    bodies = [row.body for row in documents.collect()]
+    assert [len(json.loads(body)["series"]) for body in bodies] == [2, 1, 3, 1]
+    assert [len(body) > 700 for body in bodies] == [False, True, False, False]
+
+
 def test_the_export_parses_back_to_every_finite_sample(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     series = series_export_job(spark, data_dir)
@@ -98,6 +108,13 @@ def test_only_a_refused_document_is_stored_with_its_receipt(out):
     assert len(set(values(receipts, "document_id"))) == 1
 
 
+def test_receipts_are_stored_in_short_row_groups(out):
+    documents = series_payloads(points(*[1.0] * 450).coalesce(1), batch_size=1)
+    out.outbox.receipts.write(deliver_series(documents, refusing(out).transport))
+    (file,) = Path(out.outbox.receipts.folder.path).rglob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups == 3
+
+
 def test_http_transport_can_compress():
     with mock.patch("http.client.HTTPConnection") as connection_class:
         with HttpTransport("http://metrics.invalid", compress=True).connect() as send:

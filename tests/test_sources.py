@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import BENIGN_WAITS, WATCHED_COUNTERS
-from fleetgauge.jobs.extract import current_catalog, extract_live, extracted
+from fleetgauge.jobs.extract import extract_live, extracted, publish_catalog
 from fleetgauge.jobs.ingest import CounterIngest, PollIngest
 from fleetgauge.runtime import shared_folder
 from fleetgauge.sources.live import SYSTEM_VIEWS
@@ -171,10 +171,16 @@ def test_a_failing_server_costs_only_its_own_poll(spark, out):
 
 
 def test_the_catalog_is_each_servers_newest_poll(out):
-    for day, name in enumerate(["old", "new"]):
-        polled = table("servers", {"server": "a", "databases": [{"database_id": 1, "name": name}]})
+    inventory = table("servers", {"server": "a", "tags": ["dc:x"]}, {"server": "b"}, {"server": "c"})
+    for day, (name, reached) in enumerate({"old": "ac", "new": "a"}.items()):
+        databases = [{"database_id": 1, "name": name}]
+        polled = table("servers", *({"server": server, "databases": databases} for server in reached))
         stamped = polled.drop("tags").withColumn("collected_at", F.lit(at(days=day)))
         extracted(out, "catalog_polls").write(stamped)
-    catalog = current_catalog(table("servers", {"server": "a", "tags": ["dc:x"]}, {"server": "b"}), out)
+        catalog = publish_catalog(inventory, out)
     assert catalog.columns == schema_of("servers").names
-    assert rows(catalog, "server", "tags", "databases.name") == [("a", ["dc:x"], ["new"]), ("b", None, None)]
+    assert rows(catalog, "server", "tags", "databases.name") == [
+        ("a", ["dc:x"], ["new"]),
+        ("b", None, None),
+        ("c", None, ["old"]),
+    ]
