@@ -66,8 +66,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     source = Telemetry(spark, args.input, args.since, args.until)
     out = _workspace(spark, args)
+    # A period with no end keeps gaining rows, so an earlier run over it must not count as this one.
+    run_id = args.run_id or (None if args.until else f"{datetime.now(UTC):open-%Y%m%dT%H%M%S.%f}")
     for period in source.periods(timedelta(days=args.step_days)) if args.step_days else [source]:
-        run_log = run_fleet(period, out, args.jobs, run_id=args.run_id, parallelism=args.parallelism)
+        run_log = run_fleet(period, out, args.jobs, run_id=run_id, parallelism=args.parallelism)
         run_log.read().where("status = 'finished'").drop("error").show(len(JOBS), truncate=False)
 
 
@@ -172,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--jobs", nargs="+", choices=JOBS, default=DEFAULT_JOBS, metavar="JOB", help=_ANY_OF)
     _add_period(run)
     naming = run.add_mutually_exclusive_group()
-    naming.add_argument("--run-id", help="name in the run log; by default the period")
+    naming.add_argument("--run-id", help="name in the run log; by default the period, if it has an end")
     naming.add_argument("--step-days", type=int, help="backfill in runs of this many days each")
     run.add_argument("--parallelism", type=int, default=4, help="jobs to run at once")
     _add_delivery(run)

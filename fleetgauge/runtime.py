@@ -34,6 +34,7 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Telemetry compresses so well that a few megabytes are already work for several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A task writes the few days of a run side by side, instead of sorting its rows by day first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Unlike the default encoding, this one has statistics that time filters can use.

@@ -37,6 +37,14 @@ def test_a_date_range_is_backfilled_in_steps(tmp_path, out, capsys):
     assert "20240330T000000-20240331T000000|finished" in line
 
 
+def test_a_run_with_no_end_picks_up_new_polls_every_time(tmp_path, out):
+    disks = [{"current_disk_queue_length": 2}]
+    for count in (1, 2):
+        polls = [poll(at(hours=hour), logical_disks=disks) for hour in range(count)]
+        run("run", jobs="disk_queue_metrics", input=store(tmp_path, io_polls=polls).root, output=out.root)
+        assert out.results.read().count() == count
+
+
 def test_a_query_is_shown(tmp_path, capsys):
     run("query", "top_waits", input=store(tmp_path, wait_stats=[wait("PAGEIOLATCH_SH", 5)]).root)
     assert "PAGEIOLATCH_SH" in capsys.readouterr().out
