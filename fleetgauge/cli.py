@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -36,8 +36,8 @@ _ANY_OF = "any of: %(choices)s"
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    if getattr(args, "step_days", None) and not (args.since and args.until):
-        parser.error("--step-days needs --since and --until")
+    if getattr(args, "step_days", None) and not args.since:
+        parser.error("--step-days needs --since")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         args.command(build_session(args.master), args)
@@ -66,10 +66,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     source = Telemetry(spark, args.input, args.since, args.until)
     out = _workspace(spark, args)
-    # A period with no end keeps gaining rows, so an earlier run over it must not count as this one.
-    run_id = args.run_id or (None if args.until else f"{datetime.now(UTC):open-%Y%m%dT%H%M%S.%f}")
     for period in source.periods(timedelta(days=args.step_days)) if args.step_days else [source]:
-        run_log = run_fleet(period, out, args.jobs, run_id=run_id, parallelism=args.parallelism)
+        run_log = run_fleet(period, out, args.jobs, run_id=args.run_id, parallelism=args.parallelism)
         run_log.read().where("status = 'finished'").drop("error").show(len(JOBS), truncate=False)
 
 
@@ -143,7 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetgauge")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(handler, purpose: str, reads: str, writes: str | None = None) -> argparse.ArgumentParser:
+    def command(
+        handler: Callable, purpose: str, reads: str, writes: str | None = None
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(handler.__name__.lstrip("_"), help=purpose, description=purpose)
         options.set_defaults(command=handler)
         options.add_argument("--master", help="Spark master; by default spark-submit's choice")
@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--jobs", nargs="+", choices=JOBS, default=DEFAULT_JOBS, metavar="JOB", help=_ANY_OF)
     _add_period(run)
     naming = run.add_mutually_exclusive_group()
-    naming.add_argument("--run-id", help="name in the run log; by default the period, if it has an end")
+    naming.add_argument("--run-id", help="name in the run log; by default the period")
     naming.add_argument("--step-days", type=int, help="backfill in runs of this many days each")
     run.add_argument("--parallelism", type=int, default=4, help="jobs to run at once")
     _add_delivery(run)
@@ -211,7 +211,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_period(options: argparse.ArgumentParser) -> None:
     options.add_argument("--since", type=instant, help="first day or instant to include")
-    options.add_argument("--until", type=instant, help="first day or instant to leave out")
+    # Without an end, the hour that is still under way would be stored as if it were complete.
+    options.add_argument(
+        "--until", type=instant, default=datetime.now(UTC), help="first day or instant to leave out; else now"
+    )
 
 
 def _add_delivery(options: argparse.ArgumentParser) -> None:

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -37,12 +38,15 @@ def test_a_date_range_is_backfilled_in_steps(tmp_path, out, capsys):
     assert "20240330T000000-20240331T000000|finished" in line
 
 
-def test_a_run_with_no_end_picks_up_new_polls_every_time(tmp_path, out):
-    disks = [{"current_disk_queue_length": 2}]
-    for count in (1, 2):
-        polls = [poll(at(hours=hour), logical_disks=disks) for hour in range(count)]
-        run("run", jobs="disk_queue_metrics", input=store(tmp_path, io_polls=polls).root, output=out.root)
-        assert out.results.read().count() == count
+def test_a_run_with_no_end_leaves_the_current_hour_to_the_next_one(tmp_path, out):
+    readings = [reading(at(minutes=minute), 10 * minute) for minute in (0, 15, 58)]
+    for minute in (20, 70):
+        so_far = [row for row in readings if row["collected_at"] < at(minutes=minute)]
+        source = store(tmp_path / str(minute), perf_counters=so_far)
+        with mock.patch.object(cli, "datetime") as clock:
+            clock.now.return_value = at(minutes=minute)
+            run("run", jobs="transaction_volume_job", input=source.root, output=out.root)
+    assert values((out / "transaction_volume_job").results.read(), "total") == [580]
 
 
 def test_a_query_is_shown(tmp_path, capsys):
