@@ -172,10 +172,13 @@ def _while_finished(dated: DataFrame, times: DataFrame, retention: timedelta) ->
     kept_until = F.greatest(F.col("createdate") + retention, ended_by)
     until = F.least(kept_until, F.col("next_seen") - timedelta(microseconds=1))
     absences = dated.withColumn("until", until).where(F.col("next_poll") <= F.col("until"))
-    # Joining by block as well as by server spreads a hot server's rows over many tasks.
+    # Joining by block as well as by server compares each absence only with the polls near it.
     blocks = F.sequence(time_slot("next_poll", TIME_BLOCK), time_slot("until", TIME_BLOCK))
-    polled = absences.withColumn("block", F.explode(blocks)).join(
-        times.withColumn("block", time_slot("collected_at", TIME_BLOCK)), ["server", "block"]
+    polled = lookup(
+        absences.withColumn("block", F.explode(blocks)),
+        times.withColumn("block", time_slot("collected_at", TIME_BLOCK)),
+        ["server", "block"],
+        spread_by="session_id",
     )
     missed = polled.where(F.col("collected_at").between(F.col("next_poll"), F.col("until")))
     return _as_finished(missed, "collected_at")
