@@ -23,6 +23,11 @@ class Location:
         """The location with its scheme and host, for readers that do not share Spark's defaults."""
         return self._system.makeQualified(self._target).toUri().toASCIIString()
 
+    @property
+    def qualified_path(self) -> str:
+        """The location with its scheme and host, unescaped as Spark takes paths."""
+        return self._system.makeQualified(self._target).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._target)
 

@@ -6,12 +6,15 @@ it is off in stateful streams, and it keeps the hot partition when the next step
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.runtime import materialize
+from fleetgauge.runtime import materialize, shuffle_partitions
 
-SALTS = 32
+STREAM_SALTS = 32
+ROWS_PER_SALT = 200
+# Any key below this rank has less than a thousandth of the rows, and is joined without a salt.
+SALTED_KEYS = 1000
 BROADCAST_ROW_LIMIT = 200_000
 
 
@@ -22,20 +25,50 @@ def lookup(
     how: str = "inner",
     spread_by: str = "collected_at",
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` with a much smaller ``dimension``.
+    """An inner, left, semi or anti join of ``rows`` with a smaller ``dimension``.
 
-    A dimension under the session's broadcast threshold is left for Spark to broadcast. A larger one
-    is salted: each key's rows are split ``SALTS`` ways by their ``spread_by`` column and by the task
-    that holds them, which parts even exact copies. The salt is a hash rather than a random number, so
-    a retried task sends every row to the same place.
+    A dimension under the session's broadcast threshold is left for Spark to broadcast; a larger one
+    gets a ``salted_join``. The keys of a stream cannot be counted ahead, so there all are salted.
     """
     if _is_broadcast_automatically(dimension):
         return rows.join(dimension, list(keys), how)
-    salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), SALTS).cast("int")
-    salted = rows.withColumn("_salt", salt)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    # The size estimate does not see the copies, so they must not be broadcast on the strength of it.
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if rows.isStreaming:
+        sides = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, dimension))
+        return _join_with_salts(*sides, keys, how, spread_by)
+    return salted_join(rows, dimension, keys, how, spread_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    sizes: str | None = None,
+) -> DataFrame:
+    """A shuffle join that splits the hot keys of ``rows``, and copies ``other`` for those keys only.
+
+    A hot key's rows are dealt out by their ``spread_by`` column and by the task that holds them, which
+    parts even exact copies. The salt is a hash rather than a random number, so a retried task sends
+    every row to the same place. If ``other`` has one row per key and already knows how many of ``rows``
+    have that key, name that column as ``sizes`` to save counting them.
+    """
+    counts = other.select(*keys, F.col(sizes).alias("count")) if sizes else rows.groupBy(*keys).count()
+    hottest = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(SALTED_KEYS)
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession)))
+    hot = F.broadcast(hottest.select(*keys, salts.cast("int").alias("_salts")))
+    sides = (side.join(hot, list(keys), "left").fillna(1, "_salts") for side in (rows, other))
+    return _join_with_salts(*sides, keys, how, spread_by)
+
+
+def join_small_table(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """Join a narrow, computed ``table``: broadcast if its rows are counted to be few, else salted."""
+    stored = materialize(table)
+    if stored.count() <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how, spread_by)
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -47,6 +80,20 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return stored.hint("broadcast") if stored.count() <= limit else stored
 
 
+def _join_with_salts(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """Both sides say in ``_salts`` how many ways their key is split."""
+    salted = rows.withColumn("_salt", _salt(spread_by)).drop("_salts")
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    # The size estimate does not see the copies, so they must not be broadcast on the strength of it.
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt(spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), "_salts").cast("int")
+
+
 def _is_broadcast_automatically(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

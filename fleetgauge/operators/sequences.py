@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName, as_column
 from fleetgauge.functions.times import time_slot
+from fleetgauge.runtime import materialize
 
 TIME_BLOCK = timedelta(hours=6)
 ID_BLOCK_BITS = 12
@@ -95,3 +96,12 @@ def scan_by_time(rows: DataFrame, keys: Sequence[str], time: str, **outputs: Run
 def scan_by_id(rows: DataFrame, keys: Sequence[str], id_: str, **outputs: Running) -> DataFrame:
     """``scan`` in order of a distinct integer id, so a block has at most 2**ID_BLOCK_BITS rows."""
     return scan(rows, keys, F.col(id_), F.shiftright(id_, ID_BLOCK_BITS), **outputs)
+
+
+def scan_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Running) -> DataFrame:
+    """``scan`` in order of any columns. The blocks are range partitions, so they are equally long.
+
+    The partitioned rows are materialized, because Spark samples new range bounds at every execution.
+    """
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return scan(ranges, keys, F.struct(*order), F.col("_range"), **outputs).drop("_range")

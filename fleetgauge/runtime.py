@@ -39,6 +39,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Unlike the default encoding, this one has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A Python worker holds several copies of a batch, and its memory is outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # More preferred settings for a cluster, where a month of a fleet's stream state outgrows the heap.
@@ -83,7 +85,11 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -120,6 +126,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet: for bulky rows, or ones read a column at a time.
+
+    The shuffle files that led to the table are released at once, not at the next garbage collection.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], T], limit: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
