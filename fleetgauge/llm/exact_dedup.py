@@ -80,5 +80,7 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex, batch: str) -> Da
 
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps, with all their columns; a repeated row stays once."""
-    return keep_rows(docs, find_exact_duplicates(docs, index, batch).where("kept"))
+    """For each text that is new, one row that ``find_exact_duplicates`` keeps, with all its columns."""
+    kept = find_exact_duplicates(docs, index, batch).where("kept")
+    # Rows with the same id may spell one text in different cases.
+    return keep_rows(docs, kept.groupBy("text_sha256").agg(F.min("identity").alias("identity")))
