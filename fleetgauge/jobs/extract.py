@@ -1,6 +1,6 @@
 """One poll of the live fleet, landed in the tables that ``Telemetry`` reads."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.polls import POLL, latest_polls
 from fleetgauge.runtime import in_parallel, materialize
 from fleetgauge.sinks.tables import HistoryTable
-from fleetgauge.sources.live import REPLICATION_VIEWS, SYSTEM_VIEWS, Connect, Views, poll_servers
+from fleetgauge.sources.live import OK, REPLICATION_VIEWS, SYSTEM_VIEWS, Polling, Views, poll_servers
 
 
 def extracted(out: Workspace, table: str) -> HistoryTable:
@@ -20,34 +20,37 @@ def extracted(out: Workspace, table: str) -> HistoryTable:
 
 
 def extract_live(
-    inventory: DataFrame,
-    connect: Connect,
-    collected_at: datetime,
-    out: Workspace,
-    views: Views = SYSTEM_VIEWS,
-    connections: int | None = None,
+    inventory: DataFrame, polling: Polling, started_at: datetime, out: Workspace, views: Views = SYSTEM_VIEWS
 ) -> DataFrame:
-    """Poll every server once and return each one's ``status``, which ``extract_log`` also keeps.
+    """Poll every server once and return the ``status`` of each ``view``, which ``extract_log`` also keeps.
 
-    Nothing is landed of a poll that broke off. Running again with the same ``collected_at`` adds
-    only the servers that are still missing.
+    A view that fails costs its server only the table that it feeds, as half a poll would read as "found
+    nothing". Running again with the same ``started_at`` asks only for the tables that are still missing.
     """
-    polled = materialize(poll_servers(inventory, connect, collected_at, views, connections))
-    statuses = polled.dropna(subset="status").select(
-        "server", F.lit(collected_at).alias("collected_at"), "status"
-    )
-    complete = polled.join(statuses.where(F.col("status") != "ok"), "server", "left_anti")
+    log = out.history("extract_log", "started_at")
+    if log.exists():
+        earlier = log.read([started_at.astimezone(UTC).date()]).where(F.col("started_at") == started_at)
+        landed = _whole_tables(earlier).groupBy("server").agg(F.collect_set("table").alias("skip"))
+        inventory = inventory.join(landed, "server", "left")
+    polled = materialize(poll_servers(inventory, polling, views))
+    statuses = polled.dropna(subset="status").drop(*views).withColumn("started_at", F.lit(started_at))
     extent = Extent(statuses)
 
     def land(table: str) -> None:
-        rows = complete.where(F.col(table).isNotNull()).select(f"{table}.*")
+        whole = _whole_tables(statuses).where(F.col("table") == table)
+        rows = polled.where(F.col(table).isNotNull()).select(f"{table}.*").join(whole, POLL, "left_semi")
         extracted(out, table).append_new(rows, POLL, extent)
 
     in_parallel(out.spark, *(partial(land, table) for table in views))
-    out.history("extract_log", "collected_at").write(statuses)
+    log.write(statuses)
     return statuses
 
 
+def _whole_tables(statuses: DataFrame) -> DataFrame:
+    """Each poll's tables of which every view was read."""
+    return statuses.groupBy(*POLL, "table").agg(F.bool_and(F.col("status") == OK).alias("is_whole")).where("is_whole")
+
+
 def publish_catalog(inventory: DataFrame, out: Workspace) -> DataFrame:
     """Replace and return ``servers``: the inventory's ``tags`` with each newest catalog poll."""
     polls, catalog = extracted(out, "catalog_polls"), out.snapshot("servers.parquet")
@@ -59,21 +62,8 @@ def publish_catalog(inventory: DataFrame, out: Workspace) -> DataFrame:
     return catalog.read().drop("collected_at")
 
 
-def extract_fleet(
-    inventory: DataFrame,
-    connect: Connect,
-    collected_at: datetime,
-    out: Workspace,
-    connections: int | None = None,
-) -> DataFrame:
-    """Poll every server, publish the ``servers`` catalog, then ask its distributors about replication.
-
-    Returns each server's ``status`` for each set of ``views``.
-    """
-    system = extract_live(inventory, connect, collected_at, out, SYSTEM_VIEWS, connections)
-    catalog = publish_catalog(inventory, out)
-    distributors = inventory.join(distributors_of(catalog), "server", "left_semi")
-    replication = extract_live(distributors, connect, collected_at, out, REPLICATION_VIEWS, connections)
-    return system.withColumn("views", F.lit("system")).union(
-        replication.withColumn("views", F.lit("replication"))
-    )
+def extract_fleet(inventory: DataFrame, polling: Polling, started_at: datetime, out: Workspace) -> DataFrame:
+    """Poll every server, publish the ``servers`` catalog, then ask its distributors about replication."""
+    system = extract_live(inventory, polling, started_at, out, SYSTEM_VIEWS)
+    distributors = inventory.join(distributors_of(publish_catalog(inventory, out)), "server", "left_semi")
+    return system.union(extract_live(distributors, polling, started_at, out, REPLICATION_VIEWS))

@@ -1,18 +1,19 @@
 """Polling live database servers from the executors.
 
 Spark's JDBC source takes one URL per read and fails the job if a server is down. Here the list of
-servers is the data: each task polls its share through any DB-API connection, and a server that
+servers is the data: each task polls its share through any DB-API connection, and a view that
 cannot be read costs only its own rows.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta, timezone, tzinfo
 from functools import partial
 from itertools import batched
 from typing import Any
 from uuid import UUID
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,18 @@ class Procedure:
     for_each: str | None = None
 
 
+@dataclass(frozen=True)
+class Log:
+    """A view that only grows, so just its recent rows are asked for. ``dated_by`` is a time or a yyyymmdd."""
+
+    view: str
+    dated_by: str
+    as_number: bool = False
+
+
 Lists = Mapping[str, str | Procedure]
-Views = Mapping[str, str | Lists]
+Views = Mapping[str, str | Log | Lists]
+Clock = Callable[[], datetime]
 
 # The system view behind each flat table, and behind each list of a poll table.
 SYSTEM_VIEWS: Views = {
@@ -58,7 +69,7 @@ SYSTEM_VIEWS: Views = {
     },
     "wait_stats": "sys.dm_os_wait_stats",
     "perf_counters": "sys.dm_os_performance_counters",
-    "job_history": "msdb.dbo.sysjobhistory",
+    "job_history": Log("msdb.dbo.sysjobhistory", "run_date", as_number=True),
 }
 
 # What only a publisher that is its own distributor can be asked.
@@ -75,38 +86,54 @@ REPLICATION_VIEWS: Views = {
         ),
         "job_activity": "msdb.dbo.sysjobactivity",
     },
-    "repl_errors": "(SELECT *, [time] AS error_time FROM distribution.dbo.MSrepl_errors) AS errors",
+    "repl_errors": Log(
+        "(SELECT *, [time] AS error_time FROM distribution.dbo.MSrepl_errors) AS errors", "error_time"
+    ),
 }
 
+OK = "ok"
 FETCH_SIZE = 5_000
+# More than the calendar month for which a log entry is reportable, in any time zone.
+LOG_REACH = timedelta(days=33)
+
 _STAMP = ("server", "collected_at")
+_REPORT = "server string, collected_at timestamp, table string, view string, status string"
+
+
+@dataclass(frozen=True)
+class Polling:
+    """``connect`` turns an inventory row, as a dict, into a DB-API connection.
+
+    At most ``connections`` servers are polled at a time. ``clock`` stamps each as its turn comes.
+    """
+
+    connect: Connect
+    connections: int | None = None
+    log_reach: timedelta = LOG_REACH
+    clock: Clock = partial(datetime.now, UTC)
 
 
 def read_inventory(spark: SparkSession, path: str) -> DataFrame:
-    """JSON lines with a ``server``, its static ``tags`` and any ``settings`` for connecting to it."""
-    schema = "server string, tags array<string>, settings map<string,string>"
+    """JSON lines with a ``server``, its static ``tags``, its zone and any ``settings`` for connecting to it."""
+    schema = """
+        server string, tags array<string>, time_zone string, utc_offset_minutes int,
+        settings map<string,string>"""
     return spark.read.json(path, schema, mode="FAILFAST").dropDuplicates(["server"])
 
 
-def poll_servers(
-    inventory: DataFrame,
-    connect: Connect,
-    collected_at: datetime,
-    views: Views = SYSTEM_VIEWS,
-    connections: int | None = None,
-) -> DataFrame:
-    """Read ``views`` from every server of ``inventory``, at most ``connections`` at a time.
+def poll_servers(inventory: DataFrame, polling: Polling, views: Views = SYSTEM_VIEWS) -> DataFrame:
+    """Read ``views`` from every server of ``inventory``, but for the tables that its ``skip`` lists.
 
-    ``connect`` gets an inventory row as a dict; times that it returns without a zone count as UTC.
-    The result has ``server`` and one struct column per table, of which each row sets one. A last row
-    per server has its ``status``: ``ok``, or the type of the error that ended its poll. Evaluating
-    the result is what polls, so store it before reading it twice.
+    Times without a zone are in the server's ``time_zone``, or else at its ``utc_offset_minutes``, or else UTC.
+    The result has ``server`` and one struct column per table, of which each row of data sets one. The other
+    rows give the ``status`` of each ``view`` of a ``table``: ``ok``, or the type of the error that reading it
+    raised. Evaluating the result is what polls, so store it before reading it twice.
     """
-    schema = StructType().add("server", "string").add("status", "string")
+    schema = StructType.fromDDL(_REPORT)
     for table in views:
         schema.add(table, _table_schema(table))
-    read = partial(_poll_all, connect=connect, collected_at=collected_at, views=views, schema=schema)
-    tasks = connections or inventory.sparkSession.sparkContext.defaultParallelism
+    tasks = polling.connections or inventory.sparkSession.sparkContext.defaultParallelism
+    read = partial(_poll_all, polling=polling, views=views, schema=schema)
     return inventory.repartition(tasks, "server").mapInArrow(read, schema)
 
 
@@ -118,63 +145,100 @@ def _table_schema(table: str) -> StructType:
 
 
 def _poll_all(
-    batches: Iterator[pa.RecordBatch],
-    connect: Connect,
-    collected_at: datetime,
-    views: Views,
-    schema: StructType,
+    batches: Iterator[pa.RecordBatch], polling: Polling, views: Views, schema: StructType
 ) -> Iterator[pa.RecordBatch]:
-    to_batch = partial(pa.RecordBatch.from_pylist, schema=to_arrow_schema(schema))
     for target in (row for batch in batches for row in batch.to_pylist(maps_as_pydicts="lossy")):
-        server = {"server": target["server"]}
-        stamp = {**server, "collected_at": collected_at}
-        try:
-            with closing(connect(target)) as connection:
-                for table, view in views.items():
-                    rows = _read_table(connection, view, schema[table].dataType, server)
-                    for chunk in batched(rows, FETCH_SIZE):
-                        yield to_batch([{**server, table: {**stamp, **row}} for row in chunk])
-        except Exception as error:
-            # DB-API modules share no base error, and a message may quote the connection string.
-            yield to_batch([{**server, "status": type(error).__name__}])
-        else:
-            yield to_batch([{**server, "status": "ok"}])
-
-
-def _read_table(connection: Any, view: str | Lists, schema: StructType, server: dict) -> Iterator[dict]:
-    if isinstance(view, str):
-        yield from _select(connection, view, [name for name in schema.names if name not in _STAMP])
-        return
-    poll = {}
-    for name, source in view.items():
-        if isinstance(source, Procedure):
-            subjects = poll[source.for_each] if source.for_each else [{}]
-            poll[name] = [row for entry in subjects for row in _call(connection, source, entry | server)]
-        else:
-            poll[name] = list(_select(connection, source, schema[name].dataType.elementType.names))
-    yield poll
-
+        wanted = {table: view for table, view in views.items() if table not in (target.get("skip") or ())}
+        for rows in batched(_Poll(target, polling).rows(wanted, schema), FETCH_SIZE):
+            yield pa.RecordBatch.from_pylist(list(rows), to_arrow_schema(schema))
 
-def _select(connection: Any, view: str, columns: list[str]) -> Iterator[dict]:
-    return _fetch(connection, f"SELECT {', '.join(f'[{name}]' for name in columns)} FROM {view}")
 
+class _Poll:
+    """One poll of one server. DB-API modules share no base error, so any error fails its view.
 
-def _call(connection: Any, procedure: Procedure, fields: dict) -> Iterator[dict]:
-    """The procedure's rows, each with the arguments, which a procedure does not repeat."""
-    arguments = {name: fields[name] for name in procedure.arguments}
-    return (arguments | row for row in _fetch(connection, procedure.statement, *arguments.values()))
-
-
-def _fetch(connection: Any, statement: str, *parameters: Any) -> Iterator[dict]:
-    with closing(connection.cursor()) as cursor:
-        cursor.execute(statement, parameters)
-        columns = [column[0].lower() for column in cursor.description or []]
-        while columns and (records := cursor.fetchmany(FETCH_SIZE)):
-            yield from (dict(zip(columns, map(_plain, record))) for record in records)
+    Only an error's type is reported, as its message may quote the connection string.
+    """
 
+    def __init__(self, target: dict, polling: Polling):
+        self._target, self._polling = target, polling
+        self._stamp = {"server": target["server"], "collected_at": polling.clock()}
 
-def _plain(value: Any) -> Any:
-    """The tables keep bits as integers and unique identifiers as text."""
-    if isinstance(value, bool):
-        return int(value)
-    return str(value) if isinstance(value, UUID) else value
+    def rows(self, views: Views, schema: StructType) -> Iterator[dict]:
+        if not views:
+            return
+        try:
+            self._zone = _zone_of(self._target)
+            self._connection = self._polling.connect(self._target)
+        except Exception as error:
+            for table, view in views.items():
+                yield from (self._report(table, name, error) for name in (view if isinstance(view, Mapping) else [table]))
+            return
+        try:
+            for table, view in views.items():
+                read = self._poll_row if isinstance(view, Mapping) else self._flat_rows
+                yield from read(table, view, schema[table].dataType)
+        finally:
+            # A broken connection may not even close, and its views have said so already.
+            with suppress(Exception):
+                self._connection.close()
+
+    def _flat_rows(self, table: str, view: str | Log, schema: StructType) -> Iterator[dict]:
+        try:
+            for row in self._select(view, [name for name in schema.names if name not in _STAMP]):
+                yield {**self._stamp, table: {**self._stamp, **row}}
+        except Exception as error:
+            yield self._report(table, table, error)
+        else:
+            yield self._report(table, table)
+
+    def _poll_row(self, table: str, lists: Lists, schema: StructType) -> Iterator[dict]:
+        poll = {}
+        for name, source in lists.items():
+            try:
+                if isinstance(source, Procedure):
+                    subjects = poll[source.for_each] if source.for_each else [{}]
+                    poll[name] = [row for entry in subjects for row in self._call(source, entry | self._stamp)]
+                else:
+                    poll[name] = list(self._select(source, schema[name].dataType.elementType.names))
+            except Exception as error:
+                yield self._report(table, name, error)
+            else:
+                yield self._report(table, name)
+        yield {**self._stamp, table: {**self._stamp, **poll}}
+
+    def _report(self, table: str, view: str, error: Exception | None = None) -> dict:
+        return {**self._stamp, "table": table, "view": view, "status": type(error).__name__ if error else OK}
+
+    def _select(self, view: str | Log, columns: list[str]) -> Iterator[dict]:
+        select = f"SELECT {', '.join(f'[{name}]' for name in columns)} FROM"
+        if not isinstance(view, Log):
+            return self._fetch(f"{select} {view}")
+        since = (self._stamp["collected_at"] - self._polling.log_reach).astimezone(self._zone)
+        cutoff = int(f"{since:%Y%m%d}") if view.as_number else since.replace(tzinfo=None)
+        return self._fetch(f"{select} {view.view} WHERE [{view.dated_by}] >= ?", cutoff)
+
+    def _call(self, procedure: Procedure, fields: dict) -> Iterator[dict]:
+        """The procedure's rows, each with the arguments, which a procedure does not repeat."""
+        arguments = {name: fields[name] for name in procedure.arguments}
+        return (arguments | row for row in self._fetch(procedure.statement, *arguments.values()))
+
+    def _fetch(self, statement: str, *parameters: Any) -> Iterator[dict]:
+        with closing(self._connection.cursor()) as cursor:
+            cursor.execute(statement, parameters)
+            columns = [column[0].lower() for column in cursor.description or []]
+            while columns and (records := cursor.fetchmany(FETCH_SIZE)):
+                yield from (dict(zip(columns, map(self._plain, record))) for record in records)
+
+    def _plain(self, value: Any) -> Any:
+        """The tables keep bits as integers, unique identifiers as text and times in UTC."""
+        if isinstance(value, bool):
+            return int(value)
+        if isinstance(value, datetime):
+            return value.replace(tzinfo=value.tzinfo or self._zone).astimezone(UTC)
+        return str(value) if isinstance(value, UUID) else value
+
+
+def _zone_of(target: dict) -> tzinfo:
+    if target.get("time_zone"):
+        return ZoneInfo(target["time_zone"])
+    return timezone(timedelta(minutes=target.get("utc_offset_minutes") or 0))

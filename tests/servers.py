@@ -36,7 +36,9 @@ class Connection:
         if "pendingcmds" in statement:
             return [{"pendingcmdcount": PENDING_COMMANDS[parameters[3]]}]
         if "MSrepl_errors" in statement:
-            return [{"id": 1, "error_time": at(minutes=-5).replace(tzinfo=None)}]
+            times = (at(minutes=-5).replace(tzinfo=None), at(days=-90).replace(tzinfo=None))
+            since = parameters[0] if "[error_time] >= ?" in statement else min(times)
+            return [{"id": 1, "error_time": time} for time in times if time >= since]
         return []
 
 
