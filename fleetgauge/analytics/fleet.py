@@ -29,6 +29,15 @@ from fleetgauge.runtime import materialize
 HEALTHY_SYNCHRONIZATION = 2
 SILENCE_LIMIT = timedelta(hours=2)
 
+# The table, kind and place of every list of ids that the catalog should know.
+_LISTED_IDS = [
+    ("io_polls", "database", "file_stats.database_id"),
+    ("io_polls", "database", "master_files.database_id"),
+    ("session_polls", "database", "requests.database_id"),
+    ("replica_polls", "database", "db_replica_states.database_id"),
+    ("replication_polls", "job", "job_activity.job_id"),
+]
+
 
 def collection_gaps(polls: Mapping[str, DataFrame], factor: float = 1.5) -> DataFrame:
     """Pauses between polls that exceed ``factor`` times the median pause of that source and server."""
@@ -94,8 +103,8 @@ def server_restarts(perf_counters: DataFrame) -> DataFrame:
     return readings.where(F.col("counters_reset") * 2 > F.col("counters"))
 
 
-def catalog_gaps(servers: DataFrame, io_polls: DataFrame, job_history: DataFrame) -> DataFrame:
-    """The servers, databases and jobs that report but are not in the catalog.
+def catalog_gaps(servers: DataFrame, telemetry: Mapping[str, DataFrame]) -> DataFrame:
+    """The servers, databases and jobs that any ``telemetry`` table names but the catalog does not.
 
     The collectors drop such jobs and leave such databases unnamed, so these are their blind spots.
     """
@@ -105,11 +114,11 @@ def catalog_gaps(servers: DataFrame, io_polls: DataFrame, job_history: DataFrame
         return found.dropna(subset="id")
 
     key, itself = ["server", "kind", "id"], F.array("server")
+    tables = {name: rows.withColumnRenamed("ts", "collected_at") for name, rows in telemetry.items()}
     reporting = [
-        objects(io_polls, "server", itself),
-        objects(job_history, "server", itself),
-        objects(io_polls, "database", F.col("file_stats.database_id")),
-        objects(job_history, "job", F.array("job_id")),
+        *(objects(rows, "server", itself) for rows in tables.values()),
+        *(objects(tables[table], kind, F.col(ids)) for table, kind, ids in _LISTED_IDS),
+        objects(tables["job_history"], "job", F.array("job_id")),
     ]
     listed = [
         objects(servers, "server", itself),

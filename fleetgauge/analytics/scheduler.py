@@ -14,6 +14,7 @@ from fleetgauge.operators.scheduler import (
     CANCELLED,
     ENTRY,
     FAILED,
+    FIRST_STEP,
     JOB,
     OUTCOME_STEP,
     RETRY,
@@ -61,9 +62,12 @@ def job_reliability(job_history: DataFrame, servers: DataFrame) -> DataFrame:
 
 
 def slow_job_runs(
-    job_history: DataFrame, factor: float = 3, min_extra_s: int = 60, min_runs: int = 10
+    job_history: DataFrame, factor: float = 3, min_extra_s: int = 0, min_runs: int = 1
 ) -> DataFrame:
-    """Successful runs that took over ``factor`` times their job's median, and noticeably longer."""
+    """Successful runs that took over ``factor`` times their job's median.
+
+    To quieten the report, ask for ``min_extra_s`` above the median, or for jobs with ``min_runs`` runs.
+    """
     runs = materialize(_measured_runs(job_history).dropna(subset="seconds"))
     medians = exact_quantiles(runs, JOB, "seconds", "instance_id", median_s=0.5)
     checked = lookup(runs, medians.where(F.col("n") >= min_runs), JOB, spread_by="instance_id")
@@ -75,10 +79,13 @@ def slow_job_runs(
 def missed_job_runs(job_history: DataFrame, factor: float = 1.5, min_pauses: int = 10) -> DataFrame:
     """Where a job did not start for over ``factor`` times as long as nine in ten of its pauses last.
 
-    A run that never starts writes no log entry, so no status gauge shows it. A pause that still goes
-    on at the server's last export has no ``next_start``.
+    A run that never starts writes no log entry, so no status gauge shows it. A start counts whether a run's
+    first step or its outcome logs it, and whatever became of the run. A job is judged once it has
+    ``min_pauses`` pauses. One that still goes on at the server's last export has no ``next_start``.
     """
-    starts = materialize(timed_runs(job_history).select(*JOB, "started_at").distinct())
+    openings = job_history.where(F.col("step_id").isin(OUTCOME_STEP, FIRST_STEP))
+    started_at = scheduler_timestamp("run_date", "run_time").alias("started_at")
+    starts = materialize(openings.select(*JOB, started_at).dropna(subset="started_at").distinct())
     paired = scan_by_time(starts, JOB, "started_at", next_start=following("started_at"))
     pauses = materialize(paired.withColumn("pause_s", _seconds_until("next_start")))
     usual = exact_quantiles(pauses, JOB, "pause_s", "started_at", usual_s=0.9)

@@ -1,7 +1,5 @@
 """Waits between snapshots and across the fleet."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +9,12 @@ from fleetgauge.functions.numbers import percent_of
 from fleetgauge.operators.catalog import tag_columns
 from fleetgauge.operators.polls import POLL, latest_polls
 from fleetgauge.operators.sequences import previous, scan_by_time
-from fleetgauge.operators.waits import DOMINANT_PERCENT, dominant, meaningful_waits, watched_waits
+from fleetgauge.operators.waits import DOMINANT_PERCENT, WaitTypes, dominant, meaningful_waits, watched_waits
 
 
 def interval_top_waits(
     wait_stats: DataFrame,
-    ignore: Sequence[str] = BENIGN_WAITS,
+    ignore: WaitTypes = BENIGN_WAITS,
     threshold: float = DOMINANT_PERCENT,
 ) -> DataFrame:
     """The dominant waits since the server's previous snapshot, rather than since it came up.
@@ -60,7 +58,7 @@ def interval_top_waits(
 
 
 def fleet_wait_rollup(
-    wait_stats: DataFrame, servers: DataFrame, ignore: Sequence[str] = BENIGN_WAITS
+    wait_stats: DataFrame, servers: DataFrame, ignore: WaitTypes = BENIGN_WAITS
 ) -> DataFrame:
     """The latest wait times summed by product within data centre, by data centre and fleet-wide."""
     placed = (

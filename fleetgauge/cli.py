@@ -11,17 +11,19 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.jobs.export import export_series
 from fleetgauge.jobs.extract import extract_fleet
-from fleetgauge.jobs.fleet import DEFAULT_JOBS, fleet_status, run_fleet
+from fleetgauge.jobs.fleet import ROUTINE_JOBS, Progress, fleet_status, run_fleet
 from fleetgauge.jobs.ingest import CounterIngest, PollIngest
 from fleetgauge.jobs.registry import JOBS
+from fleetgauge.jobs.retention import apply_retention
 from fleetgauge.jobs.rules import InvalidRules, publish_rules
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators.counters import sample_points
 from fleetgauge.plans.registry import QUERIES
 from fleetgauge.runtime import build_session
+from fleetgauge.sinks.outbox import RetryPolicy
 from fleetgauge.sinks.tables import Table
 from fleetgauge.sinks.transports import FolderTransport, HttpTransport
-from fleetgauge.sources.live import read_inventory
+from fleetgauge.sources.live import Polling, read_inventory
 from fleetgauge.sources.telemetry import SchemaMismatch, Telemetry
 from fleetgauge.streaming.feed import Feed, run_streams
 from fleetgauge.streaming.registry import STREAMS
@@ -38,6 +40,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "step_days", None) and not args.since:
         parser.error("--step-days needs --since")
+    if getattr(args, "backfill_until", None) and not all(STREAMS[name].backfill for name in args.jobs):
+        parser.error(f"only these can be backfilled: {', '.join(name for name in STREAMS if STREAMS[name].backfill)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         args.command(build_session(args.master), args)
@@ -55,8 +59,8 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     inventory, out = read_inventory(spark, args.input), Workspace(spark, args.output)
-    polled = extract_fleet(inventory, args.connect, args.at or datetime.now(UTC), out, args.connections)
-    polled.groupBy("views", "status").count().show(truncate=False)
+    polled = extract_fleet(inventory, Polling(args.connect, args.connections), args.at or datetime.now(UTC), out)
+    polled.groupBy("view", "status").count().orderBy("view").show(100, truncate=False)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,28 +68,37 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    source = Telemetry(spark, args.input, args.since, args.until)
-    out = _workspace(spark, args)
+    source, out = _period(spark, args), _workspace(spark, args)
+    if not (args.until or args.run_id or args.step_days):
+        source = source.before(Progress(out).end_of_run(source.before(None), args.jobs, now=source.until))
+    options = {"run_id": args.run_id, "lookback": None if args.run_id else args.lookback}
     for period in source.periods(timedelta(days=args.step_days)) if args.step_days else [source]:
-        run_log = run_fleet(period, out, args.jobs, run_id=args.run_id, parallelism=args.parallelism)
-        run_log.read().where("status = 'finished'").drop("error").show(len(JOBS), truncate=False)
+        run_log = run_fleet(period, out, args.jobs, parallelism=args.parallelism, **options)
+        run_log.read().dropna(subset="row_count").drop("error").show(len(JOBS), truncate=False)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     feed = Feed(Telemetry(spark, args.input), args.landing, args.format, args.disorder, args.batch_files)
     out = _workspace(spark, args)
+    for name in args.jobs if args.backfill_until else ():
+        STREAMS[name].backfill(feed.static.before(args.backfill_until), out / name)
     writers = [writer for name in args.jobs for writer in STREAMS[name].job(feed, out / name)]
     run_streams(writers, args.every)
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    source, out = Telemetry(spark, args.input, args.since, args.until), _workspace(spark, args)
+    source, out = _period(spark, args), _workspace(spark, args)
     for name in args.jobs:
         replay(STREAMS[name], source, out / name, args.periods)
 
 
+def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in apply_retention(Workspace(spark, args.input), args.at or datetime.now(UTC), args.grace):
+        print(folder)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    samples = Telemetry(spark, args.input, args.since, args.until)["counter_samples"]
+    samples = _period(spark, args)["counter_samples"]
     export_series(sample_points(samples), args.output)
 
 
@@ -110,13 +123,18 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> None:
         table.read().show(truncate=False)
 
 
+def _period(spark: SparkSession, args: argparse.Namespace) -> Telemetry:
+    # Without an end, the hour that is still under way would be stored as if it were complete.
+    return Telemetry(spark, args.input, args.since, args.until or datetime.now(UTC))
+
+
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
     transport = None
     if args.endpoint:
         transport = HttpTransport(args.endpoint, dict(args.header), compress=args.gzip)
     elif args.deliver_to:
         transport = FolderTransport(spark, args.deliver_to)
-    return Workspace(spark, args.output, transport)
+    return Workspace(spark, args.output, transport, RetryPolicy(args.backoff, args.retries))
 
 
 def instant(text: str) -> datetime:
@@ -129,6 +147,10 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def header(text: str) -> tuple[str, str]:
     """``NAME=VARIABLE``. The value comes from the environment, so it shows in no process list."""
     name, _, variable = text.partition("=")
@@ -164,18 +186,21 @@ def _parser() -> argparse.ArgumentParser:
         metavar="MODULE:FUNCTION",
         help="turns a server's line into a DB-API connection; executors must be able to import it",
     )
-    extract.add_argument("--at", type=instant, help="time of an earlier poll to complete; else now")
+    extract.add_argument("--at", type=instant, help="start of an earlier extract to complete; else now")
     extract.add_argument("--connections", type=int, help="servers to poll at once")
 
     ingest = command(_ingest, "load exported files", "folder of the exports", telemetry)
     ingest.add_argument("kind", choices=INGESTS)
 
     run = command(_run, "run or backfill batch jobs, by default all collectors", telemetry, results)
-    run.add_argument("--jobs", nargs="+", choices=JOBS, default=DEFAULT_JOBS, metavar="JOB", help=_ANY_OF)
+    run.add_argument("--jobs", nargs="+", choices=JOBS, default=ROUTINE_JOBS, metavar="JOB", help=_ANY_OF)
     _add_period(run)
     naming = run.add_mutually_exclusive_group()
     naming.add_argument("--run-id", help="name in the run log; by default the period")
     naming.add_argument("--step-days", type=int, help="backfill in runs of this many days each")
+    run.add_argument(
+        "--lookback", type=hours, default="6", help="without --since, hours to go over again for late rows"
+    )
     run.add_argument("--parallelism", type=int, default=4, help="jobs to run at once")
     _add_delivery(run)
 
@@ -188,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "--disorder", type=seconds, default=Feed.disorder, help="seconds that files may land late"
     )
+    stream.add_argument("--backfill-until", type=instant, help="first do the stored history up to here in batch")
     _add_delivery(stream)
 
     past = command(_replay, "run stream jobs over stored history", telemetry, "new folder for their tables")
@@ -204,6 +230,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_status, "show each batch job's last run and undelivered documents", results)
 
+    retain = command(_retain, "expire rows, merge loads and list the folders that can be removed", results)
+    retain.add_argument("--at", type=instant, help="time as of which rows expire; else now")
+    retain.add_argument("--grace", type=hours, default="24", help="hours that a reader may still be running")
+
     table = command(_table, "show the first current rows of a stored table", "folder of the table")
     table.add_argument("--superseded", action="store_true", help="list its unneeded folders instead")
     return parser
@@ -211,16 +241,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_period(options: argparse.ArgumentParser) -> None:
     options.add_argument("--since", type=instant, help="first day or instant to include")
-    # Without an end, the hour that is still under way would be stored as if it were complete.
-    options.add_argument(
-        "--until", type=instant, default=datetime.now(UTC), help="first day or instant to leave out; else now"
-    )
+    options.add_argument("--until", type=instant, help="first day or instant to leave out; else now")
 
 
 def _add_delivery(options: argparse.ArgumentParser) -> None:
     target = options.add_mutually_exclusive_group()
     target.add_argument("--endpoint", metavar="URL", help="POST series documents here")
     target.add_argument("--deliver-to", metavar="FOLDER", help="store series documents here instead")
+    options.add_argument("--backoff", type=seconds, default=RetryPolicy.backoff, help="first wait when throttled")
+    options.add_argument("--retries", type=int, default=RetryPolicy.retries, help="tries more when throttled")
     options.add_argument("--gzip", action="store_true", help="compress what is POSTed")
     options.add_argument(
         "--header",

@@ -5,6 +5,9 @@ METRIC_PREFIX = "sqlserver."
 # Tags that mark a point as coming from the database tier.
 DATABASE_TIER_TAGS = ("role:database", "app:sqlserver")
 
+# The states of a host check. A gauge's value is the position of its state.
+CHECK_STATES = ("OK", "WARNING", "CRITICAL")
+
 # Wait types of idle background tasks, which say nothing about a server's bottlenecks.
 BENIGN_WAITS = tuple(
     """

@@ -5,6 +5,8 @@ import uuid
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+from fleetgauge.runtime import scratch_path
+
 
 class Location:
     """A file or folder, given as a local path or as a URI such as ``hdfs://...``."""
@@ -31,6 +33,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._target)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._target).isDirectory()
+
     def create_folder(self) -> None:
         self._system.mkdirs(self._target)
 
@@ -71,3 +76,18 @@ class Location:
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
+
+
+class ScratchFolder(Location):
+    """A new folder that this run makes for itself. It is the only place where the library removes data."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, scratch_path(spark, label))
+        self.create_folder()
+
+    def discard(self, path: str) -> None:
+        """Remove a folder that the run has written in here."""
+        inner = Location(self.spark, path)
+        if not inner.qualified_path.startswith(f"{self.qualified_path}/"):
+            raise ValueError(f"{path} was not made by this run")
+        self._system.delete(inner._target, True)

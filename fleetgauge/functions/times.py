@@ -47,6 +47,14 @@ def duration_seconds(hhmmss: ColumnOrName) -> Column:
     return hours * 3600 + minutes * 60 + seconds
 
 
+def scheduler_day(yyyymmdd: ColumnOrName) -> Column:
+    """The last real day up to a scheduler date, so that the two compare alike with any real day since 1970."""
+    year, month, day = _digit_groups(F.least(F.greatest(yyyymmdd, F.lit(19700101)), F.lit(99981231)))
+    first = F.make_date(year, F.least(F.greatest(month, F.lit(1)), F.lit(12)), F.lit(1))
+    day = F.when(month < 1, 0).when(month > 12, 31).otherwise(day)
+    return F.least(F.date_add(first, (day - 1).cast("int")), F.last_day(first))
+
+
 def scheduler_timestamp(yyyymmdd: ColumnOrName, hhmmss: ColumnOrName) -> Column:
     """The UTC instant of a scheduler date and time; null unless both are real."""
     hours, minutes, seconds = _digit_groups(hhmmss)

@@ -1,89 +1,118 @@
 """The central feed of file I/O, wait and replication-error gauges."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import ColumnOrName
+from fleetgauge.jobs.waits import rescored_waits
 from fleetgauge.jobs.workspace import POLL_POINTS, Workspace
 from fleetgauge.operators.catalog import on_distributors
 from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.file_io import disk_queue_metrics, file_io_metrics, file_io_stats
-from fleetgauge.operators.ledgers import mark_sent, unsent
-from fleetgauge.operators.points import merge_static_tags, metric_feed, with_static_tags
+from fleetgauge.operators.ledgers import mark_sent
+from fleetgauge.operators.points import as_database_tier, with_static_tags
 from fleetgauge.operators.polls import POLL
 from fleetgauge.operators.replication_errors import (
     ERROR_METRIC,
     error_polls,
     new_repl_errors,
+    newest_errors,
     repl_error_heartbeat,
     repl_error_metrics,
 )
-from fleetgauge.operators.waits import top_waits, wait_metrics
-from fleetgauge.runtime import in_parallel
+from fleetgauge.runtime import in_parallel, materialize
+from fleetgauge.sinks.restatement import Rescored
+from fleetgauge.sinks.tables import Transform, gathered_by_day
 from fleetgauge.sources.telemetry import Telemetry
 
 
 class ErrorLedger:
-    """Every replication error that a distributor has shown, and whether it has been reported."""
+    """Every replication error that a distributor has shown, and whether it has been reported.
+
+    Errors are only ever appended, by the day of their own time, so a run reads just the days that its errors
+    have. ``newest`` holds what a heartbeat needs of the rest, and notes how far the ledger is reported.
+    """
 
     def __init__(self, out: Workspace):
-        self.table = out.daily("error_ledger", "collected_at")
+        self.table = out.history("error_ledger", "error_time")
         self.undated = out.history("undated_errors", "collected_at")
+        self.newest = out.snapshot("newest_errors")
+        self._out = out
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        through = self.newest.note("reported_through", -1)
+        loads = [load for load in self.table.loads() if load <= through]
+        reported = self.table.read_loads(loads).withColumn("sent", F.lit(1))
+        if self.newest.note("needs_receipt"):
+            waiting = self._out.outbox.unacknowledged_entries(self._out.results, _name_error_polls)
+            reported = mark_sent(reported, waiting, POLL, sent=0)
+        return reported.union(self.unreported())
+
+    def unreported(self) -> DataFrame:
+        """The errors whose points may not have been stored yet."""
+        return self.table.read(after=self.newest.note("reported_through", -1)).withColumn("sent", F.lit(0))
 
     def ingest(self, errors: DataFrame, servers: DataFrame) -> None:
         """Add unseen errors as unsent. Those with no time cannot be told apart and are set aside."""
-        new = new_repl_errors(errors, servers, self.read() if self.table.exists() else None)
+        new = new_repl_errors(errors, servers, self.table.overlapping(Extent(errors, "error_time")))
         undated = on_distributors(errors.where(F.col("error_time").isNull()), servers).distinct()
         in_parallel(
             self.table.spark,
-            lambda: self.table.write(new, append=True),
+            lambda: self.table.write(gathered_by_day(new.drop("sent"), "error_time")),
             lambda: self.undated.append_new(undated, POLL, Extent(errors)),
         )
 
-    def mark_sent(self, polls: DataFrame, **notes: int) -> None:
-        """Mark the errors of these polls, rewriting only the days that have unsent errors."""
-        open_days = self.table.read(Extent(unsent(self.read())).days)
-        self.table.write(mark_sent(open_days, polls, POLL), **notes)
-
-
-def feed_points(source: Telemetry, ledger: DataFrame) -> DataFrame:
-    """The feed for ``source``, given a ledger that already holds its errors."""
-    servers, io_polls = source["servers"], source["io_polls"]
-    return metric_feed(
-        file_io_metrics(file_io_stats(io_polls, servers)),
-        wait_metrics(top_waits(source["wait_stats"], source.rules.ignored_waits())),
-        repl_error_metrics(ledger),
-        repl_error_heartbeat(ledger, error_polls(source["repl_errors"], io_polls, servers)),
-    )
+    def gauges(self, polls: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """The unreported errors, and the heartbeats of those ``polls`` that ``stored`` points leave open."""
+        known = unreported = self.unreported()
+        if stored is not None:
+            answered = stored.where(_is_error_point()).select("server", F.col("ts").alias("collected_at"))
+            polls = polls.join(answered.join(unreported, POLL, "left_anti"), POLL, "left_anti")
+        if self.newest.exists():
+            newest = self.newest.read()
+            known = known.unionByName(newest, allowMissingColumns=True)
+            first_polls = polls.groupBy("server").agg(F.min("collected_at").alias("first_poll"))
+            behind = materialize(first_polls.join(newest, "server").where("first_poll <= last_poll"))
+            if not behind.isEmpty():
+                earlier = self.table.read().join(behind, "server", "left_semi")
+                known = known.unionByName(earlier, allowMissingColumns=True)
+        return repl_error_metrics(unreported).union(repl_error_heartbeat(known, polls))
+
+    def mark_reported(self, needs_receipt: bool) -> None:
+        """Note that all errors have their points. With ``needs_receipt`` they are sent only once accepted."""
+        errors = self.unreported().drop("sent").withColumn("last_poll", F.col("collected_at"))
+        notes = {"reported_through": self.table.newest_load(), "needs_receipt": needs_receipt}
+        self.newest.merge(errors, newest_errors, **notes)
+
+
+def tagged_file_metrics(io_polls: DataFrame, servers: DataFrame) -> DataFrame:
+    """The file gauges with ``static_tags``, which are joined before a file becomes twelve points."""
+    stats = with_static_tags(file_io_stats(io_polls, servers), servers, time="collected_at")
+    return file_io_metrics(stats, keep=["static_tags"])
 
 
 def collect_metric_feed(source: Telemetry, out: Workspace) -> None:
     """Store the feed with each server's static tags. Errors count as sent once they are stored."""
-    ledger = ErrorLedger(out)
-    ledger.ingest(source["repl_errors"], source["servers"])
-    entries = ledger.read()
-    points = with_static_tags(feed_points(source, entries), source["servers"])
-    out.results.append_new(points, _feed_keys(), _feed_extent(source, entries))
-    ledger.mark_sent(unsent(entries))
-    out.deliver(out.results, merge_static_tags)
+    servers = source["servers"]
+    files = tagged_file_metrics(source["io_polls"], servers)
+    waits = rescored_waits(source["wait_stats"], source.rules.ignored_waits(), servers)
+    _store_feed(source, out, [files], waits, lambda errors: with_static_tags(errors, servers))
+    in_parallel(
+        out.spark,
+        lambda: ErrorLedger(out).mark_reported(needs_receipt=False),
+        lambda: out.deliver(out.results, as_database_tier),
+    )
 
 
 def collect_io(source: Telemetry, out: Workspace) -> None:
     """Deliver the feed and the disk queues. Errors count as sent once the service has accepted them."""
-    ledger = ErrorLedger(out)
-    ledger.ingest(source["repl_errors"], source["servers"])
-    entries = ledger.read()
-    points = metric_feed(feed_points(source, entries), disk_queue_metrics(source["io_polls"]))
-    out.emit(points, _feed_keys(), _feed_extent(source, entries), _name_error_polls)
-    receipts = out.outbox.receipts.loads()
-    if receipts:
-        accepted = out.outbox.acknowledged_entries(after=ledger.table.note("marked_through", -1))
-        ledger.mark_sent(accepted, marked_through=receipts[-1])
+    io_polls = source["io_polls"]
+    polled = [file_io_metrics(file_io_stats(io_polls, source["servers"])), disk_queue_metrics(io_polls)]
+    _store_feed(source, out, polled, rescored_waits(source["wait_stats"], source.rules.ignored_waits()))
+    ErrorLedger(out).mark_reported(needs_receipt=True)
+    out.deliver(out.results, _name_error_polls)
 
 
 def collect_disk_queues(source: Telemetry, out: Workspace) -> None:
@@ -91,20 +120,43 @@ def collect_disk_queues(source: Telemetry, out: Workspace) -> None:
     out.emit(disk_queue_metrics(source["io_polls"]), extent=source.extent("io_polls"))
 
 
-def _is_error_point() -> Column:
-    return F.col("metric").endswith(ERROR_METRIC)
+def _store_feed(
+    source: Telemetry,
+    out: Workspace,
+    polled: Sequence[DataFrame],
+    waits: Rescored,
+    shape_errors: Transform = lambda errors: errors,
+) -> None:
+    """Store the ``polled`` and error points that are new, and revise the waits of changed snapshots."""
+    errors, io_polls, servers = source["repl_errors"], source["io_polls"], source["servers"]
+    ledger = ErrorLedger(out)
+    ledger.ingest(errors, servers)
+    inputs = [io_polls, source["wait_stats"], errors, ledger.unreported()]
+    extent = Extent(reduce(DataFrame.union, (rows.select("collected_at") for rows in inputs)))
+    stored = out.points.overlapping(extent)
+    reported = shape_errors(ledger.gauges(error_polls(errors, io_polls, servers), stored))
+    settled = reduce(DataFrame.unionByName, [*polled, reported])
+    if stored is None:
+        out.points.write(settled.unionByName(waits.points))
+        return
+    # A poll's sources arrive separately, so it is stored metric by metric and message by message.
+    message = F.when(_is_error_point(), F.array_join("tags", ",")).otherwise("")
+    out.points.append_new(settled, [*POLL_POINTS, "metric", message], extent)
+    out.points.restate([waits, _revised_heartbeats(reported, ledger.unreported())])
 
 
-def _feed_keys() -> list[ColumnOrName]:
-    """A poll's sources arrive separately, so it is stored metric by metric and message by message."""
-    message = F.when(_is_error_point(), F.array_join("tags", ",")).otherwise("")
-    return [*POLL_POINTS, "metric", message]
+def _revised_heartbeats(reported: DataFrame, errors: DataFrame) -> Rescored:
+    """An error that lands late takes back the all-clear that its poll was given."""
+    polls = errors.select("server", F.col("collected_at").alias("ts")).distinct()
 
+    def of_these_polls(points: DataFrame) -> DataFrame:
+        return points.where(_is_error_point() & (F.col("value") == 0)).join(polls, list(POLL_POINTS), "left_semi")
 
-def _feed_extent(source: Telemetry, ledger: DataFrame) -> Extent:
-    """The run's polls, and those of errors that an earlier run left unsent."""
-    inputs = [source["io_polls"], source["wait_stats"], source["repl_errors"], unsent(ledger)]
-    return Extent(reduce(DataFrame.union, (rows.select("collected_at") for rows in inputs)))
+    return Rescored(of_these_polls(reported), of_these_polls, polls.select("ts"))
+
+
+def _is_error_point() -> Column:
+    return F.col("metric").endswith(ERROR_METRIC)
 
 
 def _name_error_polls(points: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ class CounterIngest:
 
     def _mark_new(self, samples: DataFrame, number: int) -> DataFrame:
         """Set ``new`` to 1 unless an earlier batch has stored the sample."""
-        earlier = [load for load in self.samples.loads() if load < number]
+        loads = self.samples.loads()
+        earlier = loads[:-1] if self.samples.last_batch() == number else loads
         if not earlier:
             return samples.withColumn("new", F.lit(1))
         # Joining on a struct makes null instances equal.

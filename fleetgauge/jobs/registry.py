@@ -8,6 +8,7 @@ from fleetgauge.jobs import (
     feed,
     hosts,
     monitors,
+    restatement,
     scheduler,
     sessions,
     summaries,
@@ -20,10 +21,14 @@ from fleetgauge.sources.telemetry import Telemetry
 
 @dataclass(frozen=True)
 class Job:
-    """A function that leaves its rows in its workspace's ``results``, and the tables it reads."""
+    """A function that leaves its rows in its workspace's ``results``, and the tables it reads.
+
+    One that is not ``incremental`` needs all history at every run.
+    """
 
     run: Callable[[Telemetry, Workspace], object]
     reads: Sequence[str]
+    incremental: bool = True
 
 
 _FEED_TABLES = ["io_polls", "wait_stats", "repl_errors", "servers", "check_rules"]
@@ -46,16 +51,21 @@ COLLECTORS = {
     "disk_check_job": Job(hosts.check_disks, ["host_polls", "check_rules"]),
 }
 
-# The I/O collector is among these because it sends the same points as the feed and disk queue jobs.
+NOTIFIERS = {
+    "host_check_delivery_job": Job(hosts.deliver_host_checks, ["host_polls", "check_rules", "servers"]),
+}
+
+# The first two are among these because collectors already hold the same points.
 ON_REQUEST = {
     "io_collector_job": Job(feed.collect_io, _FEED_TABLES),
+    "late_data_restatement_job": Job(restatement.restate_gauges, ["wait_stats", "perf_counters", "check_rules"]),
     "counter_rollups": Job(summaries.update_counter_rollups, ["counter_samples"]),
     "fleet_health_scorecard": Job(summaries.update_scorecard, summaries.SCORECARD_TABLES),
     "replica_config_versions": Job(summaries.track_config_versions, ["replica_polls"]),
     "client_host_sketches": Job(summaries.update_client_sketches, ["session_polls", "servers"]),
-    "wait_profile_clusters": Job(training.cluster_servers, ["wait_stats", "check_rules"]),
-    "job_failure_prediction": Job(training.predict_job_failures, ["job_history"]),
-    "transaction_forecast": Job(training.forecast_transactions, ["perf_counters"]),
+    "wait_profile_clusters": Job(training.cluster_servers, ["wait_stats", "check_rules"], incremental=False),
+    "job_failure_prediction": Job(training.predict_job_failures, ["job_history"], incremental=False),
+    "transaction_forecast": Job(training.forecast_transactions, ["perf_counters"], incremental=False),
 }
 
-JOBS = COLLECTORS | ON_REQUEST
+JOBS = COLLECTORS | NOTIFIERS | ON_REQUEST

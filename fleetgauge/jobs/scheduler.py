@@ -1,68 +1,135 @@
 """Reporting each scheduler log entry once: the ledger and the per-entry outbox."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import METRIC_PREFIX
 from fleetgauge.functions.tags import tag_list
+from fleetgauge.functions.times import scheduler_day
 from fleetgauge.jobs.workspace import Workspace
-from fleetgauge.operators.extents import Extent
-from fleetgauge.operators.ledgers import mark_sent, unsent
-from fleetgauge.operators.points import gauge, merge_static_tags, with_static_tags
+from fleetgauge.operators.ledgers import mark_sent
+from fleetgauge.operators.points import as_database_tier, gauge, with_static_tags
 from fleetgauge.operators.scheduler import (
     ENTRY,
-    REPORTABLE_FOR,
     STATUS_METRIC,
+    describe_runs,
     first_collected,
     job_status_metrics,
     ledger_changes,
     new_job_runs,
-    reportable_runs,
-    retain_job_runs,
+    new_or_renewed,
+    reportable_rows,
 )
-from fleetgauge.sinks.outbox import deliver_series, is_acknowledged
+from fleetgauge.runtime import in_parallel
+from fleetgauge.sinks.outbox import Outbox, RetryPolicy, has_outcome
 from fleetgauge.sinks.series import single_series_body
 from fleetgauge.sinks.tables import gathered_by_day
 from fleetgauge.sinks.transports import Transport
 from fleetgauge.sources.telemetry import Telemetry
 
 LEDGER = "ledger"
+JOB_LEDGER = "job_ledger"
+
+_BEFORE_ALL_RUNS = date(1900, 1, 1)
+
+
+class JobLedger:
+    """The keys of the entries that have a point and have not expired, by the day of their run.
+
+    No row is ever rewritten: keys are appended from the stored points, the purge drops whole days, and
+    whether an entry is sent follows from the outbox's receipts.
+    """
+
+    # Expired days stay this much longer, so that a run which overlaps the last one still finds them.
+    GRACE = timedelta(days=1)
+
+    def __init__(self, out: Workspace):
+        self.table = out.history(JOB_LEDGER, "run_day")
+        self._out = out
+
+    def entries(self) -> DataFrame:
+        return self.table.read().where(F.col("run_day") >= self._noted_day("cutoff"))
+
+    def read(self) -> DataFrame:
+        """The entries, each ``sent`` if the service has accepted its point."""
+        waiting = self._out.outbox.unacknowledged_entries(self._out.results, _name_entries)
+        return mark_sent(self.entries().withColumn("sent", F.lit(1)), waiting, ENTRY, sent=0)
+
+    def reported(self, since: date) -> DataFrame | None:
+        """At least the entries with a point whose run is on or after ``since``, with their ``run_date``."""
+        points = self._out.results
+        if not points.exists():
+            return None
+        if not self.table.exists() or since < self._noted_day("kept_from"):
+            # Old polls show entries that have been purged. Their points still tell.
+            return _keys(points.read())
+        return self.table.read().union(_keys(points.read(after=self.table.note("points_through", -1))))
+
+    def add(self, runs: DataFrame, **options: Any) -> None:
+        """Append the keys of ``runs``. Options go to the table's ``write``."""
+        self.table.write(gathered_by_day(_keys(runs), "run_day"), **options)
+
+    def update(self, cutoff: date) -> None:
+        """Add the entries whose points were stored since the last call, and purge the runs before ``cutoff``."""
+        points = self._out.results
+        new = points.read(after=self.table.note("points_through", -1))
+        self._purge_and_add(new, cutoff, cutoff - self.GRACE, points_through=points.newest_load())
+
+    def purge(self, cutoff: date) -> None:
+        """Drop the runs before ``cutoff`` at once, sent or not."""
+        if any(day < cutoff for day in self.table.days()):
+            self._purge_and_add(self.table.read_loads([]), cutoff, cutoff)
+
+    def _purge_and_add(self, runs: DataFrame, cutoff: date, kept_from: date, **notes: int) -> None:
+        cutoff, kept_from = max(cutoff, self._noted_day("cutoff")), max(kept_from, self._noted_day("kept_from"))
+        self.add(
+            runs.where(scheduler_day("run_date") >= kept_from),
+            replacing=[day for day in self.table.days() if day < kept_from],
+            cutoff=cutoff.isoformat(),
+            kept_from=kept_from.isoformat(),
+            **notes,
+        )
+
+    def _noted_day(self, name: str) -> date:
+        return date.fromisoformat(self.table.note(name, _BEFORE_ALL_RUNS.isoformat()))
+
+
+def _keys(runs: DataFrame) -> DataFrame:
+    return runs.select(*ENTRY, "run_date", scheduler_day("run_date").alias("run_day"))
+
+
+def _name_entries(points: DataFrame) -> DataFrame:
+    return as_database_tier(points).withColumn("entry", F.struct(ENTRY))
+
+
+def record_job_log(job_history: DataFrame, servers: DataFrame, out: Workspace, renew: bool = False) -> None:
+    """Store a point for each unseen entry, add it to the ledger, purge old entries and deliver.
+
+    With ``renew``, an id whose entry has expired counts as unseen when a later poll shows it with a newer run.
+    """
+    ledger = JobLedger(out)
+    cutoff = F.add_months("collected_at", -1)
+    first, last = (day or _BEFORE_ALL_RUNS for day in job_history.agg(F.min(cutoff), F.max(cutoff)).first())
+    rows, reported = reportable_rows(job_history, servers), ledger.reported(since=first)
+    if renew:
+        new = new_or_renewed(rows, reported)
+    else:
+        new = new_job_runs(first_collected(rows), reported, F.col("collected_at"))
+    runs = with_static_tags(describe_runs(new, servers), servers, time="collected_at")
+    keep = ["instance_id", "job_id", "jobname", "step_id", "run_date", "static_tags"]
+    out.results.write(job_status_metrics(gathered_by_day(runs, "collected_at"), keep=keep))
+    in_parallel(out.spark, lambda: ledger.update(last), lambda: out.deliver(out.results, _name_entries))
 
 
 def report_job_status(source: Telemetry, out: Workspace) -> None:
-    """Add unseen entries to the ledger, deliver them, mark what was accepted and purge old ones."""
-    history, servers = source["job_history"], source["servers"]
-    ledger = out.snapshot(LEDGER)
-
-    runs = reportable_runs(history, servers)
-    if out.results.exists():
-        # A rerun over old polls shows entries that were reported and have since been purged.
-        reach = range(-REPORTABLE_FOR.days, REPORTABLE_FOR.days + 1)
-        nearby = {day + timedelta(days) for day in Extent(history).days for days in reach}
-        runs = runs.join(out.results.read(nearby), ENTRY, "left_anti")
-    ledger.merge(new_job_runs(runs, ledger.read_if_any(), F.col("collected_at")))
-
-    entries = ledger.read()
-    due = with_static_tags(unsent(entries), servers, time="collected_at")
-    out.emit(
-        job_status_metrics(gathered_by_day(due, "collected_at"), keep=["instance_id", "static_tags"]),
-        ENTRY,
-        Extent(unsent(entries)),
-        shape=lambda points: merge_static_tags(points).withColumn("entry", F.struct(ENTRY)),
-    )
-
-    entries = retain_job_runs(entries, history.agg(F.max("collected_at")).scalar())
-    receipts = out.outbox.receipts.loads()
-    if receipts:
-        accepted = out.outbox.acknowledged_entries(after=ledger.note("marked_through", -1))
-        entries = mark_sent(entries, accepted, ENTRY)
-    ledger.write(entries, marked_through=max(receipts, default=-1))
+    record_job_log(source["job_history"], source["servers"], out)
 
 
 def merge_job_ledger(runs: DataFrame, out: Workspace, now: Column) -> DataFrame:
-    """Insert unseen runs into the stored ledger, delete expired ones and return each row's action."""
+    """Insert unseen runs into a stored ledger of whole rows, delete expired ones and return each action."""
     ledger, changes = out.snapshot(LEDGER), out.snapshot("ledger_changes")
     changes.write(ledger_changes(runs, ledger.read(), now))
     ledger.write(changes.read().where(F.col("action") != "deleted").drop("action"))
@@ -72,12 +139,13 @@ def merge_job_ledger(runs: DataFrame, out: Workspace, now: Column) -> DataFrame:
 class JobLogOutbox:
     """Log entries with their whole message, one document each.
 
-    A service may refuse a very long message. Sent alone, such an entry holds back no other.
+    A service may refuse a very long message. Sent alone, such an entry holds back no other, so it is
+    offered once at every flush until it is accepted. Payloads and receipts are only ever appended.
     """
 
     def __init__(self, out: Workspace):
-        self.payloads = out.snapshot("payloads")
-        self.receipts = out.history("receipts")
+        self.payloads = out.history("payloads")
+        self._outbox = Outbox(out.spark, out.root, RetryPolicy(retries=0, permanent=()))
 
     def enqueue(self, job_history: DataFrame, prefix: str = METRIC_PREFIX) -> None:
         """Add an unsent payload for each unseen entry. Its id depends on the entry's key alone."""
@@ -86,38 +154,27 @@ class JobLogOutbox:
             entries = entries.join(self.payloads.read(), ENTRY, "left_anti")
         tags = tag_list(message="message")
         points = gauge(entries, prefix + STATUS_METRIC, "run_status", tags, keep=["instance_id"])
-        self.payloads.merge(
-            points.select(
-                *ENTRY,
-                F.md5(F.concat_ws("/", *ENTRY)).alias("document_id"),
-                single_series_body().alias("body"),
-                F.lit(0).alias("sent"),
-            )
+        document_id = F.md5(F.concat_ws("/", *ENTRY))
+        self.payloads.write(
+            points.select(*ENTRY, document_id.alias("document_id"), single_series_body().alias("body"))
         )
 
     def flush(self, transport: Transport) -> None:
-        """Offer every unsent payload once, then mark those that were acknowledged."""
-        self._apply_receipts()
-        attempt = F.lit(len(self.receipts.loads()) + 1)
-        offered = unsent(self.payloads.read()).drop("sent").withColumn("run", attempt)
-        self.receipts.write(deliver_series(offered, transport).drop("body"))
-        self._apply_receipts()
+        """Offer every unsent payload once."""
+        self._outbox.flush(self.payloads, transport, pack=lambda rows: rows.select(*ENTRY, "document_id", "body"))
+
+    def read(self) -> DataFrame:
+        """The payloads, each ``sent`` if it has a successful receipt."""
+        payloads, receipts = self.payloads.read().withColumn("sent", F.lit(0)), self._outbox.receipts
+        if not receipts.exists():
+            return payloads
+        return mark_sent(payloads, receipts.read().where(has_outcome("accepted")), ENTRY)
 
     def attempts(self) -> DataFrame:
-        """Per payload: how often it was offered, the last answer and whether it is marked sent."""
-        answers = self.receipts.read().groupBy(ENTRY).agg(
-            F.count("*").cast("int").alias("attempts"),
-            F.max_by("status", "run").alias("last_status"),
-        )
-        joined = self.payloads.read().join(answers, ENTRY, "left").fillna({"attempts": 0})
+        """Per payload: how often it was offered, the last answer and whether it is sent."""
+        receipts = self._outbox.receipts.read()
+        counts = receipts.groupBy(ENTRY).agg(F.count("*").cast("int").alias("attempts"))
+        last = receipts.where(has_outcome("accepted")).union(self._outbox.refused())
+        answers = counts.join(last.select(*ENTRY, F.col("status").alias("last_status")), ENTRY)
+        joined = self.read().join(answers, ENTRY, "left").fillna({"attempts": 0})
         return joined.select(*ENTRY, "attempts", "last_status", "sent")
-
-    def _apply_receipts(self) -> None:
-        """Catch up with the stored receipts, also those of a run that stopped before doing so."""
-        applied = self.payloads.note("marked_through", -1)
-        loads = [load for load in self.receipts.loads() if load > applied]
-        if loads:
-            accepted = self.receipts.read_loads(loads).where(is_acknowledged())
-            marked = mark_sent(self.payloads.read(), accepted, ENTRY)
-            still_needed = F.when(F.col("sent") == 0, F.col("body"))
-            self.payloads.write(marked.withColumn("body", still_needed), marked_through=loads[-1])

@@ -1,27 +1,34 @@
 """Following running requests from run to run in a stored state table."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import is_true
-from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.jobs.workspace import POLL_POINTS, Workspace
 from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.polls import POLL
 from fleetgauge.operators.sessions import active_requests, reconcile_sessions, session_metrics
+from fleetgauge.runtime import in_parallel, materialize
+from fleetgauge.sinks.restatement import Rescored
 from fleetgauge.sources.telemetry import Telemetry
 
+SESSION_STATE = "session_state"
+
 
 class SessionState:
-    """The state table. Beside the requests it has one row per server with no ``session_id``.
+    """The state table, and the list of the polls that were ``applied`` to it.
 
-    That row's ``updatedate`` is the server's last applied poll, which a server with no requests
-    would otherwise forget.
+    Beside the requests, the table has one row per server with no ``session_id``. That row's ``updatedate``
+    is the server's last applied poll, which a server with no requests would otherwise forget.
     """
 
     def __init__(self, out: Workspace):
-        self.table = out.snapshot("session_state")
+        self.table = out.snapshot(SESSION_STATE)
+        self.applied = out.history("applied_polls", "collected_at")
 
     def read(self) -> DataFrame:
         return self.table.read().dropna(subset="session_id")
@@ -30,7 +37,7 @@ class SessionState:
         self,
         polls: DataFrame,
         servers: DataFrame,
-        report: Callable[[DataFrame], None] | None = None,
+        report: Callable[[DataFrame], object] = lambda history: None,
     ) -> None:
         """Apply the polls that are newer than their server's last one and publish the new state.
 
@@ -39,22 +46,69 @@ class SessionState:
         """
         state, applied = None, polls.select("server", F.col("collected_at").alias("updatedate"))
         if self.table.exists():
-            cursors = self.table.read().where(F.col("session_id").isNull()).select(applied.columns)
-            is_old = is_true(F.col("collected_at") <= F.col("updatedate"))
-            polls = lookup(polls, cursors, ["server"], "left").where(~is_old)
-            state, applied = self.read(), applied.union(cursors)
+            state, applied = self.read(), applied.union(self._cursors())
+            polls = self._with_age(polls).where(~F.col("is_old"))
         update = reconcile_sessions(state, active_requests(polls, servers), polls)
-        if report:
-            report(update.history)
+        in_parallel(
+            self.table.spark,
+            lambda: report(update.history),
+            lambda: self.applied.append_new(polls.select(POLL).distinct(), POLL),
+        )
         cursors = applied.groupBy("server").agg(F.max("updatedate").alias("updatedate"))
         self.table.write(update.state.unionByName(cursors, allowMissingColumns=True))
 
+    def missed(self, polls: DataFrame) -> DataFrame | None:
+        """The polls that were never applied although a later one of their server was; None if none."""
+        if not self.table.exists():
+            return None
+        old = self._with_age(polls).where("is_old").drop("is_old")
+        missed = materialize(old.join(self.applied.read(Extent(polls).days), POLL, "left_anti"))
+        return None if missed.isEmpty() else missed
+
+    def replay(
+        self, missed: DataFrame, polls: DataFrame, servers: DataFrame, report: Callable[[Rescored], object]
+    ) -> None:
+        """Settle anew, from the start, the servers that have ``missed`` polls. ``polls`` is their history."""
+        behind = missed.select("server").distinct()
+        earlier = lookup(self.applied.read(), behind, ["server"], "left_semi")
+        wanted = materialize(earlier.union(missed.select(POLL)).distinct())
+        if not wanted.join(polls, POLL, "left_anti").isEmpty():
+            raise ValueError("older session polls cannot be fitted in, as the input lacks polls applied since")
+        polls = polls.join(wanted, POLL, "left_semi")
+        update = reconcile_sessions(None, active_requests(polls, servers), polls)
+
+        def of_these_servers(points: DataFrame) -> DataFrame:
+            return lookup(points, behind, ["server"], "left_semi", spread_by="ts")
+
+        report(Rescored(session_metrics(update.history), of_these_servers, wanted.select("collected_at")))
+        others = lookup(self.read(), behind, ["server"], "left_anti", spread_by="session_id")
+        self.table.write(update.state.unionByName(others).unionByName(self._cursors(), allowMissingColumns=True))
+        self.applied.append_new(missed.select(POLL).distinct(), POLL)
+
+    def _cursors(self) -> DataFrame:
+        return self.table.read().where(F.col("session_id").isNull()).select("server", "updatedate")
+
+    def _with_age(self, polls: DataFrame) -> DataFrame:
+        is_old = is_true(F.col("collected_at") <= F.col("updatedate"))
+        return lookup(polls, self._cursors(), ["server"], "left").withColumn("is_old", is_old).drop("updatedate")
+
 
 def record_session_polls(polls: DataFrame, servers: DataFrame, out: Workspace) -> None:
     """Emit every tracked request's elapsed seconds at each new poll, and 0 once it has finished."""
-    extent = Extent(polls)
-    SessionState(out).apply(polls, servers, lambda rows: out.emit(session_metrics(rows), extent=extent))
+
+    def store(history: DataFrame) -> None:
+        out.points.append_new(session_metrics(history), POLL_POINTS, Extent(polls))
+
+    SessionState(out).apply(polls, servers, store)
+    out.deliver(out.results)
 
 
 def track_sessions(source: Telemetry, out: Workspace) -> None:
-    record_session_polls(source["session_polls"], source["servers"], out)
+    """``record_session_polls``, and for a backfill or a late poll the points that one run would have given."""
+    polls, servers, state = source["session_polls"], source["servers"], SessionState(out)
+    missed = state.missed(polls)
+    record_session_polls(polls, servers, out if missed is None else replace(out, transport=None))
+    if missed is not None:
+        history = replace(source, since=None, until=None)["session_polls"]
+        state.replay(missed, history, servers, lambda points: out.points.restate([points]))
+        out.deliver(out.results)

@@ -9,45 +9,75 @@ from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators.extents import Extent
 from fleetgauge.operators.transactions import (
     BASELINE,
-    COUNTER,
     MAIN_DATABASE,
-    hourly_totals,
+    MEASURED_SPAN,
+    VOLUME_METRIC,
+    combine_hours,
+    hour_ends,
+    is_measured,
     transaction_deviation,
     transaction_metrics,
     transaction_readings,
 )
 from fleetgauge.runtime import in_parallel, materialize
-from fleetgauge.sinks.tables import SnapshotTable, publish_current
+from fleetgauge.sinks.restatement import Rescored
+from fleetgauge.sinks.tables import SnapshotTable, newest_rows
 from fleetgauge.sources.telemetry import Telemetry
 
+HOUR = timedelta(hours=1)
+CURRENT_DEVIATION = "current_deviation"
+
 
 def current_deviation(out: Workspace) -> SnapshotTable:
     """Each server's newest deviation."""
-    return out.snapshot("current_deviation")
+    return out.snapshot(CURRENT_DEVIATION)
 
 
 def publish_deviation(deviation: DataFrame, out: Workspace) -> None:
     """Bring ``current_deviation`` up to date. A server that has fallen silent keeps its row."""
-    publish_current(current_deviation(out), deviation.drop("instance_name"), ["server"])
+    table, rows = current_deviation(out), deviation.drop("instance_name")
+    if table.exists():
+        rows = table.read().join(rows, ["server", "ts"], "left_anti").unionByName(rows)
+    table.write(newest_rows(rows, ["server"]))
+
 
+def rescore_hours(readings: DataFrame, out: Workspace) -> tuple[DataFrame, Rescored]:
+    """Merge readings into the stored hours. Returns the deviations and the gauges that this can change.
 
-def record_hours(hours: DataFrame, out: Workspace) -> None:
-    """Add finished hours to the history, score them against it and emit the rises."""
+    Those are the readings' own hours and, as these are in their baseline, the server's next twenty-four.
+    """
+    hours = materialize(hour_ends(readings))
     extent = Extent(hours, "hour_start")
-    history = out.history("hourly_totals", "hour_start")
-    history.append_new(hours, [*COUNTER, "hour_start"], extent)
-    with_baseline = history.read({*extent.days, *(day - BASELINE for day in extent.days)})
-    stored = with_baseline.where(extent.covers("hour_start"))
-    scored = transaction_deviation(with_baseline).where(extent.covers(F.date_trunc("hour", "ts")))
-    in_parallel(
-        out.spark,
-        lambda: publish_deviation(scored, out),
-        lambda: out.emit(transaction_metrics(scored), extent=Extent(stored, "ts")),
-    )
+    history = out.daily("hourly_totals", "hour_start")
+    history.merge(hours, combine_hours, extent)
+
+    following = F.sequence("hour_start", F.col("hour_start") + BASELINE, F.lit(HOUR))
+    affected = hours.select("server", F.explode(following).alias("hour")).distinct()
+
+    def of_affected_hours(rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn("hour", F.date_trunc("hour", "ts"))
+        return timed.join(affected, ["server", "hour"], "left_semi").drop("hour")
+
+    def replaces(stored: DataFrame) -> DataFrame:
+        return of_affected_hours(stored.where(F.col("metric").endswith(VOLUME_METRIC)))
+
+    nearby = history.read({day + side * BASELINE for day in extent.days for side in (-1, 0, 1)})
+    scored = of_affected_hours(transaction_deviation(nearby.where(is_measured())))
+    times = affected.select(F.explode(F.array("hour", F.col("hour") + MEASURED_SPAN)))
+    return scored, Rescored(transaction_metrics(scored), replaces, times)
+
+
+def record_readings(readings: DataFrame, out: Workspace) -> None:
+    """Store and score the readings' hours and emit the rises. A late reading corrects what it changes."""
+    scored, gauges = rescore_hours(readings, out)
+
+    def emit() -> None:
+        out.points.restate([gauges])
+        out.deliver(out.results)
+
+    in_parallel(out.spark, lambda: publish_deviation(scored, out), emit)
 
 
 def measure_transactions(source: Telemetry, out: Workspace, database: str = MAIN_DATABASE) -> None:
     """Measure one database per server. An hour that ``source`` cuts short waits for the next run."""
-    readings = source.aligned(timedelta(hours=1))["perf_counters"]
-    hours = hourly_totals(transaction_readings(readings, database))
-    record_hours(materialize(hours), out)
+    record_readings(transaction_readings(source.aligned(HOUR)["perf_counters"], database), out)

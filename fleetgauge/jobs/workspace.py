@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.operators.extents import Extent
 from fleetgauge.runtime import scratch_path
-from fleetgauge.sinks.outbox import Outbox
+from fleetgauge.sinks.outbox import Outbox, RetryPolicy
+from fleetgauge.sinks.restatement import PointTable
 from fleetgauge.sinks.tables import DailyTable, HistoryTable, SnapshotTable, Table, Transform
 from fleetgauge.sinks.transports import FolderTransport, Transport
 
@@ -23,6 +24,7 @@ class Workspace:
     spark: SparkSession
     root: str
     transport: Transport | None = None
+    policy: RetryPolicy = RetryPolicy()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, deliver: bool = True) -> "Workspace":
@@ -50,9 +52,14 @@ class Workspace:
         """The job's main table. Most jobs append points to it, but it reads whatever a job stores."""
         return self.history(RESULTS, "ts")
 
+    @property
+    def points(self) -> PointTable:
+        """The results of a job that revises its points when late rows land."""
+        return PointTable(self.spark, self.path(RESULTS), "ts")
+
     @property
     def outbox(self) -> Outbox:
-        return Outbox(self.spark, self.path("outbox"))
+        return Outbox(self.spark, self.path("outbox"), self.policy)
 
     def append_history(self, name: str, rows: DataFrame, extent: Extent | None = None) -> HistoryTable:
         """Append ``as_history`` rows to the table ``name``, skipping the polls it already has."""

@@ -34,7 +34,7 @@ class Extent:
     def _by_day(self) -> list[Row]:
         with self._lock:
             if self._measured is None:
-                instant = F.unix_micros(self._time)
+                instant = F.unix_micros(as_column(self._time).cast("timestamp"))
                 days = self._rows.groupBy(F.to_date(self._time).alias("day"))
                 ends = days.agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
                 self._measured = ends.dropna().collect()

@@ -1,5 +1,7 @@
 """Database file latency and disk queue gauges."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def file_io_stats(io_polls: DataFrame, servers: DataFrame) -> DataFrame:
     )
 
 
-def file_io_metrics(stats: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
+def file_io_metrics(stats: DataFrame, prefix: str = METRIC_PREFIX, keep: Sequence[str] = ()) -> DataFrame:
     """Twelve gauges for each row of ``file_io_stats``."""
     tags = tag_list(
         sqlserver="server",
@@ -85,7 +87,7 @@ def file_io_metrics(stats: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
         database="database_name",
         file="file_name",
     )
-    return to_points(stats, FILE_GAUGES, tags, f"{prefix}fileio.")
+    return to_points(stats, FILE_GAUGES, tags, f"{prefix}fileio.", keep=keep)
 
 
 def disk_queue_metrics(io_polls: DataFrame, metric: str = DISK_QUEUE_METRIC) -> DataFrame:

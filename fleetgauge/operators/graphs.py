@@ -1,43 +1,55 @@
 """Graph algorithms as loops of joins. Each pass is checkpointed, and each loop runs to its end."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import is_true
 from fleetgauge.runtime import materialize
 
+PAIR = ["source", "target"]
+PASSES_PER_SWEEP = 6
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For every two different nodes joined by a directed path, the fewest ``hops`` and least ``cost``.
 
-    ``edges`` has ``source``, ``target`` and a ``cost`` that is not negative. The two minima may
-    belong to different paths. Each pass extends only the pairs that the last one improved.
+    ``edges`` has ``source``, ``target`` and a ``cost`` that is not negative. The two minima may belong to
+    different paths. Each pass extends only the pairs that the last one improved, and writes only those that
+    it improves. Every few passes, the sources that have no such pair are set aside for good.
     """
-    pair = ["source", "target"]
-    direct = edges.where(F.col("source") != F.col("target")).groupBy(pair)
-    best = materialize(direct.agg(F.lit(1).alias("hops"), F.min("cost").cast("bigint").alias("cost")))
-    steps = best.select(
-        F.col("source").alias("target"), F.col("target").alias("next"), F.col("cost").alias("step")
-    )
-    frontier = best
+    single = edges.select(*PAIR, F.lit(1).alias("hops"), F.col("cost").cast("bigint"))
+    frontier = materialize(_minima([single.where(F.col("source") != F.col("target"))]))
+    steps = frontier.drop("hops").toDF("target", "next", "step")
+    settled, found = [], [frontier]
     while not frontier.isEmpty():
-        longer = frontier.join(steps, "target").select(
-            "source",
-            F.col("next").alias("target"),
-            (F.col("hops") + 1).alias("hops"),
-            (F.col("cost") + F.col("step")).alias("cost"),
-        )
-        known = best.select(*pair, "hops", "cost").withColumns(
-            {"known_hops": F.col("hops"), "known_cost": F.col("cost")}
-        )
-        candidates = known.unionByName(
-            longer.where(F.col("source") != F.col("target")), allowMissingColumns=True
-        )
-        minima = (F.min(name).alias(name) for name in known.columns if name not in pair)
-        best = materialize(candidates.groupBy(pair).agg(*minima))
-        unchanged = (F.col("hops") == F.col("known_hops")) & (F.col("cost") == F.col("known_cost"))
-        frontier = best.where(~is_true(unchanged))
-    return best.select(*pair, "hops", "cost")
+        if len(found) > PASSES_PER_SWEEP:
+            active = frontier.select("source").distinct()
+            settled.append(_minima(found).join(active, "source", "left_anti"))
+            found = [materialize(_minima(found).join(active, "source", "left_semi"))]
+        frontier = materialize(_improvements(frontier, steps, reduce(DataFrame.union, found)))
+        found.append(frontier)
+    return reduce(DataFrame.union, settled, _minima(found))
+
+
+def _minima(parts: list[DataFrame]) -> DataFrame:
+    rows = reduce(DataFrame.union, parts)
+    return rows.groupBy(PAIR).agg(*(F.min(name).alias(name) for name in rows.columns if name not in PAIR))
+
+
+def _improvements(frontier: DataFrame, steps: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that one more step from the frontier makes shorter or cheaper than ``known``."""
+    longer = frontier.join(steps, "target").select(
+        "source",
+        F.col("next").alias("target"),
+        (F.col("hops") + 1).alias("hops"),
+        (F.col("cost") + F.col("step")).alias("cost"),
+    )
+    before = known.withColumns({"known_hops": F.col("hops"), "known_cost": F.col("cost")})
+    both = before.unionByName(longer.where(F.col("source") != F.col("target")), allowMissingColumns=True)
+    unchanged = (F.col("hops") == F.col("known_hops")) & (F.col("cost") == F.col("known_cost"))
+    return _minima([both]).where(~is_true(unchanged)).select(known.columns)
 
 
 def both_directions(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.runtime import materialize, shuffle_partitions
 
-STREAM_SALTS = 32
+LOOKUP_SALTS = 32
 ROWS_PER_SALT = 200
 # Any key below this rank has less than a thousandth of the rows, and is joined without a salt.
 SALTED_KEYS = 1000
@@ -25,17 +25,22 @@ def lookup(
     how: str = "inner",
     spread_by: str = "collected_at",
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` with a smaller ``dimension``.
+    """An inner, left, semi or anti join of ``rows`` with a much smaller ``dimension``, such as the catalog.
 
-    A dimension under the session's broadcast threshold is left for Spark to broadcast; a larger one
-    gets a ``salted_join``. The keys of a stream cannot be counted ahead, so there all are salted.
+    A dimension under the session's broadcast threshold is left for Spark to broadcast. Of a larger one, every
+    key is salted, which needs no second pass over ``rows`` and so works on streams too.
     """
     if _is_broadcast_automatically(dimension):
         return rows.join(dimension, list(keys), how)
-    if rows.isStreaming:
-        sides = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, dimension))
-        return _join_with_salts(*sides, keys, how, spread_by)
-    return salted_join(rows, dimension, keys, how, spread_by)
+    sides = (side.withColumn("_salts", F.lit(LOOKUP_SALTS)) for side in (rows, dimension))
+    return _join_with_salts(*sides, keys, how, spread_by)
+
+
+def large_lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner ``lookup`` in a table that grows with ``rows``, and so is copied for their hot keys only."""
+    if _is_broadcast_automatically(other):
+        return rows.join(other, list(keys))
+    return salted_join(rows, other, keys, "inner", spread_by)
 
 
 def salted_join(

@@ -10,8 +10,8 @@ def unsent(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("sent") == 0)
 
 
-def mark_sent(ledger: DataFrame, acknowledged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ledger with ``sent = 1`` on the rows whose ``keys`` are among ``acknowledged``."""
-    marks = acknowledged.select(*keys).distinct().withColumn("_mark", F.lit(1))
+def mark_sent(ledger: DataFrame, entries: DataFrame, keys: Sequence[str], sent: int = 1) -> DataFrame:
+    """The ledger with this value of ``sent`` on the rows whose ``keys`` are among ``entries``."""
+    marks = entries.select(*keys).distinct().withColumn("_mark", F.lit(sent))
     marked = ledger.join(marks, list(keys), "left").withColumn("sent", F.coalesce("_mark", "sent"))
     return marked.select(ledger.columns)

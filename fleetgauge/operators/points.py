@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.defaults import DATABASE_TIER_TAGS
 from fleetgauge.functions.columns import ColumnOrName, as_column
 from fleetgauge.functions.tags import tag_list, tag_set, tag_value
 from fleetgauge.operators.joins import lookup
@@ -44,6 +45,7 @@ def to_points(
     prefix: str,
     *,
     time: str = "collected_at",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Wide to long: one point per row and non-null measure, named ``prefix`` plus the measure.
 
@@ -52,10 +54,10 @@ def to_points(
     if not isinstance(measures, Mapping):
         measures = {name: name for name in measures}
     values = [as_column(v).cast("double").alias(prefix + name) for name, v in measures.items()]
-    wide = rows.select("server", time, tags.alias("tags"), *values)
-    long = wide.unpivot(["server", time, "tags"], None, "metric", "value")
+    wide = rows.select("server", time, tags.alias("tags"), *keep, *values)
+    long = wide.unpivot(["server", time, "tags", *keep], None, "metric", "value")
     measured = long.where(F.col("value").isNotNull())
-    return gauge(measured, F.col("metric"), "value", F.col("tags"), time=time)
+    return gauge(measured, F.col("metric"), "value", F.col("tags"), time=time, keep=keep)
 
 
 def with_static_tags(
@@ -73,6 +75,11 @@ def merge_static_tags(points: DataFrame) -> DataFrame:
     return points.withColumn("tags", F.array_union("tags", "static_tags")).drop("static_tags")
 
 
+def as_database_tier(points: DataFrame) -> DataFrame:
+    """``merge_static_tags``, with the tags of the database tier ahead of the static ones."""
+    return merge_static_tags(points.withColumn("tags", F.concat("tags", tag_list(*DATABASE_TIER_TAGS))))
+
+
 def add_static_tags(points: DataFrame, servers: DataFrame, default_env: str = "prod") -> DataFrame:
     """Append the server's static tags to each point's own tags."""
     return merge_static_tags(with_static_tags(points, servers, default_env))

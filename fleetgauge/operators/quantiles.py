@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import large_lookup
 
 SKETCH_ACCURACY = 10_000
 
@@ -34,7 +34,7 @@ def exact_quantiles(
     ends = [end for q in fractions.values() for end in (max(q - margin, 0.0), min(q + margin, 1.0))]
     values = rows.where(F.col(value).isNotNull())
     brackets = values.groupBy(*keys).agg(F.percentile_approx(value, ends, accuracy).alias("_ends"))
-    clamped = lookup(values, brackets, keys, spread_by=spread_by).withColumns(
+    clamped = large_lookup(values, brackets, keys, spread_by=spread_by).withColumns(
         {
             name: F.least(F.greatest(value, F.col("_ends")[2 * i]), F.col("_ends")[2 * i + 1])
             for i, name in enumerate(fractions)

@@ -26,6 +26,11 @@ def _is_blank() -> Column:
     return is_true(F.rtrim("error_text") == "")
 
 
+def _recency() -> Column:
+    """Orders a server's errors, and says whether each is ``blank``."""
+    return F.struct("error_time", "id", _is_blank().alias("blank"))
+
+
 def new_repl_errors(
     errors: DataFrame,
     servers: DataFrame,
@@ -60,6 +65,15 @@ def repl_error_metrics(
     return gauge(reportable, prefix + ERROR_METRIC, F.lit(1), tags, keep=keep)
 
 
+def newest_errors(errors: DataFrame) -> DataFrame:
+    """Each server's newest error, with the greatest ``last_poll`` of all its rows."""
+    fields = [name for name in errors.columns if name not in ("server", "last_poll")]
+    newest = errors.groupBy("server").agg(
+        F.max_by(F.struct(fields), _recency()).alias("error"), F.max("last_poll").alias("last_poll")
+    )
+    return newest.select("server", "error.*", "last_poll")
+
+
 def repl_error_heartbeat(
     ledger: DataFrame, polls: DataFrame, prefix: str = METRIC_PREFIX
 ) -> DataFrame:
@@ -67,7 +81,7 @@ def repl_error_heartbeat(
     found = ledger.select(
         *POLL,
         _has_message().alias("reported"),
-        F.struct("error_time", "id", _is_blank().alias("blank")).alias("error"),
+        _recency().alias("error"),
     )
     asked = polls.select(*POLL, F.lit(True).alias("asked"))
     per_poll = (

@@ -1,7 +1,6 @@
 """The job scheduler's log, which overlapping polls export many times over."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +17,9 @@ from fleetgauge.operators.points import gauge
 ENTRY = ["server", "instance_id"]
 JOB = ["server", "job_id"]
 STATUS_METRIC = "job.status"
-OUTCOME_STEP = 0
+OUTCOME_STEP, FIRST_STEP = 0, 1
 FAILED, SUCCEEDED, RETRY, CANCELLED, IN_PROGRESS = range(5)
 
-# The longest that a calendar month can keep an entry reportable: 28 February until 1 April.
-REPORTABLE_FOR = timedelta(days=32)
-
 # Status labels as dashboards filter on them, misspelling included. A retry has none.
 STATUS_LABELS = {
     FAILED: "Failed",
@@ -76,11 +72,6 @@ def reportable_rows(job_history: DataFrame, servers: DataFrame) -> DataFrame:
     return lookup(recent, cataloged, JOB, "left_semi", spread_by="instance_id")
 
 
-def reportable_runs(job_history: DataFrame, servers: DataFrame) -> DataFrame:
-    """Each entry once, described, from the first poll at which it was reportable."""
-    return job_runs(reportable_rows(job_history, servers), servers)
-
-
 def new_job_runs(runs: DataFrame, ledger: DataFrame | None, now: Column) -> DataFrame:
     """The runs that have not expired by ``now`` and are not in the ledger, as unsent ledger rows."""
     new = runs.where(~is_expired(now))
@@ -89,6 +80,29 @@ def new_job_runs(runs: DataFrame, ledger: DataFrame | None, now: Column) -> Data
     return new.withColumn("sent", F.lit(0))
 
 
+def new_or_renewed(rows: DataFrame, reported: DataFrame | None) -> DataFrame:
+    """Of reportable ``rows``, as unsent ledger rows, each entry's first and the first after each expiry.
+
+    An entry expires once the cutoff passes the ``run_date`` that was last reported for it. Only a day's
+    first row can be the first past that, so an entry is folded over at most one row per day.
+    """
+    days = rows.groupBy(*ENTRY, month_ago("collected_at").alias("cutoff")).agg(
+        F.min("collected_at").alias("collected_at"), F.min_by("run_date", "collected_at").alias("run_date")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("cutoff", "collected_at", "run_date")))
+    shown = days.groupBy(ENTRY).agg(in_order.alias("days"))
+    known = rows.limit(0) if reported is None else reported
+    shown = shown.join(known.groupBy(ENTRY).agg(F.max("run_date").alias("reported")), ENTRY, "left")
+
+    def take_if_expired(taken: Column, day: Column) -> Column:
+        last = F.coalesce(F.try_element_at(taken, F.lit(-1))["run_date"], "reported")
+        return F.when(day["cutoff"] <= last, taken).otherwise(F.concat(taken, F.array(day)))
+
+    due = shown.select(*ENTRY, F.inline(F.aggregate("days", F.slice("days", 1, 0), take_if_expired)))
+    row = [*ENTRY, "collected_at"]
+    return rows.dropDuplicates(row).join(due, row, "left_semi").withColumn("sent", F.lit(0))
+
+
 def retain_job_runs(ledger: DataFrame, now: Column) -> DataFrame:
     """The ledger without the entries that have expired by ``now``, sent or not."""
     return ledger.where(~is_expired(now))

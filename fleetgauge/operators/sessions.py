@@ -7,12 +7,9 @@ Polls are not applied one by one. What becomes of a row depends only on when its
 seen, so all polls are settled together, each request independently.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +17,9 @@ from fleetgauge.defaults import DATABASE_TIER_TAGS, METRIC_PREFIX
 from fleetgauge.functions.columns import is_true
 from fleetgauge.functions.numbers import truncated_ratio
 from fleetgauge.functions.tags import tag_list
-from fleetgauge.functions.times import micros, time_slot
+from fleetgauge.functions.times import time_slot
 from fleetgauge.operators import catalog
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import large_lookup, lookup
 from fleetgauge.operators.points import gauge
 from fleetgauge.operators.polls import POLL, entries, keyed_entries
 from fleetgauge.operators.sequences import TIME_BLOCK, following, scan_by_time
@@ -118,39 +115,38 @@ def _dated_sightings(seen: DataFrame, retention: timedelta) -> DataFrame:
 
     The window spans one request of one server, which has at most one row per poll.
     """
-    order, now = Window.partitionBy(REQUEST).orderBy("updatedate"), F.col("updatedate")
+    # As one struct, the key is equal to itself in a join even where its fields are null.
+    keyed = seen.withColumn("request", F.struct(REQUEST)).drop(*REQUEST)
+    order, now = Window.partitionBy("request").orderBy("updatedate"), F.col("updatedate")
     before = F.lag(F.struct("next_poll", "elapsedtime_sec")).over(order)
     was_running = (before["next_poll"] == now) & (before["elapsedtime_sec"] != 0)
-    marked = seen.withColumns(
+    marked = keyed.withColumns(
         {
             "stored": F.col("createdate").isNotNull(),
-            "createdate": F.when(before.isNull(), F.coalesce("createdate", now)),
-            "came_back_at": F.when(~is_true(was_running), now),
+            "createdate": F.first(F.coalesce("createdate", now)).over(order),
+            "came_back": before.isNotNull() & ~is_true(was_running),
             "next_seen": F.lead(now).over(order),
         }
     )
-    carry = partial(_carry_createdate, retention_us=micros(retention))
-    dated = marked.sortWithinPartitions(*REQUEST, now).mapInArrow(carry, marked.schema)
-    return dated.drop("came_back_at")
+    renewed = marked.join(_renewals(marked, retention).hint("merge"), "request", "left")
+    created = F.coalesce(F.array_max(F.filter("renewals", lambda date: date <= now)), "createdate")
+    dated = renewed.withColumn("createdate", created).select("request.*", "*")
+    return dated.drop("request", "came_back", "renewals")
 
 
-def _carry_createdate(batches: Iterator[pa.RecordBatch], retention_us: int) -> Iterator[pa.RecordBatch]:
-    """Hand a request's first date on until it comes back after being purged, which dates it anew.
+def _renewals(marked: DataFrame, retention: timedelta) -> DataFrame:
+    """The dates on which a request came back after being purged, for the few requests that ever did.
 
     Each new date depends on the one before, which no window function can express.
     """
-    created = None
-    for batch in batches:
-        dates = []
-        columns = (batch[name].cast(pa.int64()).to_pylist() for name in ("createdate", "came_back_at"))
-        for first, came_back in zip(*columns):
-            if first is not None:
-                created = first
-            elif came_back is not None and created < came_back - retention_us:
-                created = came_back
-            dates.append(created)
-        position = batch.schema.get_field_index("createdate")
-        yield batch.set_column(position, "createdate", pa.array(dates, batch["createdate"].type))
+
+    def renew(dates: Column, comeback: Column) -> Column:
+        was_purged = F.element_at(dates, -1) < comeback - retention
+        return F.when(was_purged, F.array_append(dates, comeback)).otherwise(dates)
+
+    late = marked.where(F.col("came_back") & (F.col("createdate") < F.col("updatedate") - retention))
+    comebacks = F.sort_array(F.collect_list("updatedate"))
+    return late.groupBy("request").agg(F.aggregate(comebacks, F.array(F.min("createdate")), renew).alias("renewals"))
 
 
 def _after_last_poll(dated: DataFrame, last_polls: DataFrame, retention: timedelta) -> DataFrame:
@@ -174,7 +170,7 @@ def _while_finished(dated: DataFrame, times: DataFrame, retention: timedelta) ->
     absences = dated.withColumn("until", until).where(F.col("next_poll") <= F.col("until"))
     # Joining by block as well as by server compares each absence only with the polls near it.
     blocks = F.sequence(time_slot("next_poll", TIME_BLOCK), time_slot("until", TIME_BLOCK))
-    polled = lookup(
+    polled = large_lookup(
         absences.withColumn("block", F.explode(blocks)),
         times.withColumn("block", time_slot("collected_at", TIME_BLOCK)),
         ["server", "block"],

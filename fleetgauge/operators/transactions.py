@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.defaults import METRIC_PREFIX
+from fleetgauge.functions.columns import rows_of
 from fleetgauge.functions.numbers import exact, truncated_ratio
 from fleetgauge.functions.tags import tag_list
 from fleetgauge.functions.times import micros
@@ -14,6 +15,8 @@ from fleetgauge.operators.points import gauge
 COUNTER = ["server", "counter_name", "instance_name"]
 TRANSACTIONS = "Transactions/sec"
 MAIN_DATABASE = "appdb"
+# Dashboards rely on this spelling.
+VOLUME_METRIC = "TransactioCountThreshold"
 MEASURED_SPAN = timedelta(minutes=58)
 BASELINE = timedelta(hours=24)
 
@@ -36,15 +39,10 @@ def transaction_readings(
     return readings if database is None else readings.where(F.col("instance_name") == database)
 
 
-def hourly_totals(readings: DataFrame, span: timedelta = MEASURED_SPAN) -> DataFrame:
-    """How far each counter rose within the first ``span`` of each hour. Works on streams too.
-
-    An hour needs two instants; ``ts`` is its last. Of several values at one instant the largest
-    counts. ``total`` is null if the counter fell, which means that the server restarted.
-    """
+def _hours(readings: DataFrame, span: timedelta) -> DataFrame:
     instant = F.unix_micros("collected_at")
     measured = readings.where(F.pmod(instant, F.lit(micros(timedelta(hours=1)))) <= micros(span))
-    hours = measured.groupBy(*COUNTER, F.window("collected_at", "1 hour")).agg(
+    hours = measured.groupBy(*COUNTER, F.date_trunc("hour", "collected_at").alias("hour_start")).agg(
         F.min("collected_at").alias("first_at"),
         F.max("collected_at").alias("ts"),
         F.max_by("cntr_value", F.struct(-instant, "cntr_value")).alias("first_value"),
@@ -52,13 +50,32 @@ def hourly_totals(readings: DataFrame, span: timedelta = MEASURED_SPAN) -> DataF
         F.count("*").alias("readings"),
     )
     rise = F.try_subtract("last_value", "first_value")
-    return hours.where(F.col("first_at") < F.col("ts")).select(
-        *COUNTER,
-        F.col("window.start").alias("hour_start"),
-        "ts",
-        "readings",
-        F.when(rise >= 0, rise).alias("total"),
-    )
+    return hours.withColumn("total", F.when(is_measured() & (rise >= 0), rise))
+
+
+def is_measured() -> Column:
+    """Whether an hour was read at two instants or more."""
+    return F.col("first_at") < F.col("ts")
+
+
+def hourly_totals(readings: DataFrame, span: timedelta = MEASURED_SPAN) -> DataFrame:
+    """How far each counter rose within the first ``span`` of each hour.
+
+    An hour needs two instants; ``ts`` is its last. Of several values at one instant the largest
+    counts. ``total`` is null if the counter fell, which means that the server restarted.
+    """
+    return _hours(readings, span).where(is_measured()).select(*COUNTER, "hour_start", "ts", "readings", "total")
+
+
+def hour_ends(readings: DataFrame, span: timedelta = MEASURED_SPAN) -> DataFrame:
+    """Each hour's first and last reading beside its ``total``, which is all that later readings need."""
+    return _hours(readings, span).drop("readings")
+
+
+def combine_hours(hours: DataFrame, span: timedelta = MEASURED_SPAN) -> DataFrame:
+    """Merge the rows of ``hour_ends`` that are about the same counter and hour."""
+    ends = [F.struct("first_at", "first_value"), F.struct("ts", "last_value")]
+    return hour_ends(hours.select(*COUNTER, rows_of(ends, "collected_at timestamp, cntr_value bigint")), span)
 
 
 def running_totals(perf_counters: DataFrame) -> DataFrame:
@@ -87,8 +104,7 @@ def transaction_deviation(hourly: DataFrame, baseline: timedelta = BASELINE) ->
 
 
 def transaction_metrics(deviation: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
-    """The deviation of each hour that is not below its mean. Dashboards rely on the name's spelling."""
+    """The deviation of each hour that is not below its mean."""
     risen = deviation.where(F.col("deviation") >= 0)
-    metric = f"{prefix}TransactioCountThreshold"
     tags = tag_list(host="server")
-    return gauge(risen, metric, "deviation", tags, time="ts", keep=["total", "mean_24h"])
+    return gauge(risen, prefix + VOLUME_METRIC, "deviation", tags, time="ts", keep=["total", "mean_24h"])

@@ -12,19 +12,27 @@ from pyspark.sql import functions as F
 from fleetgauge.defaults import BENIGN_WAITS, METRIC_PREFIX
 from fleetgauge.functions.numbers import exact, percent_of, rounded_ratio
 from fleetgauge.functions.tags import tag_list
+from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.points import to_points
 from fleetgauge.operators.polls import POLL
 
 DOMINANT_PERCENT = 95
+WAIT_METRICS = "waits."
 
+# Names of wait types, as a list or as the only column of a table.
+WaitTypes = Sequence[str] | DataFrame
 
-def watched_waits(wait_stats: DataFrame, ignore: Sequence[str] = BENIGN_WAITS) -> DataFrame:
+
+def watched_waits(wait_stats: DataFrame, ignore: WaitTypes = BENIGN_WAITS) -> DataFrame:
     """One row per snapshot and wait type that is not ignored."""
-    watched = wait_stats.where(~F.col("wait_type").isin(*ignore))
+    if isinstance(ignore, DataFrame):
+        watched = lookup(wait_stats, ignore.toDF("wait_type"), ["wait_type"], "left_anti")
+    else:
+        watched = wait_stats.where(~F.col("wait_type").isin(*ignore))
     return watched.dropDuplicates([*POLL, "wait_type"])
 
 
-def meaningful_waits(wait_stats: DataFrame, ignore: Sequence[str] = BENIGN_WAITS) -> DataFrame:
+def meaningful_waits(wait_stats: DataFrame, ignore: WaitTypes = BENIGN_WAITS) -> DataFrame:
     """The watched waits on which at least one task has waited."""
     return watched_waits(wait_stats.where(F.col("waiting_tasks_count") > 0), ignore)
 
@@ -52,7 +60,7 @@ def dominant(waits: DataFrame, time_ms: str, threshold: float = DOMINANT_PERCENT
     return _ranked(waits, time_ms).where((F.col("total_ms") > 0) & below_line)
 
 
-def wait_shares(wait_stats: DataFrame, ignore: Sequence[str] = BENIGN_WAITS) -> DataFrame:
+def wait_shares(wait_stats: DataFrame, ignore: WaitTypes = BENIGN_WAITS) -> DataFrame:
     """Every meaningful wait with its seconds, its rank and its share of the snapshot's wait time."""
     wait_ms, signal_ms = F.col("wait_time_ms"), F.col("signal_wait_time_ms")
     return _ranked(meaningful_waits(wait_stats, ignore), "wait_time_ms").select(
@@ -69,7 +77,7 @@ def wait_shares(wait_stats: DataFrame, ignore: Sequence[str] = BENIGN_WAITS) ->
 
 def top_waits(
     wait_stats: DataFrame,
-    ignore: Sequence[str] = BENIGN_WAITS,
+    ignore: WaitTypes = BENIGN_WAITS,
     threshold: float = DOMINANT_PERCENT,
 ) -> DataFrame:
     """The dominant waits of each snapshot, with total seconds and seconds per wait."""
@@ -90,8 +98,8 @@ def top_waits(
     )
 
 
-def wait_metrics(top: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame:
+def wait_metrics(top: DataFrame, prefix: str = METRIC_PREFIX, keep: Sequence[str] = ()) -> DataFrame:
     """For each row of ``top_waits``, the average seconds spent on the resource and on the CPU."""
     measures = {"resourcewait": "avg_res_s", "cpuwait": "avg_sig_s"}
     tags = tag_list(sqlserver="server", WaitType="wait_type")
-    return to_points(top, measures, tags, f"{prefix}waits.")
+    return to_points(top, measures, tags, prefix + WAIT_METRICS, keep=keep)

@@ -1,12 +1,14 @@
 """Processes and disks of the hosts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.analytics import hosts as reports
-from fleetgauge.jobs.hosts import check_disks, check_processes
+from fleetgauge.jobs.hosts import check_disks, check_processes, deliver_host_checks
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators import disks, processes
 from fleetgauge.plans.common import flat
+from fleetgauge.sinks.series import parse_series
 from fleetgauge.sources.telemetry import Telemetry
 
 
@@ -25,6 +27,14 @@ def disk_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(out.results.read(), *columns)
 
 
+def host_check_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the process and disk checks to a folder, and return the series that arrived."""
+    out = Workspace.scratch(spark, "host-checks")
+    deliver_host_checks(Telemetry(spark, data_dir), out)
+    series = parse_series(out.transport.received(spark)).withColumn("tags", F.sort_array("tags"))
+    return flat(series, "host", "metric", "epoch_s", "value", "tags")
+
+
 def process_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the processes matched by a rule have started, at any depth."""
     source = Telemetry(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of ``plans.hosts`` in DuckDB SQL."""
 
-from fleetgauge.plans.common_sql import entries
+from fleetgauge.plans.common_sql import STATIC_TAGS, entries
 
 _COUNTED_PROCESSES = f"""
 WITH RECURSIVE processes AS (FROM {entries("host_polls", "processes")} WHERE pid IS NOT NULL),
@@ -49,14 +49,14 @@ WHERE g.status <> 'OK' GROUP BY ALL
 
 _READ_ONLY = "coalesce(list_contains(options, 'ro'), false)"
 
-DISK_CHECKS = f"""
+_TAGGED_DISKS = f"""
 SELECT server, collected_at AS ts, rule_id, if(use_mount, mountpoint, device) AS disk, mountpoint,
-       coalesce(array_to_string(list_sort(list_distinct(flatten([
+       list_sort(list_distinct(flatten([
            tags,
            [if(tag_by_filesystem, 'filesystem:' || filesystem, NULL)],
            flatten([string_split(t.tags, ',') FOR t IN device_tag_re
                     IF regexp_matches(if(use_mount, mountpoint, device), t.pattern, 'i')])
-       ]))), ','), '') AS tags,
+       ]))) AS tags,
        {_READ_ONLY} AS read_only
 FROM {entries("host_polls", "disks")}
 JOIN check_rules ON kind = 'disk' AND (is_physical OR all_partitions)
@@ -65,6 +65,23 @@ WHERE (list_contains(excluded_filesystems, filesystem) OR list_contains(excluded
        OR regexp_matches(mountpoint, excluded_mountpoint_re)) IS NOT TRUE
 """
 
+DISK_CHECKS = f"SELECT * REPLACE (coalesce(array_to_string(tags, ','), '') AS tags) FROM ({_TAGGED_DISKS})"
+
+DELIVERED_HOST_CHECKS = f"""
+WITH processes AS (
+    SELECT p.*, flatten([tags, ['process_name:' || rule_name]]) AS own
+    FROM ({PROCESS_CHECKS}) p JOIN check_rules USING (rule_id)),
+checks AS (
+    SELECT server, ts, 'system.processes.number' AS metric, process_count AS value, own FROM processes
+    UNION ALL SELECT server, ts, 'process.up',
+        CASE status WHEN 'OK' THEN 0 WHEN 'WARNING' THEN 1 ELSE 2 END, own FROM processes
+    UNION ALL SELECT server, ts, 'disk.read_write', if(read_only, 2, 0), flatten([tags, ['device:' || disk]])
+    FROM ({_TAGGED_DISKS}))
+SELECT server AS host, metric, floor(epoch(ts))::BIGINT AS epoch_s, value::DOUBLE AS value,
+       array_to_string(list_sort(list_distinct(flatten([own, {STATIC_TAGS}]))), ',') AS tags
+FROM checks LEFT JOIN servers USING (server)
+"""
+
 READ_ONLY_DISKS = f"""
 SELECT server, mountpoint, count(DISTINCT collected_at) AS polls,
        count(DISTINCT collected_at) FILTER ({_READ_ONLY}) AS read_only_polls,

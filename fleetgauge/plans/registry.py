@@ -11,6 +11,7 @@ from fleetgauge.plans import (
     fleet,
     hosts,
     replication,
+    retention,
     scheduler,
     sessions,
     storage,
@@ -25,6 +26,7 @@ _MODULES = (
     fleet,
     hosts,
     replication,
+    retention,
     scheduler,
     sessions,
     storage,

@@ -26,17 +26,16 @@ _SAME_NAME = """
     io_stall_write_ms num_of_writes io_stalls total_io
 """.split()
 
-FILE_IO_METRICS = points(
-    FILE_IO_STATS,
-    "sqlserver.fileio.",
-    """concat_ws(',', 'sqlserver:' || server, 'device:' || device, 'file_type:' || type_desc,
-                 'database:' || database_name, 'file:' || file_name)""",
-    {
-        **{name: name for name in _SAME_NAME},
-        "Resource_Governor_Total_Read_IO_Latency_ms": "io_stall_queued_read_ms",
-        "Resource_Governor_Total_Write_IO_Latency_ms": "io_stall_queued_write_ms",
-    },
-)
+FILE_TAGS = """[
+    'sqlserver:' || server, 'device:' || device, 'file_type:' || type_desc, 'database:' || database_name,
+    'file:' || file_name]"""
+FILE_MEASURES = {
+    **{name: name for name in _SAME_NAME},
+    "Resource_Governor_Total_Read_IO_Latency_ms": "io_stall_queued_read_ms",
+    "Resource_Governor_Total_Write_IO_Latency_ms": "io_stall_queued_write_ms",
+}
+
+FILE_IO_METRICS = points(FILE_IO_STATS, "sqlserver.fileio.", f"array_to_string({FILE_TAGS}, ',')", FILE_MEASURES)
 
 DISK_QUEUE_METRICS = points(
     f"FROM {entries('io_polls', 'logical_disks')}",

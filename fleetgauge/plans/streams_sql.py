@@ -11,7 +11,7 @@ from fleetgauge.plans.replication_sql import (
     SUBSCRIPTION,
     SUBSCRIPTION_BACKLOG,
 )
-from fleetgauge.plans.scheduler_sql import REPORTED_ENTRIES, STARTED_AT
+from fleetgauge.plans.scheduler_sql import NEW_OR_RENEWED_ENTRIES, STARTED_AT
 from fleetgauge.plans.storage_sql import FILE_IO_METRICS
 from fleetgauge.plans.waits_sql import WAIT_METRICS
 
@@ -29,7 +29,7 @@ QUALIFY row_number() OVER (PARTITION BY server, path ORDER BY ts DESC, cooked_va
 JOB_STATUS_EVENTS = f"""
 SELECT server, instance_id, collected_at AS ts, job_id, job_name, step_id, run_date,
        'sqlserver.job.status' AS metric, run_status::DOUBLE AS value
-FROM ({REPORTED_ENTRIES})
+FROM ({NEW_OR_RENEWED_ENTRIES})
 """
 
 TIMELY_NEW_ERRORS = f"""

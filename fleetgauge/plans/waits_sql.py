@@ -32,12 +32,10 @@ SELECT server, collected_at, wait_type,
 FROM compared WHERE total > 0 AND 100 * ahead < 95 * total
 """
 
-WAIT_METRICS = points(
-    TOP_WAITS,
-    "sqlserver.waits.",
-    "'sqlserver:' || server || ',WaitType:' || wait_type",
-    {"resourcewait": "avg_res_s", "cpuwait": "avg_sig_s"},
-)
+WAIT_TAGS = "['sqlserver:' || server, 'WaitType:' || wait_type]"
+WAIT_MEASURES = {"resourcewait": "avg_res_s", "cpuwait": "avg_sig_s"}
+
+WAIT_METRICS = points(TOP_WAITS, "sqlserver.waits.", f"array_to_string({WAIT_TAGS}, ',')", WAIT_MEASURES)
 
 INTERVAL_TOP_WAITS = f"""
 WITH waits(server, collected_at, wait_type, n, ms) AS (

@@ -1,16 +1,21 @@
 """At-least-once delivery: stored points are packed, sent from the executors and given receipts."""
 
-from collections.abc import Iterator
+import json
+import time
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
+from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetgauge.sinks.series import STORED_ORIGIN, series_payloads
 from fleetgauge.sinks.tables import HistoryTable, Table, Transform
-from fleetgauge.sinks.transports import Transport
+from fleetgauge.sinks.transports import Send, Transport
 
 SUCCESS = range(200, 300)
 
@@ -18,32 +23,73 @@ SUCCESS = range(200, 300)
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 200}
 
 
-def is_acknowledged(status: str = "status") -> Column:
-    return F.col(status).between(SUCCESS[0], SUCCESS[-1])
+@dataclass(frozen=True)
+class RetryPolicy:
+    """What to do about a refusal other than offering the document again at the next flush.
 
+    A throttled document is offered again up to ``retries`` times, after a ``backoff`` that doubles each
+    time. One with a ``permanent`` status is halved until the series at fault stand alone; those are dead.
+    """
+
+    backoff: timedelta = timedelta(seconds=1)
+    retries: int = 5
+    permanent: Collection[int] = (HTTPStatus.BAD_REQUEST, HTTPStatus.REQUEST_ENTITY_TOO_LARGE)
+
+
+def has_outcome(*outcomes: str) -> Column:
+    return F.col("outcome").isin(*outcomes)
 
-def deliver_series(documents: DataFrame, transport: Transport) -> DataFrame:
-    """A receipt per document: its columns and the transport's ``status``.
 
-    Only a refused document keeps its ``body``. Evaluating the result is what sends, so write it once
-    and read the stored receipts.
+def deliver_series(documents: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """A receipt per attempt: the document's columns, the transport's ``status`` and the ``outcome``.
+
+    That is ``accepted``, ``throttled`` (and offered again), ``split`` (and offered in halves), ``pending`` or
+    ``dead``. Only the last two keep their ``body`` and ``entries``. Evaluating the result is what sends, so
+    write it once and read the stored receipts.
     """
-    fields = [field for field in documents.schema if field.name != "body"]
-    schema = StructType(fields).add("body", "string").add("status", "integer")
-    return documents.mapInArrow(partial(_send, transport=transport), schema)
+    schema = documents.schema.toNullable().add("status", "integer").add("outcome", "string")
+    send = partial(_send, transport=transport, policy=policy, schema=to_arrow_schema(schema))
+    return documents.mapInArrow(send, schema)
 
 
-def _send(batches: Iterator[pa.RecordBatch], transport: Transport) -> Iterator[pa.RecordBatch]:
+def _send(
+    batches: Iterator[pa.RecordBatch], transport: Transport, policy: RetryPolicy, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     with transport.connect() as send:
         for batch in batches:
-            bodies = batch["body"].to_pylist()
-            statuses = list(map(send, batch["document_id"].to_pylist(), bodies))
-            refused = [None if status in SUCCESS else body for body, status in zip(bodies, statuses)]
-            yield (
-                batch.drop_columns("body")
-                .append_column("body", pa.array(refused, pa.string()))
-                .append_column("status", pa.array(statuses, pa.int32()))
-            )
+            # Entries stay in Arrow, as only the few documents that are refused need them.
+            plain = [name for name in batch.schema.names if name != "entries"]
+            receipts = []
+            for row, document in enumerate(batch.select(plain).to_pylist()):
+                entries = batch["entries"][row].values if "entries" in schema.names else pa.nulls(0)
+                receipts += _attempts(send, document, entries, policy)
+            yield pa.RecordBatch.from_pylist(receipts, schema)
+
+
+def _attempts(send: Send, document: dict, entries: pa.Array, policy: RetryPolicy) -> Iterator[dict]:
+    def receipt(outcome: str) -> dict:
+        is_kept = outcome in ("pending", "dead")
+        content = {"entries": entries.to_pylist()} if is_kept else {"body": None}
+        return {**document, **content, "status": status, "outcome": outcome}
+
+    status = send(document["document_id"], document["body"])
+    for retry in range(policy.retries):
+        if status != HTTPStatus.TOO_MANY_REQUESTS:
+            break
+        yield receipt("throttled")
+        time.sleep(policy.backoff.total_seconds() * 2**retry)
+        status = send(document["document_id"], document["body"])
+
+    if status not in policy.permanent:
+        yield receipt("accepted" if status in SUCCESS else "pending")
+    elif len(series := json.loads(document["body"])["series"]) == 1:
+        yield receipt("dead")
+    else:
+        yield receipt("split")
+        for number, half in enumerate((slice(len(series) // 2), slice(len(series) // 2, None))):
+            body = json.dumps({"series": series[half]}, ensure_ascii=False, separators=(",", ":"))
+            part = {**document, "document_id": f"{document['document_id']}.{number}", "body": body}
+            yield from _attempts(send, part, entries[half], policy)
 
 
 class Outbox:
@@ -52,41 +98,75 @@ class Outbox:
     Documents are many times larger than their points, so they are made on the way out. Their ids
     come from where their points are stored, which makes a retried task or a restarted run send the
     same documents again. Every flush offers all that is pending, so only the newest receipts and the
-    loads written since have to be read, however long the history grows.
+    loads written since have to be read, however long the history grows. What the service refuses for
+    good goes to ``dead_letters``, one point per row, and is not offered again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, policy: RetryPolicy = RetryPolicy()):
         self.receipts = HistoryTable(spark, f"{path}/receipts", write_options=_SHORT_ROW_GROUPS)
+        self.dead_letters = HistoryTable(spark, f"{path}/dead_letters")
+        self.policy = policy
+
+    def offered_through(self) -> int:
+        """The newest load of the points that a flush has seen."""
+        return self.receipts.note("offered_through", -1)
 
-    def pending(self, points: Table, shape: Transform | None = None) -> DataFrame | None:
-        """The documents with no successful receipt, or None if there is nothing to offer.
+    def pending(
+        self, points: Table, shape: Transform | None = None, pack: Transform = series_payloads
+    ) -> DataFrame | None:
+        """The documents that are neither accepted nor dead, or None if there is nothing to offer.
 
-        ``shape`` may change the points' columns, but must not shuffle them. A table that rewrites
-        its rows names in ``revision`` the load that last changed each, so that no other is resent.
+        ``shape`` may change the points' columns before ``pack`` makes documents, but must not shuffle them.
         """
-        offered = self.receipts.note("offered_through", -1)
-        again = self.refused().drop("status") if self.receipts.exists() else None
-        if max(points.loads(), default=-1) <= offered:
+        again = self.refused().drop("status", "outcome") if self.receipts.exists() else None
+        if points.newest_load() <= self.offered_through():
             return None if again is None or again.isEmpty() else again
-        rows = points.read(after=offered).selectExpr("*", *STORED_ORIGIN)
-        if "revision" in rows.columns:
-            rows = rows.where(F.col("revision") > offered)
-        new = series_payloads(shape(rows) if shape else rows)
+        rows = self._unoffered(points)
+        new = pack(shape(rows) if shape else rows)
         return new if again is None else again.unionByName(new)
 
-    def flush(self, points: Table, transport: Transport, shape: Transform | None = None) -> None:
-        """Offer every pending document once and store the answers."""
-        pending = self.pending(points, shape)
+    def flush(
+        self,
+        points: Table,
+        transport: Transport,
+        shape: Transform | None = None,
+        pack: Transform = series_payloads,
+    ) -> None:
+        """Offer every pending document and store the answers."""
+        self._file_dead_letters()
+        pending = self.pending(points, shape, pack)
         if pending is not None:
-            self.receipts.write(deliver_series(pending, transport), offered_through=points.loads()[-1])
+            receipts = deliver_series(pending, transport, self.policy)
+            self.receipts.write(receipts, offered_through=points.newest_load())
+            self._file_dead_letters()
 
     def refused(self) -> DataFrame:
         """The receipts of the documents that the next flush will offer again."""
-        return self.receipts.read_loads(self.receipts.loads()[-1:]).where(~is_acknowledged())
-
-    def acknowledged_entries(self, after: int = -1) -> DataFrame:
-        """The ledger entries whose last document was accepted in a receipts load above ``after``."""
-        receipts = self.receipts.read(after=after)
-        accepted = receipts.where(is_acknowledged()).select(F.inline("entries")).dropna()
-        waiting = self.refused().select(F.inline("entries"))
-        return accepted.join(waiting, accepted.columns, "left_anti")
+        return self._newest_receipts().where(has_outcome("pending"))
+
+    def unacknowledged_entries(self, points: Table, shape: Transform) -> DataFrame:
+        """The ledger entries, as ``shape`` names them, that have a point the service has not accepted."""
+        waiting = shape(self._unoffered(points)).dropna(subset="entry").select("entry.*")
+        if self.receipts.exists():
+            refused = self._newest_receipts().where(has_outcome("pending", "dead"))
+            waiting = waiting.union(refused.select(F.inline("entries")))
+        if self.dead_letters.exists():
+            waiting = waiting.union(self.dead_letters.read().select(F.inline("entries")))
+        return waiting
+
+    def _unoffered(self, points: Table) -> DataFrame:
+        """A table that rewrites its rows names in ``revision`` the load that last changed each."""
+        offered = self.offered_through()
+        rows = points.read(after=offered).selectExpr("*", *STORED_ORIGIN)
+        return rows.where(F.col("revision") > offered) if "revision" in rows.columns else rows
+
+    def _newest_receipts(self) -> DataFrame:
+        return self.receipts.read_loads(self.receipts.loads()[-1:])
+
+    def _file_dead_letters(self) -> None:
+        """Also called before a flush, for the receipts of one that stopped short of this."""
+        flush = self.receipts.newest_load()
+        if flush > self.dead_letters.last_batch():
+            dead = self._newest_receipts().where(has_outcome("dead")).drop("outcome")
+            if not dead.isEmpty():
+                self.dead_letters.write(dead, batch=flush)

@@ -9,9 +9,10 @@ atomic folder renames and one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,19 +38,24 @@ class _Manifest:
     """What a load records about its table. ``days`` has each day's first and last current load."""
 
     format: str = "parquet"
+    time: str | None = None
+    partition_by: list[str] = field(default_factory=list)
     schema: dict | None = None
-    by_day: bool = False
+    written_at: float = 0
+    batch: int = -1
     first_load: int = 0
     days: dict[str, list[int]] = field(default_factory=dict)
     replaced_days: dict[str, int] = field(default_factory=dict)
+    compactions: list[int] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def add(self, load: int, days: Sequence[str], supersedes: Supersedes) -> None:
+    def add(self, load: int, days: Sequence[str], supersedes: Supersedes, replacing: Collection[date]) -> None:
         if supersedes == "everything":
             self.first_load, self.days = load, {}
-        for day in days:
-            if supersedes == "its days" and self.days.pop(day, None):
+        for day in [*map(str, replacing), *(days if supersedes == "its days" else ())]:
+            if self.days.pop(day, None):
                 self.replaced_days[day] = load
+        for day in days:
             first, _ = self.days.get(day, (load, load))
             self.days[day] = [first, load]
 
@@ -81,6 +87,13 @@ class Table:
     def exists(self) -> bool:
         return bool(self.loads())
 
+    def newest_load(self) -> int:
+        return max(self.loads(), default=-1)
+
+    def last_batch(self) -> int:
+        """The newest ``batch`` that a write has named, or -1."""
+        return self._manifest(self.loads()).batch
+
     def days(self) -> list[date]:
         days = self._manifest(self.loads()).days
         return sorted(date.fromisoformat(day) for day in days if day != _NO_DAY)
@@ -92,12 +105,15 @@ class Table:
     def read(self, days: Collection[date] | None = None, after: int = -1) -> DataFrame:
         """The current rows: all of them, those of some ``days``, or those of the loads ``after`` one.
 
-        Loads that hold none of them are not even listed.
+        Loads that hold none of them are not even listed. A compaction is news only to a reader who has not
+        had all the loads before it.
         """
         stored = self.loads()
         manifest = self._manifest(stored)
+        while after + 1 in manifest.compactions:
+            after += 1
         loads = [load for load in stored if load > after and load >= manifest.first_load]
-        if manifest.by_day:
+        if manifest.time:
             wanted = manifest.days if days is None else set(map(str, days))
             spans = [span for day, span in manifest.days.items() if day in wanted]
             loads = [load for load in loads if any(first <= load <= last for first, last in spans)]
@@ -117,53 +133,89 @@ class Table:
         rows = self.read(days).where(extent.covers(self.time)) if days else None
         return None if rows is None or rows.isEmpty() else rows
 
-    def superseded(self) -> list[str]:
-        """The folders that no new reader needs, for the owner's retention to remove."""
+    def superseded(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The folders that no reader needs who started less than ``grace`` ago, for the owner to remove."""
         stored, folders = self.loads(), []
-        manifest = self._manifest(stored)
-        for load in stored:
+        deadline = (datetime.now(UTC) - grace).timestamp()
+        old_enough = bisect_right(stored, deadline, key=lambda load: self._manifest([load]).written_at)
+        manifest = self._manifest(stored[:old_enough])
+        for load in stored[:old_enough][:-1]:
             folder = self.folder / f"load={load}"
-            if load < manifest.first_load:
+            days = folder.children("day=")
+            gone = [name for name in days if manifest.replaced_days.get(name.removeprefix("day="), 0) > load]
+            if load < manifest.first_load or (manifest.time and gone == days):
                 folders.append(folder.path)
-            elif gone := {f"day={day}" for day, by in manifest.replaced_days.items() if by > load}:
-                folders += [f"{folder.path}/{name}" for name in folder.children() if name in gone]
+            else:
+                folders += [f"{folder.path}/{name}" for name in gone]
         return folders
 
     def write(
-        self, rows: DataFrame, load: int | None = None, *, append: bool = False, **notes: Any
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        *,
+        append: bool = False,
+        replacing: Collection[date] = (),
+        **notes: Any,
     ) -> int:
         """Store ``rows`` and ``notes`` together as one load and return its number.
 
-        With ``append``, the load supersedes nothing. Writing a given ``load`` number again does
-        nothing, which makes a replayed batch harmless. Nothing is shuffled, so each task writes a
-        file per day it holds; see ``gathered_by_day``.
+        With ``append``, the load supersedes nothing but the days that it is ``replacing``, which need
+        have no new rows. Writing a numbered ``batch`` again does nothing, which makes a replay harmless.
+        Nothing is shuffled, so each task writes a file per day it holds; see ``gathered_by_day``.
         """
         stored = self.loads()
-        newest = max(stored, default=-1)
-        load = newest + 1 if load is None else load
-        if load < newest:
-            raise ValueError(f"{self.folder.path} is past load {load}; was a stream's checkpoint lost?")
-        if load == newest:
-            return load
+        manifest = self._manifest(stored)
+        if batch is not None:
+            if batch < manifest.batch:
+                raise ValueError(f"{self.folder.path} is past batch {batch}; was a stream's checkpoint lost?")
+            if batch == manifest.batch:
+                return stored[-1]
+            manifest.batch = batch
+        manifest.notes |= notes
+        load = max(stored, default=-1) + 1
+        self._commit(rows, load, manifest, "nothing" if append else self.supersedes, replacing)
+        return load
+
+    def compact(self, retain: Transform | None = None) -> None:
+        """Merge what is spread over several loads, and leave out the rows that the filter ``retain`` drops.
 
+        Of a table by day only such days are rewritten, and nothing is if there is nothing to do.
+        """
+        stored = self.loads()
+        manifest, rows = self._manifest(stored), self.read()
+        dropped = rows.exceptAll(retain(rows)) if retain else rows.limit(0)
+        days = set()
+        if manifest.time:
+            spread = (day for day, (first, last) in manifest.days.items() if first < last and day != _NO_DAY)
+            if not (days := {*map(date.fromisoformat, spread), *Extent(dropped, manifest.time).days}):
+                return
+            rows = gathered_by_day(self.read(days), manifest.time)
+        elif manifest.first_load < stored[-1] or not dropped.isEmpty():
+            rows = rows.hint("rebalance")
+        else:
+            return
+        manifest.compactions.append(stored[-1] + 1)
+        supersedes = "nothing" if manifest.time else "everything"
+        self._commit(retain(rows) if retain else rows, stored[-1] + 1, manifest, supersedes, days)
+
+    def _commit(
+        self, rows: DataFrame, load: int, manifest: _Manifest, supersedes: Supersedes, replacing: Collection[date]
+    ) -> None:
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        dated = rows.withColumn("day", F.to_date(self.time)) if self.time else rows
-        writer = dated.write.format(self.fmt).options(**self.write_options)
-        writer.partitionBy(*self.partition_by).save(staging.path)
+        dated = rows.withColumn("day", F.to_date(manifest.time)) if manifest.time else rows
+        writer = dated.write.format(manifest.format).options(**self.write_options)
+        writer.partitionBy(*manifest.partition_by).save(staging.path)
 
-        manifest = self._manifest(stored)
-        manifest.schema = rows.schema.jsonValue()
-        manifest.notes |= notes
-        days = [name.removeprefix("day=") for name in staging.children("day=")]
-        manifest.add(load, days, "nothing" if append else self.supersedes)
+        manifest.schema, manifest.written_at = rows.schema.jsonValue(), datetime.now(UTC).timestamp()
+        manifest.add(load, [name.removeprefix("day=") for name in staging.children("day=")], supersedes, replacing)
         (staging / _MANIFEST).write_text(json.dumps(asdict(manifest)))
         staging.rename_to(self.folder / f"load={load}")
-        return load
 
     def _manifest(self, loads: Sequence[int]) -> _Manifest:
         """That of the last of ``loads``, and not of one that another writer has added since."""
         if not loads:
-            return _Manifest(self.fmt, by_day=bool(self.time))
+            return _Manifest(self.fmt, self.time, self.partition_by)
         return _Manifest(**json.loads((self.folder / f"load={loads[-1]}/{_MANIFEST}").read_text()))
 
     def _read(
@@ -178,7 +230,7 @@ class Table:
         schema = StructType.fromJson(manifest.schema).toNullable()
         columns = schema.fieldNames()
         schema.add("load", "integer")
-        if manifest.by_day and "day" not in columns:
+        if manifest.time and "day" not in columns:
             schema.add("day", "date")
         reader = self.spark.read.format(manifest.format).schema(schema)
         folders = [f"{self.folder.path}/load={load}" for load in loads]
@@ -193,7 +245,7 @@ class Table:
 
 
 class HistoryTable(Table):
-    """An append-only table: every load counts. Any Parquet reader can read its folder."""
+    """A table that loads are appended to. Without superseded folders, it is plain partitioned Parquet."""
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[ColumnOrName], extent: Extent | None = None

@@ -60,11 +60,14 @@ class Rules:
         self._table = table
         self._max_rules = max_rules
 
-    def ignored_waits(self) -> list[str]:
-        return self._names("ignored_wait")
+    def ignored_waits(self) -> list[str] | DataFrame:
+        """Their names; as a table to join with if they are too many to compile."""
+        names = self._of_kind("ignored_wait").select("name").dropna()
+        first = names.take(self._max_rules + 1)
+        return names if len(first) > self._max_rules else [row.name for row in first]
 
     def watched_paths(self) -> list[str]:
-        return self._names("counter_path")
+        return [rule.name for rule in self.counter_paths() if rule.name is not None]
 
     def counter_paths(self) -> list[CounterPathRule]:
         return self._typed("counter_path", CounterPathRule)
@@ -90,9 +93,6 @@ class Rules:
             raise ValueError(f"check_rules has more than {self._max_rules} rules of kind {kind}")
         return rows
 
-    def _names(self, kind: str) -> list[str]:
-        return [row.name for row in self._load(kind, ["name"]) if row.name is not None]
-
     def _typed(self, kind: str, rule_class: type) -> list:
         rows = self._load(kind, [field.name for field in fields(rule_class)])
         return [

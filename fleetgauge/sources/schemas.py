@@ -114,6 +114,7 @@ _DEFINITIONS = {
 TABLES = tuple(_DEFINITIONS)
 POLL_TABLES = tuple(name for name in TABLES if name.endswith("_polls"))
 STATIC_TABLES = ("servers", "check_rules")
+MEASURED_TABLES = tuple(name for name in TABLES if name not in STATIC_TABLES)
 
 
 def schema_of(table: str) -> StructType:

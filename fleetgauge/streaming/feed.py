@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetgauge.files import Location
@@ -22,7 +21,7 @@ from fleetgauge.sources.telemetry import Telemetry, stream_telemetry
 class Feed:
     """A landing folder in which files arrive below ``<table>/``, plus the ``static`` tables.
 
-    ``disorder`` is how much later than rows collected after it a row may land and still count.
+    ``disorder`` is how much later than its server's later rows a row may land and still be on time.
     ``batch_files`` spreads a backlog over batches of at most that many files, oldest first.
     """
 
@@ -41,17 +40,9 @@ class Feed:
         folder.create_folder()
         return folder
 
-    def watermarked(self, rows: DataFrame, time: str, delay: timedelta = timedelta(0)) -> DataFrame:
-        """Watermark ``rows`` so that ``advance_clock`` moves their event time too.
-
-        A clock tick shows up as a row in which only ``time`` is set.
-        """
-        ticks = self.static.spark.readStream.schema("at timestamp").json(self.folder("clock").path)
-        # A batch without ticks is planned without the union. Making every column nullable either way
-        # keeps the state's schema the same from batch to batch.
-        nullable = {name: F.when(F.col(time).isNotNull(), F.col(name)) for name in rows.columns}
-        timed = rows.withColumns(nullable).unionByName(ticks.toDF(time), allowMissingColumns=True)
-        return timed.withWatermark(time, interval_text(delay + self.disorder))
+    def ticks(self) -> DataFrame:
+        """A stream of the times that ``advance_clock`` declares."""
+        return self.static.spark.readStream.schema("at timestamp").json(self.folder("clock").path)
 
     def advance_clock(self, now: datetime) -> None:
         """Declare that it is ``now``, which closes the windows that an idle feed would leave open."""
@@ -68,7 +59,6 @@ def for_each_batch(
     apply: Callable[[DataFrame, int], object],
     *,
     condense: Transform | None = None,
-    mode: str = "append",
 ) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``apply``, checkpointing in ``out``.
 
@@ -85,22 +75,17 @@ def for_each_batch(
         if number == 0 or not stored.isEmpty():
             apply(stored, number)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(apply_once)
-    return writer.option("checkpointLocation", out.path("checkpoint"))
+    return rows.writeStream.foreachBatch(apply_once).option("checkpointLocation", out.path("checkpoint"))
 
 
-def append_each_batch(
-    rows: DataFrame, out: Workspace, table: HistoryTable, deliver: bool = False
-) -> DataStreamWriter:
-    """A writer that stores each batch directly as one load of ``table``, and can ``deliver`` it."""
+def append_each_batch(rows: DataFrame, out: Workspace, table: HistoryTable) -> DataStreamWriter:
+    """A writer that stores each batch directly as one load of ``table``."""
 
     def append(batch: DataFrame, number: int) -> None:
-        if table.loads()[-1:] == [number]:
+        if table.last_batch() == number:
             # A repeated batch is not stored again, but its state is saved only if it is computed.
             batch.write.format("noop").mode("append").save()
         table.write(batch, number)
-        if deliver:
-            out.deliver(table)
 
     return rows.writeStream.foreachBatch(append).option("checkpointLocation", out.path("checkpoint"))
 

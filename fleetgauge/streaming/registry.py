@@ -1,17 +1,26 @@
 """The stream jobs, by name."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from fleetgauge.jobs.sessions import track_sessions
+from fleetgauge.jobs.transactions import measure_transactions
+from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.streaming import alerts, counters, logs, snapshots
 from fleetgauge.streaming.feed import StreamJob
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A stream job and the tables that it follows."""
+    """A stream job and the tables that it follows.
+
+    ``backfill`` does the same work in batch and in the same tables, so that the stream adds only the rest.
+    """
 
     job: StreamJob
     follows: list[str]
+    backfill: Callable[[Telemetry, Workspace], None] | None = None
 
 
 STREAMS = {
@@ -19,11 +28,15 @@ STREAMS = {
     "current_counters": Stream(counters.stream_current_counters, ["counter_samples"]),
     "failed_jobs_with_errors": Stream(logs.stream_failed_jobs_with_errors, ["job_history", "repl_errors"]),
     "health_monitors": Stream(snapshots.stream_health_monitors, ["replication_polls", "replica_polls"]),
-    "job_status": Stream(logs.stream_job_status, ["job_history"]),
-    "metric_feed": Stream(snapshots.stream_metric_feed, ["io_polls", "wait_stats"]),
+    "job_status": Stream(logs.stream_job_status, ["job_history"], logs.backfill_job_status),
+    "metric_feed": Stream(
+        snapshots.stream_metric_feed, ["io_polls", "wait_stats"], snapshots.backfill_metric_feed
+    ),
     "repl_errors": Stream(logs.stream_repl_errors, ["repl_errors"]),
-    "sessions": Stream(snapshots.stream_sessions, ["session_polls"]),
+    "sessions": Stream(snapshots.stream_sessions, ["session_polls"], track_sessions),
     "silent_servers": Stream(alerts.stream_silent_servers, ["perf_counters"]),
     "subscription_alerts": Stream(alerts.stream_subscription_alerts, ["replication_polls"]),
-    "transaction_deviation": Stream(counters.stream_transaction_deviation, ["perf_counters"]),
+    "transaction_deviation": Stream(
+        counters.stream_transaction_deviation, ["perf_counters"], measure_transactions
+    ),
 }

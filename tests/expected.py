@@ -11,6 +11,7 @@ from fleetgauge.plans import (
     hosts_sql,
     replication,
     replication_sql,
+    retention,
     scheduler,
     scheduler_sql,
     sessions,
@@ -34,6 +35,7 @@ EXPECTED_SQL = {
     fleet.server_dependency_groups: fleet_sql.DEPENDENCY_GROUPS,
     fleet.server_restarts: fleet_sql.SERVER_RESTARTS,
     fleet.catalog_gaps: fleet_sql.CATALOG_GAPS,
+    retention.history_retention_job: fleet_sql.RETAINED_ROWS,
     storage.file_io_stats: storage_sql.FILE_IO_STATS,
     storage.file_io_metrics: storage_sql.FILE_IO_METRICS,
     storage.disk_queue_metrics: storage_sql.DISK_QUEUE_METRICS,
@@ -105,6 +107,7 @@ EXPECTED_SQL = {
     transactions.custom_counter_job: transactions_sql.CUSTOM_COUNTER_GAUGES,
     hosts.process_check_job: hosts_sql.PROCESS_CHECKS,
     hosts.disk_check_job: hosts_sql.DISK_CHECKS,
+    hosts.host_check_delivery_job: hosts_sql.DELIVERED_HOST_CHECKS,
     hosts.process_descendants: hosts_sql.PROCESS_DESCENDANTS,
     hosts.process_incidents: hosts_sql.PROCESS_INCIDENTS,
     hosts.read_only_disks: hosts_sql.READ_ONLY_DISKS,

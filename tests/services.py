@@ -1,5 +1,6 @@
 """Stand-ins for a metrics service."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -11,18 +12,41 @@ from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.sinks.series import parse_series
 from fleetgauge.sinks.transports import Send, Transport
 
+# What is added at delivery to the points of a server that has no tags of its own.
+DELIVERY_TAGS = ["role:database", "app:sqlserver", "env:prod"]
+
 
 @dataclass(frozen=True)
 class Refusing:
-    """Answers 503 to the documents that contain ``text`` and passes the others on."""
+    """Answers ``status`` to the documents that contain ``text`` and passes the others on."""
 
     inner: Transport
     text: str = ""
+    status: int = 503
 
     @contextmanager
     def connect(self) -> Iterator[Send]:
         with self.inner.connect() as send:
-            yield lambda document_id, body: 503 if self.text in body else send(document_id, body)
+            yield lambda document_id, body: self.status if self.text in body else send(document_id, body)
+
+
+@dataclass(frozen=True)
+class Throttling:
+    """Answers 429 to a document until ``wait_s`` have passed since it was first offered."""
+
+    inner: Transport
+    wait_s: float
+
+    @contextmanager
+    def connect(self) -> Iterator[Send]:
+        first_offers = {}
+
+        def send(document_id: str, body: str) -> int:
+            now = time.monotonic()
+            return 429 if now < first_offers.setdefault(document_id, now) + self.wait_s else accept(document_id, body)
+
+        with self.inner.connect() as accept:
+            yield send
 
 
 @dataclass(frozen=True)
@@ -39,8 +63,8 @@ class LostOnce:
             raise RuntimeError("task lost")
 
 
-def refusing(out: Workspace, text: str = "") -> Workspace:
-    return replace(out, transport=Refusing(out.transport, text))
+def refusing(out: Workspace, text: str = "", status: int = 503) -> Workspace:
+    return replace(out, transport=Refusing(out.transport, text, status))
 
 
 def delivered(out: Workspace) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.trees import depth_below_marked
 from fleetgauge.operators.graphs import component_roots, shortest_paths
 from fleetgauge.operators.intervals import summarize_intervals
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import lookup, salted_join
 from fleetgauge.operators.quantiles import exact_quantiles
-from fleetgauge.operators.sequences import following, previous, running_max, running_sum, scan
+from fleetgauge.operators.sequences import following, previous, running_max, running_sum, scan, scan_by_range
 from fleetgauge.runtime import temporary_setting
 from fleetgauge.streaming.copies import thin_copies
 from tests.build import at, rows, tally
@@ -42,6 +42,28 @@ def test_a_salted_lookup_spreads_one_key_over_all_tasks(spark, spread_by):
         assert max(tally(joined.withColumn("task", F.spark_partition_id()), "task").values()) < 2000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_that_salts_hot_keys_equals_a_plain_one(spark, how):
+    facts = spark.range(4000).withColumn("key", F.when(F.col("id") > 9, F.greatest("id", F.lit(3000))))
+    other = spark.range(2999, 3500).toDF("key").withColumn("copy", F.explode(F.lit([1, 2])))
+    assert_same_rows(salted_join(facts, other, ["key"], how, spread_by="id"), facts.join(other, "key", how))
+
+
+def test_a_hot_key_is_spread_over_the_tasks(spark):
+    facts = spark.range(4000).withColumn("key", F.greatest("id", F.lit(3900)))
+    with (
+        temporary_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        temporary_setting(spark, "spark.sql.shuffle.partitions", "16"),
+    ):
+        joined = salted_join(facts, spark.range(4000).toDF("key"), ["key"], "inner", spread_by="id")
+        assert max(tally(joined.withColumn("task", F.spark_partition_id()), "task").values()) < 1300
+
+
+def test_a_scan_by_range_numbers_rows_across_partitions(spark):
+    numbered = scan_by_range(spark.range(500).repartition(3), [], ["id"], number=running_sum(F.lit(1)))
+    assert numbered.where("number = id + 1").count() == 500
+
+
 def test_thinning_leaves_each_task_one_of_each_row(spark):
     made = spark.range(4000, numPartitions=2).select(F.when(F.col("id") % 2 == 0, "x").alias("name"))
     assert tally(thin_copies(made), "name") == {"x": 2, None: 2}

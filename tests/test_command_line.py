@@ -1,6 +1,7 @@
 """Each command from its arguments to what it stores or prints."""
 
 import json
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -10,10 +11,12 @@ from fleetgauge import cli
 from fleetgauge.defaults import BENIGN_WAITS
 from fleetgauge.jobs.export import read_export
 from fleetgauge.jobs.fleet import RunLog
+from fleetgauge.jobs.workspace import Workspace
+from fleetgauge.sources.live import Polling
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.streaming.alerts import silence_alerts
 from fleetgauge.streaming.feed import Feed
-from tests.build import at, land, poll, reading, rows, sample, store, values, wait
+from tests.build import WITH_JOB, at, land, log_entry, poll, reading, rows, sample, store, values, wait
 from tests.services import delivered
 
 EXAMPLE_RULES = Path(__file__).parents[1] / "examples" / "rules.json"
@@ -49,6 +52,27 @@ def test_a_run_with_no_end_leaves_the_current_hour_to_the_next_one(tmp_path, out
     assert values((out / "transaction_volume_job").results.read(), "total") == [580]
 
 
+def test_the_same_command_resumes_after_a_crash(tmp_path, out, monkeypatch):
+    source = store(tmp_path / "in", io_polls=[poll(logical_disks=[{"current_disk_queue_length": 2}])])
+    command = partial(run, "run", "--jobs", "disk_check_job", "disk_queue_metrics", input=source.root, output=out.root)
+    with monkeypatch.context() as patched, pytest.raises(ExceptionGroup):
+        patched.setattr(Workspace, "deliver", lambda *_: 1 / 0)
+        command()
+    command()
+    (run_id,) = (folder.name for folder in Path(out.path("run_log")).iterdir())
+    started = RunLog(out, run_id).read().where("status = 'started'")
+    assert values(started, "job") == ["disk_check_job", "disk_queue_metrics", "disk_queue_metrics"]
+
+
+def test_a_stream_takes_over_from_its_backfill(tmp_path, out):
+    history = [log_entry(1), log_entry(2, at(days=2), run_status=0)]
+    feed = Feed(store(tmp_path / "in", servers=[WITH_JOB], job_history=history), str(tmp_path / "landing"))
+    land(feed, "job_history", *history)
+    folders = {"input": feed.static.root, "landing": feed.landing, "output": out.root}
+    run("stream", jobs="job_status", backfill_until="2024-03-29", deliver_to=out.transport.folder, **folders)
+    assert values(delivered(out), "value") == [0, 1]
+
+
 def test_a_query_is_shown(tmp_path, capsys):
     run("query", "top_waits", input=store(tmp_path, wait_stats=[wait("PAGEIOLATCH_SH", 5)]).root)
     assert "PAGEIOLATCH_SH" in capsys.readouterr().out
@@ -73,6 +97,10 @@ def test_a_backlog_is_streamed_file_by_file_and_leaves_superseded_loads(tmp_path
     assert "|42.5" in shown and "|41.5" not in shown
     run("table", "--superseded", input=table)
     assert capsys.readouterr().out == f"{table}/load=0\n"
+    for grace, listed in ((1, ""), (0, f"{table}/load=0\n")):
+        run("retain", input=out.root, grace=grace)
+        assert capsys.readouterr().out == listed
+    assert Path(table, "load=0").exists()
 
 
 def test_history_is_replayed_into_a_new_folder_only(tmp_path, out, capsys):
@@ -127,7 +155,8 @@ def test_live_servers_are_polled_and_monitored(tmp_path, out):
         {"server": "b", "settings": {"database": "shop"}},
     ]
     inventory.write_text("\n".join(map(json.dumps, servers)))
-    run("extract", input=inventory, output=telemetry, connect="tests.servers:connect", at="2024-03-28")
+    with mock.patch.object(cli, "Polling", partial(Polling, clock=at)):
+        run("extract", input=inventory, output=telemetry, connect="tests.servers:connect")
 
     source = Telemetry(out.spark, telemetry)
     assert rows(source["servers"], "server", "tags") == [("a", ["dc:x"]), ("b", None)]

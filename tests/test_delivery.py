@@ -4,6 +4,7 @@ import gzip
 import http.client
 import json
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -16,12 +17,12 @@ from fleetgauge.operators.counters import sample_points
 from fleetgauge.plans.counters import series_export_job
 from fleetgauge.plans.counters_sql import EXPORTED_SERIES
 from fleetgauge.runtime import temporary_setting
-from fleetgauge.sinks.outbox import Outbox, deliver_series
-from fleetgauge.sinks.series import series_payloads
+from fleetgauge.sinks.outbox import Outbox, RetryPolicy, deliver_series
+from fleetgauge.sinks.series import parse_series, series_payloads
 from fleetgauge.sinks.transports import NO_ANSWER, HttpTransport
 from tests.build import at, rows, sample, table, tally, values
 from tests.compare import assert_matches_sql
-from tests.services import LostOnce, delivered, refusing
+from tests.services import LostOnce, Throttling, delivered, refusing
 
 
 def points(*numbers, **fields):
@@ -76,6 +77,34 @@ def test_only_refused_documents_are_offered_again(out):
     assert out.outbox.pending(out.results) is None
 
 
+@pytest.mark.parametrize("status", [400, 413])
+def test_only_the_points_at_fault_are_dead_and_none_is_offered_again(out, status):
+    mixed = points(1.0, 2.0).union(points(3.0, path="bad")).union(points(4.0, 5.0)).coalesce(1)
+    for _ in range(2):
+        refusing(out, "bad", status).emit(mixed)
+    assert values(delivered(out), "value") == [1, 2, 4, 5]
+    dead = out.outbox.dead_letters.read()
+    assert (values(parse_series(dead), "value"), values(dead, "status")) == ([3], [status])
+    assert tally(out.outbox.receipts.read(), "outcome") == {"split": 2, "accepted": 2, "dead": 1}
+
+
+def test_dead_letters_are_filed_after_a_stop(out, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(Outbox, "_file_dead_letters", lambda _: None)
+        refusing(out, status=400).emit(points(1.0))
+    for _ in range(2):
+        out.deliver(out.results)
+    assert out.outbox.dead_letters.read().count() == 1
+
+
+@pytest.mark.parametrize(("wait_s", "outcome"), [(0.25, "accepted"), (600, "pending")])
+def test_a_throttled_document_is_offered_again_after_a_growing_wait(out, wait_s, outcome):
+    policy = RetryPolicy(backoff=timedelta(seconds=0.1), retries=2)
+    replace(out, transport=Throttling(out.transport, wait_s), policy=policy).emit(points(1.0))
+    outcomes = tally(out.outbox.receipts.read(), "outcome")
+    assert outcomes.pop("throttled") in (1, 2) and outcomes == {outcome: 1}
+
+
 def test_points_stored_without_a_transport_are_delivered_later(out):
     replace(out, transport=None).emit(points(1.0, 1.0))
     assert delivered(out).isEmpty()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.jobs.sessions import SessionState, record_session_polls
 from fleetgauge.operators.sessions import active_requests, purge_sessions
-from fleetgauge.runtime import temporary_setting
 from tests.build import at, poll, rows, session_poll, table, values
 
 
@@ -26,13 +25,6 @@ def one_poll_at_a_time(polls):
     return sorted(points), sorted(final)
 
 
-@pytest.fixture
-def short_batches(spark):
-    with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"):
-        yield
-
-
-@pytest.mark.usefixtures("short_batches")
 @pytest.mark.parametrize("run_ends", [[240], [31, 130, 130, 240]])
 def test_any_split_into_runs_equals_the_model(out, run_ends):
     rng = random.Random(len(run_ends))

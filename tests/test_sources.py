@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from fleetgauge.defaults import BENIGN_WAITS, WATCHED_COUNTERS
 from fleetgauge.jobs.extract import extract_live, extracted, publish_catalog
 from fleetgauge.jobs.ingest import CounterIngest, PollIngest
+from fleetgauge.operators.waits import watched_waits
 from fleetgauge.runtime import shared_folder
-from fleetgauge.sources.live import SYSTEM_VIEWS
+from fleetgauge.sources.live import REPLICATION_VIEWS, SYSTEM_VIEWS, Polling, poll_servers
 from fleetgauge.sources.rules import Rules
 from fleetgauge.sources.schemas import schema_of
 from fleetgauge.sources.telemetry import Telemetry, read_telemetry
+from tests import servers
 from tests.build import arrow_table, at, rows, sample, table, values, wait
 from tests.compare import assert_same_rows
 
@@ -38,6 +40,12 @@ def test_too_many_rules_are_refused_rather_than_cut():
         Rules(rules, max_rules=2).disks()
 
 
+def test_ignored_waits_are_joined_when_they_are_too_many_to_compile():
+    rules = table("check_rules", *({"rule_id": n, "kind": "ignored_wait", "name": str(n)} for n in range(3)))
+    waits = table("wait_stats", *(wait(str(n), 1) for n in range(4)))
+    assert values(watched_waits(waits, Rules(rules, max_rules=1).ignored_waits()), "wait_type") == ["3"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
@@ -150,24 +158,40 @@ def connect_in_memory(target):
     return connection
 
 
-def test_a_failing_server_costs_only_its_own_poll(spark, out):
-    def extract(**available):
+def test_a_failing_view_costs_only_its_own_table(spark, out):
+    def extract(minute, **available):
         inventory = spark.createDataFrame(list(available.items()), "server string, views int")
         views = {name: SYSTEM_VIEWS[name] for name in ("wait_stats", "session_polls")}
-        return rows(extract_live(inventory, connect_in_memory, at(), out, views), "server", "status")
+        polling = Polling(connect_in_memory, clock=lambda: at(minutes=minute))
+        return extract_live(inventory, polling, at(), out, views)
 
     landed = Telemetry(spark, out.root)
-    assert extract(a=3, b=0, c=1) == [
-        ("a", "ok"),
-        ("b", "ConnectionRefusedError"),
-        ("c", "OperationalError"),
+    assert rows(extract(0, a=3, b=0, c=2).where("status != 'ok'"), "server", "view", "status") == [
+        *(("b", view, "ConnectionRefusedError") for view in ("requests", "sessions", "wait_stats")),
+        ("c", "sessions", "OperationalError"),
     ]
-    assert rows(landed["wait_stats"]) == [("a", at(), "LCK", 1, 9, 2)]
+    assert rows(landed["wait_stats"]) == [(server, at(), "LCK", 1, 9, 2) for server in "ac"]
     session = {"session_id": 51, "host_name": "web", "login_name": None}
     assert rows(landed["session_polls"]) == [("a", at(), [], [session])]
 
-    extract(a=3, b=3, c=3)
-    assert values(landed["wait_stats"], "server") == ["a", "b", "c"]
+    extract(5, a=3, b=3, c=3)
+    assert values(landed["wait_stats"], "server") == values(landed["session_polls"], "server") == ["a", "b", "c"]
+
+
+def test_each_server_has_its_own_poll_time_and_zone_and_is_asked_for_recent_errors_only(spark):
+    inventory = spark.createDataFrame(
+        [("east", "Asia/Tokyo", None, {"database": ""}), ("west", None, -300, {"database": ""})],
+        "server string, time_zone string, utc_offset_minutes int, settings map<string,string>",
+    )
+    turns = [at(minutes=1), at()]
+    polling = Polling(servers.connect, connections=1, clock=lambda: turns.pop())
+    polled = poll_servers(inventory, polling, {"repl_errors": REPLICATION_VIEWS["repl_errors"]})
+    errors = polled.dropna(subset="repl_errors").select("repl_errors.*")
+    assert values(errors, "collected_at") == [at(), at(minutes=1)]
+    assert rows(errors, "server", "error_time") == [
+        ("east", at(hours=-9, minutes=-5)),
+        ("west", at(hours=5, minutes=-5)),
+    ]
 
 
 def test_the_catalog_is_each_servers_newest_poll(out):

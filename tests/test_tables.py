@@ -24,7 +24,7 @@ def test_history_skips_known_keys_and_is_plain_parquet(spark, out):
     assert rows(spark.read.parquet(out.path("t")), "day", "cooked_value")[-1] == (date(2024, 3, 29), 2)
 
 
-def test_a_load_number_is_written_once(out):
+def test_a_numbered_batch_is_written_once(out):
     history = out.history("t")
     history.write(samples((0, 1)), 4)
     history.write(samples((0, 2)), 4)
