@@ -93,7 +93,7 @@ def server_restarts(perf_counters: DataFrame) -> DataFrame:
     database is reattached, hence the majority.
     """
     before = previous(F.struct("collected_at", "cntr_value"))
-    paired = scan_by_time(running_totals(perf_counters), COUNTER, "collected_at", before=before)
+    paired = scan_by_time(materialize(running_totals(perf_counters)), COUNTER, "collected_at", before=before)
     fell = F.col("cntr_value") < F.col("before.cntr_value")
     readings = paired.groupBy("server", F.col("collected_at").alias("noticed_at")).agg(
         F.max(F.when(fell, F.col("before.collected_at"))).alias("last_up_at"),

@@ -106,7 +106,8 @@ def job_failure_streaks(job_history: DataFrame, min_failures: int = 2) -> DataFr
     """Consecutive failures of a job, with the run that ended them; null while they go on."""
     failed = F.col("run_status") == FAILED
     ender = following(F.when(~failed, F.struct("instance_id", "run_status")))
-    runs = scan_by_id(outcomes(job_history), JOB, "instance_id", ender=ender)
+    statuses = materialize(outcomes(job_history).select(*JOB, "instance_id", "run_status"))
+    runs = scan_by_id(statuses, JOB, "instance_id", ender=ender)
     streaks = runs.where(failed).groupBy(*JOB, "ender").agg(
         F.min("instance_id").alias("first_instance_id"),
         F.max("instance_id").alias("last_instance_id"),
@@ -121,9 +122,9 @@ def job_failure_causes(job_history: DataFrame) -> DataFrame:
     """Each failed run with its last failed step. The log writes a run's outcome after its steps."""
     is_step, status = F.col("step_id") != OUTCOME_STEP, F.col("run_status")
     outcome = F.when(~is_step, F.struct("instance_id", "run_status", "run_date"))
-    entries = scan_by_id(
-        first_collected(job_history), JOB, "instance_id", run=following(outcome, inclusive=True)
-    )
+    needed = job_history.withColumn("message", F.when(is_step & (status == FAILED), F.col("message")))
+    distinct = materialize(first_collected(needed).drop("collected_at", "run_time", "run_duration"))
+    entries = scan_by_id(distinct, JOB, "instance_id", run=following(outcome, inclusive=True))
     cause = F.struct(
         F.col("step_id").alias("failed_step_id"),
         F.col("step_name").alias("failed_step_name"),

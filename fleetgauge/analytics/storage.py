@@ -10,6 +10,7 @@ from fleetgauge.operators import catalog
 from fleetgauge.operators.file_io import FILE, PAGES_PER_MB, file_activity
 from fleetgauge.operators.polls import POLL, keyed_entries, latest_polls
 from fleetgauge.operators.sequences import previous, scan_by_time
+from fleetgauge.runtime import materialize
 
 _IO_COUNTERS = ["num_of_reads", "num_of_writes", "io_stall_read_ms", "io_stall_write_ms"]
 
@@ -18,6 +19,7 @@ def interval_file_latency(io_polls: DataFrame) -> DataFrame:
     """Each file's operations and latency since its previous poll; null across a restart."""
     readings = keyed_entries(io_polls, "file_stats", FILE).dropna(subset=_IO_COUNTERS)
     before = previous(F.struct("collected_at", *_IO_COUNTERS))
+    readings = materialize(readings.select(*POLL, *FILE, *_IO_COUNTERS))
     paired = scan_by_time(readings, ["server", *FILE], "collected_at", before=before)
     restarted = reduce(or_, (F.col(name) < F.col("before")[name] for name in _IO_COUNTERS))
 

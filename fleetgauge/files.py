@@ -3,9 +3,9 @@
 import uuid
 
 from py4j.java_gateway import JavaClass
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.runtime import scratch_path
+from fleetgauge.runtime import scratch_path, written_table
 
 
 class Location:
@@ -79,12 +79,24 @@ class Location:
 
 
 class ScratchFolder(Location):
-    """A new folder that this run makes for itself. It is the only place where the library removes data."""
+    """A new folder that this run makes for itself. It is the only place where the library removes data.
+
+    As a context manager, it is removed at the end of the block.
+    """
 
     def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, scratch_path(spark, label))
         self.create_folder()
 
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._system.delete(self._target, True)
+
+    def table(self, rows: DataFrame, name: str) -> DataFrame:
+        return written_table(rows, f"{self.path}/{name}")
+
     def discard(self, path: str) -> None:
         """Remove a folder that the run has written in here."""
         inner = Location(self.spark, path)

@@ -127,15 +127,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``materialize``, but as compressed Parquet: for bulky rows, or ones read a column at a time.
+    """Like ``materialize``, but as compressed Parquet: for bulky rows, or ones read a column at a time."""
+    return written_table(rows, scratch_path(rows.sparkSession, label))
 
-    The shuffle files that led to the table are released at once, not at the next garbage collection.
+
+def written_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back.
+
+    The shuffle files that led to them are released at once, not at the next garbage collection.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    with temporary_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with temporary_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], T], limit: int = 8) -> list[T]:

@@ -171,7 +171,8 @@ class _Poll:
             self._connection = self._polling.connect(self._target)
         except Exception as error:
             for table, view in views.items():
-                yield from (self._report(table, name, error) for name in (view if isinstance(view, Mapping) else [table]))
+                names = view if isinstance(view, Mapping) else [table]
+                yield from (self._report(table, name, error) for name in names)
             return
         try:
             for table, view in views.items():

@@ -70,7 +70,8 @@ def test_rollups_count_a_file_that_lands_behind_another_servers_arrivals(tmp_pat
 
 def test_configuration_versions_do_not_depend_on_the_order_of_runs(out):
     def polled(hour, timeout):
-        return poll(at(hours=hour), replicas=[{"replica_id": "r", "replica_server_name": "a", "session_timeout": timeout}])
+        replica = {"replica_id": "r", "replica_server_name": "a", "session_timeout": timeout}
+        return poll(at(hours=hour), replicas=[replica])
 
     for polls in ([polled(0, 10), polled(4, 10)], [polled(2, 99)]):
         versions = update_config_versions(table("replica_polls", *polls), out)

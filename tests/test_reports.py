@@ -164,7 +164,8 @@ def test_a_run_that_ends_as_another_starts_is_not_concurrent_with_it():
 
 
 def test_an_episode_ends_when_its_request_is_gone_or_starts_over():
-    polls = (session_poll(at(hours=h), running) for h, running in enumerate([{51: 9}, {51: 90}, {51: 60}, {}, {51: 59}]))
+    sightings = [{51: 9}, {51: 90}, {51: 60}, {}, {51: 59}]
+    polls = (session_poll(at(hours=hour), running) for hour, running in enumerate(sightings))
     episodes = sessions.session_episodes(table("session_polls", *polls), table("servers"))
     assert rows(episodes, "first_seen", "ended_by", "polls", "peak_seconds") == [
         (at(), at(hours=2), 2, 90),
