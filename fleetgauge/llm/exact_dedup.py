@@ -38,6 +38,10 @@ class DigestIndex:
             args={"folder": folder.qualified_path},
         )
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)

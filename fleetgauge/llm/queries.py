@@ -4,6 +4,8 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<t
 are reported as digests, so that two runs or two systems can be compared cheaply.
 """
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +112,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all with its text, by way of a new digest index."""
     docs = read_table(spark, data_dir, "documents")
-    return find_exact_duplicates(docs, new_digest_index(spark), batch="documents").drop("identity")
+    with closing(new_digest_index(spark)) as index:
+        return find_exact_duplicates(docs, index, batch="documents").drop("identity")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near-duplicate detection with SimHash fingerprints of word shingles (Charikar, 2002)."""
 
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from fleetgauge.operators.joins import salted_join
 from fleetgauge.runtime import materialize
 
 HASH_SEED = 42
+SHINGLES_PER_STEP = 1 << 16
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -24,10 +25,13 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """
     words = text.lower().split()
     shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority), signed=True)
+    hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED))
+    ones, count = np.zeros(64, np.int64), 0
+    while step := b"".join(islice(hashes, SHINGLES_PER_STEP)):
+        bits = np.unpackbits(np.frombuffer(step, np.uint8)).reshape(-1, 64)
+        ones += bits.sum(axis=0, dtype=np.uint32)
+        count += len(bits)
+    return int.from_bytes(np.packbits(2 * ones > count), signed=True)
 
 
 def find_near_duplicates(

@@ -26,7 +26,7 @@ def test_the_largest_id_stays_and_only_ascii_case_is_ignored(index):
 
 def test_a_later_batch_defers_to_the_stored_index_and_a_rerun_changes_nothing(spark, index, tmp_path):
     find_exact_duplicates(documents([(1, "old"), (2, "older")]), index, "monday")
-    spark.sql(f"DROP TABLE {index.table}")
+    index.close()
     reopened = DigestIndex(spark, str(tmp_path / "digest's index"))
     for _ in range(2):
         found = find_exact_duplicates(documents([(9, "OLD"), (2, "older"), (5, "new")]), reopened, "tuesday")

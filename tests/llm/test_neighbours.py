@@ -17,7 +17,8 @@ def embeddings(spark, rows):
 def true_pairs(matrix, k):
     scores = matrix[::20].astype(float) @ matrix.T.astype(float)
     scores[np.arange(len(scores)), np.arange(0, len(matrix), 20)] = -np.inf
-    return {(20 * row, found): scores[row, found] for row in range(len(scores)) for found in np.argsort(-scores[row])[:k]}
+    nearest = np.argsort(-scores)[:, :k]
+    return {(20 * row, found): scores[row, found] for row in range(len(scores)) for found in nearest[row]}
 
 
 @pytest.mark.parametrize("axes, bits", [(1, 4), (2, 4), (3, 3), (5, 2)])
