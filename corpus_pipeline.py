@@ -5,15 +5,19 @@ stage before it kept. All but the last return rows of ``docs`` with their column
 as empty and an empty table stays empty; the operators say what they do with other odd rows.
 """
 
+import argparse
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.files import ScratchFolder
 from fleetgauge.llm import queries
 from fleetgauge.llm.bpe import encode_and_decode
 from fleetgauge.llm.exact_dedup import drop_exact_duplicates
 from fleetgauge.llm.mixing import mix_sources
 from fleetgauge.llm.simhash import drop_near_duplicates
 from fleetgauge.llm.toxicity import drop_toxic
-from fleetgauge.runtime import scratch_table
+from fleetgauge.runtime import build_session, scratch_path, written_table
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +27,8 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in the case of A-Z, keep one row with the largest id."""
-    return drop_exact_duplicates(docs, queries.new_digest_index(spark), batch="documents")
+    with closing(queries.new_digest_index(spark)) as index:
+        return drop_exact_duplicates(docs, index, batch="documents")
 
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing the result of each as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing the result of each as Parquet for the next.
+
+    Only the last result is kept: in the new folder ``output``, or else in the shared scratch folder.
+    """
+    *selections, (last_name, last_stage) = STAGES
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
-    return docs
+    with ScratchFolder(spark, "pipeline") as scratch:
+        for name, stage in selections:
+            docs = scratch.table(stage(spark, docs, sf_dir), name)
+        return written_table(last_stage(spark, docs, sf_dir), output or scratch_path(spark, last_name))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.corpus, args.output)
