@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.files import ScratchFolder
 from fleetgauge.llm.suffix_automaton import SuffixAutomaton
 from fleetgauge.llm.texts import WORD, per_row, per_worker, row_identity, text_bytes, word_codes
 from fleetgauge.operators.joins import join_small_table, salted_join
@@ -43,28 +44,21 @@ def find_repeated_spans(
     The spans cover every window of ``min_words`` words that a document with a smaller ``doc_id`` has too.
     They count words from 0 and may overlap. The two other settings change the plan, never the result.
     """
-    passages = scratch_table(_candidate_passages(docs, min_words), "passages")
-    sources = scratch_table(_earlier_holders(passages), "passage_sources")
-    passages = passages.drop("anchors")
-    reference = passages.join(sources.select(F.col("source").alias("passage")).distinct(), "passage", "left_semi")
-    shards = max(1, math.ceil((reference.agg(F.sum("size")).first()[0] or 0) / shard_words))
-    reference = reference.withColumn("shard", F.pmod(F.xxhash64("passage"), shards))
-    routes = sources.select("passage", F.pmod(F.xxhash64("source"), shards).alias("shard")).distinct()
-    visits = passages.join(routes, "passage")
-
-    loads = materialize(
-        visits.groupBy("shard")
-        .agg(F.sum("size").alias("demand"))
-        .join(reference.groupBy("shard").agg(F.sum("size").alias("size")), "shard")
-    )
-    is_broadcast = F.col("shard").isin(_busiest_shards(loads, broadcast_words, shard_words))
-    tasks = loads.select("shard", F.ceil(F.col("demand") / (DEMAND_PER_TASK * shard_words)).alias("tasks"))
-    matches = _match_by_broadcast(visits.where(is_broadcast), reference.where(is_broadcast), min_words).union(
-        _match_by_shuffle(visits.where(~is_broadcast), reference.where(~is_broadcast), tasks, min_words)
-    )
-    span = F.struct(*((F.col("start") + F.col(end)).alias(end) for end in ("first", "stop")))
-    spans = matches.select("identity", "start", F.inline("spans")).groupBy("identity")
-    return scratch_table(spans.agg(F.array_sort(F.collect_set(span)).alias("spans")), "repeated_spans")
+    with ScratchFolder(docs.sparkSession, "substrings") as scratch:
+        passages = scratch.table(_candidate_passages(docs, min_words, scratch), "passages")
+        sources = scratch.table(_earlier_holders(passages, scratch), "sources")
+        reference, visits = _deal_into_shards(passages.drop("anchors"), sources, shard_words)
+        demand = visits.groupBy("shard").agg(F.sum("size").alias("demand"))
+        loads = materialize(demand.join(reference.groupBy("shard").agg(F.sum("size").alias("size")), "shard"))
+
+        is_broadcast = F.col("shard").isin(_busiest_shards(loads, broadcast_words, shard_words))
+        tasks = loads.select("shard", F.ceil(F.col("demand") / (DEMAND_PER_TASK * shard_words)).alias("tasks"))
+        matches = _match_by_broadcast(visits.where(is_broadcast), reference.where(is_broadcast), min_words).union(
+            _match_by_shuffle(visits.where(~is_broadcast), reference.where(~is_broadcast), tasks, min_words)
+        )
+        span = F.struct(*((F.col("start") + F.col(end)).alias(end) for end in ("first", "stop")))
+        spans = matches.select("identity", "start", F.inline("spans")).groupBy("identity")
+        return scratch_table(spans.agg(F.array_sort(F.collect_set(span)).alias("spans")), "repeated_spans")
 
 
 def remove_repeated_spans(
@@ -80,7 +74,7 @@ def remove_repeated_spans(
     spans = find_repeated_spans(docs, min_words, shard_words, broadcast_words)
     rows = docs.drop("n_words", "n_removed").select(row_identity(), F.struct("*").alias("row"))
     cut = per_row(_cut_out, "struct<text binary, n_words bigint, n_removed bigint>")
-    results = salted_join(rows, spans, ["identity"], "left", spread_by="identity").select(
+    results = rows.join(spans, "identity", "left").select(
         "row", cut(F.col("row.text").cast("binary"), "spans").alias("cut")
     )
     row = F.col("row").withField("text", F.coalesce(F.col("cut.text").cast("string"), "row.text"))
@@ -134,11 +128,11 @@ def _cut_passages(text: bytes, paired: list[int], crowded: list[int], min_words:
     ]
 
 
-def _candidate_passages(docs: DataFrame, min_words: int) -> DataFrame:
+def _candidate_passages(docs: DataFrame, min_words: int, scratch: ScratchFolder) -> DataFrame:
     """Every ``passage`` whose windows have ``anchors`` that another document has too."""
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", row_identity(), text_bytes().alias("text"))
     anchors = per_row(lambda text: _anchor_places(text, min_words), "array<bigint>")
-    places = scratch_table(texts.select("doc_id", F.explode(anchors("text")).alias("anchor")), "anchors")
+    places = scratch.table(texts.select("doc_id", F.explode(anchors("text")).alias("anchor")), "anchors")
     counts = places.groupBy("anchor").agg(
         F.count("*").alias("places"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
     )
@@ -157,7 +151,7 @@ def _candidate_passages(docs: DataFrame, min_words: int) -> DataFrame:
     return passages.withColumn("passage", F.monotonically_increasing_id())
 
 
-def _earlier_holders(passages: DataFrame) -> DataFrame:
+def _earlier_holders(passages: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """For each ``passage``, the ``source`` passages of earlier documents that first held one of its anchors."""
     holdings = passages.select("passage", "doc_id", F.explode("anchors").alias("anchor"))
     holders = holdings.groupBy("anchor").agg(
@@ -165,11 +159,20 @@ def _earlier_holders(passages: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_doc"),
         F.count("*").alias("holders"),
     )
-    shared = scratch_table(holders.where(F.col("holders") > 1), "first_holders")
+    shared = scratch.table(holders.where(F.col("holders") > 1), "first_holders")
     met = salted_join(holdings, shared, ["anchor"], "inner", spread_by="passage", sizes="holders")
     return met.where(F.col("first_doc") < F.col("doc_id")).select("passage", "source").distinct()
 
 
+def _deal_into_shards(passages: DataFrame, sources: DataFrame, shard_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each passage that is a source with its ``shard``, and each passage with every shard it must visit."""
+    needed = sources.select(F.col("source").alias("passage")).distinct()
+    reference = passages.join(needed, "passage", "left_semi")
+    shards = max(1, math.ceil((reference.agg(F.sum("size")).first()[0] or 0) / shard_words))
+    routes = sources.select("passage", F.pmod(F.xxhash64("source"), shards).alias("shard")).distinct()
+    return reference.withColumn("shard", F.pmod(F.xxhash64("passage"), shards)), passages.join(routes, "passage")
+
+
 def _busiest_shards(loads: DataFrame, words: int, shard_words: int) -> list[int]:
     """The shards most in demand that together have at most ``words``."""
     chosen = []
