@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -188,11 +189,14 @@ def _automaton(reference: pa.Table) -> SuffixAutomaton:
 
 
 def _match_by_broadcast(visits: DataFrame, reference: DataFrame, min_words: int) -> DataFrame:
+    """The automata are built by tasks, and stay compressed on their way to all the others."""
+
     def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": shard["shard"][:1], "automaton": [cloudpickle.dumps(_automaton(shard))]})
+        packed = zstandard.compress(cloudpickle.dumps(_automaton(shard)))
+        return pa.table({"shard": shard["shard"][:1], "automaton": [packed]})
 
-    def load(pickled: dict[int, bytes]) -> dict[int, SuffixAutomaton]:
-        return {shard: cloudpickle.loads(automaton) for shard, automaton in pickled.items()}
+    def load(built: dict[int, bytes]) -> dict[int, SuffixAutomaton]:
+        return {shard: cloudpickle.loads(zstandard.decompress(packed)) for shard, packed in built.items()}
 
     built = reference.groupBy("shard").applyInArrow(build, "shard bigint, automaton binary")
     automata = per_worker(visits.sparkSession, load, dict(built.collect()))
