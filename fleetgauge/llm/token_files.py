@@ -5,16 +5,18 @@ counts only once the index names it, and Spark commits the index, so lost execut
 """
 
 import json
+import os
 import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, batched, chain, groupby
 from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +26,13 @@ from tokenizers import Tokenizer
 
 from fleetgauge.files import Location
 from fleetgauge.llm import direct_codes
-from fleetgauge.llm.texts import Memo, packed_ids, per_worker, text_bytes
+from fleetgauge.llm.texts import per_worker, text_bytes
 from fleetgauge.operators.joins import join_small_table
 from fleetgauge.operators.sequences import running_sum, scan_by_range
 
 INDEX = "doc_id bigint, file string, offset bigint, n_tokens bigint"
-CACHED_WORDS = 700_000
+CACHE_BYTES = 64 << 20
+WORDS_PER_CALL = 100
 ROWS_PER_READ = 500
 
 # The settings of a tokenizer that lower-cases, drops white space and never joins letters with punctuation.
@@ -47,42 +50,84 @@ WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+LATIN_LETTERS, PUNCTUATION = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[.,;:!?]+"
+
+_IDS = pa.list_(pa.uint32())
+
+Encoded = tuple[int | None, np.ndarray]
 
 
 class TextEncoder:
-    """Encodes with the tokenizers library, adding no special tokens and cutting nothing off.
+    """Encodes arrays of texts with the tokenizers library, adding no special tokens and cutting nothing off.
 
-    If the tokenizer's settings prove that it encodes each word on its own, a word is encoded once and then
-    remembered, which gives the same ids many times faster.
+    If the tokenizer's settings prove that it encodes each word on its own, only distinct words that are not
+    remembered from earlier arrays go to the library, which gives the same ids many times faster.
     """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         config = json.loads(definition)
+        suffix = config["model"].get("end_of_word_suffix")
         self._by_word = (
-            (config["normalizer"] or {}).get("normalizers") == WORD_NORMALIZERS
+            suffix
+            and (config["normalizer"] or {}).get("normalizers") == WORD_NORMALIZERS
             and (config["pre_tokenizer"] or {}).get("pretokenizers") == WORD_SPLITTERS
             and all(re.fullmatch(r"<\S+>", token["content"]) for token in config["added_tokens"])
         )
-        self._words = Memo(self._encode_word, CACHED_WORDS)
-        self._stems = Memo(self._encode_whole, CACHED_WORDS)
-
-    def encode(self, text: bytes) -> bytes:
         if self._by_word:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._encode_whole(text.decode(errors="replace"))
-
-    def _encode_word(self, word: bytes) -> bytes:
-        spelt = word.decode(errors="replace")
-        if latin := LATIN_WORD.fullmatch(spelt):
-            return self._stems[latin[1].lower()] + self._stems[latin[2]]
-        return self._encode_whole(spelt)
-
-    def _encode_whole(self, text: str) -> bytes:
-        return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            self._word_ends = [token for name, token in config["model"]["vocab"].items() if name.endswith(suffix)]
+            self._forget()
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        return _part_by_part(texts, self._encode_words) if self._by_word else self._encode_each(texts)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """A Latin word is looked up without its capitals and the punctuation after it."""
+        is_latin = pc.match_substring_regex(words, f"^{LATIN_LETTERS}(?:{PUNCTUATION})?$")
+        parted = pc.replace_substring_regex(pc.utf8_lower(words), PUNCTUATION, r" \0")
+        return _part_by_part(pc.if_else(is_latin, parted, words), self._recall)
+
+    def _recall(self, words: pa.StringArray) -> pa.ListArray:
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._forget()
+        # Only the few words asked for are hashed into a table; the many remembered ones just probe it.
+        is_asked = pc.is_in(self._words, words)
+        known, known_ids = self._words.filter(is_asked), self._ids.filter(is_asked)
+        numbered = pa.concat_arrays([known, words]).dictionary_encode()
+        new = numbered.dictionary[len(known) :]
+        is_plain = pc.match_substring_regex(new, f"^{LATIN_LETTERS}$")
+        encoded = [self._encode_each(new.filter(pc.invert(is_plain))), self._encode_plain(new.filter(is_plain))]
+        new_ids = pa.concat_arrays(encoded).take(pc.sort_indices(pc.sort_indices(is_plain)))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return pa.concat_arrays([known_ids, new_ids]).take(numbered.indices[len(known) :])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+    def _encode_plain(self, words: pa.StringArray) -> pa.ListArray:
+        """A word of letters has just one token that ends a word, so many can share a call of the library."""
+        lines = [" ".join(line) for line in batched(words.to_pylist(), WORDS_PER_CALL)]
+        ids = np.fromiter(chain.from_iterable(self._library_ids(lines)), np.uint32)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(np.isin(ids, self._word_ends)) + 1), ids)
+
+    def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
+        return pa.array(self._library_ids(texts.to_pylist()), _IDS)
+
+    def _library_ids(self, texts: list[str]) -> Iterator[list[int]]:
+        for some in batched(texts, WORDS_PER_CALL):
+            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+
+def _part_by_part(texts: pa.StringArray, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    """Split texts at white space, ``encode`` each distinct part once, and string each text's ids together."""
+    parts = pc.ascii_split_whitespace(texts)
+    distinct = parts.flatten().dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
 
 
 class TokenFiles:
@@ -101,17 +146,22 @@ class TokenFiles:
         columns are not read. A file is closed after the document with which it reaches ``file_tokens``.
         """
         encoder = per_worker(self.spark, TextEncoder, Path(tokenizer_path).read_text(encoding="utf-8"))
-        folder, end = self._codes.uri, packed_ids([end_id])
+        folder, end = self._codes.uri, np.uint32(end_id)
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-            encoded = ((doc_id, encoder().encode(text) + end) for doc_id, text in rows)
+            encoded = (
+                (doc_id, np.append(ids.values, end))
+                for batch in batches
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"]))
+            )
             for number, documents in enumerate(_fill_files(encoded, file_tokens)):
                 yield _write_file(folder, number, documents)
 
         self._codes.create_folder()
-        texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
-        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        text = F.make_valid_utf8(text_bytes().cast("string"))
+        texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+        # The start of the text parts the rows of a null or repeated id, and keeps the sampled bounds short.
+        ordered = texts.repartitionByRange("doc_id", F.left("text", F.lit(32))).sortWithinPartitions("doc_id", "text")
         ordered.mapInArrow(write_files, INDEX).write.parquet(self._index.path)
 
     def documents(self) -> DataFrame:
@@ -144,11 +194,11 @@ class TokenFiles:
         return places.sortWithinPartitions("file", "offset").mapInArrow(read_places, schema)
 
 
-def _fill_files(encoded: Iterable[tuple[int, bytes]], file_tokens: int) -> Iterator[list[tuple[int, bytes]]]:
+def _fill_files(encoded: Iterable[Encoded], file_tokens: int) -> Iterator[list[Encoded]]:
     documents, tokens = [], 0
     for doc_id, ids in encoded:
         documents.append((doc_id, ids))
-        tokens += len(ids) // 4
+        tokens += len(ids)
         if tokens >= file_tokens:
             yield documents
             documents, tokens = [], 0
@@ -156,14 +206,14 @@ def _fill_files(encoded: Iterable[tuple[int, bytes]], file_tokens: int) -> Itera
         yield documents
 
 
-def _write_file(folder: str, number: int, documents: list[tuple[int, bytes]]) -> pa.RecordBatch:
+def _write_file(folder: str, number: int, documents: list[Encoded]) -> pa.RecordBatch:
     """Write a task's next file and return its index rows. The names sort in the order of the corpus."""
     name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.dac"
     doc_ids, encoded = zip(*documents)
     system, root = fs.FileSystem.from_uri(folder)
     with system.open_output_stream(f"{root}/{name}") as file:
-        file.writelines(direct_codes.encode(np.frombuffer(b"".join(encoded), "<u4")))
-    counts = [len(ids) // 4 for ids in encoded]
+        file.writelines(direct_codes.encode(np.concatenate(encoded)))
+    counts = list(map(len, encoded))
     columns = {
         "doc_id": pa.array(doc_ids, pa.int64()),
         "file": [name] * len(counts),
@@ -174,9 +224,14 @@ def _write_file(folder: str, number: int, documents: list[tuple[int, bytes]]) ->
 
 
 def _read_places(folder: str, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The ids of each place. Places that adjoin have the same gap before them, and are read together."""
     system, root = fs.FileSystem.from_uri(folder)
-    places = zip(*(rows[column].to_pylist() for column in ("file", "offset", "n_tokens")))
-    for name, wanted in groupby(places, lambda place: place[0]):
+    offsets, counts = rows["offset"].to_numpy(), rows["n_tokens"].to_numpy()
+    runs = zip(rows["file"].to_pylist(), offsets + counts - np.cumsum(counts))
+    first = 0
+    for (name, _), run in groupby(runs):
+        ends = np.cumsum(counts[first : first + len(list(run))])
         with system.open_input_file(f"{root}/{name}") as file:
-            codes = direct_codes.CodeFile(file)
-            yield from (codes.ids(offset, count) for _, offset, count in wanted)
+            ids = direct_codes.CodeFile(file).ids(int(offsets[first]), int(ends[-1]))
+        yield from np.split(ids, ends[:-1])
+        first += len(ends)
