@@ -48,7 +48,9 @@ def find_repeated_spans(
     with ScratchFolder(docs.sparkSession, "substrings") as scratch:
         passages = scratch.table(_candidate_passages(docs, min_words, scratch), "passages")
         sources = scratch.table(_earlier_holders(passages, scratch), "sources")
-        reference, visits = _deal_into_shards(passages.drop("anchors"), sources, shard_words)
+        dealt = scratch.table(_deal_into_shards(passages.drop("anchors"), sources, shard_words), "dealt")
+        reference = dealt.dropna(subset="shard").drop("route")
+        visits = dealt.withColumn("shard", F.explode("route")).drop("route")
         demand = visits.groupBy("shard").agg(F.sum("size").alias("demand"))
         loads = materialize(demand.join(reference.groupBy("shard").agg(F.sum("size").alias("size")), "shard"))
 
@@ -75,7 +77,8 @@ def remove_repeated_spans(
     spans = find_repeated_spans(docs, min_words, shard_words, broadcast_words)
     rows = docs.drop("n_words", "n_removed").select(row_identity(), F.struct("*").alias("row"))
     cut = per_row(_cut_out, "struct<text binary, n_words bigint, n_removed bigint>")
-    results = rows.join(spans, "identity", "left").select(
+    # The spans grow with the corpus, and the size of their compressed files says little about a broadcast.
+    results = rows.join(spans.hint("merge"), "identity", "left").select(
         "row", cut(F.col("row.text").cast("binary"), "spans").alias("cut")
     )
     row = F.col("row").withField("text", F.coalesce(F.col("cut.text").cast("string"), "row.text"))
@@ -165,13 +168,14 @@ def _earlier_holders(passages: DataFrame, scratch: ScratchFolder) -> DataFrame:
     return met.where(F.col("first_doc") < F.col("doc_id")).select("passage", "source").distinct()
 
 
-def _deal_into_shards(passages: DataFrame, sources: DataFrame, shard_words: int) -> tuple[DataFrame, DataFrame]:
-    """Each passage that is a source with its ``shard``, and each passage with every shard it must visit."""
-    needed = sources.select(F.col("source").alias("passage")).distinct()
-    reference = passages.join(needed, "passage", "left_semi")
-    shards = max(1, math.ceil((reference.agg(F.sum("size")).first()[0] or 0) / shard_words))
-    routes = sources.select("passage", F.pmod(F.xxhash64("source"), shards).alias("shard")).distinct()
-    return reference.withColumn("shard", F.pmod(F.xxhash64("passage"), shards)), passages.join(routes, "passage")
+def _deal_into_shards(passages: DataFrame, sources: DataFrame, shard_words: int) -> DataFrame:
+    """Passages with the ``shard`` that they are in, if they are a source, and the ``route`` of those they visit."""
+    reference = sources.select(F.col("source").alias("passage")).distinct()
+    (words,) = passages.join(reference, "passage", "left_semi").agg(F.sum("size")).first()
+    shards = max(1, math.ceil((words or 0) / shard_words))
+    homes = reference.withColumn("shard", F.pmod(F.xxhash64("passage"), shards))
+    routes = sources.groupBy("passage").agg(F.collect_set(F.pmod(F.xxhash64("source"), shards)).alias("route"))
+    return passages.join(homes.join(routes, "passage", "full"), "passage")
 
 
 def _busiest_shards(loads: DataFrame, words: int, shard_words: int) -> list[int]:
