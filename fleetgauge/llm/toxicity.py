@@ -11,12 +11,16 @@ dictionary is trained only on the words that are typical of its class, as the la
 share would otherwise fill both dictionaries and drown the difference in noise.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fleetgauge.llm.texts import folded, per_row, per_worker, text_bytes, word_codes
 from fleetgauge.runtime import materialize
@@ -30,6 +34,10 @@ VOTES_PER_DOCUMENT = 8
 # Zstandard stores a window unchanged unless it shrinks; with this around it, every match counts.
 PADDING = bytes(24)
 
+_MODEL_SCHEMA = """
+    dictionaries struct<toxic binary, ordinary binary, window_words bigint>,
+    min_saving bigint, weights array<double>"""
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -84,22 +92,27 @@ def fit_toxicity(
     """Train on the ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Of each class, a pseudo-random sample of at most ``sample_rows`` documents and ``sample_bytes`` of text
-    is used, weighted by the size of its class. Labels with a null id or value are ignored, and of several
-    labels for an id the highest counts. Without toxic examples, the model finds nothing toxic.
+    is used, weighted by the size of its class, and one task fits the model to it. Labels with a null id or
+    value are ignored, and of several for an id the highest counts. Without toxic examples, the model finds
+    nothing toxic.
     """
-    texts, toxic, weights = _labelled_sample(docs, labels, sample_rows, sample_bytes)
-    documents = [_codes(text) for text in texts]
+    sample, class_sizes = _labelled_sample(docs, labels, sample_rows)
 
-    def trained_on(chosen: np.ndarray) -> Dictionaries:
-        bad, good = ([documents[i] for i in np.flatnonzero(chosen & side)] for side in (toxic, ~toxic))
-        return Dictionaries(
-            _train(bad, good, dictionary_bytes), _train(good, bad, dictionary_bytes), window_words
-        )
+    def fit(batches: Iterable[pa.RecordBatch]) -> ToxicityModel:
+        documents, classes = _within_budget(batches, sample_bytes)
+        weights = class_sizes[classes] / np.bincount(classes)[classes]
+        return _fit(documents, classes == 1, weights, window_words, dictionary_bytes)
 
-    folds = np.arange(len(documents)) % CALIBRATION_FOLDS
-    compressors = [WindowCompressor(trained_on(folds != fold)) for fold in range(CALIBRATION_FOLDS)]
-    savings = [compressors[fold].savings(codes) for fold, codes in zip(folds, documents)]
-    return ToxicityModel(trained_on(folds >= 0), *_calibrate(savings, toxic, weights))
+    schema = StructType.fromDDL(_MODEL_SCHEMA)
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pylist([asdict(fit(batches))], to_arrow_schema(schema))
+
+    fitted = sample.mapInArrow(fit_in_task, schema).first()
+    if fitted is None:
+        # Spark runs no task for a sample that it knows to be empty.
+        return fit([])
+    return ToxicityModel(Dictionaries(*fitted.dictionaries), fitted.min_saving, tuple(fitted.weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,24 +136,42 @@ def _codes(text: bytes) -> np.ndarray:
     return word_codes(folded(text).split())
 
 
-def _labelled_sample(
-    docs: DataFrame, labels: DataFrame, rows: int, size: int
-) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The sampled texts, whether each is toxic, and how many labelled documents each stands for."""
+def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[DataFrame, np.ndarray]:
+    """Up to ``rows`` documents of each class in one shuffled partition, and the sizes of the two classes."""
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = materialize(marks.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    class_sizes = known.agg(*(F.count_if(F.col("toxic") == mark) for mark in (0, 1))).first()
     lot = F.xxhash64("doc_id")
     ordinary, toxic = (known.where(F.col("toxic") == mark).orderBy(lot).limit(rows) for mark in (0, 1))
-    texts = docs.select("doc_id", text_bytes().alias("text")).where(F.length("text") <= size)
-    drawn = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id").groupBy("doc_id", "toxic")
-    in_turn = Window.partitionBy("toxic").orderBy(lot).rowsBetween(Window.unboundedPreceding, 0)
-    filled = drawn.agg(F.max("text").alias("text")).withColumn("filled", F.sum(F.length("text")).over(in_turn))
-    sample = filled.where(F.col("filled") <= size).toArrow().sort_by("doc_id")
-
-    classes = np.array(sample["toxic"].to_pylist(), int)
-    totals = np.array(known.agg(*(F.count_if(F.col("toxic") == mark) for mark in (0, 1))).first())
-    return sample["text"].to_pylist(), classes == 1, totals[classes] / np.bincount(classes)[classes]
+    drawn = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(ordinary.union(toxic)), "doc_id")
+    sample = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return sample.repartition(1).sortWithinPartitions(lot), np.array(class_sizes)
+
+
+def _within_budget(batches: Iterable[pa.RecordBatch], size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The word codes and the class of each text that still fits into the ``size`` bytes of its class."""
+    documents, classes, room = [], [], [size, size]
+    for batch in batches:
+        for text, mark in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+            if len(text) <= room[mark]:
+                room[mark] -= len(text)
+                documents.append(_codes(text))
+                classes.append(mark)
+    return documents, np.array(classes, int)
+
+
+def _fit(
+    documents: list[np.ndarray], toxic: np.ndarray, weights: np.ndarray, window_words: int, size: int
+) -> ToxicityModel:
+    def trained_on(chosen: np.ndarray) -> Dictionaries:
+        bad, good = ([documents[i] for i in np.flatnonzero(chosen & side)] for side in (toxic, ~toxic))
+        return Dictionaries(_train(bad, good, size), _train(good, bad, size), window_words)
+
+    folds = np.arange(len(documents)) % CALIBRATION_FOLDS
+    compressors = [WindowCompressor(trained_on(folds != fold)) for fold in range(CALIBRATION_FOLDS)]
+    savings = [compressors[fold].savings(codes) for fold, codes in zip(folds, documents)]
+    return ToxicityModel(trained_on(folds >= 0), *_calibrate(savings, toxic, weights))
 
 
 def _train(own: list[np.ndarray], others: list[np.ndarray], size: int) -> bytes:
