@@ -15,7 +15,6 @@ tasks that their passages are shuffled to.
 
 import math
 import re
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.files import ScratchFolder
 from fleetgauge.llm.suffix_automaton import SuffixAutomaton
-from fleetgauge.llm.texts import WORD, per_row, per_worker, row_identity, text_bytes, word_codes
+from fleetgauge.llm.texts import WORD, per_row, per_worker, row_identity, run_hashes, slide, text_bytes, word_codes
 from fleetgauge.operators.joins import join_small_table, salted_join
 from fleetgauge.runtime import materialize, scratch_table
 
@@ -85,24 +84,9 @@ def remove_repeated_spans(
     return results.withColumn("row", row).select("row.*", "cut.n_words", "cut.n_removed")
 
 
-def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
-    """Combine every ``width`` consecutive values, by doubling the width that each result covers."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = combine(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A hash of two hashes in their order. The factor is 2**64 over the golden ratio."""
-    return (left ^ left >> 29) * np.uint64(0x9E3779B97F4A7C15) + right
-
-
-def _window_anchors(codes: np.ndarray, min_words: int, anchor_words: int = ANCHOR_WORDS) -> np.ndarray:
-    run = min(anchor_words, min_words)
-    return _slide(_slide(codes, run, _chained), min_words - run + 1, np.minimum).view(np.int64)
+def _window_anchors(codes: np.ndarray, min_words: int) -> np.ndarray:
+    run = min(ANCHOR_WORDS, min_words)
+    return slide(run_hashes(codes, run), min_words - run + 1, np.minimum).view(np.int64)
 
 
 def _anchor_places(text: bytes, min_words: int) -> np.ndarray:
@@ -123,7 +107,7 @@ def _cut_passages(text: bytes, paired: list[int], crowded: list[int], min_words:
     is_crowded = np.isin(anchors, np.array(crowded, np.int64))
     windows = np.flatnonzero(is_crowded | np.isin(anchors, np.array(paired, np.int64)))
     if crowded:
-        anchors = np.where(is_crowded, _window_anchors(codes, min_words, min_words), anchors)
+        anchors = np.where(is_crowded, run_hashes(codes, min_words).view(np.int64), anchors)
     breaks = np.flatnonzero((np.diff(windows) > 1) | (windows[1:] % WINDOWS_PER_PASSAGE == 0)) + 1
     return [
         (run[0], len(run) + min_words - 1, b" ".join(words[run[0] : run[-1] + min_words]), np.unique(anchors[run]))

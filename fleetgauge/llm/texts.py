@@ -42,6 +42,21 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxh3_64_digest, words)), np.uint64)
 
 
+def slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
+    """Combine every ``width`` consecutive values, by doubling the width that each result covers."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = combine(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def run_hashes(codes: np.ndarray, words: int) -> np.ndarray:
+    """A hash of every run of that many ``word_codes``. The factor is 2**64 over the golden ratio."""
+    return slide(codes, words, lambda left, right: (left ^ left >> 29) * np.uint64(0x9E3779B97F4A7C15) + right)
+
+
 def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to each row of an Arrow batch.
 

@@ -22,18 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetgauge.llm.texts import folded, per_row, per_worker, text_bytes, word_codes
+from fleetgauge.llm.texts import folded, per_row, per_worker, run_hashes, text_bytes, word_codes
 from fleetgauge.runtime import materialize
 
 CODE_BYTES = 8
 CALIBRATION_FOLDS = 4
+# Texts that share half of their smallest hashes of word runs count as copies of each other.
+SKETCH_WORDS, SKETCH_SIZE = 8, 6
 # A word is typical of a class if it is this many times likelier to be in a document of that class.
 MIN_LIFT = 20
-# A document with this many typical words votes for no more, so near-copies cannot vote in all of theirs.
+# A document with this many typical words votes for no more, so a shared passage cannot vote in all of its own.
 VOTES_PER_DOCUMENT = 8
 # Zstandard stores a window unchanged unless it shrinks; with this around it, every match counts.
 PADDING = bytes(24)
 
+_NO_WORD = b"\xff" * CODE_BYTES
 _MODEL_SCHEMA = """
     dictionaries struct<toxic binary, ordinary binary, window_words bigint>,
     min_saving bigint, weights array<double>"""
@@ -76,7 +79,8 @@ class WindowCompressor:
         settings = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, hash_log=18, window_log=17
         )
-        dictionary = zstandard.ZstdCompressionDict(content)
+        # A trained dictionary's entropy tables would favour it on every window, so only content is used.
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
@@ -150,13 +154,19 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[Dat
 
 
 def _within_budget(batches: Iterable[pa.RecordBatch], size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The word codes and the class of each text that still fits into the ``size`` bytes of its class."""
-    documents, classes, room = [], [], [size, size]
+    """The word codes and the class of each text that still fits into the ``size`` bytes of its class.
+
+    Near-copies of an earlier text are passed over, or its rare words would seem typical of its class.
+    """
+    documents, classes, room, sketched = [], [], [size, size], [set(), set()]
     for batch in batches:
         for text, mark in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            if len(text) <= room[mark]:
+            codes = _codes(text)
+            sketch = set(np.unique(run_hashes(codes, SKETCH_WORDS))[:SKETCH_SIZE].tolist())
+            if len(text) <= room[mark] and 2 * len(sketch & sketched[mark]) < SKETCH_SIZE:
                 room[mark] -= len(text)
-                documents.append(_codes(text))
+                sketched[mark] |= sketch
+                documents.append(codes)
                 classes.append(mark)
     return documents, np.array(classes, int)
 
@@ -181,8 +191,8 @@ def _train(own: list[np.ndarray], others: list[np.ndarray], size: int) -> bytes:
     samples = [excerpt.tobytes() for excerpt in excerpts if len(excerpt)]
     if sum(map(len, samples)) <= size:
         # Too little to train on or to choose from: a dictionary may just as well be plain content.
-        return b"".join(samples) + PADDING
-    return zstandard.train_dictionary(size, samples, k=8 * CODE_BYTES, d=CODE_BYTES, level=1).as_bytes()
+        return np.array(sorted(typical), np.uint64).tobytes() or _NO_WORD
+    return zstandard.train_dictionary(size, samples, k=CODE_BYTES, d=CODE_BYTES, level=1, split_point=1.0).as_bytes()
 
 
 def _typical_words(own: list[np.ndarray], others: list[np.ndarray]) -> set[int]:
