@@ -14,8 +14,11 @@ from fleetgauge.jobs.scheduler import JOB_LEDGER, JobLedger
 from fleetgauge.jobs.sessions import SESSION_STATE
 from fleetgauge.jobs.workspace import RESULTS, Workspace
 from fleetgauge.operators.sessions import purge_sessions
+from fleetgauge.sinks.outbox import Outbox
 from fleetgauge.sinks.tables import Table
 
+# How the names of those tables end that no job follows load by load.
+_PLAIN_HISTORIES = ("_history", "applied_polls", "hourly_totals", "matches", "undated_errors", "wait_rows")
 _NO_TABLES = ("checkpoint", "landing", "progress", "run_log", "waiting")
 
 
@@ -33,7 +36,9 @@ def apply_retention(out: Workspace, now: datetime, grace: timedelta) -> list[str
             table.compact()
         elif name == SESSION_STATE:
             table.compact(lambda state: purge_sessions(state, F.lit(now)))
-        elif name.endswith("_history") or (name == RESULTS and not _is_partly_offered(owner)):
+        elif table.folder.path.endswith("/outbox/receipts"):
+            Outbox(out.spark, owner.root).compact()
+        elif name.endswith(_PLAIN_HISTORIES) or (name == RESULTS and not _is_partly_offered(owner)):
             table.compact()
         unneeded += table.superseded(grace)
     return unneeded

@@ -112,7 +112,9 @@ def record_job_log(job_history: DataFrame, servers: DataFrame, out: Workspace, r
     """
     ledger = JobLedger(out)
     cutoff = F.add_months("collected_at", -1)
-    first, last = (day or _BEFORE_ALL_RUNS for day in job_history.agg(F.min(cutoff), F.max(cutoff)).first())
+    first, last = job_history.agg(F.min(cutoff), F.max(cutoff)).first()
+    if first is None:
+        first, last = date.max, _BEFORE_ALL_RUNS
     rows, reported = reportable_rows(job_history, servers), ledger.reported(since=first)
     if renew:
         new = new_or_renewed(rows, reported)

@@ -144,6 +144,12 @@ class Outbox:
         """The receipts of the documents that the next flush will offer again."""
         return self._newest_receipts().where(has_outcome("pending"))
 
+    def compact(self) -> None:
+        """Unless a document still waits, merge the receipts and drop those that hold a body."""
+        self._file_dead_letters()
+        if self.refused().isEmpty():
+            self.receipts.compact(lambda receipts: receipts.where(~has_outcome("pending", "dead")))
+
     def unacknowledged_entries(self, points: Table, shape: Transform) -> DataFrame:
         """The ledger entries, as ``shape`` names them, that have a point the service has not accepted."""
         waiting = shape(self._unoffered(points)).dropna(subset="entry").select("entry.*")
