@@ -28,6 +28,9 @@ from fleetgauge.llm.texts import Memo, packed_ids, per_row, per_worker, text_byt
 CACHED_PIECES = 800_000
 CACHED_PAIRS = 300_000
 
+# A pattern tries ranges of these rare characters one by one, and is three times as fast without them.
+_ASTRAL = re.compile("[\U00010000-\U0010ffff]")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -65,7 +68,8 @@ class Encoder:
         self._special = {name: packed_ids([token]) for name, token in vocabulary.special.items()}
         names = sorted(vocabulary.special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})").split
-        self._pieces = re.compile(vocabulary.pattern).findall
+        self._any_text = re.compile(vocabulary.pattern)
+        self._basic_text = re.compile(re.sub(f"{_ASTRAL.pattern}-{_ASTRAL.pattern}", "", vocabulary.pattern))
         self._matcher = self._reversed_matcher(vocabulary)
         # The whole pair-compatibility table would have billions of entries, so it is filled as pairs come up.
         self._compatible = Memo(lambda pair: self._stay_apart(*pair, len(self._lengths)), CACHED_PAIRS)
@@ -78,7 +82,8 @@ class Encoder:
             if section in self._special:
                 ids.append(self._special[section])
             else:
-                ids.extend(map(self._encoded.__getitem__, self._pieces(section)))
+                splitter = self._any_text if _ASTRAL.search(section) else self._basic_text
+                ids.extend(map(self._encoded.__getitem__, splitter.findall(section)))
         return b"".join(ids)
 
     def _encode_piece(self, piece: str) -> bytes:
