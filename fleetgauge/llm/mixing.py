@@ -17,7 +17,8 @@ from fleetgauge.operators.sequences import running_sum, scan_by_range
 from fleetgauge.runtime import materialize
 
 DRAW_BITS = 62
-BUCKET_BITS = 14
+# The cutoff is narrowed down by ever more leading bits of the draws, so a source is never sorted whole.
+SEARCH_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,7 @@ def _copies() -> Column:
 
 
 def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    sizes = docs.select("doc_id", _source_key(), _draw(recipe), word_count().alias("size"))
-    return materialize(sizes).withColumn("bucket", F.shiftright("draw", DRAW_BITS - BUCKET_BITS))
+    return materialize(docs.select("doc_id", _source_key(), _draw(recipe), word_count().alias("size")))
 
 
 def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -107,18 +107,20 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = water_fill(sources, budget).select("key", "source_size", "target", epochs.alias("epochs"))
 
-    # The cutoff is found among the buckets of draws first, so only one bucket of a source is ever sorted.
-    fractions = targets.select("key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("wanted"))
-    buckets = _last_needed(sizes, "bucket", fractions).drop("size")
-    inside = join_small_table(sizes, buckets, ["key", "bucket"], "left_semi", spread_by="draw")
-    draws = _last_needed(inside, "draw", buckets.drop("bucket"))
+    wanted = targets.select("key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("wanted"))
+    for bits in SEARCH_BITS:
+        sizes = sizes.withColumn("bucket", F.shiftright("draw", DRAW_BITS - bits))
+        buckets = materialize(_last_needed(sizes, "bucket", wanted))
+        sizes = join_small_table(sizes, buckets, ["key", "bucket"], "left_semi", spread_by="draw")
+        wanted = buckets.select("key", "wanted")
+    draws = _last_needed(sizes, "draw", wanted)
     cutoff = F.col("draw") + (F.col("wanted") > F.col("size") / 2).cast("int")
     return targets.join(draws.select("key", cutoff.alias("cutoff")), "key", "left").fillna(0, "cutoff")
 
 
-def _last_needed(sizes: DataFrame, unit: str, fractions: DataFrame) -> DataFrame:
+def _last_needed(sizes: DataFrame, unit: str, wanted: DataFrame) -> DataFrame:
     """The ``unit`` with which each source reaches its ``wanted`` words, its ``size``, and the part wanted."""
-    units = sizes.groupBy("key", unit).agg(F.sum("size").alias("size")).join(fractions, "key")
+    units = sizes.groupBy("key", unit).agg(F.sum("size").alias("size")).join(wanted, "key")
     before = F.sum("size").over(Window.partitionBy("key").orderBy(unit)) - F.col("size")
     left = units.withColumn("wanted", F.col("wanted") - before)
     return left.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size")))
