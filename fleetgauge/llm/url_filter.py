@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import rows_of
@@ -39,28 +39,43 @@ def apply_listed_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, max_tokens: int = 12
+    labelled: DataFrame,
+    min_support: float = 0.005,
+    min_confidence: float = 0.9,
+    rule_tokens: int = 3,
+    tree_depth: int = 12,
 ) -> DataFrame:
     """Rules (``tokens``, ``verdict``, ``confidence``, ``support``) from rows with a ``url`` and a ``verdict``.
 
-    Rows whose verdict is neither allow nor block are ignored; without any others there are no rules. A rule
-    is pruned if it is no more confident than one with a token less. As a frequent URL with n tokens has 2**n
-    frequent combinations, mining sees ``max_tokens`` of a URL, from the top-level domain down into the path.
+    A rule combines up to ``rule_tokens`` tokens from anywhere in a URL, and is pruned if it is no more confident
+    than one with a token less. Rows whose verdict is neither allow nor block are ignored; without any others
+    there are no rules. Repeated rows count as often as they come.
+
+    FP-growth would list all 2**n combinations of a frequent URL with n tokens, so URLs with more than
+    ``tree_depth`` propose theirs apart. What is frequent overall is frequent in one of the two parts (Savasere
+    et al., 1995), and every proposal is counted over all URLs, so that setting never changes the result.
     """
-    examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", *_address())
-    items = F.array_append(F.slice(_tokens(), 1, max_tokens), F.col("verdict"))
-    miner = FPGrowth(minSupport=min_support, minConfidence=min_confidence)
-    found = miner.fit(materialize(examples.select(items.alias("items")))).associationRules
-    rules = materialize(
-        found.select(
-            F.array_sort("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-        ).where(F.col("verdict").isin(ALLOW, BLOCK))
+    addressed = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", *_address())
+    tokenized = addressed.select("verdict", _tokens().alias("has"))
+    examples = materialize(tokenized.withColumn("is_long", F.size("has") > tree_depth))
+    baskets = examples.groupBy(examples.columns).agg(F.count("*").alias("urls"))
+    baskets = materialize(baskets.withColumn("basket", F.monotonically_increasing_id()))
+
+    # Slightly lower, so that rounding cannot lose a combination that is exactly at the threshold.
+    share = min_support * (1 - 1e-9)
+    proposed = _grown_combinations(examples.where(~F.col("is_long")), share)
+    proposed = proposed.union(_combinations_of_long_urls(baskets, share, rule_tokens))
+    candidates = materialize(proposed.where(F.size("tokens").between(1, rule_tokens)).distinct())
+
+    counted = _matches(baskets, candidates).groupBy("tokens", "verdict").agg(F.sum("urls").alias("urls"))
+    rules = counted.select(
+        "tokens",
+        "verdict",
+        (F.col("urls") / F.sum("urls").over(Window.partitionBy("tokens"))).alias("confidence"),
+        F.try_divide("urls", F.lit(_url_count(baskets))).alias("support"),
     )
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    parents = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("inherited"))
-    compared = rules.withColumn("shorter", shorter).join(parents, ["shorter", "verdict"])
-    redundant = compared.where(F.col("confidence") <= F.col("inherited")).select("tokens", "verdict")
-    return materialize(rules.join(redundant, ["tokens", "verdict"], "left_anti"))
+    strong = rules.where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_support))
+    return materialize(_without_redundant(materialize(strong)))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -123,6 +138,49 @@ def _listed_verdicts(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy(ADDRESS).agg(best["rule"].alias("rule"), best["verdict"].alias("verdict"))
 
 
+def _url_count(baskets: DataFrame) -> int:
+    return baskets.agg(F.sum("urls")).first()[0] or 0
+
+
+def _grown_combinations(examples: DataFrame, min_support: float) -> DataFrame:
+    """The sorted ``tokens`` that FP-growth finds frequent together with a verdict."""
+    verdicts = F.lit([ALLOW, BLOCK])
+    transactions = examples.select(F.array_append("has", F.col("verdict")).alias("items"))
+    itemsets = FPGrowth(minSupport=min_support).fit(transactions).freqItemsets
+    tokens = F.array_sort(F.array_except("items", verdicts))
+    return itemsets.where(F.arrays_overlap("items", verdicts)).select(tokens.alias("tokens"))
+
+
+def _combinations_of_long_urls(baskets: DataFrame, min_support: float, rule_tokens: int) -> DataFrame:
+    """The sorted ``tokens`` that are frequent among the long URLs and could make a rule.
+
+    A token that is rare, or that settles the verdict on its own, is combined with no other.
+    """
+    held = baskets.select("basket", "verdict", "urls", "is_long", F.explode("has").alias("token"))
+    is_frequent = F.sum("urls") >= min_support * _url_count(baskets)
+    tokens = held.groupBy("token").agg((is_frequent & (F.min("verdict") < F.max("verdict"))).alias("combines"))
+    in_long = held.where("is_long")
+    combining = join_small_table(in_long, tokens.where("combines"), ["token"], "left_semi", spread_by="basket")
+    level = combining.groupBy("basket", "urls").agg(F.collect_list("token").alias("has"))
+    level = level.withColumn("token", F.explode("has")).withColumn("tokens", F.array("token"))
+    found = in_long.select(F.array("token").alias("tokens"), "urls")
+    for _ in range(1, rule_tokens):
+        later = F.filter("has", lambda token: token > F.element_at("tokens", -1))
+        level = level.withColumn("token", F.explode(later))
+        level = level.withColumn("tokens", F.array_append("tokens", F.col("token")))
+        found = found.union(level.select("tokens", "urls"))
+    counted = found.groupBy("tokens").agg(F.sum("urls").alias("urls"))
+    return counted.where(F.col("urls") >= min_support * _url_count(baskets.where("is_long"))).select("tokens")
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    parents = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("inherited"))
+    compared = rules.withColumn("shorter", shorter).join(parents, ["shorter", "verdict"])
+    redundant = compared.where(F.col("confidence") <= F.col("inherited")).select("tokens", "verdict")
+    return rules.join(redundant, ["tokens", "verdict"], "left_anti")
+
+
 def _inverted_index(rules: DataFrame) -> DataFrame:
     """Each rule under just one ``token``, the one that the fewest rules have. A URL needs all anyway."""
     postings = rules.withColumn("token", F.explode("tokens"))
@@ -130,11 +188,16 @@ def _inverted_index(rules: DataFrame) -> DataFrame:
     return counted.groupBy(rules.columns).agg(F.min(F.struct("count", "token"))["token"].alias("token"))
 
 
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each of ``urls`` with each rule whose ``tokens`` it ``has``."""
+    probes = urls.withColumn("token", F.explode("has"))
+    hits = join_small_table(probes, _inverted_index(rules), ["token"], "inner", spread_by="has")
+    return hits.where(F.size(F.array_except("tokens", "has")) == 0)
+
+
 def _mined_verdicts(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    index = _inverted_index(rules.select("tokens", "verdict", "confidence", "support"))
-    probes = addresses.withColumn("has", _tokens()).withColumn("token", F.explode("has"))
-    hits = join_small_table(probes, index, ["token"], "inner", spread_by="path")
-    fitting = hits.where(F.size(F.array_except("tokens", "has")) == 0)
+    tokenized = addresses.withColumn("has", _tokens())
+    fitting = _matches(tokenized, rules.select("tokens", "verdict", "confidence", "support"))
     best = F.max(F.struct("confidence", "support", "verdict", "tokens"))
     return fitting.groupBy(ADDRESS).agg(
         best["verdict"].alias("mined_verdict"),

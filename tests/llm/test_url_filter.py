@@ -1,4 +1,7 @@
+import random
 from collections import Counter
+from itertools import combinations, product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -57,6 +60,45 @@ def test_mining_keeps_the_shortest_confident_and_supported_combinations(mined):
     }
 
 
+def brute_force_rules(examples, min_support, min_confidence):
+    """The confidence of each rule, by counting all combinations of up to three tokens of every example."""
+    together = Counter(
+        (tokens, verdict) for has, verdict in examples for n in (1, 2, 3) for tokens in combinations(sorted(has), n)
+    )
+    confidence = {
+        (tokens, verdict): count / (together[tokens, "allow"] + together[tokens, "block"])
+        for (tokens, verdict), count in together.items()
+        if count / len(examples) >= min_support
+    }
+    return {
+        (tokens, verdict): own
+        for (tokens, verdict), own in confidence.items()
+        if own >= min_confidence
+        and all(own > confidence.get((shorter, verdict), 0) for shorter in combinations(tokens, len(tokens) - 1))
+    }
+
+
+@pytest.mark.parametrize("tree_depth", [0, 5, 12])
+def test_mining_equals_brute_force_at_any_tree_depth(spark, tree_depth):
+    chance = random.Random(7)
+    paths = [chance.sample("abcdefghij", chance.randint(0, 10)) for _ in range(200)]
+    verdicts = ["block" if {*"abc"} <= {*path} or "j" in path or chance.random() < 0.05 else "allow" for path in paths]
+    labelled = pages(spark, [f"http://1/{'/'.join(path)}" for path in paths], verdict=verdicts)
+    rules = mine_url_rules(labelled, min_support=0.1, min_confidence=0.8, tree_depth=tree_depth).collect()
+    examples = [([f"path:{word}" for word in path], verdict) for path, verdict in zip(paths, verdicts)]
+    expected = brute_force_rules(examples, 0.1, 0.8)
+    assert {len(tokens) for tokens, _ in expected} == {1, 2, 3}
+    assert {(tuple(rule.tokens), rule.verdict): rule.confidence for rule in rules} == expected
+
+
+def test_the_last_tokens_of_a_long_frequent_url_are_mined(spark):
+    filler = "/".join(map("".join, product(ascii_lowercase, repeat=2)))
+    kinds = {f"{filler}/free/prizes": "block", "free": "allow", "prizes": "allow"}
+    labelled = pages(spark, [f"http://a.test/{path}" for path in kinds] * 20, verdict=[*kinds.values()] * 20)
+    combined = mine_url_rules(labelled).where("size(tokens) > 1").collect()
+    assert [(rule.tokens, rule.verdict) for rule in combined] == [(["path:free", "path:prizes"], "block")]
+
+
 def test_mined_rules_decide_only_where_no_listed_rule_fits(spark, mined):
     expected = [
         ("http://free.org/" + "x/y/z/" * 50 + "Prizes", "block", "host:free path:prizes"),
