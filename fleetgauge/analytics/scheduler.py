@@ -1,9 +1,9 @@
 """How reliable scheduled jobs are, why they fail and what load they cause."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import ColumnOrName, rows_of
+from fleetgauge.functions.columns import is_true, rows_of
 from fleetgauge.functions.times import duration_seconds, scheduler_timestamp
 from fleetgauge.operators import catalog
 from fleetgauge.operators.counters import cpu_samples
@@ -22,9 +22,11 @@ from fleetgauge.operators.scheduler import (
     first_collected,
     outcomes,
 )
-from fleetgauge.operators.sequences import following, running_sum, scan_by_id, scan_by_time
+from fleetgauge.operators.sequences import following, previous, running_sum, scan_by_id, scan_by_time
 from fleetgauge.runtime import materialize
 
+SECONDS_PER_DAY = 86_400
+
 
 def timed_runs(job_history: DataFrame) -> DataFrame:
     """The runs with a real start and no negative duration, from ``started_at`` to ``ended_at``."""
@@ -76,30 +78,53 @@ def slow_job_runs(
     return slow.select(*ENTRY, "job_id", "run_date", "seconds", "median_s")
 
 
-def missed_job_runs(job_history: DataFrame, factor: float = 1.5, min_pauses: int = 10) -> DataFrame:
-    """Where a job did not start for over ``factor`` times as long as nine in ten of its pauses last.
+def missed_job_runs(job_history: DataFrame, job_schedules: DataFrame, grace_s: int = 60) -> DataFrame:
+    """The times at which a job was due and did not start within ``grace_s``, one row for all between two starts.
 
     A run that never starts writes no log entry, so no status gauge shows it. A start counts whether a run's
-    first step or its outcome logs it, and whatever became of the run. A job is judged once it has
-    ``min_pauses`` pauses. One that still goes on at the server's last export has no ``next_start``.
+    first step or its outcome logs it, and whatever became of the run. Due times are judged from a server's
+    first export of its log to ``grace_s`` before the last, so a run that has logged nothing by then counts as
+    missed until it does. ``last_start`` and ``next_start`` are null where the log has no such start.
     """
+    exported = F.unix_seconds("collected_at")
+    periods = job_history.groupBy("server").agg(
+        F.min(exported).alias("since"), (F.max(exported) - grace_s).alias("until")
+    )
     openings = job_history.where(F.col("step_id").isin(OUTCOME_STEP, FIRST_STEP))
-    started_at = scheduler_timestamp("run_date", "run_time").alias("started_at")
-    starts = materialize(openings.select(*JOB, started_at).dropna(subset="started_at").distinct())
-    paired = scan_by_time(starts, JOB, "started_at", next_start=following("started_at"))
-    pauses = materialize(paired.withColumn("pause_s", _seconds_until("next_start")))
-    usual = exact_quantiles(pauses, JOB, "pause_s", "started_at", usual_s=0.9)
-    exports = job_history.groupBy("server").agg(F.max("collected_at").alias("exported_at"))
-    rhythms = usual.where(F.col("n") >= min_pauses).join(exports, "server")
-    lasted = _seconds_until(F.coalesce("next_start", "exported_at"))
-    checked = lookup(pauses, rhythms, JOB, spread_by="started_at").withColumn("pause_s", lasted)
-    return checked.where(F.col("pause_s") > F.col("usual_s") * factor).select(
-        *JOB, F.col("started_at").alias("last_start"), "next_start", "pause_s", "usual_s"
+    starts = openings.select(*JOB, scheduler_timestamp("run_date", "run_time").alias("instant")).dropna()
+    events = starts.withColumn("start", F.col("instant")).unionByName(
+        _due_times(job_schedules, periods), allowMissingColumns=True
+    )
+    instants = materialize(events.groupBy(*JOB, "instant").agg(F.max("start").alias("start")))
+    placed = scan_by_time(instants, JOB, "instant", last_start=previous("start"), next_start=following("start"))
+    started_in_time = is_true(F.unix_seconds("next_start") - F.unix_seconds("instant") <= grace_s)
+    missed = placed.where(F.col("start").isNull() & ~started_in_time)
+    return missed.groupBy(*JOB, "last_start", "next_start").agg(
+        F.min("instant").alias("first_due"), F.max("instant").alias("last_due"), F.count("*").alias("missed_runs")
     )
 
 
-def _seconds_until(end: ColumnOrName) -> Column:
-    return F.unix_seconds(end) - F.unix_seconds("started_at")
+def _due_times(job_schedules: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each ``instant`` at which an enabled schedule is due, ``since`` and ``until`` its server's epoch seconds.
+
+    Schedules are unrolled a day at a time, so one that is due every second fills no single row or task.
+    """
+    first, repeats = F.unix_seconds("starts_at"), is_true(F.col("every_s") > 0)
+    enabled = job_schedules.where(F.col("enabled") & first.isNotNull())
+    spans = enabled.join(periods, "server").select(
+        *JOB,
+        first.alias("first"),
+        F.greatest("every_s", F.lit(1)).alias("step"),
+        F.greatest("since", first).alias("since"),
+        F.least("until", F.unix_seconds("ends_at"), F.when(~repeats, first)).alias("until"),
+    )
+    day_starts = F.explode(F.sequence("since", "until", F.lit(SECONDS_PER_DAY)))
+    days = spans.where(F.col("since") <= F.col("until")).withColumn("day", day_starts)
+    earliest = F.pmod(F.col("first") - F.col("day"), "step")
+    latest = F.least(F.col("until") - F.col("day"), F.lit(SECONDS_PER_DAY - 1))
+    busy_days = days.where(earliest <= latest).repartition(*JOB, "day")
+    due = busy_days.withColumn("offset", F.explode(F.sequence(earliest, latest, "step")))
+    return due.select(*JOB, F.timestamp_seconds(F.col("day") + F.col("offset")).alias("instant"))
 
 
 def job_failure_streaks(job_history: DataFrame, min_failures: int = 2) -> DataFrame:

@@ -22,6 +22,9 @@ _DEFINITIONS = {
         excluded_filesystems array<string>, excluded_disks array<string>,
         excluded_disk_re string, excluded_mountpoint_re string,
         device_tag_re array<struct<pattern string, tags string>>""",
+    "job_schedules": """
+        server string, schedule_id bigint, job_id string, name string, enabled boolean,
+        starts_at timestamp, every_s bigint, ends_at timestamp""",
     "counter_samples": """
         server string, ts timestamp, path string, instance_name string, cooked_value double,
         received_at timestamp""",
@@ -113,7 +116,7 @@ _DEFINITIONS = {
 
 TABLES = tuple(_DEFINITIONS)
 POLL_TABLES = tuple(name for name in TABLES if name.endswith("_polls"))
-STATIC_TABLES = ("servers", "check_rules")
+STATIC_TABLES = ("servers", "check_rules", "job_schedules")
 MEASURED_TABLES = tuple(name for name in TABLES if name not in STATIC_TABLES)
 
 

@@ -51,8 +51,8 @@ class Telemetry:
     """A folder with one ``<table>.parquet`` file or folder per table.
 
     ``since`` (included) and ``until`` (excluded) are time-zone-aware limits on when rows were
-    measured. They do not apply to the catalog and the rules. Of a table that the library has landed
-    itself, only the loads with days in that period are listed.
+    measured. They do not apply to the catalog, rules and schedules. Of a table that the library has
+    landed itself, only the loads with days in that period are listed.
     """
 
     spark: SparkSession

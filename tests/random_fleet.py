@@ -17,7 +17,7 @@ SERVERS = ["a", "A", "b\\2", 'é,"x"', ""]
 # The fields that never hold null, and the fields that tell the entries of a list apart.
 REQUIRED = """
     server collected_at ts received_at path cntr_value wait_type waiting_tasks_count wait_time_ms
-    signal_wait_time_ms instance_id run_date run_time run_duration run_status step_id id
+    signal_wait_time_ms instance_id run_date run_time run_duration run_status step_id id schedule_id
 """.split()
 SUBSCRIPTION = "publisher_db publication subscriber subscriber_db subtype"
 LIST_KEYS = {
@@ -101,6 +101,8 @@ DOMAINS = {
     "instance_name": ["appdb", "appdb", "appdb ", "ALL", ""],
     "wait_type": ["LCK", "lck", "IO", "IO ", "WAITFOR", "😀", "\uffee"],
     "instance_id": [*range(-3, 25), *range(2**22 - 5, 2**22 + 5), 2**40],
+    "schedule_id": range(12),
+    "every_s": [-1, 0, 45, 300, 3600, 100_000, 2**40],
     "step_id": [0, 0, 1, 2],
     "run_status": [0, 0, 0, 1, 1, 2, 3, 4],
     "run_time": [0, 500, 1000, 55900, 60000, 235959, 60, 240000, -1],
@@ -208,4 +210,5 @@ def random_fleet(seed: int) -> dict[str, list[dict]]:
         ),
         "repl_errors": maker.records("repl_errors", 600),
         **{table: maker.records(table, 120, "server collected_at") for table in POLL_TABLES},
+        "job_schedules": maker.records("job_schedules", 80, "server schedule_id", job_id=DOMAINS["job_id"]),
     }

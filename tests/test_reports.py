@@ -28,13 +28,48 @@ def replica_poll(when, role, server="a", **lists):
     return poll(when, server, replicas=[replica], replica_states=[state], **lists)
 
 
+def schedule(**fields):
+    """Unless changed, the job j is due every hour."""
+    return {"server": "a", "job_id": "j", "enabled": True, "starts_at": at(days=-9), "every_s": 3600, **fields}
+
+
+def missed_runs(log, *schedules):
+    return scheduler.missed_job_runs(table("job_history", *log), table("job_schedules", *schedules))
+
+
 def test_a_logged_start_is_no_missed_run_whatever_became_of_it():
     odd = {3: {"run_duration": -5}, 6: {"step_id": 1, "run_status": 4}}
     hours = [hour for hour in range(16) if hour != 12]
     log = [log_entry(hour, at(hours=19), run_time=hour * 10_000, **odd.get(hour, {})) for hour in hours]
-    assert rows(scheduler.missed_job_runs(table("job_history", *log)), "last_start", "next_start", "pause_s") == [
-        (at(hours=11), at(hours=13), 7200),
-        (at(hours=15), None, 14_400),
+    missed = missed_runs([log_entry(0), *log], schedule(), schedule(every_s=7200))
+    assert rows(missed, "last_start", "next_start", "first_due", "last_due", "missed_runs") == [
+        (at(hours=11), at(hours=13), at(hours=12), at(hours=12), 1),
+        (at(hours=15), None, at(hours=16), at(hours=18), 3),
+    ]
+
+
+def test_a_run_may_start_a_minute_late():
+    log = [log_entry(0), log_entry(1, run_time=10_100), log_entry(2, at(hours=3), run_time=20_101)]
+    assert values(missed_runs(log, schedule()), "first_due") == [at(hours=2)]
+
+
+def test_a_job_is_due_only_while_its_schedule_holds_and_the_log_is_exported():
+    kinds = {
+        "always": {},
+        "disabled": {"enabled": False},
+        "ends": {"ends_at": at(hours=2)},
+        "ends first": {"starts_at": at(hours=5), "ends_at": at(hours=2)},
+        "no start": {"starts_at": None},
+        "once": {"starts_at": at(hours=30), "every_s": None},
+        "once, long ago": {"every_s": 0},
+        "silent server": {"server": "b"},
+    }
+    schedules = (schedule(job_id=name, **fields) for name, fields in kinds.items())
+    missed = missed_runs([log_entry(0), log_entry(0, at(days=2))], *schedules)
+    assert rows(missed, "job_id", "first_due", "missed_runs") == [
+        ("always", at(), 48),
+        ("ends", at(), 3),
+        ("once", at(hours=30), 1),
     ]
 
 
