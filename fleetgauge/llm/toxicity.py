@@ -33,6 +33,8 @@ SKETCH_WORDS, SKETCH_SIZE = 8, 6
 MIN_LIFT = 20
 # A document with this many typical words votes for no more, so a shared passage cannot vote in all of its own.
 VOTES_PER_DOCUMENT = 8
+# The trainer refuses a handful of samples, however long, so long ones are cut to give at least this many.
+MIN_TRAINING_SAMPLES = 8
 # Zstandard stores a window unchanged unless it shrinks; with this around it, every match counts.
 PADDING = bytes(24)
 
@@ -188,7 +190,8 @@ def _train(own: list[np.ndarray], others: list[np.ndarray], size: int) -> bytes:
     """A dictionary of what sets the ``own`` documents apart from the ``others``."""
     typical = _typical_words(own, others)
     excerpts = (np.array([code for code in codes.tolist() if code in typical], np.uint64) for codes in own)
-    samples = [excerpt.tobytes() for excerpt in excerpts if len(excerpt)]
+    step = max(size // (MIN_TRAINING_SAMPLES * CODE_BYTES), 1)
+    samples = [codes[start : start + step].tobytes() for codes in excerpts for start in range(0, len(codes), step)]
     if sum(map(len, samples)) <= size:
         # Too little to train on or to choose from: a dictionary may just as well be plain content.
         return np.array(sorted(typical), np.uint64).tobytes() or _NO_WORD

@@ -49,6 +49,12 @@ def test_odd_and_long_texts_are_scored_whole(model):
     assert has_clashing_columns(kept) and kept.first().score == "mine"
 
 
+def test_a_few_very_long_toxic_examples_are_enough_to_train_on(spark):
+    docs = documents((n, prose(n, 30) + f" {' '.join(INSULTS)}" * (3000 if n < 4 else 0)) for n in range(200))
+    model = fit_toxicity(docs, labels(spark, [(n, int(n < 4)) for n in range(200)]))
+    assert sorted(row.doc_id for row in drop_toxic(docs, model).collect()) == list(range(4, 200))
+
+
 def test_the_model_does_not_depend_on_the_partitioning(spark):
     marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(300)])
     first, second = (fit_toxicity(corpus(range(300)).repartition(n), marks, sample_bytes=90_000) for n in (1, 5))
