@@ -35,13 +35,20 @@ def _rejection() -> Column:
 
 
 def _count_copies(rows: DataFrame) -> DataFrame:
-    """Each sample once, with its ``copies``. Rejected ones are kept apart by ``file``."""
-    origin = F.when(F.col("reason").isNotNull(), F.col("file")).alias("file")
-    return rows.groupBy(*_SAMPLE, "reason", "unreadable", origin).agg(
+    """Each sample once, with its ``copies``. Rejected ones are kept apart by ``file``.
+
+    A day of a series stays together. Dealt out sample by sample, its names would hardly compress, whether
+    in the shuffle, in the stored batch or in the history. Unreadable lines are dealt out by their text.
+    """
+    origin = F.when(F.col("reason").isNotNull(), F.col("file"))
+    dated = rows.withColumns({"file": origin, "day": F.to_date("ts")})
+    together = dated.repartition("server", "path", "day", "unreadable")
+    counted = together.groupBy(*_SAMPLE, "reason", "unreadable", "file", "day").agg(
         F.min("received_at").alias("received_at"),
         F.max("received_at").alias("last_received"),
         F.count("*").alias("copies"),
     )
+    return counted.drop("day")
 
 
 class CounterIngest:
