@@ -1,10 +1,12 @@
 """What jobs put on disk, into one task and through the driver. All rows are made up for the tests."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from fleetgauge.jobs.ingest import CounterIngest
+from fleetgauge.operators.agents import running_snapshot_agents
 from fleetgauge.runtime import temporary_setting
-from tests.build import arrow_table, at, rows, sample
+from tests.build import arrow_table, at, poll, rows, sample, store
 
 
 def test_ingest_stores_a_day_of_a_series_together(out, tmp_path):
@@ -15,3 +17,28 @@ def test_ingest_stores_a_day_of_a_series_together(out, tmp_path):
         CounterIngest(out).run(str(tmp_path / "exports"))
     assert len(CounterIngest(out).samples.read().inputFiles()) == 1
     assert rows(CounterIngest(out).report(), "outcome", "row_count") == [("repeat", 5), ("stored", 50)]
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explained(result):
+        result.explain()
+        return capsys.readouterr().out
+
+    return explained
+
+
+def agent_tables(folder, category, activity):
+    """One poll that came twice, and a catalog in which the jobs "j" and "k" have this category."""
+    jobs = [{"job_id": job, "name": job, "category_id": 1} for job in "jk"]
+    server = {"server": "a", "jobs": jobs, "job_categories": [{"category_id": 1, "name": category}]}
+    source = store(folder, servers=[server], replication_polls=[poll(job_activity=activity)] * 2)
+    return source["replication_polls"], source["servers"]
+
+
+def test_snapshot_agents_are_joined_with_nothing_but_the_catalog(tmp_path, plan_of):
+    sessions = [("j", 1), ("j", None), ("j", 2), ("k", None), ("k", None), (None, 3)]
+    activity = [{"job_id": job, "session_id": session, "start_execution_date": at()} for job, session in sessions]
+    agents = running_snapshot_agents(*agent_tables(tmp_path, "REPL-Snapshot", activity))
+    assert plan_of(agents).count("Join") == 1
+    assert rows(agents, "job_id", "session_id", "value") == [("j", 2, 1.0), ("k", None, 0.0)]
