@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge.jobs.ingest import CounterIngest
-from fleetgauge.operators.agents import running_snapshot_agents
+from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
 from fleetgauge.runtime import temporary_setting
 from tests.build import arrow_table, at, poll, rows, sample, store
 
@@ -42,3 +42,12 @@ def test_snapshot_agents_are_joined_with_nothing_but_the_catalog(tmp_path, plan_
     agents = running_snapshot_agents(*agent_tables(tmp_path, "REPL-Snapshot", activity))
     assert plan_of(agents).count("Join") == 1
     assert rows(agents, "job_id", "session_id", "value") == [("j", 2, 1.0), ("k", None, 0.0)]
+
+
+def test_stopped_agents_are_joined_with_nothing_but_the_catalog(tmp_path, plan_of):
+    early, late, end = at(hours=1), at(hours=2), at(hours=3)
+    runs = [("j", early, end), ("j", late, None), ("j", late, end), ("k", None, end), ("k", None, end)]
+    activity = [{"job_id": job, "run_requested_date": run, "stop_execution_date": stop} for job, run, stop in runs]
+    agents = stopped_repl_agents(*agent_tables(tmp_path, "REPL-LogReader", activity))
+    assert plan_of(agents).count("Join") == 1
+    assert rows(agents, "job_id", "run_requested_date", "value") == [("j", late, 0), ("j", late, 1), ("k", None, 0)]
