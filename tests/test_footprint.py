@@ -2,9 +2,12 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.jobs.ingest import CounterIngest
 from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
+from fleetgauge.operators.file_io import file_activity
+from fleetgauge.operators.joins import lookup
 from fleetgauge.runtime import temporary_setting
 from tests.build import arrow_table, at, poll, rows, sample, store
 
@@ -51,3 +54,12 @@ def test_stopped_agents_are_joined_with_nothing_but_the_catalog(tmp_path, plan_o
     agents = stopped_repl_agents(*agent_tables(tmp_path, "REPL-LogReader", activity))
     assert plan_of(agents).count("Join") == 1
     assert rows(agents, "job_id", "run_requested_date", "value") == [("j", late, 0), ("j", late, 1), ("k", None, 0)]
+
+
+def test_a_lookup_broadcasts_its_dimension_even_if_the_rows_look_smaller(spark, plan_of):
+    unpacked = spark.range(1).select(F.explode(F.sequence("id", F.col("id") + 9_999)).alias("id"))
+    assert "BuildRight" in plan_of(lookup(unpacked, spark.range(100), ["id"]))
+
+
+def test_the_files_of_a_poll_are_never_broadcast(tmp_path, plan_of):
+    assert "Broadcast" not in plan_of(file_activity(store(tmp_path, io_polls=[poll()])["io_polls"]))
