@@ -147,7 +147,7 @@ class JobLogOutbox:
 
     def __init__(self, out: Workspace):
         self.payloads = out.history("payloads")
-        self._outbox = Outbox(out.spark, out.root, RetryPolicy(retries=0, permanent=()))
+        self._outbox = Outbox(out.spark, out.root, RetryPolicy(retries=0, permanent=()), single_series=True)
 
     def enqueue(self, job_history: DataFrame, prefix: str = METRIC_PREFIX) -> None:
         """Add an unsent payload for each unseen entry. Its id depends on the entry's key alone."""

@@ -21,6 +21,8 @@ SUCCESS = range(200, 300)
 
 # After an outage every receipt holds a body, and a reader decodes up to a row group of them at once.
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": 200}
+# A row group costs a reader several seeks. With a receipt for every point, groups are limited in bytes instead.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20, "parquet.page.size.row.check.max": 100}
 
 
 @dataclass(frozen=True)
@@ -99,11 +101,15 @@ class Outbox:
     come from where their points are stored, which makes a retried task or a restarted run send the
     same documents again. Every flush offers all that is pending, so only the newest receipts and the
     loads written since have to be read, however long the history grows. What the service refuses for
-    good goes to ``dead_letters``, one point per row, and is not offered again.
+    good goes to ``dead_letters``, one point per row, and is not offered again. Set ``single_series`` if
+    every point is a document of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, policy: RetryPolicy = RetryPolicy()):
-        self.receipts = HistoryTable(spark, f"{path}/receipts", write_options=_SHORT_ROW_GROUPS)
+    def __init__(
+        self, spark: SparkSession, path: str, policy: RetryPolicy = RetryPolicy(), single_series: bool = False
+    ):
+        row_groups = _SMALL_ROW_GROUPS if single_series else _SHORT_ROW_GROUPS
+        self.receipts = HistoryTable(spark, f"{path}/receipts", write_options=row_groups)
         self.dead_letters = HistoryTable(spark, f"{path}/dead_letters")
         self.policy = policy
 

@@ -1,10 +1,13 @@
 """What jobs put on disk, into one task and through the driver. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.ingest import CounterIngest
+from fleetgauge.jobs.scheduler import JobLogOutbox
 from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
 from fleetgauge.operators.file_io import file_activity
 from fleetgauge.operators.joins import lookup
@@ -63,3 +66,16 @@ def test_a_lookup_broadcasts_its_dimension_even_if_the_rows_look_smaller(spark,
 
 def test_the_files_of_a_poll_are_never_broadcast(tmp_path, plan_of):
     assert "Broadcast" not in plan_of(file_activity(store(tmp_path, io_polls=[poll()])["io_polls"]))
+
+
+def test_receipts_of_log_entries_get_short_row_groups_only_while_they_are_bulky(out):
+    def row_groups(body):
+        receipts = JobLogOutbox(out)._outbox.receipts
+        load = receipts.write(out.spark.range(3_000, numPartitions=1).select("id", body.alias("body")))
+        (file,) = Path(receipts.folder.path).glob(f"load={load}/part-*")
+        return [group["num_rows"] for group in pq.read_metadata(file).to_dict()["row_groups"]]
+
+    noise = F.expr("array_join(transform(sequence(1, 1000), n -> md5(concat(id, '/', n))), '')")
+    assert row_groups(F.lit(None).cast("string")) == [3_000]
+    before_outage, *during_outage = row_groups(F.when(F.col("id") >= 2_000, noise))
+    assert before_outage <= 2_200 and max(during_outage) <= 200
