@@ -79,3 +79,16 @@ def test_receipts_of_log_entries_get_short_row_groups_only_while_they_are_bulky(
     assert row_groups(F.lit(None).cast("string")) == [3_000]
     before_outage, *during_outage = row_groups(F.when(F.col("id") >= 2_000, noise))
     assert before_outage <= 2_200 and max(during_outage) <= 200
+
+
+def test_received_documents_are_shuffled_only_if_they_came_twice(out, plan_of):
+    with out.transport.connect() as send:
+        send("a", "first")
+        send("b", "second")
+    assert "Exchange" not in plan_of(out.transport.received(out.spark))
+
+    with out.transport.connect() as send:
+        send("b", "second")
+        send("c", "third")
+        send("c", "third")
+    assert rows(out.transport.received(out.spark)) == [("a", "first"), ("b", "second"), ("c", "third")]
