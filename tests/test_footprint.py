@@ -1,7 +1,10 @@
 """What jobs put on disk, into one task and through the driver. All rows are made up for the tests."""
 
+import json
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_ag
 from fleetgauge.operators.file_io import file_activity
 from fleetgauge.operators.joins import lookup
 from fleetgauge.runtime import temporary_setting
+from fleetgauge.sinks.outbox import RetryPolicy, _attempts
 from tests.build import arrow_table, at, poll, rows, sample, store
 
 
@@ -92,3 +96,20 @@ def test_received_documents_are_shuffled_only_if_they_came_twice(out, plan_of):
         send("c", "third")
         send("c", "third")
     assert rows(out.transport.received(out.spark)) == [("a", "first"), ("b", "second"), ("c", "third")]
+
+
+def test_a_refused_document_is_parsed_once_however_often_it_is_halved():
+    series = [{"host": f"hôte {number}", "points": [[number, 0.5]]} for number in range(16)]
+    document, accepted = {"document_id": "d", "body": json.dumps({"series": series})}, []
+
+    def send(_, body):
+        if "[[5," in body:
+            return 400
+        accepted.append(body)
+        return 202
+
+    with patch("json.loads", wraps=json.loads) as parse:
+        receipts = list(_attempts(send, document, pa.array(range(16)), RetryPolicy()))
+    assert parse.call_count == 1
+    assert [receipt["entries"] for receipt in receipts if receipt["outcome"] == "dead"] == [[5]]
+    assert [one for body in accepted for one in json.loads(body)["series"]] == series[:5] + series[6:]
