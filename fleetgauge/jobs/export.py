@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.sinks.series import SERIES_PER_DOCUMENT, parse_series, series_payloads
-from fleetgauge.sinks.tables import SnapshotTable
+from fleetgauge.sinks.tables import GZIP, ROWS_PER_FILE, SnapshotTable
 
 
 def export_series(points: DataFrame, folder: str, batch_size: int = SERIES_PER_DOCUMENT) -> None:
-    """Write one UTF-8 document per line. The new export takes the place of any earlier one."""
+    """Write one UTF-8 document per line of gzip files. The new export takes the place of any earlier one."""
     documents = series_payloads(points, batch_size).select("body")
-    SnapshotTable(points.sparkSession, folder, fmt="text").write(documents)
+    # One task has to read a gzip file whole, so each holds no more points than a file of a table.
+    options = {**GZIP, "maxRecordsPerFile": max(ROWS_PER_FILE // batch_size, 1)}
+    SnapshotTable(points.sparkSession, folder, fmt="text", write_options=options).write(documents)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

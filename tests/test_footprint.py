@@ -1,5 +1,6 @@
 """What jobs put on disk, into one task and through the driver. All rows are made up for the tests."""
 
+import gzip
 import json
 from pathlib import Path
 from unittest.mock import patch
@@ -9,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.jobs.export import export_series
 from fleetgauge.jobs.ingest import CounterIngest
 from fleetgauge.jobs.scheduler import JobLogOutbox
 from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
+from fleetgauge.operators.counters import sample_points
 from fleetgauge.operators.file_io import file_activity
 from fleetgauge.operators.joins import lookup
 from fleetgauge.runtime import temporary_setting
@@ -113,3 +116,12 @@ def test_a_refused_document_is_parsed_once_however_often_it_is_halved():
     assert parse.call_count == 1
     assert [receipt["entries"] for receipt in receipts if receipt["outcome"] == "dead"] == [[5]]
     assert [one for body in accepted for one in json.loads(body)["series"]] == series[:5] + series[6:]
+
+
+def test_an_export_is_gzipped_json_and_far_smaller_than_its_documents(tmp_path):
+    samples = table("counter_samples", *(sample(at(seconds=second), second) for second in range(1_000)))
+    export_series(sample_points(samples).coalesce(1), str(tmp_path))
+    (file,) = tmp_path.glob("load=0/part-*")
+    text = gzip.decompress(file.read_bytes())
+    assert [len(json.loads(line)["series"]) for line in text.splitlines()] == [500, 500]
+    assert file.stat().st_size * 10 < len(text)
