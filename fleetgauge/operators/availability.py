@@ -10,7 +10,7 @@ from fleetgauge.functions.tags import tag_list
 from fleetgauge.functions.times import MICROS_PER_SECOND, micros_between
 from fleetgauge.operators import catalog
 from fleetgauge.operators.points import to_points
-from fleetgauge.operators.polls import POLL, as_history, entries, keyed_entries
+from fleetgauge.operators.polls import POLL, as_history, entries, join_entries, keyed_entries
 
 REPLICA = [*POLL, "replica_id"]
 ONLINE = 2
@@ -43,7 +43,7 @@ def own_replicas(replica_polls: DataFrame) -> DataFrame:
 def replica_status(replica_polls: DataFrame) -> DataFrame:
     """State and settings of each server's own replicas. A replica with no state gives no row."""
     states = keyed_entries(replica_polls, "replica_states", ["replica_id"])
-    return states.join(own_replicas(replica_polls).select(*REPLICA, *_REPLICA_SETTINGS), REPLICA)
+    return join_entries(states, own_replicas(replica_polls).select(*REPLICA, *_REPLICA_SETTINGS), ["replica_id"])
 
 
 def replica_history(status: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def db_replica_status(replica_polls: DataFrame, servers: DataFrame) -> DataFrame
         F.when(F.col("is_local") == 1, "LOCAL").otherwise("REMOTE").alias("is_local_desc"),
     )
     described = ["replica_server_name", "replica_role", "is_local_desc", "dbname"]
-    hosted = entries(replica_polls, "db_replica_states").join(hosts, REPLICA)
+    hosted = join_entries(entries(replica_polls, "db_replica_states"), hosts, ["replica_id"])
     named = catalog.with_database_name(hosted, servers, "dbname", "inner")
     return named.select(*POLL, *described, *_DATABASE_FIELDS)
 

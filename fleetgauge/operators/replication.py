@@ -9,7 +9,7 @@ from fleetgauge.defaults import METRIC_PREFIX
 from fleetgauge.functions.columns import flag
 from fleetgauge.functions.tags import tag_list
 from fleetgauge.operators.points import to_points
-from fleetgauge.operators.polls import POLL, as_history, entries, keyed_entries
+from fleetgauge.operators.polls import as_history, entries, join_entries, keyed_entries
 
 SUBSCRIPTION = ["publisher_db", "publication", "subscriber", "subscriber_db", "subtype"]
 TRANSACTIONAL = 0
@@ -63,7 +63,7 @@ def subscription_backlog(replication_polls: DataFrame) -> DataFrame:
     """Transactional subscriptions with the pending commands of the same poll, null if it has none."""
     subscriptions = transactional(entries(replication_polls, "subscriptions"))
     pending = keyed_entries(replication_polls, "pending_commands", SUBSCRIPTION)
-    return subscriptions.join(pending, [*POLL, *SUBSCRIPTION], "left")
+    return join_entries(subscriptions, pending, SUBSCRIPTION, "left")
 
 
 def subscription_history(backlog: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from fleetgauge.jobs.export import export_series
 from fleetgauge.jobs.ingest import CounterIngest
 from fleetgauge.jobs.scheduler import JobLogOutbox
 from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
+from fleetgauge.operators.availability import db_replica_status, replica_status
 from fleetgauge.operators.counters import sample_points
 from fleetgauge.operators.file_io import file_activity
 from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.replication import subscription_backlog
 from fleetgauge.runtime import temporary_setting
 from fleetgauge.sinks.outbox import RetryPolicy, _attempts
 from tests.build import arrow_table, at, poll, rows, sample, store
@@ -125,3 +127,10 @@ def test_an_export_is_gzipped_json_and_far_smaller_than_its_documents(tmp_path):
     text = gzip.decompress(file.read_bytes())
     assert [len(json.loads(line)["series"]) for line in text.splitlines()] == [500, 500]
     assert file.stat().st_size * 10 < len(text)
+
+
+def test_the_health_monitors_broadcast_nothing_but_the_catalog(tmp_path, plan_of):
+    source = store(tmp_path, replication_polls=[poll()], replica_polls=[poll()], servers=[{"server": "a"}])
+    assert "Broadcast" not in plan_of(subscription_backlog(source["replication_polls"]))
+    assert "Broadcast" not in plan_of(replica_status(source["replica_polls"]))
+    assert plan_of(db_replica_status(source["replica_polls"], source["servers"])).count("BroadcastExchange") == 1
