@@ -2,6 +2,8 @@
 
 import gzip
 import json
+import random
+import uuid
 from pathlib import Path
 from unittest.mock import patch
 
@@ -15,7 +17,7 @@ from fleetgauge.jobs.ingest import CounterIngest
 from fleetgauge.jobs.scheduler import JobLogOutbox
 from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
 from fleetgauge.operators.availability import db_replica_status, replica_status
-from fleetgauge.operators.counters import sample_points
+from fleetgauge.operators.counters import sample_points, watched_averages
 from fleetgauge.operators.file_io import file_activity
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.replication import subscription_backlog
@@ -134,3 +136,36 @@ def test_the_health_monitors_broadcast_nothing_but_the_catalog(tmp_path, plan_of
     assert "Broadcast" not in plan_of(subscription_backlog(source["replication_polls"]))
     assert "Broadcast" not in plan_of(replica_status(source["replica_polls"]))
     assert plan_of(db_replica_status(source["replica_polls"], source["servers"])).count("BroadcastExchange") == 1
+
+
+@pytest.fixture
+def bulky_source(spark, tmp_path):
+    """Twenty megabytes of samples, padded with noise, in a session that would do all its work in one task."""
+    noise = random.Random(1)
+    samples = [sample(at(), 1.0, instance_name=noise.randbytes(5_000).hex()) for _ in range(2_000)]
+    source = store(tmp_path / "bulky")
+    pq.write_table(arrow_table("counter_samples", samples), source.path("counter_samples"), 100, compression="none")
+    with (
+        temporary_setting(spark, "spark.sql.files.minPartitionNum", "1"),
+        temporary_setting(spark, "spark.sql.shuffle.partitions", "1"),
+    ):
+        yield source
+
+
+def tasks_of_widest_stage(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_a_large_file_of_samples_is_averaged_by_several_tasks(spark, bulky_source):
+    averages = watched_averages(bulky_source["counter_samples"], ["*"])
+    assert tasks_of_widest_stage(spark, averages.count) == 3
+    assert values(averages, "samples") == [1] * 2_000
