@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.jobs.counters import collect_counters, counter_points
 from fleetgauge.jobs.export import export_series
 from fleetgauge.jobs.ingest import CounterIngest
 from fleetgauge.jobs.scheduler import JobLogOutbox
@@ -169,3 +170,8 @@ def test_a_large_file_of_samples_is_averaged_by_several_tasks(spark, bulky_sourc
     averages = watched_averages(bulky_source["counter_samples"], ["*"])
     assert tasks_of_widest_stage(spark, averages.count) == 3
     assert values(averages, "samples") == [1] * 2_000
+
+
+def test_the_counter_collector_shares_a_large_file_among_several_tasks(out, bulky_source):
+    assert tasks_of_widest_stage(out.spark, lambda: collect_counters(bulky_source, out, ["*"])) >= 3
+    assert values(counter_points(out).read(), "samples") == [1] * 2_000
