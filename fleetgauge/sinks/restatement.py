@@ -78,7 +78,8 @@ class PointTable(HistoryTable):
         days = Extent(changes.dropna(subset="old"), "ts").days
         kept = self.read(days)
         new = self._revised(changes.dropna(subset="new").select(*POINT, "new.*"))
-        rows = kept.join(changes, POINT, "left_anti").unionByName(new)
+        # Changes grow with the fleet, and are far larger in memory than their compressed files suggest.
+        rows = kept.join(changes.hint("merge"), POINT, "left_anti").unionByName(new)
         self.write(rows.select(kept.columns), replacing=days, **notes)
 
 

@@ -24,6 +24,7 @@ from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.replication import subscription_backlog
 from fleetgauge.runtime import temporary_setting
 from fleetgauge.sinks.outbox import RetryPolicy, _attempts
+from fleetgauge.sinks.restatement import PointTable, Rescored
 from tests.build import arrow_table, at, poll, rows, sample, store
 
 
@@ -175,3 +176,16 @@ def test_a_large_file_of_samples_is_averaged_by_several_tasks(spark, bulky_sourc
 def test_the_counter_collector_shares_a_large_file_among_several_tasks(out, bulky_source):
     assert tasks_of_widest_stage(out.spark, lambda: collect_counters(bulky_source, out, ["*"])) >= 3
     assert values(counter_points(out).read(), "samples") == [1] * 2_000
+
+
+def test_corrections_are_applied_without_broadcasting_them(out, plan_of):
+    def publish(value):
+        points = sample_points(table("counter_samples", sample(at(), value), sample(at(seconds=1), 5.0)))
+        rescored = Rescored(points, lambda stored: stored, points.select("ts"))
+        out.points.restate([rescored], out.history("corrections", "ts"))
+
+    publish(1.0)
+    with patch.object(PointTable, "write", autospec=True, side_effect=PointTable.write) as write:
+        publish(2.0)
+    assert "Broadcast" not in plan_of(write.call_args.args[1])
+    assert values(out.points.read(), "value") == [2.0, 5.0]
