@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from fleetgauge.llm.texts import Memo, packed_ids, per_row, per_worker, text_bytes
+from fleetgauge.llm.texts import Memo, PackedMemo, packed_ids, per_row_in_slices, per_worker, text_bytes
 
 CACHED_PIECES = 800_000
+# Only the latest are also kept as Python objects, which are faster to find but four times as large.
+RECENT_PIECES = 80_000
 CACHED_PAIRS = 300_000
 
 # A pattern tries ranges of these rare characters one by one, and is three times as fast without them.
@@ -73,7 +75,8 @@ class Encoder:
         self._matcher = self._reversed_matcher(vocabulary)
         # The whole pair-compatibility table would have billions of entries, so it is filled as pairs come up.
         self._compatible = Memo(lambda pair: self._stay_apart(*pair, len(self._lengths)), CACHED_PAIRS)
-        self._encoded = Memo(self._encode_piece, CACHED_PIECES)
+        packed = PackedMemo(self._encode_piece, CACHED_PIECES)
+        self._encoded = Memo(lambda piece: packed[piece.encode()], RECENT_PIECES)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of ``text``. A special string in it becomes its own id."""
@@ -86,8 +89,7 @@ class Encoder:
                 ids.extend(map(self._encoded.__getitem__, splitter.findall(section)))
         return b"".join(ids)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
+    def _encode_piece(self, data: bytes) -> bytes:
         starting = [[] for _ in data]
         for end, token in self._matcher.iter(data[::-1].decode("latin-1")):
             starting[~end].append(token)
@@ -157,7 +159,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     and an empty table stays empty.
     """
     encoder = per_worker(docs.sparkSession, Encoder, vocabulary)
-    encode = per_row(lambda text: encoder().encode(text.decode(errors="replace")), "binary")
+    encode = per_row_in_slices(lambda text: encoder().encode(text.decode(errors="replace")), "binary")
     return docs.withColumn("token_ids", encode(text_bytes()))
 
 
@@ -167,7 +169,8 @@ def decode_documents(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids give an empty text. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     decoder = per_worker(rows.sparkSession, Decoder, vocabulary)
-    return rows.withColumn("decoded", per_row(lambda ids: decoder().decode(ids or b""), "string")("token_ids"))
+    decode = per_row_in_slices(lambda ids: decoder().decode(ids or b""), "string")
+    return rows.withColumn("decoded", decode("token_ids"))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -179,7 +182,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = encoder.encode(text.decode(errors="replace"))
         return ids, decoder.decode(ids)
 
-    both = per_row(there_and_back, "struct<token_ids binary, decoded string>")(text_bytes())
+    both = per_row_in_slices(there_and_back, "struct<token_ids binary, decoded string>")(text_bytes())
     rows = docs.drop("token_ids", "decoded").select(F.struct("*").alias("row"), both.alias("both"))
     return rows.select("row.*", "both.*")
 

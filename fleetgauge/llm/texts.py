@@ -2,7 +2,7 @@
 
 import os
 import struct
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -71,6 +71,19 @@ def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]
     return F.arrow_udf(apply, spark_type).asNondeterministic()
 
 
+def per_row_in_slices(function: Callable[[Any], Any], returns: str, rows: int = 128) -> Callable[..., Column]:
+    """``per_row`` of one column for bulky results, which are handed back so many ``rows`` at a time."""
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), rows):
+                yield pa.array(list(map(function, batch.slice(start, rows).to_pylist())), arrow_type)
+
+    return F.arrow_udf(apply, spark_type).asNondeterministic()
+
+
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *data: Any) -> Callable[[], T]:
     """Broadcast ``data``, and return a function that gives each Python worker one ``build(*data)``.
 
@@ -110,6 +123,30 @@ class Memo(dict):
         return value
 
 
+class PackedMemo:
+    """The results of a ``function`` from bytes to bytes, in one buffer of fixed size instead of as objects.
+
+    A slot holds two lengths, an argument and its result, until another argument hashes to it.
+    """
+
+    SLOT_BYTES = 40
+
+    def __init__(self, function: Callable[[bytes], bytes], slots: int):
+        self._function = function
+        self._slots = slots
+        self._buffer = bytearray(slots * self.SLOT_BYTES)
+
+    def __getitem__(self, key: bytes) -> bytes:
+        buffer, slot = self._buffer, hash(key) % self._slots * self.SLOT_BYTES
+        key_end = slot + 2 + buffer[slot]
+        if key and buffer[slot + 2 : key_end] == key:
+            return bytes(buffer[key_end : key_end + buffer[slot + 1]])
+        value = self._function(key)
+        if (size := 2 + len(key) + len(value)) <= self.SLOT_BYTES:
+            buffer[slot : slot + size] = bytes((len(key), len(value))) + key + value
+        return value
+
+
 def packed_ids(ids: Sequence[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -1,4 +1,5 @@
 import random
+import sys
 from collections import Counter
 from itertools import pairwise
 
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from fleetgauge.llm import bpe
 from fleetgauge.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from fleetgauge.llm.texts import Memo, packed_ids, tokenizer_file
+from fleetgauge.llm.texts import Memo, PackedMemo, packed_ids, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, bag, documents, has_clashing_columns, prose, with_clashing_columns
 
 
@@ -93,3 +94,24 @@ def test_a_memo_stays_within_its_limit():
     memo = Memo(str.upper, limit=3)
     assert [memo[key] for key in [*"abcdea", "x" * 100]] == [*"ABCDEA", "X" * 100]
     assert memo.keys() == {"d", "e", "a"}
+
+
+def test_the_encoder_keeps_no_objects_for_most_of_the_pieces_it_has_seen(encoder):
+    before = sys.getallocatedblocks()
+    for thousand in range(250):
+        encoder.encode("".join(f" {thousand}{number:03}" for number in range(1_000)))
+    assert sys.getallocatedblocks() - before < 450_000
+
+
+def test_a_packed_memo_is_right_whatever_shares_a_slot_or_fits_in_none():
+    computed = []
+    memo = PackedMemo(lambda key: computed.append(key) or key + b"!", slots=1)
+    keys = [b"", b"ab", b"ab", b"a", b"ab", b"x" * 300, b"ab", b"\0"]
+    assert [memo[key] for key in keys] == [key + b"!" for key in keys]
+    assert computed == [b"", b"ab", b"a", b"ab", b"x" * 300, b"\0"]
+
+
+def test_results_that_come_back_in_slices_stay_with_their_rows(spark, vocabulary, library):
+    docs = spark.range(300, numPartitions=1).selectExpr("concat('text ', id) AS text")
+    for row in bpe.encode_and_decode(docs, vocabulary).collect():
+        assert (row.token_ids, row.decoded) == (packed_ids(library.encode(row.text).ids), row.text)
