@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+import re
 import uuid
 from pathlib import Path
 from unittest.mock import patch
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.analytics import counters as counter_reports
 from fleetgauge.jobs.counters import collect_counters, counter_points
 from fleetgauge.jobs.export import export_series
 from fleetgauge.jobs.ingest import CounterIngest
@@ -25,7 +27,7 @@ from fleetgauge.operators.replication import subscription_backlog
 from fleetgauge.runtime import temporary_setting
 from fleetgauge.sinks.outbox import RetryPolicy, _attempts
 from fleetgauge.sinks.restatement import PointTable, Rescored
-from tests.build import arrow_table, at, poll, rows, sample, store
+from tests.build import arrow_table, at, poll, rows, sample, store, table, values
 
 
 def test_ingest_stores_a_day_of_a_series_together(out, tmp_path):
@@ -189,3 +191,13 @@ def test_corrections_are_applied_without_broadcasting_them(out, plan_of):
         publish(2.0)
     assert "Broadcast" not in plan_of(write.call_args.args[1])
     assert values(out.points.read(), "value") == [2.0, 5.0]
+
+
+def test_more_samples_get_more_tasks_to_find_their_anomalies(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(counter_reports, "SORTED_PER_TASK", 40)
+    servers = 2 * spark.sparkContext.defaultParallelism
+    levels = [*range(39), 1_000]
+    samples = [sample(at(seconds=level), level, server=str(server)) for server in range(servers) for level in levels]
+    anomalies = counter_reports.counter_anomalies(table("counter_samples", *samples))
+    assert re.search(rf"hashpartitioning\(server#\d+, path#\d+, {servers}\)", plan_of(anomalies))
+    assert values(anomalies, "value") == [1_000] * servers
