@@ -20,14 +20,16 @@ from fleetgauge.jobs.ingest import CounterIngest
 from fleetgauge.jobs.scheduler import JobLogOutbox
 from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
 from fleetgauge.operators.availability import db_replica_status, replica_status
+from fleetgauge.operators.catalog import with_database_name
 from fleetgauge.operators.counters import sample_points, watched_averages
 from fleetgauge.operators.file_io import file_activity
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import BROADCAST_ROW_LIMIT, lookup
 from fleetgauge.operators.replication import subscription_backlog
+from fleetgauge.operators.scheduler import job_runs
 from fleetgauge.runtime import temporary_setting
 from fleetgauge.sinks.outbox import RetryPolicy, _attempts
 from fleetgauge.sinks.restatement import PointTable, Rescored
-from tests.build import arrow_table, at, poll, rows, sample, store, table, values
+from tests.build import arrow_table, at, log_entry, poll, rows, sample, store, table, values
 
 
 def test_ingest_stores_a_day_of_a_series_together(out, tmp_path):
@@ -74,6 +76,25 @@ def test_stopped_agents_are_joined_with_nothing_but_the_catalog(tmp_path, plan_o
     assert rows(agents, "job_id", "run_requested_date", "value") == [("j", late, 0), ("j", late, 1), ("k", None, 0)]
 
 
+def test_a_small_catalog_file_with_very_many_entries_is_not_broadcast(tmp_path, plan_of):
+    lists = {
+        "jobs": [{"job_id": str(number), "name": f"agent {number}", "category_id": 1} for number in range(100)],
+        "job_categories": [{"category_id": 1, "name": "REPL-LogReader"}],
+        "databases": [{"database_id": number, "name": f"db{number}"} for number in range(100)],
+    }
+    fleet = [{"server": str(number), **lists} for number in range(BROADCAST_ROW_LIMIT // 100 + 1)]
+    activity = [{"job_id": job, "run_requested_date": at(), "stop_execution_date": at()} for job in ("7", "unlisted")]
+    source = store(tmp_path, servers=fleet, replication_polls=[poll(server="3", job_activity=activity)] * 2)
+    servers = source["servers"]
+
+    agents = stopped_repl_agents(source["replication_polls"], servers)
+    assert "Broadcast" not in plan_of(agents)
+    assert rows(agents, "server", "job_name", "value") == [("3", "agent 7", 1.0)]
+    assert "Broadcast" not in plan_of(job_runs(table("job_history", log_entry(1)), servers))
+    files = table("io_polls", poll()).withColumn("database_id", F.lit(1))
+    assert "Broadcast" not in plan_of(with_database_name(files, servers, "db"))
+
+
 def test_a_lookup_broadcasts_its_dimension_even_if_the_rows_look_smaller(spark, plan_of):
     unpacked = spark.range(1).select(F.explode(F.sequence("id", F.col("id") + 9_999)).alias("id"))
     assert "BuildRight" in plan_of(lookup(unpacked, spark.range(100), ["id"]))
