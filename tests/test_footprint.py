@@ -201,6 +201,28 @@ def test_the_counter_collector_shares_a_large_file_among_several_tasks(out, bulk
     assert values(counter_points(out).read(), "samples") == [1] * 2_000
 
 
+@pytest.mark.parametrize(("one_split", "partitions"), [(True, 200), (False, 1)], ids=["large split", "few partitions"])
+def test_more_samples_get_more_tasks_to_average_them(spark, monkeypatch, plan_of, one_split, partitions):
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, 4)
+    odd = [sample(at(), None), sample(at(), float("nan")), sample(None, 1.0), sample(at(), 1.0, instance_name="MSDB")]
+    odd += [sample(at(), 3.0, server=None), sample(at(days=-30_000, seconds=59), 5.0)]
+    resent = [sample(at(), 2.0, server="b")] * 34
+    steady = [sample(at(seconds=15 * step), step) for step in range(20 * tasks - 40)]
+    samples = table("counter_samples", *odd, *resent, *steady).repartition(1 if one_split else tasks)
+    expected = rows(watched_averages(samples, ["*"]))
+    assert [row[-2:] for row in (*expected[:3], expected[-1])] == [(3.0, 1), (5.0, 1), (1.5, 4), (2.0, 34)]
+
+    monkeypatch.setattr("fleetgauge.operators.counters.AVERAGED_PER_TASK", 40, raising=False)
+    with (
+        temporary_setting(spark, "spark.sql.shuffle.partitions", str(partitions)),
+        temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"),
+    ):
+        averages = watched_averages(samples, ["*"])
+        _, shuffle, reading = re.split(r"(Exchange .*)", plan_of(averages), maxsplit=1)
+        assert f", {tasks})" in shuffle and "Aggregate" not in reading
+        assert rows(averages) == expected
+
+
 def test_corrections_are_applied_without_broadcasting_them(out, plan_of):
     def publish(value):
         points = sample_points(table("counter_samples", sample(at(), value), sample(at(seconds=1), 5.0)))
