@@ -14,7 +14,8 @@ from fleetgauge.functions.numbers import is_finite
 from fleetgauge.functions.paths import is_counter_path
 from fleetgauge.jobs.workspace import Workspace
 from fleetgauge.operators.extents import Extent
-from fleetgauge.operators.polls import POLL, distinct_polls
+from fleetgauge.operators.joins import join_small_table
+from fleetgauge.operators.polls import POLL
 from fleetgauge.runtime import in_parallel, materialize, no_rows
 from fleetgauge.sources.exports import counter_files, poll_files
 from fleetgauge.sources.schemas import POLL_TABLES, schema_of
@@ -129,7 +130,8 @@ class PollIngest:
         self._files = self._work.history("files")
 
     def run(self, folder: str) -> None:
-        run_streams([for_each_batch(poll_files(self._work.spark, folder), self._work, self._load)])
+        lines = poll_files(self._work.spark, folder)
+        run_streams([for_each_batch(lines, self._work, self._load, condense=_number_lines)])
 
     def report(self) -> DataFrame:
         """Per source and folder date: lines read, and how many were torn, repeated or stored."""
@@ -157,16 +159,11 @@ class PollIngest:
         origin = ["source", "day", "file"]
         torn = lines.dropna(subset="unreadable").select(*origin, F.col("unreadable").alias("line"))
         files = lines.groupBy(origin).agg(F.count("*").alias("lines"))
-        outlines = lines.select("source", "day", F.coalesce(*map(_outline, POLL_TABLES)).alias("poll"))
-        polls = outlines.dropna(subset="poll").select("source", "day", "poll.*")
-        key, extent = ["source", *POLL], Extent(polls)
-        completed = polls.groupBy(key).agg(
-            F.min("day").alias("folder_day"), F.max("entries").alias("entries")
-        )
+        completed = materialize(_completed_polls(lines))
+        extent = Extent(completed)
 
         def store(table: str) -> None:
-            rows = lines.dropna(subset=table).select(f"{table}.*")
-            self.tables[table].append_new(distinct_polls(rows), POLL, extent)
+            self.tables[table].append_new(_first_copies(lines, completed, table), POLL, extent)
 
         in_parallel(
             self._work.spark,
@@ -174,7 +171,35 @@ class PollIngest:
             lambda: self.quarantine.write(torn, number),
             lambda: self._files.write(files, number),
         )
-        self.register.append_new(completed, key, extent)
+        self.register.append_new(completed.drop("first_line", "copies"), ["source", *POLL], extent)
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Give each line a ``line_id``. It is stored with the batch, so all who read that agree on it."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _completed_polls(lines: DataFrame) -> DataFrame:
+    """Each poll once, as the register lists it, with its ``first_line`` and its number of ``copies``."""
+    outlines = lines.select("source", "day", "line_id", F.coalesce(*map(_outline, POLL_TABLES)).alias("poll"))
+    polls = outlines.dropna(subset="poll").select("source", "day", "line_id", "poll.*")
+    return polls.groupBy("source", *POLL).agg(
+        F.min("day").alias("folder_day"),
+        F.max("entries").alias("entries"),
+        F.min("line_id").alias("first_line"),
+        F.count("*").alias("copies"),
+    )
+
+
+def _first_copies(lines: DataFrame, completed: DataFrame, table: str) -> DataFrame:
+    """Each poll of ``table`` once.
+
+    Copies are told by their keys, so the bulky lists are neither sorted nor shuffled unless very many were resent.
+    """
+    resent = completed.where((F.col("source") == table) & (F.col("copies") > 1)).select(*POLL, "first_line")
+    polls = lines.dropna(subset=table).select(f"{table}.*", "line_id")
+    marked = join_small_table(polls, resent, POLL, "left", spread_by="line_id")
+    return marked.where(F.col("line_id") == F.coalesce("first_line", "line_id")).drop("line_id", "first_line")
 
 
 def _outline(table: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetgauge.analytics import counters as counter_reports
 from fleetgauge.jobs.counters import collect_counters, counter_points
 from fleetgauge.jobs.export import export_series
-from fleetgauge.jobs.ingest import CounterIngest
+from fleetgauge.jobs.ingest import CounterIngest, PollIngest
 from fleetgauge.jobs.scheduler import JobLogOutbox
 from fleetgauge.operators.agents import running_snapshot_agents, stopped_repl_agents
 from fleetgauge.operators.availability import db_replica_status, replica_status
@@ -51,6 +51,33 @@ def plan_of(capsys):
     return explained
 
 
+def ingest_resent_polls(out, exports):
+    """Ingest a poll that came once and one that came thrice, in two folders. Returns the rows as they were written."""
+    once, resent = (
+        json.dumps(poll(at().isoformat(), server, requests=requests))
+        for server, requests in (("a", []), ("b", [{"session_id": 51}]))
+    )
+    for day, lines in (("2024-03-28", [resent, once, resent]), ("2024-03-29", [resent])):
+        (exports / "session_polls" / day).mkdir(parents=True)
+        (exports / "session_polls" / day / "polls.json").write_text("\n".join(lines))
+    ingest = PollIngest(out)
+    stored = ingest.tables["session_polls"]
+    with patch.object(stored, "write", wraps=stored.write) as write:
+        ingest.run(str(exports))
+    assert rows(stored.read(), "server", "requests.session_id") == [("a", []), ("b", [51])]
+    assert rows(ingest.report(), "lines", "repeats", "polls") == [(1, 1, 0), (3, 1, 2)]
+    return write.call_args.args[0]
+
+
+def test_ingest_stores_polls_without_sorting_or_shuffling_them(out, tmp_path, plan_of):
+    assert not re.search(r"Sort|\bExchange", plan_of(ingest_resent_polls(out, tmp_path / "exports")))
+
+
+def test_ingest_merges_resent_polls_that_are_too_many_to_broadcast(out, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr("fleetgauge.operators.joins.BROADCAST_ROW_LIMIT", 0)
+    assert "SortMergeJoin" in plan_of(ingest_resent_polls(out, tmp_path / "exports"))
+
+
 def agent_tables(folder, category, activity):
     """One poll that came twice, and a catalog in which the jobs "j" and "k" have this category."""
     jobs = [{"job_id": job, "name": job, "category_id": 1} for job in "jk"]
